@@ -11,12 +11,16 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repeatscan.session import prepare
 
+# A member name that no document can know; see ``with_document``.
+_SEAL = f"seal{token_hex(8)}"
+
 
 class InvalidDocumentError(ValueError):
     """Raised in strict mode when patches hold text that is not valid JSON."""
@@ -32,7 +36,7 @@ class Member:
 
     Attributes:
         column: The name of the typed column. It is null when the document lacks the member.
-        path: Where the member is.
+        path: The names that lead to the member from the top level, joined with dots.
         fields: The path of each text field of the column.
     """
 
@@ -40,70 +44,74 @@ class Member:
     path: str
     fields: Mapping[str, str]
 
-    def read(self, document: Column) -> Column:
+    def read(self) -> Column:
         """The member's fields as a struct. A member that holds JSON null counts as present."""
-        texts = [
-            F.try_variant_get(document, path, "string").alias(name)
-            for name, path in self.fields.items()
-        ]
-        present = F.try_variant_get(document, self.path, "variant").isNotNull()
-        return F.when(present, F.struct(*texts))
+        texts = [value_at(path, "string").alias(name) for name, path in self.fields.items()]
+        return F.when(self.is_present(), F.struct(*texts))
+
+    def is_present(self) -> Column:
+        """Whether ``read`` gives a value, at a fraction of its cost."""
+        return value_at(self.path).isNotNull()
 
 
 class ArrayMember(Member):
     """An array of objects; ``fields`` names members of each element."""
 
-    def read(self, document: Column) -> Column:
+    def read(self) -> Column:
         """One struct per element, null for non-objects. Anything but an array gives null."""
-        elements = F.try_variant_get(document, self.path, _array_type(*self.fields.values()))
+        elements = value_at(self.path, _array_type(*self.fields.values()))
         return elements.cast(_array_type(*self.fields))
 
+    def is_present(self) -> Column:
+        return value_at(self.path, _array_type()).isNotNull()
+
 
 def _array_type(*text_fields: str) -> str:
-    return f"array<struct<{', '.join(f'{name}: string' for name in text_fields)}>>"
+    return f"array<struct< {', '.join(f'{name}: string' for name in text_fields)} >>"
 
 
 # Where the ordering system puts the values that the report shows.
 TESTS = ArrayMember(
     "entries",
-    "$.order_product.sub_products",
+    "order_product.sub_products",
     {"test": "test_offering_name", "test_status": "test_status"},
 )
 SPECIMEN = Member(
     "specimen",
-    "$.specimen",
+    "specimen",
     {
-        "specimen_barcode": "$.specimen.barcode",
-        "specimen_collection_date": "$.specimen.collection_date",
+        "specimen_barcode": "specimen.barcode",
+        "specimen_collection_date": "specimen.collection_date",
     },
 )
 PANEL_CODE = Member(
     "panel",
-    "$.external_identifiers.raw_panel_code",
-    {"raw_panel_code": "$.external_identifiers.raw_panel_code"},
+    "external_identifiers.raw_panel_code",
+    {"raw_panel_code": "external_identifiers.raw_panel_code"},
 )
-STATUS = Member("workflow", "$.status.display_name", {"status": "$.status.display_name"})
+STATUS = Member("workflow", "status.display_name", {"status": "status.display_name"})
 
 STATE_MEMBERS = (SPECIMEN, PANEL_CODE, STATUS)
 MEMBERS = (TESTS, *STATE_MEMBERS)
 
 
 def with_document(patches: DataFrame) -> DataFrame:
-    """Add ``document``: the parsed ``data``, or null unless it is exactly one JSON value.
+    """Add ``document``, to be read with ``value_at``; null unless ``data`` is one JSON value.
 
     Spark's parser stops after the first value and would accept trailing garbage. The text is
-    therefore parsed as ``[text, seal]``: the seal, a hash of the text, comes out as the second
-    element only if the text was one whole value.
+    therefore parsed as ``[text, seal]``, where the seal comes out as the second element only if
+    the text was exactly one whole value.
     """
     prepare(patches.sparkSession)
-    seal = F.xxhash64("data")
-    sealed = F.concat(F.lit("["), "data", F.lit(","), seal.cast("string"), F.lit("]"))
-    intact = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
-    return (
-        patches.withColumn("_sealed", _once(F.try_parse_json(sealed)))
-        .withColumn("document", _once(F.when(intact, F.variant_get("_sealed", "$[0]", "variant"))))
-        .drop("_sealed")
-    )
+    sealed = F.concat(F.lit("["), "data", F.lit(f',{{"{_SEAL}":[]}}]'))
+    intact = F.try_variant_get("document", f"$[1].{_SEAL}", "array<int>").isNotNull()
+    parsed = patches.withColumn("document", _once(F.try_parse_json(sealed)))
+    return parsed.withColumn("document", _once(F.when(intact, F.col("document"))))
+
+
+def value_at(path: str | None, as_type: str = "variant") -> Column:
+    """The document's value at a path, or the whole document; null if it is not of that type."""
+    return F.try_variant_get("document", "$[0]" if path is None else f"$[0].{path}", as_type)
 
 
 def _once(value: Column) -> Column:
@@ -120,29 +128,21 @@ def may_hold(*members: Member) -> Column:
     return reduce(or_, (F.col("data").contains(marker) for marker in (*markers, "\\u")))
 
 
-def document_state(data: Column, document: Column) -> Column:
+def document_state() -> Column:
     """``missing``, ``invalid``, ``not_object`` or ``ok``."""
     return (
-        F.when(data.isNull(), "missing")
-        .when(document.isNull(), "invalid")
-        .when(F.try_variant_get(document, "$", "struct<>").isNull(), "not_object")
+        F.when(F.isnull("data"), "missing")
+        .when(F.isnull("document"), "invalid")
+        .when(value_at(None, "struct<>").isNull(), "not_object")
         .otherwise("ok")
     )
 
 
-def object_members(value: Column | str) -> Column:
-    """The members of a JSON object as a map; null for any other value."""
-    return F.try_variant_get(value, "$", "map<string, variant>")
-
-
 def json_type(value: Column | str) -> Column:
     """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``."""
-    spark_type = F.schema_of_variant(value)
+    scalars = F.create_map(*map(F.lit, ("STRING", "string", "BOOLEAN", "boolean", "VOID", "null")))
     return (
-        F.when(spark_type == "STRING", "string")
-        .when(spark_type.startswith("OBJECT"), "object")
-        .when(spark_type.startswith("ARRAY"), "array")
-        .when(spark_type == "BOOLEAN", "boolean")
-        .when(spark_type == "VOID", "null")
-        .when(spark_type.isNotNull(), "number")
+        F.when(F.try_variant_get(value, "$", "struct<>").isNotNull(), "object")
+        .when(F.try_variant_get(value, "$", _array_type()).isNotNull(), "array")
+        .when(F.isnotnull(value), F.coalesce(scalars[F.schema_of_variant(value)], F.lit("number")))
     )

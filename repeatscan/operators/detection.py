@@ -129,32 +129,19 @@ def lookback_gaps(
     )
 
 
-def find_candidates(
-    requests: DataFrame,
-    dates: Iterable[DateLike] | None = None,
-    rule: RepeatRule = RepeatRule(),
-    ranges: Sequence[tuple[int, int]] | None = None,
+def _search_periods(
+    periods: DataFrame,
+    group: Sequence[str],
+    dates: Sequence[date] | None,
+    ranges: Sequence[tuple[int, int]],
 ) -> DataFrame:
-    """The first pass: one row per search and candidate.
-
-    Args:
-        dates: The report dates; ``None`` stands for every date of the history.
-        ranges: Pairs of look-back and largest gap to search at once, in place of the rule's.
-
-    Returns:
-        The columns of ``named_requests`` and of ``SEARCH``, ``group_size`` and
-        ``last_created_at``. The latter counts requests that were left out for their gap.
-    """
-    dates = None if dates is None else as_dates(dates)
-    ranges = sorted(set(ranges or [(rule.lookback_days, rule.max_gap_days)]))
-    longest_lookback = ranges[-1][0]
-    taken = lookback_requests(requests, dates, longest_lookback).withColumn("period", _period())
-
+    """One row per period and search that sees it and finds two or more requests of its group."""
+    longest_lookback = max(lookback for lookback, _ in ranges)
     # A group can only be reported on a date on which it has a request.
     day = utc_date("newest_at")
     wanted_day = day if dates is None else F.when(is_among(day, dates), day)
     ahead = (
-        Window.partitionBy(*rule.group)
+        Window.partitionBy(*group)
         .orderBy("period")
         .rangeBetween(0, (longest_lookback + 1) * _PERIODS_PER_DAY)
     )
@@ -168,26 +155,71 @@ def find_candidates(
 
     too_late = (F.col("opener_gap") > F.col("max_gap_days")) & is_seen("previous_at")
     searched = (
-        _count_periods(taken, rule.group)
-        .withColumn("days_ahead", F.collect_set(wanted_day).over(ahead))
+        periods.withColumn("days_ahead", F.collect_set(wanted_day).over(ahead))
         .withColumn("report_date", F.explode("days_ahead"))
         .select("*", F.inline(F.array(*range_rows)))
         .where(is_seen("newest_at"))
         .withColumn("opener_dropped", too_late)
     )
+    return _with_group_totals(searched, [*group, *SEARCH]).where(F.col("group_size") > 1)
+
+
+def candidate_requests(
+    requests: DataFrame,
+    dates: Iterable[DateLike] | None = None,
+    rule: RepeatRule = RepeatRule(),
+    ranges: Sequence[tuple[int, int]] | None = None,
+    details: Sequence[str] = (),
+) -> DataFrame:
+    """The first pass: each request that is a candidate, once, however many dates list it.
+
+    Args:
+        dates: The report dates; ``None`` stands for every date of the history.
+        ranges: Pairs of look-back and largest gap to search at once, in place of the rule's.
+        details: Any of ``group_size`` and ``last_created_at``, to be told for each search.
+
+    Returns:
+        The columns of ``named_requests`` and the array ``searches``, with the fields of ``SEARCH``
+        for every search in which the request is a candidate.
+    """
+    dates = None if dates is None else as_dates(dates)
+    ranges = sorted(set(ranges or [(rule.lookback_days, rule.max_gap_days)]))
+    taken = lookback_requests(requests, dates, max(lookback for lookback, _ in ranges))
+    taken = taken.withColumn("period", _period())
+
+    search = F.struct(*SEARCH, *details)
     reported = (
-        _with_group_totals(searched, [*rule.group, *SEARCH])
-        .where(F.col("group_size") > 1)
-        .withColumn("dropped_id", F.when(F.col("opener_dropped"), F.col("opener_id")))
-        .select(*rule.group, "period", *SEARCH, "group_size", "last_created_at", "dropped_id")
+        _search_periods(_count_periods(taken, rule.group), rule.group, dates, ranges)
+        .groupBy(*rule.group, "period", "opener_id")
+        .agg(
+            F.collect_list(search).alias("searches"),
+            F.collect_list(F.when(~F.col("opener_dropped"), search)).alias("opener_searches"),
+        )
     )
+    is_opener = F.col("request_id") == F.col("opener_id")
+    searches = F.when(is_opener, F.col("opener_searches")).otherwise(F.col("searches"))
     return (
         lookup(taken, reported, [*rule.group, "period"], "inner", nulls_match=True)
-        .where(~F.col("request_id").eqNullSafe(F.col("dropped_id")))
-        .drop("period", "dropped_id")
+        .select(*taken.drop("period").columns, searches.alias("searches"))
+        .where(F.size("searches") > 0)
     )
 
 
+def _per_search(candidates: DataFrame) -> DataFrame:
+    return candidates.select("*", F.inline("searches")).drop("searches")
+
+
+def find_candidates(
+    requests: DataFrame, dates: Iterable[DateLike] | None = None, rule: RepeatRule = RepeatRule()
+) -> DataFrame:
+    """One row per report date and candidate, with ``group_size`` and ``last_created_at``.
+
+    The newest time is taken before any request is left out for its gap, the size after.
+    """
+    details = ["group_size", "last_created_at"]
+    return _per_search(candidate_requests(requests, dates, rule, details=details))
+
+
 def judge_candidates(
     candidates: DataFrame,
     products: DataFrame,
@@ -197,13 +229,13 @@ def judge_candidates(
     """The second pass: give every candidate its final group and, if it is no repeat, the reason.
 
     Args:
-        candidates: The stored output of ``find_candidates``.
+        candidates: The stored output of ``candidate_requests``.
         test_lists: The output of ``PatchHistory.test_lists``, at least for panel candidates.
 
     Returns:
-        The candidates with their test lists, ``product_name``, ``product_key``, the final
-        group's ``group_size`` and ``last_created_at``, and ``rejection``: ``unknown_product``,
-        ``alone``, ``not_on_date``, or null for a repeat.
+        One row per search and candidate, with its test lists, ``product_name``, ``product_key``,
+        the final group's ``group_size`` and ``last_created_at``, and ``rejection``:
+        ``unknown_product``, ``alone``, ``not_on_date``, or null for a repeat.
     """
     catalog = products.select(
         F.col("id").alias("product_id"),
@@ -217,8 +249,8 @@ def judge_candidates(
         .join(test_lists, "request_id", "left")
         .withColumns({"product_key": product_key, "is_known": F.isnotnull("is_refined")})
     )
-    grouped = GroupWindows(candidates, [*rule.person, *SEARCH], ["request_id"]).add(
-        keyed,
+    grouped = GroupWindows(_per_search(candidates), [*rule.person, *SEARCH], ["request_id"]).add(
+        _per_search(keyed),
         within=["is_known", "product_key"],
         group_size=group_count(),
         last_created_at=group_max(F.col("created_at")),
@@ -247,8 +279,8 @@ def run_both_passes(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """Find and judge the candidates. ``keep`` names request columns to carry besides the keys."""
-    carried = dict.fromkeys([*SEARCH, "request_id", *rule.group, "created_at", *keep])
-    candidates = materialize(find_candidates(requests, dates, rule, ranges).select(*carried))
+    carried = dict.fromkeys(["request_id", *rule.group, "created_at", "searches", *keep])
+    candidates = materialize(candidate_requests(requests, dates, rule, ranges).select(*carried))
     refined = products.where(F.col("slug") == rule.refined_slug)
     refined_candidates = lookup(
         candidates, refined.select(F.col("id").alias("product_id")), "product_id", "left_semi"

@@ -7,6 +7,8 @@ request that is no follow-up together with the unbroken chain of follow-ups afte
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,13 @@ from repeatscan.operators.history import PatchHistory
 from repeatscan.operators.lookups import lookup
 from repeatscan.operators.orders import Orders
 from repeatscan.operators.persons import named_requests
-from repeatscan.operators.windows import GroupWindows, earlier_sum, nearest_earlier, nearest_later
+from repeatscan.operators.windows import (
+    Fold,
+    GroupWindows,
+    earlier_sum,
+    nearest_earlier,
+    nearest_later,
+)
 from repeatscan.settings import RepeatRule
 
 COMPARED_FIELDS = (
@@ -44,33 +52,18 @@ class Timeline:
         ``gap_days`` and ``gap_seconds``, all null for a first request, as well as
         ``earlier_count`` and ``is_follow_up``.
         """
-        linked = self._windows.add(
-            self.requests,
-            previous=nearest_earlier(F.struct("request_id", "created_at", *columns)),
-            earlier_count=earlier_sum(F.lit(1)),
-        )
-        gap_days = days_between("previous.created_at", "created_at")
-        return linked.withColumns(
-            {
-                "earlier_count": F.zeroifnull("earlier_count"),
-                "gap_days": gap_days,
-                "gap_seconds": seconds_between("previous.created_at", "created_at"),
-                "is_follow_up": self._is_short(gap_days),
-            }
-        )
+        return self._link(columns)
 
     def with_outcome(self) -> DataFrame:
         """The rows of ``with_predecessor`` and ``repeated``: whether the next is a follow-up."""
-        linked = self._windows.add(
-            self.with_predecessor(), next_at=nearest_later(F.col("created_at"))
-        )
+        linked = self._link(next_at=nearest_later(F.col("created_at")))
         repeated = self._is_short(days_between("created_at", "next_at"))
         return linked.withColumn("repeated", repeated).drop("next_at")
 
     def with_episode(self) -> DataFrame:
         """Every named request with ``episode_id``, the id of its episode's first request."""
         opens = F.when(~F.col("is_follow_up"), F.col("request_id"))
-        linked = self._windows.add(self.with_predecessor(), episode_id=nearest_earlier(opens))
+        linked = self._windows.add(self._link(keep_slices=True), episode_id=nearest_earlier(opens))
         return linked.withColumn("episode_id", F.coalesce(opens, "episode_id"))
 
     def follow_ups(self, *columns: str) -> DataFrame:
@@ -81,6 +74,26 @@ class Timeline:
             .withColumn("previous_id", F.col("previous.request_id"))
         )
 
+    def _link(
+        self, columns: Sequence[str] = (), keep_slices: bool = False, **folds: Fold
+    ) -> DataFrame:
+        linked = self._windows.add(
+            self.requests,
+            keep_slices=keep_slices,
+            previous=nearest_earlier(F.struct("request_id", "created_at", *columns)),
+            earlier_count=earlier_sum(F.lit(1)),
+            **folds,
+        )
+        gap_days = days_between("previous.created_at", "created_at")
+        return linked.withColumns(
+            {
+                "earlier_count": F.zeroifnull("earlier_count"),
+                "gap_days": gap_days,
+                "gap_seconds": seconds_between("previous.created_at", "created_at"),
+                "is_follow_up": self._is_short(gap_days),
+            }
+        )
+
     def _is_short(self, gap_days: Column) -> Column:
         return F.coalesce(gap_days <= self.rule.max_gap_days, F.lit(False))
 

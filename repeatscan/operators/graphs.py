@@ -27,17 +27,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         A stored table of ``node`` and ``component`` for the nodes that have a neighbour. The
         label is one of the component's nodes, not necessarily the least.
     """
-    edges = materialize(edges.toDF("a", "b").where(F.col("a") != F.col("b")))
+    edges = materialize(_lower_end_first(edges.toDF("a", "b")))
     contractions = []
     while not contractions or not edges.isEmpty():
         leaders = materialize(_choose_leaders(edges, len(contractions)))
         contractions.append(leaders)
         redrawn = _relabel(_relabel(edges, "a", leaders), "b", leaders)
-        edges = materialize(
-            redrawn.where(F.col("a") != F.col("b"))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .distinct()
-        )
+        edges = materialize(_lower_end_first(redrawn).distinct())
 
     # Composed from the last and smallest contraction back, so the largest is joined only once.
     labels = reduce(lambda later, own: _relabel(own, "leader", later), reversed(contractions))
@@ -45,6 +41,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels if len(contractions) == 1 else materialize(labels)
 
 
+def _lower_end_first(edges: DataFrame) -> DataFrame:
+    ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
+    return edges.where(F.col("a") != F.col("b")).select(*ends)
+
+
 def _choose_leaders(edges: DataFrame, passes_done: int) -> DataFrame:
     def precedence(node: str) -> Column:
         return F.xxhash64(node, F.lit(passes_done)) if passes_done else F.col(node)

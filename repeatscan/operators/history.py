@@ -32,13 +32,21 @@ from repeatscan.settings import TRANSFER_ENDPOINT, Ties
 from repeatscan.storage.scratch import materialize
 
 
-def parse_patches(patches: DataFrame) -> DataFrame:
-    """Add ``doc_state`` and a typed column for each member, and call the id ``patch_id``."""
-    document = F.col("document")
-    typed = {member.column: member.read(document) for member in MEMBERS}
+def parse_patches(patches: DataFrame, *wanted: Member) -> DataFrame:
+    """Add ``doc_state`` and a typed column for each member, and call the id ``patch_id``.
+
+    If members are ``wanted``, only patches with one of them are kept, and most others are not even
+    parsed.
+    """
+    if wanted:
+        has_any = reduce(or_, (member.is_present() for member in wanted))
+        documents = with_document(patches.where(may_hold(*wanted))).where(has_any)
+    else:
+        documents = with_document(patches)
+    typed = {member.column: member.read() for member in MEMBERS}
     return (
-        with_document(patches.withColumnRenamed("id", "patch_id"))
-        .withColumns({"doc_state": document_state(F.col("data"), document), **typed})
+        documents.withColumns({"doc_state": document_state(), **typed})
+        .withColumnRenamed("id", "patch_id")
         .drop("document")
     )
 
@@ -91,10 +99,9 @@ class PatchHistory:
 
     def having(self, *members: Member) -> DataFrame:
         """The parsed patches that have at least one of the members."""
-        patches = self._patches
-        if "doc_state" not in patches.columns:
-            patches = parse_patches(patches.where(may_hold(*members)))
-        return patches.where(reduce(or_, (F.col(m.column).isNotNull() for m in members)))
+        if "doc_state" not in self._patches.columns:
+            return parse_patches(self._patches, *members)
+        return self._patches.dropna(how="all", subset=[member.column for member in members])
 
     def dated_values(self, member: Member) -> DataFrame:
         """``request_id``, ``patch_id``, ``created_at`` and the member's fields, where both exist."""
@@ -209,13 +216,13 @@ class PatchHistory:
         if self._windows.is_sliced:
             statuses = materialize(statuses)
         changed = F.isnull("before") | ~F.col("before.status").eqNullSafe(F.col("status"))
-        starts = (
-            self._windows.add(
-                statuses, before=nearest_earlier(F.struct("status")), to_come=later_sum(F.lit(1))
-            )
-            .where(changed)
-            .withColumn("remaining", F.zeroifnull("to_come") + 1)
+        placed = self._windows.add(
+            statuses,
+            keep_slices=True,
+            before=nearest_earlier(F.struct("status")),
+            to_come=later_sum(F.lit(1)),
         )
+        starts = placed.where(changed).withColumn("remaining", F.zeroifnull("to_come") + 1)
         periods = self._windows.add(
             starts,
             periods_before=earlier_sum(F.lit(1)),

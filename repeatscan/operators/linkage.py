@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repeatscan.functions.documents import SPECIMEN, json_type, may_hold, with_document
+from repeatscan.functions.documents import SPECIMEN, json_type, may_hold, value_at, with_document
 from repeatscan.operators.graphs import connected_components, trace_roots
 from repeatscan.operators.history import PatchHistory, is_transfer
 from repeatscan.operators.lookups import lookup
@@ -85,7 +85,7 @@ def review_cases(requests: DataFrame) -> DataFrame:
 
 def received_barcodes(patches: DataFrame) -> DataFrame:
     """Per request: the ``barcode`` in its first kit transfer that gives one as non-empty text."""
-    value = F.try_variant_get("document", SPECIMEN.fields["specimen_barcode"], "variant")
+    value = value_at(SPECIMEN.fields["specimen_barcode"])
     return (
         with_document(patches.where(is_transfer() & may_hold(SPECIMEN)))
         .withColumn("barcode", F.when(json_type(value) == "string", value.cast("string")))

@@ -85,7 +85,11 @@ def _one_edit_apart(a: str, b: str) -> Column:
 
 
 def _name_patterns(persons: DataFrame) -> DataFrame:
-    """The patterns of each name whose person shares the other name and birth date with somebody."""
+    """The patterns of those names that may have a near one.
+
+    One edit leaves one half of a name as it is. A name that shares no half with anybody in its
+    block is near nobody, which spares most names the much longer list of patterns.
+    """
 
     def side(kind: str, name: str, other: str) -> Column:
         return F.struct(
@@ -96,12 +100,25 @@ def _name_patterns(persons: DataFrame) -> DataFrame:
         side("first_name", "first_key", "last_key"), side("last_name", "last_key", "first_key")
     )
     names = persons.select("person_id", "dob", F.inline(sides))
-    return (
-        GroupWindows(names, _BLOCK, ["person_id"])
-        .add(names, company=group_count())
+    halves = names.select("person_id", "kind", F.explode(_halves(F.col("name"))).alias("half"))
+    in_company = (
+        GroupWindows(halves, ["half"], ["person_id"])
+        .add(halves, company=group_count())
         .where(F.col("company") > 1)
-        .select(*names.columns, F.explode(_patterns(F.col("name"))).alias("pattern"))
     )
+    return names.join(in_company, ["person_id", "kind"], "left_semi").withColumn(
+        "pattern", F.explode(_patterns(F.col("name")))
+    )
+
+
+def _halves(name: Column) -> Column:
+    """Hashes of the block with each half of the name, as cut for the shorter name of a pair."""
+    hashes = []
+    for shorter in (F.length(name), F.length(name) - 1):
+        middle = F.shiftright(shorter, 1)
+        for end, half in enumerate((F.left(name, middle), F.right(name, shorter - middle))):
+            hashes.append(F.xxhash64(*_BLOCK, shorter, F.lit(end), half))
+    return F.array(*hashes)
 
 
 def _patterns(name: Column) -> Column:

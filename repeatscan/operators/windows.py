@@ -25,6 +25,8 @@ _SLICES_PER_PARTITION = 4
 _MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 16
 
+_SLICE_KEY = ["_hash", "_group", "_slice"]
+
 
 @dataclass(frozen=True)
 class _Reduction:
@@ -135,7 +137,8 @@ class GroupWindows:
 
     Args:
         rows: The table to measure. It is scanned right away, so pass it before any costly
-            columns are added; the windows may then be applied to anything derived from it.
+            columns are added. The windows give right results on any table with these columns,
+            and balanced tasks on any whose large groups are the same.
         keys: The grouping columns. Nulls group together.
         order: The columns that order a group, ascending. Rows that tie in all of them stay in one
             slice, so the last should be unique.
@@ -153,24 +156,33 @@ class GroupWindows:
         """Whether any group is cut. If so, ``add`` reads the rows of those groups twice."""
         return self._cuts is not None
 
-    def add(self, rows: DataFrame, within: Sequence[str] = (), **folds: Fold) -> DataFrame:
-        """Add one column per fold. ``within`` names columns that divide the groups further."""
+    def add(
+        self, rows: DataFrame, within: Sequence[str] = (), keep_slices: bool = False, **folds: Fold
+    ) -> DataFrame:
+        """Add one column per fold.
+
+        Args:
+            within: Columns that divide the groups further.
+            keep_slices: Leave helper columns on the result, so that a following ``add`` over the
+                same groups finds the rows in place and needs no shuffle.
+        """
         keys = [*self._keys, *within]
         if not self.is_sliced:
             return self._windowed(rows, keys, folds)
 
-        sliced = self._with_slice(rows).withColumn("_group", F.struct("_hash", *keys))
-        slice_key = ["_hash", "_group", "_slice"]
+        if "_slice" not in rows.columns:
+            rows = self._with_slice(rows).withColumn("_group", F.struct("_hash", *keys))
         results = {
             name: fold.complete(F.col(name), F.col(f"_across_{name}"))
             for name, fold in folds.items()
         }
-        return (
-            self._windowed(sliced, slice_key, folds)
-            .join(self._across_slices(sliced, folds), slice_key, "left")
+        folded = (
+            self._windowed(rows, _SLICE_KEY, folds)
+            .join(self._across_slices(rows, folds), _SLICE_KEY, "left")
             .withColumns(results)
-            .drop(*slice_key, *(f"_across_{name}" for name in folds))
+            .drop(*(f"_across_{name}" for name in folds))
         )
+        return folded if keep_slices else folded.drop(*_SLICE_KEY)
 
     def _windowed(self, rows: DataFrame, keys: list[str], folds: dict[str, Fold]) -> DataFrame:
         return rows.withColumns(
@@ -190,7 +202,7 @@ class GroupWindows:
         }
         return (
             sliced.where(F.col("_hash").isin(self._cuts.group_hashes))
-            .groupBy("_hash", "_group", "_slice")
+            .groupBy(*_SLICE_KEY)
             .agg(*totals)
             .withColumns(folded)
         )

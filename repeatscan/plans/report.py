@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from repeatscan.dates import DateLike, as_dates
 from repeatscan.functions.documents import STATE_MEMBERS, InvalidDocumentError
-from repeatscan.operators.detection import find_candidates, is_repeat, judge_candidates
+from repeatscan.operators.detection import candidate_requests, is_repeat, judge_candidates
 from repeatscan.operators.facilities import barcode_volumes, facility_details, vendor_lists
 from repeatscan.operators.history import PatchHistory, parse_patches, with_email
 from repeatscan.operators.lookups import lookup, restrict
@@ -111,22 +111,29 @@ def build_report(
         InvalidDocumentError: With ``strict_json``, if a candidate has a patch of invalid JSON.
     """
     dates = as_dates(dates)
-    candidates = materialize(find_candidates(sources.requests, dates, settings.rule))
+    candidates = materialize(candidate_requests(sources.requests, dates, settings.rule))
     (history, invalid_documents), orders = run_together(
         sources.spark,
         lambda: _parse_history(sources.patches, candidates, settings.strict_json),
         lambda: Orders(sources.lab_orders, sources.kits, sources.samples).of_requests(candidates),
     )
     judged = judge_candidates(candidates, sources.products, history.test_lists(), settings.rule)
-    rows = (
-        judged.where(is_repeat())
-        .transform(_with_creator, history, sources.users, settings)
-        .transform(_with_facility, sources, dates, settings)
-        .transform(orders.add_counts)
-        .transform(_with_combinations, history, orders, settings)
-        .select(*(F.col(_ORIGINS.get(name, name)).alias(name) for name in REPORT_SCHEMA.names))
+    repeats = judged.where(is_repeat()).select(
+        "request_id", "report_date", "facility_id", "product_name", "tests", "statuses"
     )
-    return Report(dates, rows, invalid_documents)
+    rows = lookup(repeats, _facility_facts(sources, dates, settings), ["facility_id", "report_date"])
+
+    # All other joins are on the request id and share one shuffle. Those that multiply come last.
+    request_facts = [
+        candidates.drop("facility_id", "searches"),
+        with_email(history.summary(settings.transfer_endpoint), sources.users),
+        orders.one_row_per_order(candidates.select("request_id", "uuid")),
+        *(history.latest(member, settings.ties) for member in STATE_MEMBERS),
+    ]
+    for facts in request_facts:
+        rows = rows.join(facts, "request_id", "left")
+    named = [F.col(_ORIGINS.get(name, name)).alias(name) for name in REPORT_SCHEMA.names]
+    return Report(dates, rows.select(*named).fillna(0, "tkpc"), invalid_documents)
 
 
 def in_report_order(rows: DataFrame) -> DataFrame:
@@ -154,32 +161,11 @@ def _parse_history(
     return PatchHistory(parsed), invalid
 
 
-def _with_creator(
-    rows: DataFrame, history: PatchHistory, users: DataFrame, settings: ReportSettings
-) -> DataFrame:
-    summary = with_email(history.summary(settings.transfer_endpoint), users)
-    return rows.join(summary, "request_id", "left").fillna(0, "transfer_count")
-
-
-def _with_facility(
-    rows: DataFrame, sources: Sources, dates: list[date], settings: ReportSettings
-) -> DataFrame:
+def _facility_facts(sources: Sources, dates: list[date], settings: ReportSettings) -> DataFrame:
     """A repeat lies in its own look-back, so its facility always has a volume on that date."""
     details = facility_details(sources.facilities, sources.external_ids, sources.object_types)
-    facts = (
+    return (
         barcode_volumes(sources.requests, dates, settings.rule.lookback_days)
         .join(details, "facility_id", "left")
         .join(vendor_lists(sources.facility_vendors, sources.emr_vendors), "facility_id", "left")
     )
-    return lookup(rows, facts, ["facility_id", "report_date"])
-
-
-def _with_combinations(
-    rows: DataFrame, history: PatchHistory, orders: Orders, settings: ReportSettings
-) -> DataFrame:
-    """The joins that can multiply rows come last, so that the copies pass no other join."""
-    rows = lookup(rows, orders.lab_orders.select(F.col("request_uuid").alias("uuid")), "uuid")
-    for member in STATE_MEMBERS:
-        latest = history.latest(member, settings.ties).select("request_id", *member.fields)
-        rows = rows.join(latest, "request_id", "left")
-    return rows

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repeatscan.functions.documents import (
@@ -12,7 +12,7 @@ from repeatscan.functions.documents import (
     TESTS,
     InvalidDocumentError,
     json_type,
-    object_members,
+    value_at,
     with_document,
 )
 from repeatscan.operators.history import parse_patches
@@ -58,32 +58,33 @@ def load_documents(patches: DataFrame, folder: str, strict_json: bool = False) -
 
 def profile_members(patches: DataFrame) -> DataFrame:
     """Which members the documents have, two levels deep, with which types, how often and when."""
-
-    def describe(members: Column, depth: int, *prefix: Column) -> Column:
-        return F.transform(
-            F.map_entries(members),
-            lambda member: F.struct(
-                F.lit(depth).alias("depth"),
-                F.concat_ws(".", *prefix, member.key).alias("path"),
-                json_type(member.value).alias("json_type"),
-            ),
-        )
-
-    nested = F.transform(
-        F.map_entries("members"), lambda outer: describe(object_members(outer.value), 2, outer.key)
-    )
-    # Names with dots can spell one path twice, and a patch must count once.
-    found = F.array_union(describe(F.col("members"), 1), F.flatten(F.array_compact(nested)))
+    members = "map<string, variant>"
+    itself = F.struct(F.lit(None).cast("string").alias("key"), F.col("content").alias("value"))
+    inner = F.map_entries(F.try_variant_get("content", "$", members))
     shape = ["depth", "path", "json_type"]
+    # Names with dots can spell one path twice, and a patch must count only once.
+    may_recur = F.col("name").contains(".") | F.col("key").contains(".")
     return (
         with_document(patches)
-        .withColumn("members", object_members("document"))
-        .select("request_id", "created_at", F.inline(found))
-        .groupBy(*shape)
+        .select("*", F.explode(value_at(None, members)).alias("name", "content"))
+        .select("*", F.inline(F.concat(F.array(itself), F.coalesce(inner, F.array()))))
+        .groupBy(
+            F.when(F.isnull("key"), 1).otherwise(2).alias("depth"),
+            F.concat_ws(".", "name", "key").alias("path"),
+            json_type("value").alias("json_type"),
+            "request_id",
+            F.when(may_recur, F.col("id")).alias("single_patch"),
+        )
         .agg(
-            F.count("*").alias("patch_count"),
-            F.count_distinct("request_id").alias("request_count"),
+            F.count("*").alias("occurrences"),
             F.min("created_at").alias("first_seen"),
             F.max("created_at").alias("last_seen"),
         )
+        .groupBy(*shape)
+        .agg(
+            F.sum(F.nvl2("single_patch", F.lit(1), "occurrences")).alias("patch_count"),
+            F.count_distinct("request_id").alias("request_count"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
     )
