@@ -41,13 +41,13 @@ def token_color(token: Column | str) -> Column:
 
 
 def highlight_colors(
-    order_flow: Column, transfer_count: Column, converted: Column, sample_count: Column
+    order_flow: str, transfer_count: str, converted: str, sample_count: str
 ) -> list[Column]:
     """The colors that flag interface requests, kit transfers, conversion and odd sample counts."""
     from_interface = F.lower(order_flow).rlike(r"(?U)\A[_\s]*emr[_\s]*\z")
     return [
         F.when(from_interface, BLUE).otherwise(WHITE).alias("flow_color"),
-        F.when(transfer_count > 0, RED).otherwise(GREEN).alias("transfer_color"),
-        F.when(converted, ORANGE).otherwise(PINK).alias("converted_color"),
-        F.when(sample_count == 1, GREEN).otherwise(RED).alias("sample_color"),
+        F.when(F.col(transfer_count) > 0, RED).otherwise(GREEN).alias("transfer_color"),
+        F.when(F.col(converted), ORANGE).otherwise(PINK).alias("converted_color"),
+        F.when(F.col(sample_count) == 1, GREEN).otherwise(RED).alias("sample_color"),
     ]

@@ -24,11 +24,11 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repeatscan.operators.graphs import connected_components
+from repeatscan.operators.graphs import with_cluster
 from repeatscan.operators.lookups import lookup
 from repeatscan.operators.near_names import near_links
 from repeatscan.operators.persons import named_requests, real_birth_date
-from repeatscan.operators.windows import GroupWindows, group_count, group_min, nearest_earlier
+from repeatscan.operators.windows import GroupWindows, nearest_earlier
 from repeatscan.session import run_together
 from repeatscan.settings import PERSON
 from repeatscan.storage.scratch import materialize
@@ -37,7 +37,14 @@ Rates = Mapping[str, Mapping[str, float]]
 Pattern = tuple[str, ...]
 
 # The outcomes of each comparison, with first guesses of their rates between records of a patient.
-_NAME_GUESS = {"same": 0.7, "one_typo": 0.2, "two_typos": 0.07, "different": 0.03}
+_NAME_GUESS = {
+    "same": 0.7,
+    "one_typo": 0.18,
+    "two_typos": 0.05,
+    "extended": 0.03,
+    "missing": 0.02,
+    "different": 0.02,
+}
 _FIRST_GUESS: Rates = {
     "first_name_match": _NAME_GUESS,
     "last_name_match": _NAME_GUESS,
@@ -110,7 +117,7 @@ def plausible_pairs(records: DataFrame) -> DataFrame:
         (dob, text(last, first)),
         (dob, F.reverse(text(first, last))),
     )
-    return neighbours.union(near_links(records.dropna(subset="dob"))).distinct()
+    return neighbours.union(near_links(records)).distinct()
 
 
 def random_pairs(records: DataFrame, record_count: int) -> DataFrame:
@@ -126,13 +133,9 @@ def compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
         fields = records.select("person_id", "fields").toDF(f"person_{side}", side)
         pairs = lookup(pairs, fields, f"person_{side}", "inner")
 
-    def typos(a: str, b: str) -> Column:
-        """0 to 2, or 3 for names that differ more. A short name is never mostly typos."""
-        distance = F.pmod(F.levenshtein(a, b, threshold=2), F.lit(4))
-        return F.when(distance * 2 <= F.least(F.length(a), F.length(b)), distance).otherwise(3)
-
     def reading(b_first: str, b_last: str) -> Column:
-        first, last = typos("a.first", b_first), typos("a.last", b_last)
+        first = _name_outcome(F.col("a.first"), F.col(b_first))
+        last = _name_outcome(F.col("a.last"), F.col(b_last))
         return F.struct((first + last).alias("total"), first.alias("first"), last.alias("last"))
 
     def outcome(field: str, is_slip: Column) -> Column:
@@ -146,21 +149,38 @@ def compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
 
     name_outcomes = F.lit(list(_NAME_GUESS))
     as_typed_or_swapped = F.least(reading("b.first", "b.last"), reading("b.last", "b.first"))
-    return pairs.withColumn("typos", as_typed_or_swapped).select(
+    return pairs.withColumn("names", as_typed_or_swapped).select(
         "person_a",
         "person_b",
-        F.get(name_outcomes, "typos.first").alias("first_name_match"),
-        F.get(name_outcomes, "typos.last").alias("last_name_match"),
+        F.get(name_outcomes, "names.first").alias("first_name_match"),
+        F.get(name_outcomes, "names.last").alias("last_name_match"),
         outcome("dob", _is_date_slip(F.col("a.dob"), F.col("b.dob"))).alias("dob_match"),
         outcome("facility_id", F.lit(False)).alias("facility_match"),
     )
 
 
+def _name_outcome(a: Column, b: Column) -> Column:
+    """The position of the outcome among those for names, which run from closest to farthest."""
+    position = list(_NAME_GUESS).index
+    shorter = F.least(F.length(a), F.length(b))
+    edits = F.levenshtein(a, b, threshold=2)
+    # Any two very short names are few edits apart, which is no sign of a typo.
+    return (
+        F.when(shorter == 0, position("missing"))
+        .when(edits == 0, position("same"))
+        .when((edits == 1) & (shorter >= 2), position("one_typo"))
+        .when((edits == 2) & (shorter >= 4), position("two_typos"))
+        .when((a.startswith(b) | b.startswith(a)) & (shorter >= 3), position("extended"))
+        .otherwise(position("different"))
+    )
+
+
 def _is_date_slip(a: Column, b: Column) -> Column:
-    """One day off, one digit wrong, or day and month exchanged."""
-    exchanged = (F.year(a) == F.year(b)) & (F.month(a) == F.day(b)) & (F.day(a) == F.month(b))
+    """A day, a month or a year off, one digit wrong, or day and month exchanged."""
+    one_step = F.abs(F.date_diff(a, b)).isin(1, 28, 29, 30, 31, 365, 366)
     one_digit = F.levenshtein(a.cast("string"), b.cast("string"), threshold=1) == 1
-    return (F.abs(F.date_diff(a, b)) == 1) | one_digit | exchanged
+    exchanged = (F.year(a) == F.year(b)) & (F.month(a) == F.day(b)) & (F.day(a) == F.month(b))
+    return one_step | one_digit | exchanged
 
 
 @dataclass(frozen=True)
@@ -227,7 +247,7 @@ def _rates(patterns: Mapping[Pattern, float], head_start: Rates) -> Rates:
 
 
 def _count_patterns(compared: DataFrame) -> dict[Pattern, int]:
-    """There are at most 192 patterns, however many pairs were compared."""
+    """The outcomes allow a few hundred patterns, however many pairs were compared."""
     counted = compared.groupBy(*COMPARISONS).count().collect()
     return {tuple(pattern): count for *pattern, count in sorted(counted)}
 
@@ -251,13 +271,9 @@ def with_patient_id(requests: DataFrame, min_probability: float) -> DataFrame:
     """
     records = list_records(requests)
     matches = score_record_pairs(records).where(F.col("match_probability") >= min_probability)
-    labels = connected_components(matches.select("person_a", "person_b"))
-    merged = GroupWindows(labels, ["component"], ["node"]).add(
-        labels, least_id=group_min(F.col("node")), size=group_count()
-    )
-    patients = records.join(merged.withColumnRenamed("node", "person_id"), "person_id", "left").select(
+    patients = with_cluster(records, "person_id", matches.select("person_a", "person_b")).select(
         *PERSON,
-        F.coalesce("least_id", "person_id").alias("patient_id"),
-        F.coalesce("size", F.lit(1)).alias("spelling_count"),
+        F.col("cluster_id").alias("patient_id"),
+        F.col("cluster_size").alias("spelling_count"),
     )
     return lookup(named_requests(requests), patients, PERSON, "inner", nulls_match=True)

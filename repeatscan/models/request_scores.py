@@ -128,5 +128,5 @@ def score_repeat_risk(
         ``request_id``, the true ``repeated``, which takes no part in scoring, and ``probability``.
     """
     labelled = Timeline(requests, rule).with_outcome()
-    examples = _examples(labelled.where(F.col("created_at") < utc_start(last_scored, 1)), "repeated")
-    return _train_and_score(examples, "repeated", first_scored)
+    needed = labelled.where(F.col("created_at") < utc_start(last_scored, 1))
+    return _train_and_score(_examples(needed, "repeated"), "repeated", first_scored)

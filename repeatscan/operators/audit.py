@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repeatscan.functions.aggregates import count_distinct_with_null
-from repeatscan.functions.utc import HOUR, last_report_date, micros_between, seconds_between, utc_date
+from repeatscan.functions.utc import (
+    HOUR,
+    last_report_date,
+    micros_between,
+    seconds_between,
+    utc_date,
+)
 from repeatscan.operators.detection import is_repeat
 from repeatscan.operators.lookups import lookup
 from repeatscan.operators.persons import has_full_name, named_requests
@@ -19,11 +25,11 @@ from repeatscan.storage.scratch import materialize
 _OUTCOME_COUNTS = ["candidate_count", "repeat_count", "group_count"]
 
 
-def _count_outcomes(judged: DataFrame, by: Sequence[str]) -> DataFrame:
+def _count_outcomes(regrouped: DataFrame, by: Sequence[str]) -> DataFrame:
     """Count candidates, repeats and final groups. n rows with group size s make n / s groups."""
     groups = F.call_function("div", F.col("repeats"), F.col("group_size"))
     return (
-        judged.groupBy(*by, "group_size")
+        regrouped.groupBy(*by, "group_size")
         .agg(F.count("*").alias("candidates"), F.count_if(is_repeat()).alias("repeats"))
         .groupBy(*by)
         .agg(
@@ -34,7 +40,7 @@ def _count_outcomes(judged: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def funnel(requests: DataFrame, judged: DataFrame, lookback_days: int) -> DataFrame:
+def funnel(requests: DataFrame, regrouped: DataFrame, lookback_days: int) -> DataFrame:
     """Per date with a request: how many requests are left after each stage of the detection."""
     days = requests.groupBy(
         utc_date("created_at").alias("day"),
@@ -51,34 +57,34 @@ def funnel(requests: DataFrame, judged: DataFrame, lookback_days: int) -> DataFr
         .where(F.col("newest_day") == F.col("report_date"))
         .drop("newest_day")
     )
-    outcomes = _count_outcomes(judged, ["report_date"])
+    outcomes = _count_outcomes(regrouped, ["report_date"])
     return lookbacks.join(outcomes, "report_date", "left").fillna(0, _OUTCOME_COUNTS)
 
 
-def outcomes_by_range(judged: DataFrame, ranges: Sequence[tuple[int, int]]) -> DataFrame:
+def outcomes_by_range(regrouped: DataFrame, ranges: Sequence[tuple[int, int]]) -> DataFrame:
     """Per pair of look-back and largest gap: its candidates, repeats and groups, 0 if none."""
     keys = ["lookback_days", "max_gap_days"]
     pairs = F.array(*(F.struct(F.lit(days), F.lit(gap)) for days, gap in sorted(set(ranges))))
-    settings = judged.sparkSession.range(1).select(F.inline(pairs).alias(*keys))
-    return settings.join(_count_outcomes(judged, keys), keys, "left").fillna(0, _OUTCOME_COUNTS)
+    settings = regrouped.sparkSession.range(1).select(F.inline(pairs).alias(*keys))
+    return settings.join(_count_outcomes(regrouped, keys), keys, "left").fillna(0, _OUTCOME_COUNTS)
 
 
-def compare_name_matching(by_name: DataFrame, standard: DataFrame) -> DataFrame:
-    """Repeats found by name alone, with their group's birth dates and the standard verdict.
+def with_in_standard(repeats: DataFrame, standard: DataFrame) -> DataFrame:
+    """Add ``in_standard`` to the repeats of another rule: whether ``standard`` has them too."""
+    key = ["request_id", "report_date"]
+    flagged = repeats.join(standard.select(*key, F.lit(True).alias("in_standard")), key, "left")
+    return flagged.withColumn("in_standard", F.isnotnull("in_standard"))
 
-    Args:
-        by_name: Repeats of a rule whose person is ``NAME``, with the name keys and ``dob`` kept.
-        standard: Repeats of the same dates under the standard rule.
+
+def with_dob_count(by_name: DataFrame) -> DataFrame:
+    """Add ``dob_count`` to repeats found by name alone: their group's birth dates, null included.
+
+    The repeats must hold the name keys and ``dob``.
     """
     by_name = materialize(by_name)
     group = ["report_date", *NAME, "product_key"]
     birth_dates = by_name.groupBy(*group).agg(count_distinct_with_null("dob").alias("dob_count"))
-    known = standard.select("report_date", "request_id", F.lit(True).alias("in_standard"))
-    return (
-        lookup(by_name, birth_dates, group, "inner", nulls_match=True)
-        .join(known, ["report_date", "request_id"], "left")
-        .withColumn("in_standard", F.isnotnull("in_standard"))
-    )
+    return lookup(by_name, birth_dates, group, "inner", nulls_match=True)
 
 
 def sort_ranks(repeats: DataFrame) -> DataFrame:
@@ -91,7 +97,8 @@ def sort_ranks(repeats: DataFrame) -> DataFrame:
     aged = repeats.withColumn("age", -F.unix_micros("created_at"))
     rows = materialize(aged.select("report_date", "request_id", *order))
     places = rows.groupBy("report_date", *order).agg(F.count("*").alias("tied"))
-    places = GroupWindows(rows, ["report_date"], order).add(places, ahead=earlier_sum(F.col("tied")))
+    windows = GroupWindows(rows, ["report_date"], order)
+    places = windows.add(places, ahead=earlier_sum(F.col("tied")))
     return lookup(rows, places, ["report_date", *order], "inner").select(
         "report_date", "request_id", (F.zeroifnull("ahead") + 1).alias("sort_rank")
     )

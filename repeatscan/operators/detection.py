@@ -32,7 +32,7 @@ from repeatscan.functions.utc import (
 )
 from repeatscan.operators.history import PatchHistory
 from repeatscan.operators.lookups import lookup, restrict
-from repeatscan.operators.persons import named_requests
+from repeatscan.operators.persons import named_requests, without_names
 from repeatscan.operators.windows import GroupWindows, group_count, group_max
 from repeatscan.settings import RepeatRule
 from repeatscan.storage.scratch import materialize
@@ -114,7 +114,7 @@ def lookback_gaps(
 ) -> DataFrame:
     """Every named request of one look-back, with the figures that the first pass decides on."""
     taken = lookback_requests(requests, [as_date(report_date)], rule.lookback_days)
-    taken = taken.withColumn("period", _period())
+    taken = without_names(taken, rule.placeholder_names).withColumn("period", _period())
     periods = _count_periods(taken, rule.group)
     periods = periods.withColumn("opener_dropped", F.col("opener_gap") > rule.max_gap_days)
     periods = _with_group_totals(periods, rule.group)
@@ -185,7 +185,7 @@ def candidate_requests(
     dates = None if dates is None else as_dates(dates)
     ranges = sorted(set(ranges or [(rule.lookback_days, rule.max_gap_days)]))
     taken = lookback_requests(requests, dates, max(lookback for lookback, _ in ranges))
-    taken = taken.withColumn("period", _period())
+    taken = without_names(taken, rule.placeholder_names).withColumn("period", _period())
 
     search = F.struct(*SEARCH, *details)
     reported = (
@@ -220,7 +220,7 @@ def find_candidates(
     return _per_search(candidate_requests(requests, dates, rule, details=details))
 
 
-def judge_candidates(
+def regroup_candidates(
     candidates: DataFrame,
     products: DataFrame,
     test_lists: DataFrame,
@@ -264,7 +264,7 @@ def judge_candidates(
 
 
 def is_repeat() -> Column:
-    """Whether a judged candidate passed the second pass."""
+    """Whether a regrouped candidate passed the second pass."""
     return F.isnull("rejection")
 
 
@@ -278,7 +278,7 @@ def run_both_passes(
     ranges: Sequence[tuple[int, int]] | None = None,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Find and judge the candidates. ``keep`` names request columns to carry besides the keys."""
+    """Find and regroup the candidates. ``keep`` names further request columns to carry along."""
     carried = dict.fromkeys(["request_id", *rule.group, "created_at", "searches", *keep])
     candidates = materialize(candidate_requests(requests, dates, rule, ranges).select(*carried))
     refined = products.where(F.col("slug") == rule.refined_slug)
@@ -286,7 +286,7 @@ def run_both_passes(
         candidates, refined.select(F.col("id").alias("product_id")), "product_id", "left_semi"
     )
     history = PatchHistory(restrict(patches, refined_candidates.select("request_id")))
-    return judge_candidates(candidates, products, history.test_lists(), rule)
+    return regroup_candidates(candidates, products, history.test_lists(), rule)
 
 
 def find_repeats(
@@ -299,5 +299,5 @@ def find_repeats(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """One row per report date and repeat request, with ``REPEAT_COLUMNS`` and those in ``keep``."""
-    judged = run_both_passes(requests, patches, products, dates, rule, keep=keep)
-    return judged.where(is_repeat()).select(*dict.fromkeys([*REPEAT_COLUMNS, *keep]))
+    regrouped = run_both_passes(requests, patches, products, dates, rule, keep=keep)
+    return regrouped.where(is_repeat()).select(*dict.fromkeys([*REPEAT_COLUMNS, *keep]))

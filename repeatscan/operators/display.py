@@ -77,9 +77,7 @@ def tokenize_names(requests: DataFrame, salt: str) -> DataFrame:
 def highlights(requests: DataFrame, patches: DataFrame, orders: Orders) -> DataFrame:
     """Per request: the four cell colors."""
     transfers = PatchHistory(patches.where(is_transfer())).summary()
-    colors = highlight_colors(
-        F.col("order_flow"), F.col("transfer_count"), F.col("converted"), F.col("order_sample_count")
-    )
+    colors = highlight_colors("order_flow", "transfer_count", "converted", "order_sample_count")
     return (
         orders.add_counts(requests.withColumnRenamed("id", "request_id"))
         .join(transfers, "request_id", "left")

@@ -17,7 +17,7 @@ from repeatscan.functions.utc import days_between, seconds_between
 from repeatscan.operators.history import PatchHistory
 from repeatscan.operators.lookups import lookup
 from repeatscan.operators.orders import Orders
-from repeatscan.operators.persons import named_requests
+from repeatscan.operators.persons import named_requests, without_names
 from repeatscan.operators.windows import (
     Fold,
     GroupWindows,
@@ -42,7 +42,7 @@ class Timeline:
 
     def __init__(self, requests: DataFrame, rule: RepeatRule = RepeatRule()) -> None:
         self.rule = rule
-        self.requests = named_requests(requests)
+        self.requests = named_requests(without_names(requests, rule.placeholder_names))
         self._windows = GroupWindows(self.requests, rule.group, ["created_at", "request_id"])
 
     def with_predecessor(self, *columns: str) -> DataFrame:

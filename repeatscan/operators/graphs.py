@@ -11,9 +11,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repeatscan.operators.lookups import lookup
+from repeatscan.operators.windows import Fold, GroupWindows, group_count, group_min
 from repeatscan.storage.scratch import materialize
 
 
+def with_cluster(nodes: DataFrame, id_column: str, edges: DataFrame, **folds: Fold) -> DataFrame:
+    """Add ``cluster_id``, the least id that a node is connected to, and ``cluster_size``.
+
+    A node without edges is a cluster of one. ``folds`` adds further totals over each cluster.
+    """
+    labels = connected_components(edges).withColumnRenamed("node", id_column)
+    labelled = nodes.join(labels, id_column, "left")
+    clustered = GroupWindows(labels, ["component"], [id_column]).add(
+        labelled.withColumn("component", F.coalesce("component", id_column)),
+        cluster_id=group_min(F.col(id_column)),
+        cluster_size=group_count(),
+        **folds,
+    )
+    return clustered.drop("component")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph, given as two id columns, by component.
 

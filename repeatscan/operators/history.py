@@ -104,7 +104,7 @@ class PatchHistory:
         return self._patches.dropna(how="all", subset=[member.column for member in members])
 
     def dated_values(self, member: Member) -> DataFrame:
-        """``request_id``, ``patch_id``, ``created_at`` and the member's fields, where both exist."""
+        """The ids, time and member's fields of the dated patches that have the member."""
         return (
             self.having(member)
             .where(F.col("created_at").isNotNull())
@@ -187,9 +187,8 @@ class PatchHistory:
         """Per request with a test: those of its first such patch, and those added later."""
 
         def tests_first_named(in_first_patch: bool) -> Column:
-            chosen = F.filter(
-                "debuts", lambda debut: (debut.patch_id == F.col("first_patch_id")) == in_first_patch
-            )
+            first = F.col("first_patch_id")
+            chosen = F.filter("debuts", lambda debut: (debut.patch_id == first) == in_first_patch)
             return join_texts(chosen["test"], ";")
 
         return (

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repeatscan.functions.documents import SPECIMEN, json_type, may_hold, value_at, with_document
-from repeatscan.operators.graphs import connected_components, trace_roots
+from repeatscan.operators.graphs import trace_roots, with_cluster
 from repeatscan.operators.history import PatchHistory, is_transfer
 from repeatscan.operators.lookups import lookup
 from repeatscan.operators.persons import has_full_name, named_requests, with_name_keys
-from repeatscan.operators.windows import GroupWindows, group_count, group_min, nearest_earlier
+from repeatscan.operators.windows import GroupWindows, group_min, nearest_earlier
 from repeatscan.settings import PERSON
 from repeatscan.storage.scratch import materialize
 
@@ -70,17 +70,9 @@ def review_cases(requests: DataFrame) -> DataFrame:
     )
     values = keyed.select("request_id", F.inline(links)).dropna(subset="value")
     stars = GroupWindows(values, ["value", "kind"], ["request_id"]).add(
-        values, hub_id=group_min(F.col("request_id"))
-    )
-    labels = connected_components(stars.select("request_id", "hub_id"))
-    clusters = GroupWindows(labels, ["component"], ["node"]).add(
-        labels, least_id=group_min(F.col("node")), size=group_count()
-    )
-    return keyed.join(clusters.withColumnRenamed("node", "request_id"), "request_id", "left").select(
-        "request_id",
-        F.coalesce("least_id", "request_id").alias("cluster_id"),
-        F.coalesce("size", F.lit(1)).alias("cluster_size"),
+        values, hub=group_min(F.col("request_id"))
     )
+    return with_cluster(keyed.select("request_id"), "request_id", stars.select("request_id", "hub"))
 
 
 def received_barcodes(patches: DataFrame) -> DataFrame:

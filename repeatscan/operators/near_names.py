@@ -1,7 +1,7 @@
 """Persons whom the exact name match keeps apart because of one typo or swapped names.
 
-Two persons with one birth date are *near* if their names are swapped, or if one name is equal and
-the other differs by inserting, deleting or replacing one code point.
+Two persons with the same, known birth date are *near* if their names are swapped, or if one name is
+equal and the other differs by inserting, deleting or replacing one code point.
 
 Persons are never compared pair by pair. Each spelling yields a few *patterns*, such as ``a?na`` for
 ``anna``, ``alna`` and ``ana``, and only near persons share a pattern. The work follows the number
@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from repeatscan.operators.graphs import connected_components
+from repeatscan.operators.graphs import with_cluster
 from repeatscan.operators.lookups import lookup
 from repeatscan.operators.persons import named_requests
-from repeatscan.operators.windows import GroupWindows, group_count, group_min, group_sum
+from repeatscan.operators.windows import GroupWindows, group_count, group_sum
 from repeatscan.settings import PERSON
 from repeatscan.storage.scratch import materialize
 
@@ -24,14 +24,10 @@ from repeatscan.storage.scratch import materialize
 _BLOCK = ("other", "dob", "kind")
 
 
-def _dated_requests(requests: DataFrame) -> DataFrame:
-    return named_requests(requests).dropna(subset="dob")
-
-
 def list_persons(requests: DataFrame) -> DataFrame:
-    """A stored table of the persons with a birth date; ``person_id`` is the least request id."""
+    """A stored table of persons with their ``requests``; ``person_id`` is the least request id."""
     return materialize(
-        _dated_requests(requests)
+        named_requests(requests)
         .groupBy(*PERSON)
         .agg(F.min("request_id").alias("person_id"), F.count("*").alias("requests"))
     )
@@ -46,7 +42,8 @@ def _swapped_pairs(persons: DataFrame) -> DataFrame:
     """The same two names in either order: a group of at most two."""
     names = ("first_key", "last_key")
     return (
-        persons.groupBy("dob", F.least(*names), F.greatest(*names))
+        persons.dropna(subset="dob")
+        .groupBy("dob", F.least(*names), F.greatest(*names))
         .agg(F.min("person_id").alias("person_a"), F.max("person_id").alias("person_b"))
         .where(F.col("person_a") < F.col("person_b"))
         .select("person_a", "person_b", "dob", F.lit("swapped").alias("kind"))
@@ -99,7 +96,7 @@ def _name_patterns(persons: DataFrame) -> DataFrame:
     sides = F.array(
         side("first_name", "first_key", "last_key"), side("last_name", "last_key", "first_key")
     )
-    names = persons.select("person_id", "dob", F.inline(sides))
+    names = persons.dropna(subset="dob").select("person_id", "dob", F.inline(sides))
     halves = names.select("person_id", "kind", F.explode(_halves(F.col("name"))).alias("half"))
     in_company = (
         GroupWindows(halves, ["half"], ["person_id"])
@@ -138,20 +135,12 @@ def _patterns(name: Column) -> Column:
 
 
 def with_name_clusters(requests: DataFrame) -> DataFrame:
-    """The named requests with a birth date, each with the cluster of its near spellings.
+    """The named requests, each with the cluster of its person's near spellings.
 
     Adds ``cluster_id`` (the least request id), ``spelling_count`` and ``request_count``.
     """
     persons = list_persons(requests)
-    labels = connected_components(near_links(persons))
-    labelled = persons.join(
-        labels.withColumnRenamed("node", "person_id"), "person_id", "left"
-    ).withColumn("component", F.coalesce("component", "person_id"))
-    clusters = GroupWindows(labels.toDF("person_id", "component"), ["component"], ["person_id"]).add(
-        labelled,
-        cluster_id=group_min(F.col("person_id")),
-        spelling_count=group_count(),
-        request_count=group_sum(F.col("requests")),
-    )
-    clusters = clusters.select(*PERSON, "cluster_id", "spelling_count", "request_count")
-    return lookup(_dated_requests(requests), clusters, PERSON, "inner")
+    clusters = with_cluster(
+        persons, "person_id", near_links(persons), request_count=group_sum(F.col("requests"))
+    ).select(*PERSON, "cluster_id", F.col("cluster_size").alias("spelling_count"), "request_count")
+    return lookup(named_requests(requests), clusters, PERSON, "inner", nulls_match=True)

@@ -54,7 +54,7 @@ class Orders:
 
     def _counts_by_uuid(self) -> DataFrame:
         """Each level is counted before it meets its parent, so every join is one to one."""
-        by_kit = self.samples.groupBy(F.col("kit_id").alias("id")).agg(F.count("*").alias("samples"))
+        by_kit = self.samples.groupBy("kit_id").count().toDF("id", "samples")
         by_order = (
             self.kits.join(by_kit, "id", "left")
             .groupBy(F.col("order_id").alias("id"))

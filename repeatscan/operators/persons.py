@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,15 @@ def real_birth_date() -> Column:
     return F.nullif("dob", F.lit(PLACEHOLDER_BIRTH_DATE))
 
 
+def without_names(requests: DataFrame, names: Iterable[tuple[str, str]]) -> DataFrame:
+    """The requests that have none of the given pairs of first and last name, in any case."""
+    for first, last in names:
+        same_first = F.lower("first_name").eqNullSafe(F.lower(F.lit(first)))
+        same_last = F.lower("last_name").eqNullSafe(F.lower(F.lit(last)))
+        requests = requests.where(~(same_first & same_last))
+    return requests
+
+
 def with_name_keys(requests: DataFrame) -> DataFrame:
     """Add ``first_key`` and ``last_key``, and call the id ``request_id``.
 

@@ -92,7 +92,9 @@ def weekly_totals(timeline: Timeline) -> DataFrame:
     )
 
 
-def top_creators(timeline: Timeline, history: PatchHistory, users: DataFrame, top: int) -> DataFrame:
+def top_creators(
+    timeline: Timeline, history: PatchHistory, users: DataFrame, top: int
+) -> DataFrame:
     """Each month's ``top`` accounts by the follow-ups they entered; the lower id breaks ties."""
     creators = history.summary().select("request_id", "user_id").dropna()
     # Spark applies a filter on the row number within each task before it gathers a month.

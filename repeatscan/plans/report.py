@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from repeatscan.dates import DateLike, as_dates
 from repeatscan.functions.documents import STATE_MEMBERS, InvalidDocumentError
-from repeatscan.operators.detection import candidate_requests, is_repeat, judge_candidates
+from repeatscan.operators.detection import candidate_requests, is_repeat, regroup_candidates
 from repeatscan.operators.facilities import barcode_volumes, facility_details, vendor_lists
 from repeatscan.operators.history import PatchHistory, parse_patches, with_email
 from repeatscan.operators.lookups import lookup, restrict
@@ -30,6 +30,7 @@ from repeatscan.storage.scratch import materialize
 logger = logging.getLogger(__name__)
 
 # The report date and the 28 report columns, named, spelled and ordered as their readers expect.
+# ``created_by_id`` holds an email address and ``tkpc`` is the number of kit transfers.
 REPORT_SCHEMA = columns(
     report_date=DATE,
     patient_first_name=TEXT,
@@ -62,24 +63,24 @@ REPORT_SCHEMA = columns(
     status=TEXT,
 )
 
-# What the operators call the report columns that go by another name.
-_ORIGINS = {
-    "patient_first_name": "first_name",
-    "patient_last_name": "last_name",
-    "patient_dob": "dob",
-    "id": "request_id",
-    "clinic_id": "facility_id",
-    "clinic_external_id": "facility_code",
-    "salesforces": "external_id_list",
-    "clinic_name": "facility_name",
-    "clinic_barcode_volume": "barcode_volume",
-    "clinic_emr_enabled_on": "emr_enabled_on",
-    "created_by_id": "email",
-    "vendors": "vendor_list",
-    "test_offering_names": "tests",
-    "test_statuses": "statuses",
-    "tkpc": "transfer_count",
-    "speciman_barcode": "specimen_barcode",
+# The columns that the report calls differently from the operators.
+_REPORT_NAMES = {
+    "first_name": "patient_first_name",
+    "last_name": "patient_last_name",
+    "dob": "patient_dob",
+    "request_id": "id",
+    "facility_id": "clinic_id",
+    "facility_code": "clinic_external_id",
+    "external_id_list": "salesforces",
+    "facility_name": "clinic_name",
+    "barcode_volume": "clinic_barcode_volume",
+    "emr_enabled_on": "clinic_emr_enabled_on",
+    "email": "created_by_id",
+    "vendor_list": "vendors",
+    "tests": "test_offering_names",
+    "statuses": "test_statuses",
+    "transfer_count": "tkpc",
+    "specimen_barcode": "speciman_barcode",
 }
 
 
@@ -117,11 +118,13 @@ def build_report(
         lambda: _parse_history(sources.patches, candidates, settings.strict_json),
         lambda: Orders(sources.lab_orders, sources.kits, sources.samples).of_requests(candidates),
     )
-    judged = judge_candidates(candidates, sources.products, history.test_lists(), settings.rule)
-    repeats = judged.where(is_repeat()).select(
+    test_lists = history.test_lists()
+    regrouped = regroup_candidates(candidates, sources.products, test_lists, settings.rule)
+    repeats = regrouped.where(is_repeat()).select(
         "request_id", "report_date", "facility_id", "product_name", "tests", "statuses"
     )
-    rows = lookup(repeats, _facility_facts(sources, dates, settings), ["facility_id", "report_date"])
+    facility_facts = _facility_facts(sources, dates, settings)
+    rows = lookup(repeats, facility_facts, ["facility_id", "report_date"])
 
     # All other joins are on the request id and share one shuffle. Those that multiply come last.
     request_facts = [
@@ -132,8 +135,15 @@ def build_report(
     ]
     for facts in request_facts:
         rows = rows.join(facts, "request_id", "left")
-    named = [F.col(_ORIGINS.get(name, name)).alias(name) for name in REPORT_SCHEMA.names]
-    return Report(dates, rows.select(*named).fillna(0, "tkpc"), invalid_documents)
+    return Report(dates, as_report_rows(rows.fillna(0, "transfer_count")), invalid_documents)
+
+
+def as_report_rows(rows: DataFrame) -> DataFrame:
+    """Give any request rows the report's columns, in order. Those that they lack are null."""
+    rows = rows.withColumnsRenamed(_REPORT_NAMES)
+    lacking = [field for field in REPORT_SCHEMA if field.name not in rows.columns]
+    nulls = {field.name: F.lit(None).cast(field.dataType) for field in lacking}
+    return rows.withColumns(nulls).select(*REPORT_SCHEMA.names)
 
 
 def in_report_order(rows: DataFrame) -> DataFrame:

@@ -58,16 +58,16 @@ def present(rows: DataFrame, display: DisplaySettings = DisplaySettings()) -> Da
     return rows.withColumns(shown).drop("clinic_id", "salesforces", *hidden)
 
 
-def row_colors(rows: DataFrame, salt: str, display: DisplaySettings = DisplaySettings()) -> DataFrame:
+def row_colors(
+    rows: DataFrame, salt: str, display: DisplaySettings = DisplaySettings()
+) -> DataFrame:
     """For each raw report row: its background, by patient name, and its four cell colors."""
     parts = map(initial, _NAME_COLUMNS) if display.color_by_initials else _NAME_COLUMNS
     return rows.withColumn("token", name_token(F.concat(*parts), salt)).select(
         "report_date",
         F.col("id").alias("request_id"),
         token_color("token").alias("name_color"),
-        *highlight_colors(
-            F.col("order_flow"), F.col("tkpc"), F.col("converted"), F.col("order_sample_count")
-        ),
+        *highlight_colors("order_flow", "tkpc", "converted", "order_sample_count"),
     )
 
 

@@ -7,14 +7,14 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from repeatscan.session import NAME_SALT_SETTING
+
 logger = logging.getLogger(__name__)
 
 # The dates of the worked examples. Scheduled jobs pass their own.
 REPORT_DATE = date(2024, 1, 31)
 TODAY = date(2024, 2, 15)
 
-# Spark hides settings with "secret" in their name from its logs.
-NAME_SALT_SETTING = "spark.repeatscan.secretNameSalt"
 _PUBLIC_SALT = "not-a-secret"
 
 

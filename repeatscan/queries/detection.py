@@ -95,7 +95,7 @@ def repeats_by_name_only(
         lambda: find_repeats(*inputs, [report_date], replace(rule, person=NAME), keep=PERSON),
         lambda: find_repeats(*inputs, [report_date], rule),
     )
-    return audit.compare_name_matching(by_name, standard).select(
+    return audit.with_in_standard(audit.with_dob_count(by_name), standard).select(
         "request_id", "product_key", "group_size", "dob_count", "in_standard"
     )
 
@@ -115,8 +115,8 @@ def detection_funnel(
 ) -> DataFrame:
     """For every date, how many requests are left after each stage."""
     requests, patches, products = _inputs(spark, data_dir)
-    judged = run_both_passes(requests, patches, products, rule=rule)
-    return audit.funnel(requests, judged, rule.lookback_days)
+    regrouped = run_both_passes(requests, patches, products, rule=rule)
+    return audit.funnel(requests, regrouped, rule.lookback_days)
 
 
 def lookback_sensitivity(
@@ -127,8 +127,8 @@ def lookback_sensitivity(
     ranges: Sequence[tuple[int, int]] = COMPARED_RANGES,
 ) -> DataFrame:
     """What one date would report under other look-backs and gaps, all searched in one job."""
-    judged = run_both_passes(*_inputs(spark, data_dir), [report_date], ranges=ranges)
-    return audit.outcomes_by_range(judged, ranges)
+    regrouped = run_both_passes(*_inputs(spark, data_dir), [report_date], ranges=ranges)
+    return audit.outcomes_by_range(regrouped, ranges)
 
 
 def largest_request_groups(spark: SparkSession, data_dir: str, *, top: int = 100) -> DataFrame:

@@ -9,7 +9,7 @@ _PERSON = "first_key, last_key, dob"
 def candidates(dates: str, lookback: int = 30, gap: int = 30, person: str = _PERSON) -> str:
     """The first pass for the dates that a query gives."""
     group = f"PARTITION BY report_date, {person}, product_id"
-    return f"""
+    counted = f"""
     SELECT *, count(*) FILTER (stays) OVER ({group}) AS first_size,
            max(created_at) OVER ({group}) AS first_newest
     FROM (
@@ -17,11 +17,13 @@ def candidates(dates: str, lookback: int = 30, gap: int = 30, person: str = _PER
         FROM ({dates}) JOIN ({NAMED}) ON {in_lookback("micros", "report_date", lookback)}
         WINDOW w AS ({group} ORDER BY micros, id)
     )
-    QUALIFY stays AND first_size >= 2 AND {utc_date("first_newest")} = report_date
+    """
+    return f"""
+    FROM ({counted}) WHERE stays AND first_size >= 2 AND {utc_date("first_newest")} = report_date
     """
 
 
-def judged(dates: str, lookback: int = 30, gap: int = 30, person: str = _PERSON) -> str:
+def regrouped(dates: str, lookback: int = 30, gap: int = 30, person: str = _PERSON) -> str:
     """The candidates of known products, with their final groups."""
     return f"""
     SELECT *, count(*) OVER w AS group_size, max(created_at) OVER w AS last_created_at
@@ -39,7 +41,7 @@ def judged(dates: str, lookback: int = 30, gap: int = 30, person: str = _PERSON)
 def repeats(dates: str, lookback: int = 30, gap: int = 30, person: str = _PERSON) -> str:
     """Both passes, with all columns of the request."""
     return f"""
-    FROM ({judged(dates, lookback, gap, person)})
+    FROM ({regrouped(dates, lookback, gap, person)})
     WHERE group_size >= 2 AND {utc_date("last_created_at")} = report_date
     """
 
@@ -76,15 +78,16 @@ FROM (
     SELECT report_date, id FROM ({candidates(EVERY_DATE)})
     EXCEPT SELECT report_date, id FROM ({repeats(EVERY_DATE)})
 )
-LEFT JOIN ({judged(EVERY_DATE)}) j USING (report_date, id)
+LEFT JOIN ({regrouped(EVERY_DATE)}) j USING (report_date, id)
 """
 
 REPEATS_BY_NAME_ONLY = f"""
 SELECT request_id, product_key, group_size,
        count(DISTINCT coalesce(dob::VARCHAR, 'none'))
            OVER (PARTITION BY first_key, last_key, product_key) AS dob_count,
-       request_id IN (SELECT request_id FROM ({REPEAT_REQUESTS})) AS in_standard
+       standard_id IS NOT NULL AS in_standard
 FROM ({repeats(ONE_DATE, person="first_key, last_key")})
+LEFT JOIN (SELECT request_id AS standard_id FROM ({REPEAT_REQUESTS})) ON standard_id = request_id
 """
 
 REPORT_ROW_ORDER = f"""

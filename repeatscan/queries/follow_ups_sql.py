@@ -90,8 +90,9 @@ GROUP BY ROLLUP (week_start, product_id, order_flow) HAVING count(*) > 0
 
 TOP_REPEAT_CREATORS = f"""
 SELECT month_start,
-       (row_number() OVER (PARTITION BY month_start ORDER BY follow_up_count DESC, user_id))::INTEGER
-           AS creator_rank,
+       (row_number() OVER (
+           PARTITION BY month_start ORDER BY follow_up_count DESC, user_id
+       ))::INTEGER AS creator_rank,
        user_id, email, request_count, follow_up_count
 FROM (
     SELECT month_start, created_by_id AS user_id, {_COUNTS}

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repeatscan.operators import linkage, near_names
+from repeatscan.dates import DateLike
+from repeatscan.operators import audit, linkage, near_names
+from repeatscan.operators.detection import find_repeats
 from repeatscan.operators.history import PatchHistory
+from repeatscan.queries.defaults import REPORT_DATE
+from repeatscan.settings import RepeatRule
 from repeatscan.sources.tables import read_table, read_tables
 
 
@@ -21,11 +25,33 @@ def near_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One patient identity per request, from chains of near spellings."""
-    clustered = near_names.with_name_clusters(read_table(spark, data_dir, "requests"))
+    """One patient identity per request with a birth date, from chains of near spellings."""
+    requests = read_table(spark, data_dir, "requests")
+    clustered = near_names.with_name_clusters(requests.dropna(subset="dob"))
     return clustered.select("request_id", "cluster_id", "spelling_count", "request_count")
 
 
+def repeats_by_near_name(
+    spark: SparkSession, data_dir: str, *, report_date: DateLike = REPORT_DATE
+) -> DataFrame:
+    """One date's repeats with near spellings taken as one person, to show what typos hide.
+
+    ``in_standard`` tells whether the standard report has the request too.
+    """
+    requests, *others = read_tables(spark, data_dir, "requests", "patches", "products")
+    by_cluster = find_repeats(
+        near_names.with_name_clusters(requests),
+        *others,
+        [report_date],
+        RepeatRule(person=("cluster_id",)),
+        keep=["cluster_id"],
+    )
+    standard = find_repeats(requests, *others, [report_date])
+    return audit.with_in_standard(by_cluster, standard).select(
+        "request_id", "cluster_id", "product_key", "group_size", "in_standard"
+    )
+
+
 def linked_request_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests grouped into cases by any chain of shared person, barcode or requisition number."""
     return linkage.review_cases(read_table(spark, data_dir, "requests"))

@@ -1,6 +1,7 @@
 """The results of ``queries.linkage`` in DuckDB SQL, by direct comparison and recursion."""
 
-from repeatscan.queries.shared_sql import DOCUMENTS, IS_TRANSFER, NAMED
+from repeatscan.queries.detection_sql import REPEAT_REQUESTS, repeats
+from repeatscan.queries.shared_sql import DOCUMENTS, IS_TRANSFER, NAMED, ONE_DATE
 
 SHARED_BARCODES = f"""
 SELECT carried AS barcode, count(DISTINCT id) AS request_count,
@@ -16,7 +17,7 @@ WHERE carried <> '' GROUP BY carried HAVING person_count >= 2
 """
 
 
-def _one_edit_apart(x: str, y: str) -> str:
+def _one_edit(x: str, y: str) -> str:
     """Spelled out, because DuckDB's edit distance counts bytes and not code points."""
     x_less_one, y_less_one = (f"{name}[:i - 1] || {name}[i + 1:]" for name in (x, y))
     return f"""list_bool_or([
@@ -39,8 +40,8 @@ NEAR_NAME_PAIRS = " UNION ALL ".join(
     WHERE {condition}
     """
     for kind, condition in {
-        "first_name": "a.last_key = b.last_key AND " + _one_edit_apart("a.first_key", "b.first_key"),
-        "last_name": "a.first_key = b.first_key AND " + _one_edit_apart("a.last_key", "b.last_key"),
+        "first_name": "a.last_key = b.last_key AND " + _one_edit("a.first_key", "b.first_key"),
+        "last_name": "a.first_key = b.first_key AND " + _one_edit("a.last_key", "b.last_key"),
         "swapped": "a.first_key = b.last_key AND a.last_key = b.first_key",
     }.items()
 )
@@ -72,6 +73,18 @@ JOIN ({_NAME_CLUSTERS}) ON node = person
 WINDOW w AS (PARTITION BY cluster_id)
 """
 
+_CLUSTERED_REQUESTS = f"""
+SELECT id, first_name, last_name, product_id, created_at,
+       coalesce(c.cluster_id, min(id) OVER (PARTITION BY first_key, last_key, dob)) AS cluster_id
+FROM ({NAMED}) LEFT JOIN ({NEAR_NAME_CLUSTERS}) c ON request_id = id
+"""
+
+REPEATS_BY_NEAR_NAME = f"""
+SELECT request_id, cluster_id, product_key, group_size, standard_id IS NOT NULL AS in_standard
+FROM (WITH requests AS ({_CLUSTERED_REQUESTS}) {repeats(ONE_DATE, person="cluster_id")})
+LEFT JOIN (SELECT request_id AS standard_id FROM ({REPEAT_REQUESTS})) ON standard_id = request_id
+"""
+
 _REQUEST_LINKS = f"""
 SELECT * FROM (
     SELECT id, min(id) OVER (PARTITION BY first_key, last_key, dob) FROM ({NAMED})

@@ -50,7 +50,8 @@ def daily_report_without_ties(
     spark: SparkSession, data_dir: str, *, report_date: DateLike = REPORT_DATE
 ) -> DataFrame:
     """The daily report with ties between patches broken by id, so resends add no rows."""
-    return daily_report(spark, data_dir, report_date=report_date, settings=ReportSettings(ties="one"))
+    settings = ReportSettings(ties="one")
+    return daily_report(spark, data_dir, report_date=report_date, settings=settings)
 
 
 def daily_report_plain_view(

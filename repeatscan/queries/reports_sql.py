@@ -62,8 +62,8 @@ MONTH_TO_DATE_SHEETS = _sheets(dates_between("2024-02-01", "2024-02-14"))
 DAILY_REPORT_PLAIN_VIEW = f"""
 SELECT r.* EXCLUDE (clinic_id, salesforces) REPLACE (
     first_initial AS patient_first_name, last_initial AS patient_last_name, id::VARCHAR AS id,
-    created_at_utc AS created_at, if(clinic_id >= 0, clinic_external_id, NULL) AS clinic_external_id,
-    flow_label AS order_flow, converted_label AS converted
+    created_at_utc AS created_at, flow_label AS order_flow, converted_label AS converted,
+    if(clinic_id >= 0, clinic_external_id, NULL) AS clinic_external_id
 )
 FROM ({DAILY_REPORT}) r JOIN ({facts.REQUEST_DISPLAY_LABELS}) ON request_id = r.id
 """

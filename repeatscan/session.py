@@ -21,6 +21,9 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# The salt behind name tokens. Spark hides settings with "secret" in their name from its logs.
+NAME_SALT_SETTING = "spark.repeatscan.secretNameSalt"
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the required settings. Every reader of a source table does this."""

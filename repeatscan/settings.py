@@ -26,12 +26,15 @@ class RepeatRule:
         person: The columns that identify a patient. ``first_key`` and ``last_key`` are the
             lower-cased names; any column of the requests table may be named too.
         refined_slug: Products with this slug only repeat each other if their tests are equal.
+        placeholder_names: Pairs of first and last name, in any case, that stand for no patient.
+            Their requests repeat nothing. There are none unless a lab lists its own.
     """
 
     lookback_days: int = 30
     max_gap_days: int = 30
     person: tuple[str, ...] = PERSON
     refined_slug: str = "panel"
+    placeholder_names: tuple[tuple[str, str], ...] = ()
 
     def __post_init__(self) -> None:
         if self.lookback_days < 1:

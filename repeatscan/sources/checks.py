@@ -118,5 +118,6 @@ def count_orphans(sources: Sources) -> DataFrame:
             F.count_if(is_orphan).alias("orphan_values"),
         )
     )
-    declared = sources.spark.tvf.posexplode(F.lit([link.name for link in LINKS]))
-    return declared.toDF("link_no", "link").join(counts, "link_no", "left").drop("link_no").fillna(0)
+    names = F.lit([link.name for link in LINKS])
+    declared = sources.spark.tvf.posexplode(names).toDF("link_no", "link")
+    return declared.join(counts, "link_no", "left").drop("link_no").fillna(0)

@@ -41,7 +41,8 @@ def load_documents(patches: DataFrame, folder: str, strict_json: bool = False) -
         InvalidDocumentError: With ``strict_json``, before anything is stored.
     """
     is_invalid = F.col("doc_state") == "invalid"
-    parsed = materialize(parse_patches(patches).withColumn("data", F.when(is_invalid, F.col("data"))))
+    invalid_text = F.when(is_invalid, F.col("data"))
+    parsed = materialize(parse_patches(patches).withColumn("data", invalid_text))
     invalid = parsed.where(is_invalid).drop(*(member.column for member in _FLAGS.values()))
     if strict_json and (count := invalid.count()):
         raise InvalidDocumentError(count)

@@ -27,4 +27,9 @@ def read_options() -> dict[str, str]:
     Spark only tells an empty field from ``""`` if null has a marker of its own. A random one
     cannot be mistaken for a value.
     """
-    return {**WRITE_OPTIONS, "multiLine": "true", "enforceSchema": "false", "nullValue": uuid4().hex}
+    return {
+        **WRITE_OPTIONS,
+        "multiLine": "true",
+        "enforceSchema": "false",
+        "nullValue": uuid4().hex,
+    }

@@ -62,8 +62,8 @@ class DatedTable:
             writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
             writer.partitionBy("report_date").save(self.folder)
         nothing = no_rows(self.spark, self.schema).drop("report_date")
-        empty = set(dates) - set(filled)
-        run_together(self.spark, *(partial(self._writer(nothing).save, self.path(d)) for d in empty))
+        emptied = [self.path(day) for day in set(dates) - set(filled)]
+        run_together(self.spark, *(partial(self._writer(nothing).save, path) for path in emptied))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.format(self.file_format).mode("overwrite")

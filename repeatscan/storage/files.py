@@ -30,7 +30,7 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths in a folder that match a glob pattern, relative to the folder and sorted."""
-    literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
+    literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(folder))
     file_system, location = locate(spark, f"{literal_folder}/{pattern}")
     depth = pattern.count("/") + 1
     matches = file_system.globStatus(location) or []

@@ -121,7 +121,11 @@ class KitTransfers(StreamJob):
         patch_id=INTEGER, request_id=INTEGER, created_at=INSTANT, facility_id=INTEGER, barcode=TEXT
     )
     _MATCH = columns(
-        patch_id=INTEGER, request_id=INTEGER, facility_id=INTEGER, barcode=TEXT, delay_seconds=INTEGER
+        patch_id=INTEGER,
+        request_id=INTEGER,
+        facility_id=INTEGER,
+        barcode=TEXT,
+        delay_seconds=INTEGER,
     )
 
     def __init__(
@@ -153,7 +157,8 @@ class KitTransfers(StreamJob):
         arrived = self._events.read_batch(batch)
         nearby = self._events.read().where(near_in_time(arrived, self._within_days))
         waiting = nearby.where(F.col("arrived_in") != batch)
-        self._matches.append(batch, self._match(arrived, nearby).union(self._match(waiting, arrived)))
+        matches = self._match(arrived, nearby).union(self._match(waiting, arrived))
+        self._matches.append(batch, matches)
 
     def read(self) -> DataFrame:
         return self._matches.read()
