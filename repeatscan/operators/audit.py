@@ -152,8 +152,9 @@ def lateness_profile(requests: DataFrame) -> DataFrame:
     once that is on a later date, the request has missed its own date's report.
     """
     arrivals = requests.select("id", "created_at")
+    # The whole table is one sequence, so even a small one is spread over several tasks.
     timed = (
-        GroupWindows(arrivals, [], ["id"])
+        GroupWindows(arrivals, [], ["id"], min_slice_rows=100)
         .add(arrivals, seen_before=earlier_max(F.col("created_at")))
         .withColumn("clock", F.greatest("created_at", "seen_before"))
     )

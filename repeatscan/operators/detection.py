@@ -78,25 +78,25 @@ def _period() -> Column:
 
 
 def _count_periods(requests: DataFrame, group: Sequence[str]) -> DataFrame:
-    """One row per group and period, with the gap between its opener and the period before."""
+    """One row per group and period, with its opener and the newest time of the period before."""
+    opener = F.min(F.struct("created_at", "request_id"))
     in_order = Window.partitionBy(*group).orderBy("period")
     return (
         requests.groupBy(*group, "period")
         .agg(
             F.count("*").alias("period_size"),
-            F.min(F.struct("created_at", "request_id")).alias("opener"),
+            opener["request_id"].alias("opener_id"),
+            opener["created_at"].alias("opened_at"),
             F.max("created_at").alias("newest_at"),
         )
         .withColumn("previous_at", F.lag("newest_at").over(in_order))
-        .withColumns(
-            {
-                "opener_id": F.col("opener.request_id"),
-                "opener_gap": F.zeroifnull(days_between("previous_at", "opener.created_at")),
-            }
-        )
     )
 
 
+def _opener_gap() -> Column:
+    return F.zeroifnull(days_between("previous_at", "opened_at"))
+
+
 def _with_group_totals(periods: DataFrame, group: Sequence[str]) -> DataFrame:
     """Add the number of requests in range and the newest time, in range or not."""
     whole_group = Window.partitionBy(*group)
@@ -116,9 +116,9 @@ def lookback_gaps(
     taken = lookback_requests(requests, [as_date(report_date)], rule.lookback_days)
     taken = without_names(taken, rule.placeholder_names).withColumn("period", _period())
     periods = _count_periods(taken, rule.group)
-    periods = periods.withColumn("opener_dropped", F.col("opener_gap") > rule.max_gap_days)
+    periods = periods.withColumn("opener_dropped", _opener_gap() > rule.max_gap_days)
     periods = _with_group_totals(periods, rule.group)
-    gap = F.when(F.col("request_id") == F.col("opener_id"), F.col("opener_gap")).otherwise(0)
+    gap = F.when(F.col("request_id") == F.col("opener_id"), _opener_gap()).otherwise(0)
     return lookup(taken, periods, [*rule.group, "period"], "inner", nulls_match=True).select(
         "request_id",
         "created_at",
@@ -136,14 +136,14 @@ def _search_periods(
     ranges: Sequence[tuple[int, int]],
 ) -> DataFrame:
     """One row per period and search that sees it and finds two or more requests of its group."""
-    longest_lookback = max(lookback for lookback, _ in ranges)
+    reach = (max(lookback for lookback, _ in ranges) + 1) * _PERIODS_PER_DAY
+    in_order = Window.partitionBy(*group).orderBy("period")
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # A group can only be reported on a date on which it has a request.
     day = utc_date("newest_at")
     wanted_day = day if dates is None else F.when(is_among(day, dates), day)
-    ahead = (
-        Window.partitionBy(*group)
-        .orderBy("period")
-        .rangeBetween(0, (longest_lookback + 1) * _PERIODS_PER_DAY)
+    has_a_chance = (F.sum("period_size").over(whole_group) > 1) & (
+        F.max(wanted_day).over(whole_group) >= day
     )
     range_rows = [
         F.struct(F.lit(lookback).alias("lookback_days"), F.lit(gap).alias("max_gap_days"))
@@ -153,9 +153,11 @@ def _search_periods(
     def is_seen(instant: str) -> Column:
         return F.col("report_date") <= last_report_date(instant, F.col("lookback_days"))
 
-    too_late = (F.col("opener_gap") > F.col("max_gap_days")) & is_seen("previous_at")
+    too_late = (_opener_gap() > F.col("max_gap_days")) & is_seen("previous_at")
     searched = (
-        periods.withColumn("days_ahead", F.collect_set(wanted_day).over(ahead))
+        periods.withColumn("has_a_chance", has_a_chance)
+        .where("has_a_chance")
+        .withColumn("days_ahead", F.collect_set(wanted_day).over(in_order.rangeBetween(0, reach)))
         .withColumn("report_date", F.explode("days_ahead"))
         .select("*", F.inline(F.array(*range_rows)))
         .where(is_seen("newest_at"))

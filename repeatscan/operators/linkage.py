@@ -58,18 +58,18 @@ def review_cases(requests: DataFrame) -> DataFrame:
     requests share makes n links.
     """
 
-    def shared(kind: str, present: Column, *columns: str) -> Column:
-        text = F.when(present, F.to_json(F.array(*(F.col(c).cast("string") for c in columns))))
-        return F.struct(text.alias("value"), F.lit(kind).alias("kind"))
+    def shared(kind: str, present: Column, value: str, more: Column = F.lit(None)) -> Column:
+        return F.struct(F.when(present, F.col(value)), more.alias("more"), F.lit(kind))
 
+    key = ["value", "more", "kind"]
     keyed = with_name_keys(requests)
     links = F.array(
-        shared("person", has_full_name(), *PERSON),
+        shared("person", has_full_name(), "last_key", F.struct("first_key", "dob")),
         shared("barcode", F.col("barcode") != "", "barcode"),
         shared("number", F.col("requisition_number") != "", "requisition_number"),
     )
-    values = keyed.select("request_id", F.inline(links)).dropna(subset="value")
-    stars = GroupWindows(values, ["value", "kind"], ["request_id"]).add(
+    values = keyed.select("request_id", F.inline(links).alias(*key)).dropna(subset="value")
+    stars = GroupWindows(values, key, ["request_id"]).add(
         values, hub=group_min(F.col("request_id"))
     )
     return with_cluster(keyed.select("request_id"), "request_id", stars.select("request_id", "hub"))

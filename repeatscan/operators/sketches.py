@@ -17,6 +17,7 @@ from repeatscan.settings import PERSON
 _SKETCH_BITS = 13
 # A quantile's rank is off by at most the number of values divided by this.
 _QUANTILE_ACCURACY = 2_000
+_MERGING_TASKS = 1_024
 
 
 def _distinct_sketch(columns: Sequence[str], where: Column | None = None) -> Column:
@@ -103,25 +104,25 @@ def estimate_gap_quantiles(timeline: Timeline, percentiles: Sequence[int]) -> Da
     )
 
 
-def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
-    """The non-null values that make up at least ``share`` of all, and none under half of that.
+def frequent_values(values: DataFrame, share: float) -> DataFrame:
+    """Per ``kind``: each non-null ``value`` with at least ``share`` of all, none with under half.
 
     A frequent-items sketch with k counters is off by less than 3.5 / k of the rows. It gets enough
     counters for an error below a quarter of ``share``, and the cut lies midway between the limits.
     """
-    counters = math.ceil(32 / share)
-    top = F.call_function("approx_top_k", "value", F.lit(math.ceil(2 / share)), F.lit(counters))
+    counters, most_items = math.ceil(16 / share), math.ceil(2 / share)
+    sketch = F.call_function("approx_top_k_accumulate", "value", F.lit(counters))
+    merged = F.call_function("approx_top_k_combine", "sketch", F.lit(counters))
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(most_items))
+    # The tasks' sketches are merged in two levels, so that no task has to merge them all.
     return (
-        rows.select(value.alias("value"))
-        .dropna()
-        .agg(F.count("*").alias("total_count"), top.alias("top"))
-        .select(F.inline("top"), "total_count")
-        .where(F.col("count") >= 0.75 * share * F.col("total_count"))
-        .select(
-            F.col("item").cast("string").alias("key_value"),
-            F.col("count").alias("count_estimate"),
-            "total_count",
-        )
+        values.dropna(subset="value")
+        .groupBy("kind", F.spark_partition_id() % _MERGING_TASKS)
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+        .groupBy("kind")
+        .agg(F.sum("rows").alias("total_count"), top.alias("top"))
+        .select("kind", F.inline("top").alias("key_value", "count_estimate"), "total_count")
+        .where(F.col("count_estimate") >= 0.75 * share * F.col("total_count"))
     )
 
 
@@ -129,10 +130,11 @@ def hot_keys(requests: DataFrame, patches: DataFrame, share: float) -> DataFrame
     """Names, facilities and patched requests that each make up ``share`` of their rows or more."""
 
     def kind(name: str, rows: DataFrame, value: Column) -> DataFrame:
-        return frequent_values(rows, value, share).select(F.lit(name).alias("kind"), "*")
+        return rows.select(F.lit(name).alias("kind"), value.cast("string").alias("value"))
 
-    return (
+    values = (
         kind("name", named_requests(requests), F.concat_ws("|", "first_key", "last_key"))
         .union(kind("facility", requests, F.col("facility_id")))
         .union(kind("patched_request", patches, F.col("request_id")))
     )
+    return frequent_values(values, share)

@@ -10,6 +10,7 @@ The cut points come from a sample. They decide only where rows are processed, ne
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -17,6 +18,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+logger = logging.getLogger(__name__)
+
 # Session setting: groups with fewer rows than this are never cut.
 MIN_SLICE_ROWS_SETTING = "spark.repeatscan.minSliceRows"
 _MIN_SLICE_ROWS = 50_000
@@ -142,14 +145,21 @@ class GroupWindows:
         keys: The grouping columns. Nulls group together.
         order: The columns that order a group, ascending. Rows that tie in all of them stay in one
             slice, so the last should be unique.
+        min_slice_rows: Groups with fewer rows are never cut; by default the session's setting.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        min_slice_rows: int | None = None,
+    ) -> None:
         self._keys = list(keys)
         self._order = list(order)
         self._hash = F.xxhash64(F.lit(0), *keys)
         self._position = F.struct(*order)
-        self._cuts = self._find_cuts(rows)
+        self._cuts = self._find_cuts(rows, min_slice_rows)
 
     @property
     def is_sliced(self) -> bool:
@@ -217,12 +227,13 @@ class GroupWindows:
             rows = rows.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
         return rows.drop("_points")
 
-    def _find_cuts(self, rows: DataFrame) -> _Cuts | None:
+    def _find_cuts(self, rows: DataFrame, min_slice_rows: int | None) -> _Cuts | None:
+        """Sample a fixed number of rows per slice, and cut each group at every so many of them."""
         spark = rows.sparkSession
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         row_count = rows.count()
         slice_rows = max(
-            int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS))),
+            min_slice_rows or int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS))),
             row_count // min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES),
         )
         if row_count <= slice_rows:
@@ -239,8 +250,13 @@ class GroupWindows:
         found = cuts.toArrow()
         if not found.num_rows:
             return None
-        return _Cuts(
-            table=spark.createDataFrame(found, cuts.schema),
-            group_hashes=found["_hash"].to_pylist(),
-            most_points=max(map(len, found["_points"])),
+        most_points = max(map(len, found["_points"]))
+        logger.info(
+            "cutting %d group(s) of %s; the largest has about %d of %d rows",
+            found.num_rows,
+            self._keys,
+            most_points * slice_rows,
+            row_count,
         )
+        table = spark.createDataFrame(found, cuts.schema)
+        return _Cuts(table, found["_hash"].to_pylist(), most_points)

@@ -111,29 +111,24 @@ def build_report(
         ValueError: For an impossible date.
         InvalidDocumentError: With ``strict_json``, if a candidate has a patch of invalid JSON.
     """
-    dates = as_dates(dates)
-    candidates = materialize(candidate_requests(sources.requests, dates, settings.rule))
-    (history, invalid_documents), orders = run_together(
+    dates, rule = as_dates(dates), settings.rule
+    candidates, volumes, facilities = run_together(
         sources.spark,
-        lambda: _parse_history(sources.patches, candidates, settings.strict_json),
-        lambda: Orders(sources.lab_orders, sources.kits, sources.samples).of_requests(candidates),
+        lambda: materialize(candidate_requests(sources.requests, dates, rule)),
+        lambda: materialize(barcode_volumes(sources.requests, dates, rule.lookback_days)),
+        lambda: materialize(_facility_facts(sources)),
     )
-    test_lists = history.test_lists()
-    regrouped = regroup_candidates(candidates, sources.products, test_lists, settings.rule)
-    repeats = regrouped.where(is_repeat()).select(
-        "request_id", "report_date", "facility_id", "product_name", "tests", "statuses"
+    (repeats, patch_facts, invalid_documents), order_facts = run_together(
+        sources.spark,
+        lambda: _consult_patches(sources, candidates, settings),
+        lambda: _order_facts(sources, candidates),
     )
-    facility_facts = _facility_facts(sources, dates, settings)
-    rows = lookup(repeats, facility_facts, ["facility_id", "report_date"])
-
-    # All other joins are on the request id and share one shuffle. Those that multiply come last.
-    request_facts = [
-        candidates.drop("facility_id", "searches"),
-        with_email(history.summary(settings.transfer_endpoint), sources.users),
-        orders.one_row_per_order(candidates.select("request_id", "uuid")),
-        *(history.latest(member, settings.ties) for member in STATE_MEMBERS),
-    ]
-    for facts in request_facts:
+
+    # The rows meet their facility while they are narrow. All other joins are on the request id and
+    # share one shuffle.
+    rows = lookup(repeats, volumes, ["facility_id", "report_date"])
+    rows = lookup(rows, facilities, "facility_id")
+    for facts in (candidates.drop("facility_id"), *patch_facts, order_facts):
         rows = rows.join(facts, "request_id", "left")
     return Report(dates, as_report_rows(rows.fillna(0, "transfer_count")), invalid_documents)
 
@@ -158,24 +153,44 @@ def in_report_order(rows: DataFrame) -> DataFrame:
     )
 
 
-def _parse_history(
-    patches: DataFrame, candidates: DataFrame, strict_json: bool
-) -> tuple[PatchHistory, int]:
-    relevant = restrict(patches, candidates.select("request_id"))
+def _consult_patches(
+    sources: Sources, candidates: DataFrame, settings: ReportSettings
+) -> tuple[DataFrame, list[DataFrame], int]:
+    """The repeats among the candidates, tables of facts by request, and the invalid documents."""
+    relevant = restrict(sources.patches, candidates.select("request_id"))
     parsed = materialize(parse_patches(relevant).drop("data"))
-    invalid = parsed.where(F.col("doc_state") == "invalid").count()
-    if invalid and strict_json:
-        raise InvalidDocumentError(invalid)
-    if invalid:
-        logger.warning("skipped %d patch document(s) that are not valid JSON", invalid)
-    return PatchHistory(parsed), invalid
+    history = PatchHistory(parsed)
+
+    def repeats() -> DataFrame:
+        return (
+            regroup_candidates(candidates, sources.products, history.test_lists(), settings.rule)
+            .where(is_repeat())
+            .select("request_id", "report_date", "facility_id", "product_name", "tests", "statuses")
+        )
+
+    def facts() -> list[DataFrame]:
+        creators = with_email(history.summary(settings.transfer_endpoint), sources.users)
+        return [creators, *(history.latest(member, settings.ties) for member in STATE_MEMBERS)]
+
+    def invalid_documents() -> int:
+        count = parsed.where(F.col("doc_state") == "invalid").count()
+        if count and settings.strict_json:
+            raise InvalidDocumentError(count)
+        if count:
+            logger.warning("skipped %d patch document(s) that are not valid JSON", count)
+        return count
 
+    return run_together(sources.spark, repeats, facts, invalid_documents)
 
-def _facility_facts(sources: Sources, dates: list[date], settings: ReportSettings) -> DataFrame:
-    """A repeat lies in its own look-back, so its facility always has a volume on that date."""
+
+def _order_facts(sources: Sources, candidates: DataFrame) -> DataFrame:
+    requests = candidates.select("request_id", "uuid")
+    orders = Orders(sources.lab_orders, sources.kits, sources.samples)
+    return orders.of_requests(requests).one_row_per_order(requests)
+
+
+def _facility_facts(sources: Sources) -> DataFrame:
+    """Interface settings outlive a deleted facility, so either side may be missing."""
     details = facility_details(sources.facilities, sources.external_ids, sources.object_types)
-    return (
-        barcode_volumes(sources.requests, dates, settings.rule.lookback_days)
-        .join(details, "facility_id", "left")
-        .join(vendor_lists(sources.facility_vendors, sources.emr_vendors), "facility_id", "left")
-    )
+    vendors = vendor_lists(sources.facility_vendors, sources.emr_vendors)
+    return details.join(vendors, "facility_id", "full")

@@ -26,7 +26,7 @@ from repeatscan.sources.tables import read_table, read_tables
 COMPARED_RANGES = ((7, 2), (7, 7), (30, 7), (30, 30), (60, 60), (90, 90))
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
     return read_tables(spark, data_dir, "requests", "patches", "products")
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -32,12 +33,25 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, fill in those settings that the session has left unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def start_session(app_name: str = "repeatscan") -> SparkSession:
     """Return a prepared session. Master and sizing come from ``spark-submit``."""
     return prepare(SparkSession.builder.appName(app_name).getOrCreate())
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> tuple[Any, ...]:
     """Submit independent Spark actions at once, so that one fills the cores another leaves idle.
 
     Results come in the order of the steps. Job groups and tags of the caller carry over.
@@ -47,4 +61,4 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
             pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
             for step in steps
         ]
-        return [step.result() for step in running]
+        return tuple(step.result() for step in running)

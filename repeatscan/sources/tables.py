@@ -72,7 +72,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(name, spark.read.parquet(f"{data_dir}/{name}.parquet"))
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> tuple[DataFrame, ...]:
     """``read_table`` for several tables, whose files are listed at the same time."""
     return run_together(spark, *(partial(read_table, spark, data_dir, name) for name in names))
 

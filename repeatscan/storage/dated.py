@@ -57,12 +57,12 @@ class DatedTable:
         by name, continue each other. ``rows`` is read twice and should be cheap to compute.
         """
         rows = rows.where(is_among(F.col("report_date"), dates))
-        filled = rows.agg(F.collect_set("report_date")).first()[0]
+        filled = {day for (day,) in rows.select("report_date").distinct().collect()}
         if filled:
             writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
             writer.partitionBy("report_date").save(self.folder)
         nothing = no_rows(self.spark, self.schema).drop("report_date")
-        emptied = [self.path(day) for day in set(dates) - set(filled)]
+        emptied = [self.path(day) for day in set(dates) - filled]
         run_together(self.spark, *(partial(self._writer(nothing).save, path) for path in emptied))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:

@@ -15,10 +15,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from repeatscan.functions.utc import DAY
-from repeatscan.session import prepare
+from repeatscan.session import default_settings, prepare
 from repeatscan.sources.schemas import SCHEMAS
 from repeatscan.storage.scratch import scratch_scope
 
+# Streaming state grows with the history, so it must be able to live on disk. A session that has
+# made its own choice keeps it.
+_STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_stream(
     spark: SparkSession, folder: str, name: str, max_files_per_batch: int | None = None
@@ -55,13 +64,15 @@ class StreamJob(ABC):
                 self.process(str(batch_id), rows)
 
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-        return (
+        writer = (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", self._checkpoint)
             .trigger(**trigger)
             .foreachBatch(process_in_scope)
-            .start()
         )
+        # A query copies the session's settings when it starts.
+        with default_settings(self._spark, _STATE_STORE_DEFAULTS):
+            return writer.start()
 
 
 def near_in_time(batch_rows: DataFrame, days: int) -> Column:

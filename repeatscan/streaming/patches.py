@@ -21,8 +21,7 @@ class RequestStates(StreamJob):
     """Keeps one row per patched request: its counts and newest specimen, panel code and status.
 
     This is a streaming aggregation. Each task reduces its patches to one row per request before
-    the shuffle, and the state holds one row per request, so use the RocksDB state store for a
-    large history.
+    the shuffle, and the state holds one row per request.
     """
 
     _SCHEMA = columns(

@@ -6,10 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from repeatscan.operators.windows import MIN_SLICE_ROWS_SETTING
 from repeatscan.session import prepare
 from tests.awkward import awkward_tables
-from tests.support import session_settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -19,7 +18,9 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
@@ -48,10 +49,3 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture
-def tiny_slices(spark):
-    """Treat groups of a few rows as large, so that the code for hot groups runs."""
-    with session_settings(spark, {MIN_SLICE_ROWS_SETTING: "3"}):
-        yield

@@ -1,9 +1,11 @@
 """Every entry point with an exact result agrees with its SQL definition."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from repeatscan.operators.windows import MIN_SLICE_ROWS_SETTING
 from repeatscan.queries import (
     detection,
     detection_sql,
@@ -33,29 +35,43 @@ MODULES = {
 }
 SALTED = {"name_tokens", "daily_sheet_colors"}
 
-every_query = pytest.mark.parametrize(
-    ("query", "sql"),
-    [
-        pytest.param(function, getattr(definitions, name.upper()), id=name)
-        for module, definitions in MODULES.items()
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and name[0] != "_" and name not in SALTED
-    ],
-)
+QUERIES = {
+    name: (function, getattr(definitions, name.upper()))
+    for module, definitions in MODULES.items()
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and name[0] != "_" and name not in SALTED
+}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+    """Run the selected comparisons several at a time, since each leaves most cores idle.
+
+    On the awkward tables, groups of a few rows count as large, so the code for hot groups runs.
+    """
+    slicing = spark.newSession()
+    slicing.conf.set(MIN_SLICE_ROWS_SETTING, "3")
+    setups = {
+        "sample": (spark, sample_dir),
+        "awkward": (slicing, awkward_dir),
+        "empty": (spark, empty_dir),
+    }
 
+    def compare(name, tables):
+        (query, sql), (session, data_dir) = QUERIES[name], setups[tables]
+        assert_matches_sql(query(session, data_dir), data_dir, sql)
 
-@every_query
-def test_on_the_sample_tables(spark, sample_dir, query, sql):
-    assert_matches_sql(query(spark, sample_dir), sample_dir, sql)
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@every_query
-@pytest.mark.usefixtures("tiny_slices")
-def test_on_awkward_tables_with_hot_groups_sliced(spark, awkward_dir, query, sql):
-    assert run_sql(awkward_dir, sql).num_rows > 0
-    assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_the_query_equals_its_definition(request, comparisons, name, tables):
+    comparisons[request.node.name].result()
 
 
-@every_query
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, sql)
+def test_the_awkward_tables_give_every_query_something_to_find(awkward_dir):
+    assert [name for name, (_, sql) in QUERIES.items() if not run_sql(awkward_dir, sql)] == []
