@@ -1,7 +1,7 @@
 """Find, explain and report repeat requests in a laboratory's ordering data, on Spark."""
 
 from repeatscan.operators.detection import find_candidates, find_repeats
-from repeatscan.plans.report import Report, build_report, in_report_order
+from repeatscan.plans.report import Report, build_report
 from repeatscan.plans.sheets import SheetFolder, present
 from repeatscan.plans.stored_repeats import StoredRepeats
 from repeatscan.plans.stored_report import StoredReport
@@ -21,7 +21,6 @@ __all__ = [
     "build_report",
     "find_candidates",
     "find_repeats",
-    "in_report_order",
     "load_sources",
     "present",
     "read_sources",

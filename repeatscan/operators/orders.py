@@ -47,11 +47,6 @@ class Orders:
             .fillna(0, ["order_count", "kit_count", "actual_sample_count"])
         )
 
-    def one_row_per_order(self, requests: DataFrame) -> DataFrame:
-        """The rows of ``add_counts``, repeated for each order; one for a request without any."""
-        uuids = self.lab_orders.select(F.col("request_uuid").alias("uuid"))
-        return lookup(self.add_counts(requests), uuids, "uuid")
-
     def _counts_by_uuid(self) -> DataFrame:
         """Each level is counted before it meets its parent, so every join is one to one."""
         by_kit = self.samples.groupBy("kit_id").count().toDF("id", "samples")

@@ -18,6 +18,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from repeatscan.session import shuffle_partitions
+
 logger = logging.getLogger(__name__)
 
 # Session setting: groups with fewer rows than this are never cut.
@@ -230,11 +232,10 @@ class GroupWindows:
     def _find_cuts(self, rows: DataFrame, min_slice_rows: int | None) -> _Cuts | None:
         """Sample a fixed number of rows per slice, and cut each group at every so many of them."""
         spark = rows.sparkSession
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         row_count = rows.count()
         slice_rows = max(
             min_slice_rows or int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS))),
-            row_count // min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES),
+            row_count // min(_SLICES_PER_PARTITION * shuffle_partitions(spark), _MAX_SLICES),
         )
         if row_count <= slice_rows:
             return None

@@ -7,6 +7,7 @@ out once per request, not once per date, and each candidate's patches are parsed
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from repeatscan.dates import DateLike, as_dates
 from repeatscan.functions.documents import STATE_MEMBERS, InvalidDocumentError
+from repeatscan.operators.copies import expand_copies
 from repeatscan.operators.detection import candidate_requests, is_repeat, regroup_candidates
 from repeatscan.operators.facilities import barcode_volumes, facility_details, vendor_lists
 from repeatscan.operators.history import PatchHistory, parse_patches, with_email
@@ -90,7 +92,8 @@ class Report:
 
     Attributes:
         dates: The report dates, newest first.
-        rows: Rows of ``REPORT_SCHEMA`` in no particular order; see ``in_report_order``.
+        rows: Rows of ``REPORT_SCHEMA`` by date, product and patient name, so that requests with
+            one name stand together, newest first. They are cheap to read more than once.
         invalid_documents: How many of the candidates' patches were skipped as invalid JSON.
     """
 
@@ -125,24 +128,31 @@ def build_report(
     )
 
     # The rows meet their facility while they are narrow. All other joins are on the request id and
-    # share one shuffle.
+    # share one shuffle. Orders and equal patches come as counts, so they multiply no join.
     rows = lookup(repeats, volumes, ["facility_id", "report_date"])
     rows = lookup(rows, facilities, "facility_id")
-    for facts in (candidates.drop("facility_id"), *patch_facts, order_facts):
+    for facts in (candidates.drop("facility_id"), order_facts, *patch_facts):
         rows = rows.join(facts, "request_id", "left")
-    return Report(dates, as_report_rows(rows.fillna(0, "transfer_count")), invalid_documents)
+    factors = ["order_count", *(f"{member.column}_count" for member in STATE_MEMBERS)]
+    rows = rows.withColumns(
+        {
+            "transfer_count": F.zeroifnull("transfer_count"),
+            "copies": math.prod(F.greatest(factor, F.lit(1)) for factor in factors),
+        }
+    )
+    counted = materialize(as_report_rows(rows, "copies"))
+    return Report(dates, _in_report_order(expand_copies(counted)), invalid_documents)
 
 
-def as_report_rows(rows: DataFrame) -> DataFrame:
+def as_report_rows(rows: DataFrame, *also: str) -> DataFrame:
     """Give any request rows the report's columns, in order. Those that they lack are null."""
     rows = rows.withColumnsRenamed(_REPORT_NAMES)
     lacking = [field for field in REPORT_SCHEMA if field.name not in rows.columns]
     nulls = {field.name: F.lit(None).cast(field.dataType) for field in lacking}
-    return rows.withColumns(nulls).select(*REPORT_SCHEMA.names)
+    return rows.withColumns(nulls).select(*REPORT_SCHEMA.names, *also)
 
 
-def in_report_order(rows: DataFrame) -> DataFrame:
-    """Sort each date's rows so that requests with one name stand together, newest first."""
+def _in_report_order(rows: DataFrame) -> DataFrame:
     return rows.orderBy(
         "report_date",
         "product_id",
@@ -150,7 +160,8 @@ def in_report_order(rows: DataFrame) -> DataFrame:
         F.lower("patient_first_name"),
         F.desc("created_at"),
         F.desc("id"),
-    )
+        "block",
+    ).drop("block")
 
 
 def _consult_patches(
@@ -170,7 +181,13 @@ def _consult_patches(
 
     def facts() -> list[DataFrame]:
         creators = with_email(history.summary(settings.transfer_endpoint), sources.users)
-        return [creators, *(history.latest(member, settings.ties) for member in STATE_MEMBERS)]
+        latest_values = [
+            history.latest(member, settings.ties)
+            .groupBy("request_id", *member.fields)
+            .agg(F.count("*").alias(f"{member.column}_count"))
+            for member in STATE_MEMBERS
+        ]
+        return [creators, *latest_values]
 
     def invalid_documents() -> int:
         count = parsed.where(F.col("doc_state") == "invalid").count()
@@ -186,7 +203,7 @@ def _consult_patches(
 def _order_facts(sources: Sources, candidates: DataFrame) -> DataFrame:
     requests = candidates.select("request_id", "uuid")
     orders = Orders(sources.lab_orders, sources.kits, sources.samples)
-    return orders.of_requests(requests).one_row_per_order(requests)
+    return orders.of_requests(requests).add_counts(requests)
 
 
 def _facility_facts(sources: Sources) -> DataFrame:

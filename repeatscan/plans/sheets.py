@@ -19,13 +19,13 @@ from repeatscan.functions.colors import highlight_colors, name_token, token_colo
 from repeatscan.functions.labels import converted_label, facility_code, flow_label, initial
 from repeatscan.functions.utc import utc_wall_time
 from repeatscan.operators.display import link_formulas
-from repeatscan.plans.report import REPORT_SCHEMA, build_report, in_report_order
+from repeatscan.plans.report import REPORT_SCHEMA, build_report
 from repeatscan.session import run_together
 from repeatscan.settings import DisplaySettings, ReportSettings
 from repeatscan.sources.tables import Sources
 from repeatscan.storage.dated import DatedTable
 from repeatscan.storage.files import no_rows
-from repeatscan.storage.scratch import materialize, scratch_scope
+from repeatscan.storage.scratch import scratch_scope
 
 _NAME_COLUMNS = ("patient_first_name", "patient_last_name")
 
@@ -130,7 +130,7 @@ class SheetFolder:
         """Write the sheets of any dates in one job. A date without repeats gets only a header."""
         with scratch_scope(self._spark):
             report = build_report(sources, dates, self._settings)
-            sheet, colors = self._render(in_report_order(materialize(report.rows)))
+            sheet, colors = self._render(report.rows)
             run_together(
                 self._spark,
                 lambda: self.sheets.replace(report.dates, sheet),

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repeatscan.dates import DateLike, date_range
-from repeatscan.plans.report import REPORT_SCHEMA, build_report, in_report_order
+from repeatscan.plans.report import REPORT_SCHEMA, build_report
 from repeatscan.settings import ReportSettings
 from repeatscan.sources.schemas import DATE, columns
 from repeatscan.sources.tables import Sources
 from repeatscan.storage.dated import DatedTable
 from repeatscan.storage.files import read_parquet_or_nothing
-from repeatscan.storage.scratch import materialize, scratch_scope
+from repeatscan.storage.scratch import scratch_scope
 
 
 class StoredReport:
@@ -38,7 +38,7 @@ class StoredReport:
         """Compute the dates and replace what is stored for them. Other dates are not touched."""
         with scratch_scope(self._spark):
             report = build_report(sources, dates, self._settings)
-            self.rows.replace(report.dates, in_report_order(materialize(report.rows)))
+            self.rows.replace(report.dates, report.rows)
         self._calendar(report.dates).write.mode("append").parquet(self._ledger)
 
     def completed_dates(self) -> set[date]:

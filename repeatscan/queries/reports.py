@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from repeatscan.dates import DateLike
-from repeatscan.plans.report import build_report, in_report_order
+from repeatscan.plans.report import build_report
 from repeatscan.plans.sheets import SheetFolder, present
 from repeatscan.queries.defaults import REPORT_DATE, TODAY, name_salt
 from repeatscan.settings import DisplaySettings, RepeatRule, ReportSettings
@@ -30,7 +30,7 @@ def daily_report(
 ) -> DataFrame:
     """The 28 raw columns of one date's report, in report order."""
     report = build_report(read_sources(spark, data_dir), [report_date], settings)
-    return in_report_order(report.rows).drop("report_date")
+    return report.rows.drop("report_date")
 
 
 def extended_range_report(

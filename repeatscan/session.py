@@ -51,6 +51,11 @@ def start_session(app_name: str = "repeatscan") -> SparkSession:
     return prepare(SparkSession.builder.appName(app_name).getOrCreate())
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> tuple[Any, ...]:
     """Submit independent Spark actions at once, so that one fills the cores another leaves idle.
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from repeatscan.functions.utc import utc_date
 from repeatscan.operators.lookups import lookup, restrict
-from repeatscan.session import prepare, run_together
+from repeatscan.session import prepare, run_together, shuffle_partitions
 from repeatscan.sources.schemas import DATE, SCHEMAS, TEXT, columns
 from repeatscan.storage import csv_files
 from repeatscan.storage.files import read_parquet_or_nothing
@@ -65,11 +65,10 @@ class RequestStore:
     def _add_requests(self, readable: DataFrame) -> None:
         stored_ids = restrict(self.requests().select("id"), readable.select("id"))
         # Ranges of time give each task few dates to write, and spread a busy date over several.
-        tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
         (
             readable.join(stored_ids, "id", "left_anti")
             .select(*_REQUESTS.names, utc_date("created_at").alias("created_date"))
-            .repartitionByRange(tasks, "created_at", "id")
+            .repartitionByRange(shuffle_partitions(self._spark), "created_at", "id")
             .write.mode("append")
             .partitionBy("created_date")
             .parquet(self._table)

@@ -3,6 +3,9 @@
 Every write goes to a new folder, ``step=N/batch=NAME``, and counts only once Spark has marked it
 with ``_SUCCESS``. A batch that is offered again is skipped, a half-written one is ignored and
 redone, and nothing is ever overwritten. A table has one writer at a time.
+
+So that small files do not pile up, sixteen batches are merged into a step named ``@1``, sixteen of
+those into ``@2``, and so on. Readers take a merged step in place of those that went into it.
 """
 
 from __future__ import annotations
@@ -15,17 +18,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from repeatscan.storage.files import find, no_rows, size_in_bytes
+from repeatscan.storage.files import exists, find, no_rows
 
-# The batch name of a step that holds the whole table, so that readers can skip those before it.
-_SNAPSHOT = "@snapshot"
-_STEPS_BETWEEN_SIZE_CHECKS = 16
+_STEPS_PER_MERGE = 16
 
 
 class _Step(NamedTuple):
     number: int
     batch: str
 
+    @property
+    def level(self) -> int:
+        return int(self.batch[1:]) if self.batch.startswith("@") else 0
+
 
 class BatchTable:
     """A table that grows by whole batches.
@@ -35,16 +40,17 @@ class BatchTable:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, cluster_by: Sequence[str] = ()
+        self, spark: SparkSession, folder: str, schema: StructType, cluster_by: Sequence[str]
     ) -> None:
         self._spark = spark
         self._folder = folder
         self._schema = schema
         self._cluster_by = list(cluster_by)
+        self._known_steps: list[_Step] = []
 
     def batches(self) -> list[str]:
         """The names of the batches taken so far, in the order in which they came."""
-        return [step.batch for step in self._steps() if step.batch != _SNAPSHOT]
+        return [step.batch for step in self._steps() if step.level == 0]
 
     def has(self, batch: str) -> bool:
         """Whether the batch has been taken."""
@@ -56,6 +62,7 @@ class BatchTable:
             raise ValueError(f"a batch name takes letters, digits and '_.-' only, not {batch!r}")
         if not self.has(batch):
             self._write(batch, rows)
+            self._merge_small_steps()
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one batch brought."""
@@ -63,17 +70,49 @@ class BatchTable:
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._scan(self._live_steps()).drop("step")
+        return self._combine(self._live_steps())
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that went into a merge. Their data files may be expired, but not ``_SUCCESS``."""
+        steps, live = self._steps(), set(self._live_steps())
+        return [self._path(step) for step in steps if step not in live]
+
+    def _combine(self, steps: list[_Step]) -> DataFrame:
+        return self._scan(steps).drop("step")
+
+    def _merge_small_steps(self) -> None:
+        live = self._live_steps()
+        level = live[-1].level
+        alike = [step for step in live if step.level == level]
+        if len(alike) >= _STEPS_PER_MERGE:
+            self._write(f"@{level + 1}", self._combine(alike).repartitionByRange(*self._cluster_by))
+            self._merge_small_steps()
 
     def _steps(self) -> list[_Step]:
-        markers = find(self._spark, self._folder, "step=*/batch=*/_SUCCESS")
-        parts = (re.fullmatch(r"step=(\d+)/batch=(.+)/_SUCCESS", marker) for marker in markers)
-        return sorted(_Step(int(part[1]), part[2]) for part in parts)
+        """The finished steps. After the first listing, only newer folders are looked at."""
+        # A copy, because a running stream and a reader may both be here.
+        steps = list(self._known_steps)
+        for number in self._numbers_after(steps) if steps else ["*"]:
+            markers = find(self._spark, self._folder, f"step={number}/batch=*/_SUCCESS")
+            parts = (re.fullmatch(r"step=(\d+)/batch=(.+)/_SUCCESS", marker) for marker in markers)
+            steps += sorted(_Step(int(part[1]), part[2]) for part in parts)
+        self._known_steps = steps
+        return steps
+
+    def _numbers_after(self, steps: list[_Step]) -> range:
+        """The numbers of the folders begun after the given steps; the one after those is free."""
+        start = stop = steps[-1].number + 1 if steps else 1
+        while exists(self._spark, f"{self._folder}/step={stop}"):
+            stop += 1
+        return range(start, stop)
 
     def _live_steps(self) -> list[_Step]:
-        steps = self._steps()
-        start = max((step.number for step in steps if step.batch == _SNAPSHOT), default=0)
-        return [step for step in steps if step.number >= start]
+        live: list[_Step] = []
+        for step in self._steps():
+            while live and live[-1].level < step.level:
+                live.pop()
+            live.append(step)
+        return live
 
     def _path(self, step: _Step) -> str:
         return f"{self._folder}/step={step.number}/batch={step.batch}"
@@ -85,21 +124,20 @@ class BatchTable:
         return reader.parquet(*map(self._path, steps)).select(*self._schema.names, "step")
 
     def _write(self, batch: str, rows: DataFrame) -> None:
-        begun = [int(name.partition("=")[2]) for name in find(self._spark, self._folder, "step=*")]
-        step = _Step(max(begun, default=0) + 1, batch)
-        rows = rows.select(*self._schema.names)
-        if self._cluster_by:
-            rows = rows.sortWithinPartitions(*self._cluster_by)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._path(step))
+        step = _Step(self._numbers_after(self._steps()).stop, batch)
+        (
+            rows.select(*self._schema.names)
+            .sortWithinPartitions(*self._cluster_by)
+            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            .parquet(self._path(step))
+        )
 
 
 class KeyedTable(BatchTable):
     """A table with one row per key, changed by batches of upserts and deletes.
 
     A batch stores only its changes, so its cost does not depend on the size of the table, and
-    readers take the newest row of each key. Once the changes outweigh what came before them, the
-    table is written out whole; the steps before such a snapshot are not read again.
+    readers take the newest row of each key.
 
     Args:
         version: A column whose greatest value wins, in place of the latest batch.
@@ -121,22 +159,13 @@ class KeyedTable(BatchTable):
         """Insert or replace one row per key, and delete the keys of the rows that match."""
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
         self.append(batch, rows.withColumn("is_deleted", deleted))
-        base, *changes = self._live_steps()
-        if changes and len(changes) % _STEPS_BETWEEN_SIZE_CHECKS == 0:
-            if sum(map(self._size, changes)) > self._size(base):
-                self.compact()
 
     def read(self) -> DataFrame:
         """The current rows. Filters and semi joins on key columns reach the files."""
-        steps = self._live_steps()
+        return super().read().where(~F.col("is_deleted")).drop("is_deleted")
+
+    def _combine(self, steps: list[_Step]) -> DataFrame:
         rows = self._scan(steps)
         if len(steps) > 1:
             rows = rows.withColumn("age", F.row_number().over(self._newest_first)).where("age = 1")
-        return rows.where(~F.col("is_deleted")).drop("step", "age", "is_deleted")
-
-    def compact(self) -> None:
-        """Write the current rows as a snapshot."""
-        self._write(_SNAPSHOT, self.read().withColumn("is_deleted", F.lit(False)))
-
-    def _size(self, step: _Step) -> int:
-        return size_in_bytes(self._spark, self._path(step))
+        return rows.drop("step", "age")

@@ -22,12 +22,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The total size of the files under a path."""
-    file_system, location = locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths in a folder that match a glob pattern, relative to the folder and sorted."""
     literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(folder))

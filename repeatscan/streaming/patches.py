@@ -138,8 +138,9 @@ class KitTransfers(StreamJob):
         self._within_days = within_days
         self._transfer_endpoint = transfer_endpoint
         stored_event = StructType([*self._EVENT, *columns(arrived_in=TEXT)])
-        self._events = BatchTable(spark, f"{folder}/events", stored_event, ["created_at"])
-        self._matches = BatchTable(spark, f"{folder}/matches", self._MATCH)
+        by_time = ["created_at", "request_id", "patch_id"]
+        self._events = BatchTable(spark, f"{folder}/events", stored_event, by_time)
+        self._matches = BatchTable(spark, f"{folder}/matches", self._MATCH, ["patch_id"])
 
     def start(
         self, requests: DataFrame, patches: DataFrame, interval: str | None = None

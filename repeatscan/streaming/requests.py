@@ -24,7 +24,7 @@ def _request_history(spark: SparkSession, folder: str, rule: RepeatRule) -> Batc
     """The requests seen so far, with only the columns that the rule looks at."""
     needed = {"id", "first_name", "last_name", "created_at", *rule.group}
     schema = StructType([field for field in SCHEMAS["requests"] if field.name in needed])
-    return BatchTable(spark, f"{folder}/requests", schema, cluster_by=["created_at"])
+    return BatchTable(spark, f"{folder}/requests", schema, cluster_by=["created_at", "id"])
 
 
 class RequestStreamJob(StreamJob):
@@ -105,8 +105,9 @@ class FacilityDayCounts(RequestStreamJob):
         super().__init__(spark, folder)
         sighting = columns(barcode=TEXT, requests=INTEGER, created_at=INSTANT)
         counts = columns(request_count=INTEGER, barcode_count=INTEGER)
+        by_time = ["created_at", "facility_id", "barcode"]
         self._sightings = BatchTable(
-            spark, f"{folder}/sightings", StructType([*self._DAY, *sighting]), ["created_at"]
+            spark, f"{folder}/sightings", StructType([*self._DAY, *sighting]), by_time
         )
         self._counts = KeyedTable(
             spark, f"{folder}/counts", StructType([*self._DAY, *counts]), self._DAY.names

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from repeatscan.operators import lookups, windows
+from repeatscan.operators.copies import expand_copies
 from repeatscan.operators.detection import candidate_requests
 from repeatscan.operators.lookups import lookup, restrict
 from repeatscan.operators.windows import MIN_SLICE_ROWS_SETTING, GroupWindows
@@ -111,6 +112,14 @@ def test_the_first_pass_spreads_a_mass_of_double_submissions(half_hot):
     assert largest_task_share(candidates) < 0.15
 
 
+@pytest.mark.usefixtures("half_hot")
+def test_a_mass_of_copies_is_made_by_many_tasks(spark):
+    counts = {1: 1, 2: 10_000, 3: 10_001, 4: 1_000_007}
+    expanded = expand_copies(spark.createDataFrame(list(counts.items()), "id int, copies long"))
+    assert dict(tuples(expanded.groupBy("id").count())) == counts
+    assert largest_task_share(expanded) < 0.15
+
+
 def test_null_keys_match_in_a_lookup_only_on_request(spark):
     rows = spark.createDataFrame([(1, None), (2, 0)], "id int, key int")
     names = spark.createDataFrame([(None, "none"), (0, "zero")], "key int, name string")

@@ -10,7 +10,7 @@ import pytest
 from repeatscan.functions.colors import BLUE, GREEN, ORANGE, PINK, RED, WHITE
 from repeatscan.functions.documents import InvalidDocumentError
 from repeatscan.operators.display import tokenize_names
-from repeatscan.plans.report import REPORT_SCHEMA, as_report_rows, build_report, in_report_order
+from repeatscan.plans.report import REPORT_SCHEMA, as_report_rows, build_report
 from repeatscan.plans.sheets import present, row_colors
 from repeatscan.queries.detection_sql import REPORT_ROW_ORDER
 from repeatscan.queries.enrichment import name_tokens
@@ -78,7 +78,7 @@ def report(lab):
 
 @pytest.fixture(scope="module")
 def rows(spark, report):
-    return spark.createDataFrame(in_report_order(report.rows).toArrow(), report.rows.schema)
+    return spark.createDataFrame(report.rows.toArrow(), report.rows.schema)
 
 
 def test_a_row_holds_every_fact(rows):

@@ -43,7 +43,7 @@ def test_a_cluster_must_name_its_shared_folder(master):
 
 
 def test_a_batch_is_taken_once(spark, tmp_path):
-    table = BatchTable(spark, tmp_path, SCHEMA)
+    table = BatchTable(spark, tmp_path, SCHEMA, ["key"])
     assert table.read().count() == 0
     table.append("a", rows(spark, range(2), 1))
     table.append("a", rows(spark, range(5), 2))
@@ -57,7 +57,7 @@ def test_a_half_written_batch_is_ignored_and_redone(spark, tmp_path):
     rows(spark, range(9), 0).write.option(
         "mapreduce.fileoutputcommitter.marksuccessfuljobs", False
     ).parquet(f"{tmp_path}/step=1/batch=a")
-    table = BatchTable(spark, tmp_path, SCHEMA)
+    table = BatchTable(spark, tmp_path, SCHEMA, ["key"])
     assert not table.has("a") and table.read().count() == 0
     table.append("a", rows(spark, range(1), 1))
     assert tuples(table.read()) == [(0, 1)]
@@ -65,19 +65,33 @@ def test_a_half_written_batch_is_ignored_and_redone(spark, tmp_path):
 
 def test_a_batch_name_cannot_leave_its_folder(spark, tmp_path):
     with pytest.raises(ValueError):
-        BatchTable(spark, tmp_path, SCHEMA).append("../a", rows(spark, range(1), 1))
+        BatchTable(spark, tmp_path, SCHEMA, ["key"]).append("../a", rows(spark, range(1), 1))
 
 
-def test_upserts_and_deletes_survive_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batches, "_STEPS_BETWEEN_SIZE_CHECKS", 2)
+def test_a_reader_sees_what_a_writer_adds_and_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "_STEPS_PER_MERGE", 2)
+    writer, reader = (BatchTable(spark, tmp_path, SCHEMA, ["key"]) for _ in range(2))
+    for number in range(5):
+        writer.append(str(number), rows(spark, range(1), number))
+        assert sorted(tuples(reader.read())) == [(0, value) for value in range(number + 1)]
+    assert len(reader.read().inputFiles()) == 2
+
+
+def test_upserts_and_deletes_survive_merges_and_expiry(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "_STEPS_PER_MERGE", 2)
     table = KeyedTable(spark, tmp_path, SCHEMA, ["key"])
-    table.upsert("a", rows(spark, range(3), 1))
-    table.upsert("b", rows(spark, range(1, 4), 2), delete_where=F.col("key") == 1)
-    assert sorted(tuples(table.read())) == [(0, 1), (2, 2), (3, 2)]
-
-    table.upsert("c", rows(spark, range(3, 5), 3))
-    assert len(table.read().inputFiles()) == 1
-    table.upsert("a", rows(spark, range(3), 1))
-    table.upsert("d", rows(spark, range(4, 5), 4))
-    assert table.batches() == ["a", "b", "c", "d"]
-    assert sorted(tuples(table.read())) == [(0, 1), (2, 2), (3, 3), (4, 4)]
+    expected = {}
+    for number in range(7):
+        keys, deleted = range(number, number + 3), number + number % 2
+        table.upsert(str(number), rows(spark, keys, number), delete_where=F.col("key") == deleted)
+        expected.update(dict.fromkeys(keys, number))
+        del expected[deleted]
+        assert sorted(tuples(table.read())) == sorted(expected.items())
+
+    for folder in table.superseded_folders():
+        for data_file in Path(folder).glob("part-*"):
+            data_file.unlink()
+    reopened = KeyedTable(spark, tmp_path, SCHEMA, ["key"])
+    reopened.upsert("0", rows(spark, range(3), 0))
+    assert reopened.batches() == list("0123456")
+    assert sorted(tuples(reopened.read())) == sorted(expected.items())
