@@ -6,6 +6,7 @@ from repeatscan.plans.sheets import SheetFolder, present
 from repeatscan.plans.stored_repeats import StoredRepeats
 from repeatscan.plans.stored_report import StoredReport
 from repeatscan.settings import DisplaySettings, LinkAddresses, RepeatRule, ReportSettings
+from repeatscan.sources.database import read_database
 from repeatscan.sources.tables import Sources, load_sources, read_sources
 
 __all__ = [
@@ -23,5 +24,6 @@ __all__ = [
     "find_repeats",
     "load_sources",
     "present",
+    "read_database",
     "read_sources",
 ]

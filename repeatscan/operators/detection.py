@@ -8,14 +8,14 @@ The second pass regroups the candidates by person and *product key*, which for p
 includes the tests from the patch history, and applies the same two conditions again. Only the
 patches of candidates are ever parsed.
 
-The first pass never sorts a person's requests. It counts them per half day, works on those counts,
-of which a group has a few per day however large it is, and joins the outcome back.
+The first pass never gathers a person's requests in one task. It counts them per half day, works on
+those counts, of which a group has a few per day however large it is, and joins the outcome back.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ from repeatscan.operators.history import PatchHistory
 from repeatscan.operators.lookups import lookup, restrict
 from repeatscan.operators.persons import named_requests, without_names
 from repeatscan.operators.windows import GroupWindows, group_count, group_max
-from repeatscan.settings import RepeatRule
+from repeatscan.settings import RepeatRule, check_search_range
 from repeatscan.storage.scratch import materialize
 
 # One search is one report date under one look-back and largest gap.
@@ -56,13 +56,20 @@ _PERIODS_PER_DAY = 3
 def lookback_requests(
     requests: DataFrame, dates: Sequence[date] | None, lookback_days: int
 ) -> DataFrame:
-    """The named requests that the look-backs of the dates span; all of them for ``None``."""
+    """The named requests that the look-backs of the dates span; all of them for ``None``.
+
+    If the table has the UTC ``created_date`` by which ``RequestStore`` partitions it, the other
+    partitions are not opened.
+    """
     named = named_requests(requests)
     if dates is None:
         return named
     if not dates:
         return named.where(F.lit(False))
-    return named.where(in_lookback("created_at", min(dates), max(dates), lookback_days))
+    first, last = min(dates), max(dates)
+    if "created_date" in named.columns:
+        named = named.where(F.col("created_date").between(first - timedelta(lookback_days), last))
+    return named.where(in_lookback("created_at", first, last, lookback_days))
 
 
 def _period() -> Column:
@@ -135,16 +142,19 @@ def _search_periods(
     dates: Sequence[date] | None,
     ranges: Sequence[tuple[int, int]],
 ) -> DataFrame:
-    """One row per period and search that sees it and finds two or more requests of its group."""
+    """One row per period and search that sees it and finds two or more requests of its group.
+
+    A group can only be reported on a date on which it has a request. Each period is therefore
+    paired with just those days of its own group that lie within a look-back ahead of it.
+    """
     reach = (max(lookback for lookback, _ in ranges) + 1) * _PERIODS_PER_DAY
     in_order = Window.partitionBy(*group).orderBy("period")
     whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # A group can only be reported on a date on which it has a request.
     day = utc_date("newest_at")
     wanted_day = day if dates is None else F.when(is_among(day, dates), day)
-    has_a_chance = (F.sum("period_size").over(whole_group) > 1) & (
-        F.max(wanted_day).over(whole_group) >= day
-    )
+    # Most groups are a single request or have none on a wanted date, and go no further.
+    has_company = F.sum("period_size").over(whole_group) > 1
+    has_a_chance = has_company & (F.max(wanted_day).over(whole_group) >= day)
     range_rows = [
         F.struct(F.lit(lookback).alias("lookback_days"), F.lit(gap).alias("max_gap_days"))
         for lookback, gap in ranges
@@ -153,6 +163,7 @@ def _search_periods(
     def is_seen(instant: str) -> Column:
         return F.col("report_date") <= last_report_date(instant, F.col("lookback_days"))
 
+    # A gap only counts while the request before it is in the look-back too.
     too_late = (_opener_gap() > F.col("max_gap_days")) & is_seen("previous_at")
     searched = (
         periods.withColumn("has_a_chance", has_a_chance)
@@ -186,6 +197,8 @@ def candidate_requests(
     """
     dates = None if dates is None else as_dates(dates)
     ranges = sorted(set(ranges or [(rule.lookback_days, rule.max_gap_days)]))
+    for lookback_days, max_gap_days in ranges:
+        check_search_range(lookback_days, max_gap_days)
     taken = lookback_requests(requests, dates, max(lookback for lookback, _ in ranges))
     taken = without_names(taken, rule.placeholder_names).withColumn("period", _period())
 

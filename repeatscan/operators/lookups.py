@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repeatscan.storage.scratch import materialize
+
 # The most 64-bit ids that are sent to every executor: some tens of megabytes as a hash table.
 MAX_BROADCAST_IDS = 2_000_000
 
@@ -43,11 +45,12 @@ def restrict(rows: DataFrame, ids: DataFrame) -> DataFrame:
 
     Ids rise over time, so the wanted ones usually lie in a narrow range. That range goes to the
     scan, which skips the files of all other history. The ids are counted, and broadcast only if
-    they are few. ``ids`` is read twice and should be cheap to compute.
+    they are few. Otherwise they are stored and joined in the plain way, in which Spark can split a
+    hot id or use the buckets of ``rows``. ``ids`` is read twice and should be cheap to compute.
     """
     (key,) = ids.columns
     count, lowest, highest = ids.agg(F.count(key), F.min(key), F.max(key)).first()
     in_range = rows.where(F.col(key).between(lowest, highest))
     if count <= MAX_BROADCAST_IDS:
         return in_range.join(F.broadcast(ids), key, "left_semi")
-    return lookup(in_range, ids.distinct(), key, "left_semi")
+    return in_range.join(materialize(ids.distinct()), key, "left_semi")

@@ -14,6 +14,14 @@ TRANSFER_ENDPOINT = "/sales/transfer-kits/"
 Ties = Literal["all", "one"]
 
 
+def check_search_range(lookback_days: int, max_gap_days: int) -> None:
+    """Raise ``ValueError`` unless the look-back and the largest gap make sense."""
+    if lookback_days < 1:
+        raise ValueError(f"lookback_days must be at least 1, not {lookback_days}")
+    if max_gap_days < 0:
+        raise ValueError(f"max_gap_days must not be negative, not {max_gap_days}")
+
+
 @dataclass(frozen=True)
 class RepeatRule:
     """The definition of a repeat request.
@@ -37,10 +45,7 @@ class RepeatRule:
     placeholder_names: tuple[tuple[str, str], ...] = ()
 
     def __post_init__(self) -> None:
-        if self.lookback_days < 1:
-            raise ValueError(f"lookback_days must be at least 1, not {self.lookback_days}")
-        if self.max_gap_days < 0:
-            raise ValueError(f"max_gap_days must not be negative, not {self.max_gap_days}")
+        check_search_range(self.lookback_days, self.max_gap_days)
         if not self.person:
             raise ValueError("person must name at least one column")
 

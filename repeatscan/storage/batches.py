@@ -23,15 +23,66 @@ from repeatscan.storage.files import exists, find, no_rows
 _STEPS_PER_MERGE = 16
 
 
-class _Step(NamedTuple):
+class Step(NamedTuple):
+    """One write to a table."""
+
     number: int
     batch: str
 
     @property
     def level(self) -> int:
+        """0 for a batch, 1 for a merge of batches, and so on."""
         return int(self.batch[1:]) if self.batch.startswith("@") else 0
 
 
+class Steps:
+    """The numbered folders of one table."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._folder = folder
+        self._known: list[Step] = []
+
+    def finished(self) -> list[Step]:
+        """The finished steps. After the first listing, only newer folders are looked at."""
+        # A copy, because a running stream and a reader may both be here.
+        steps = list(self._known)
+        for number in self._numbers_after(steps) if steps else ["*"]:
+            markers = find(self._spark, self._folder, f"step={number}/batch=*/_SUCCESS")
+            parts = (re.fullmatch(r"step=(\d+)/batch=(.+)/_SUCCESS", marker) for marker in markers)
+            steps += sorted(Step(int(part[1]), part[2]) for part in parts)
+        self._known = steps
+        return steps
+
+    def live(self) -> list[Step]:
+        """The finished steps that have not gone into a merge."""
+        live: list[Step] = []
+        for step in self.finished():
+            while live and live[-1].level < step.level:
+                live.pop()
+            live.append(step)
+        return live
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that went into a merge. Their data files may be expired, but not ``_SUCCESS``."""
+        finished, live = self.finished(), set(self.live())
+        return [self.path(step) for step in finished if step not in live]
+
+    def path(self, step: Step) -> str:
+        """The folder of a step."""
+        return f"{self._folder}/step={step.number}/batch={step.batch}"
+
+    def next_path(self, batch: str) -> str:
+        """A folder that no write has begun."""
+        return self.path(Step(self._numbers_after(self.finished()).stop, batch))
+
+    def _numbers_after(self, steps: list[Step]) -> range:
+        start = stop = steps[-1].number + 1 if steps else 1
+        while exists(self._spark, f"{self._folder}/step={stop}"):
+            stop += 1
+        return range(start, stop)
+
+
 class BatchTable:
     """A table that grows by whole batches.
 
@@ -46,11 +97,11 @@ class BatchTable:
         self._folder = folder
         self._schema = schema
         self._cluster_by = list(cluster_by)
-        self._known_steps: list[_Step] = []
+        self._steps = Steps(spark, folder)
 
     def batches(self) -> list[str]:
         """The names of the batches taken so far, in the order in which they came."""
-        return [step.batch for step in self._steps() if step.level == 0]
+        return [step.batch for step in self._steps.finished() if step.level == 0]
 
     def has(self, batch: str) -> bool:
         """Whether the batch has been taken."""
@@ -66,70 +117,36 @@ class BatchTable:
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one batch brought."""
-        return self._scan([step for step in self._steps() if step.batch == batch]).drop("step")
+        steps = [step for step in self._steps.finished() if step.batch == batch]
+        return self._scan(steps).drop("step")
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._combine(self._live_steps())
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that went into a merge. Their data files may be expired, but not ``_SUCCESS``."""
-        steps, live = self._steps(), set(self._live_steps())
-        return [self._path(step) for step in steps if step not in live]
+        return self._combine(self._steps.live())
 
-    def _combine(self, steps: list[_Step]) -> DataFrame:
+    def _combine(self, steps: list[Step]) -> DataFrame:
         return self._scan(steps).drop("step")
 
     def _merge_small_steps(self) -> None:
-        live = self._live_steps()
+        live = self._steps.live()
         level = live[-1].level
         alike = [step for step in live if step.level == level]
         if len(alike) >= _STEPS_PER_MERGE:
             self._write(f"@{level + 1}", self._combine(alike).repartitionByRange(*self._cluster_by))
             self._merge_small_steps()
 
-    def _steps(self) -> list[_Step]:
-        """The finished steps. After the first listing, only newer folders are looked at."""
-        # A copy, because a running stream and a reader may both be here.
-        steps = list(self._known_steps)
-        for number in self._numbers_after(steps) if steps else ["*"]:
-            markers = find(self._spark, self._folder, f"step={number}/batch=*/_SUCCESS")
-            parts = (re.fullmatch(r"step=(\d+)/batch=(.+)/_SUCCESS", marker) for marker in markers)
-            steps += sorted(_Step(int(part[1]), part[2]) for part in parts)
-        self._known_steps = steps
-        return steps
-
-    def _numbers_after(self, steps: list[_Step]) -> range:
-        """The numbers of the folders begun after the given steps; the one after those is free."""
-        start = stop = steps[-1].number + 1 if steps else 1
-        while exists(self._spark, f"{self._folder}/step={stop}"):
-            stop += 1
-        return range(start, stop)
-
-    def _live_steps(self) -> list[_Step]:
-        live: list[_Step] = []
-        for step in self._steps():
-            while live and live[-1].level < step.level:
-                live.pop()
-            live.append(step)
-        return live
-
-    def _path(self, step: _Step) -> str:
-        return f"{self._folder}/step={step.number}/batch={step.batch}"
-
-    def _scan(self, steps: list[_Step]) -> DataFrame:
+    def _scan(self, steps: list[Step]) -> DataFrame:
         if not steps:
             return no_rows(self._spark, self._schema).withColumn("step", F.lit(0))
         reader = self._spark.read.schema(self._schema).option("basePath", self._folder)
-        return reader.parquet(*map(self._path, steps)).select(*self._schema.names, "step")
+        return reader.parquet(*map(self._steps.path, steps)).select(*self._schema.names, "step")
 
     def _write(self, batch: str, rows: DataFrame) -> None:
-        step = _Step(self._numbers_after(self._steps()).stop, batch)
         (
             rows.select(*self._schema.names)
             .sortWithinPartitions(*self._cluster_by)
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .parquet(self._path(step))
+            .parquet(self._steps.next_path(batch))
         )
 
 
@@ -164,7 +181,7 @@ class KeyedTable(BatchTable):
         """The current rows. Filters and semi joins on key columns reach the files."""
         return super().read().where(~F.col("is_deleted")).drop("is_deleted")
 
-    def _combine(self, steps: list[_Step]) -> DataFrame:
+    def _combine(self, steps: list[Step]) -> DataFrame:
         rows = self._scan(steps)
         if len(steps) > 1:
             rows = rows.withColumn("age", F.row_number().over(self._newest_first)).where("age = 1")

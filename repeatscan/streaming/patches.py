@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
 from repeatscan.functions.utc import DAY, micros_between, seconds_between
 from repeatscan.operators.history import is_transfer, latest_state, parse_patches, state_columns
@@ -73,7 +73,7 @@ class PatchResends(StreamJob):
     earlier copies never reads or shuffles the stored documents.
     """
 
-    _SCHEMA = StructType([*SCHEMAS["patches"], *columns(copy_count=INTEGER, digest=TEXT)])
+    _SCHEMA = StructType([*SCHEMAS["patches"], *columns(copy_count=INTEGER, digest=BinaryType())])
     _KEY = ["request_id", "digest"]
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -85,18 +85,18 @@ class PatchResends(StreamJob):
         return self._start(patches, interval)
 
     def process(self, batch: str, rows: DataFrame) -> None:
-        content = F.struct(
-            F.unix_micros("created_at").alias("at"), "created_by_id", "created_by_endpoint", "data"
-        )
-        arrived = materialize(
-            rows.groupBy("request_id", "created_at", "created_by_id", "created_by_endpoint", "data")
-            .agg(F.min("id").alias("id"), F.count("*").alias("copy_count"))
-            .withColumn("digest", F.sha2(F.to_json(content, {"ignoreNullFields": "false"}), 256))
+        shared = ["created_at", "created_by_id", "created_by_endpoint", "data"]
+        content = F.to_json(F.struct(F.unix_micros("created_at"), *shared[1:]))
+        arrived = materialize(rows.withColumn("digest", F.unhex(F.sha2(content, 256))))
+        collapsed = arrived.groupBy(*self._KEY).agg(
+            F.min("id").alias("id"),
+            F.count("*").alias("copy_count"),
+            *(F.any_value(name).alias(name) for name in shared),
         )
         stored = restrict(self._survivors.read(), arrived.select("request_id")).select(
             *self._KEY, F.col("id").alias("stored_id"), F.col("copy_count").alias("stored_count")
         )
-        merged = arrived.join(stored, self._KEY, "left").withColumns(
+        merged = collapsed.join(stored, self._KEY, "left").withColumns(
             {
                 "id": F.least("id", "stored_id"),
                 "copy_count": F.col("copy_count") + F.zeroifnull("stored_count"),

@@ -133,3 +133,12 @@ def test_ids_are_broadcast_only_up_to_the_limit(spark, half_hot, monkeypatch, li
     kept = restrict(half_hot, spark.createDataFrame([(0,), (0,), (7,), (8,), (None,)], "key long"))
     assert kept.count() == 30_001
     assert ("Broadcast" in plan_of(kept)) == is_broadcast
+    assert largest_task_share(kept) < 0.15
+
+
+def test_a_bucketed_table_is_restricted_without_a_shuffle(spark, half_hot, tmp_path, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_IDS", 0)
+    half_hot.coalesce(1).write.bucketBy(32, "key").saveAsTable("bucketed", path=str(tmp_path))
+    kept = restrict(spark.table("bucketed"), spark.range(4).toDF("key"))
+    assert plan_of(kept).count("Exchange") == 1
+    assert kept.count() == 30_002

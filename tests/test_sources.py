@@ -1,13 +1,16 @@
 """Reading sources against their schemas, and loading CSV extracts."""
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
+from repeatscan.operators.detection import lookback_gaps
+from repeatscan.sources.database import read_database
 from repeatscan.sources.extract import RequestStore
 from repeatscan.sources.schemas import SCHEMAS
 from repeatscan.sources.tables import SchemaError, conform, load_sources, read_table
 from repeatscan.storage import csv_files
-from tests.support import assert_same_rows, request, table, tuples
+from tests.support import assert_same_rows, plan_of, request, table, tuples
 
 HEADER = ",".join(SCHEMAS["requests"].names)
 TRYING_TEXTS = [None, "", " ", " a ", '"', '""', "a\\", '\\"', "a,b", "a\nb", "a\r\nb", "\r", "#"]
@@ -25,13 +28,34 @@ def test_extra_columns_are_ignored(spark):
     assert conform("users", users).columns == ["id", "email"]
 
 
-def test_sources_can_come_from_a_catalog(spark):
+@pytest.fixture
+def views(spark):
+    """Each source as a view with one row of nulls, by source name."""
     for name in SCHEMAS:
         table(spark, name, [{}]).createOrReplaceTempView(f"lab_{name}")
-    loaded = load_sources(spark, lambda name: spark.table(f"lab_{name}"))
+    return {name: f"lab_{name}" for name in SCHEMAS}
+
+
+def test_sources_can_come_from_a_catalog(spark, views):
+    loaded = load_sources(spark, lambda name: spark.table(views[name]))
     assert tuples(loaded.kits) == [(None, None)]
 
 
+def test_a_database_is_read_in_ranges_of_ids(spark, views, monkeypatch):
+    """Spark's own views stand in for the database."""
+    ranges = {}
+
+    def jdbc(reader, url, table, properties, **partitioning):
+        ranges[table] = partitioning
+        return spark.sql(f"SELECT * FROM {table}")
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", jdbc)
+    renamed = "(SELECT id AS kit_id FROM range(5, 9)) samples"
+    loaded = read_database(spark, "jdbc:made-up", {**views, "samples": renamed}, connections=2)
+    assert loaded.samples.count() == 4
+    assert ranges[renamed] == dict(column="kit_id", lowerBound=5, upperBound=8, numPartitions=2)
+
+
 def test_every_value_survives_an_extract_and_a_second_load_adds_nothing(spark, tmp_path):
     rows = [
         request(no, f"2024-01-0{no % 3 + 1} 00:00:00.00000{no % 2}", barcode=text, order_flow=text)
@@ -48,6 +72,16 @@ def test_every_value_survives_an_extract_and_a_second_load_adds_nothing(spark, t
     assert partitions == [f"created_date=2024-01-0{day}" for day in (1, 2, 3)]
 
 
+def test_a_search_of_the_loaded_table_opens_only_its_lookback(spark, awkward_dir, tmp_path):
+    requests = read_table(spark, awkward_dir, "requests")
+    requests.write.options(**csv_files.WRITE_OPTIONS).csv(f"{tmp_path}/extract")
+    store = RequestStore(spark, tmp_path)
+    store.load(f"{tmp_path}/extract")
+    gaps = lookback_gaps(store.requests(), "2024-01-31")
+    assert "PartitionFilters: [isnotnull(created_date" in plan_of(gaps)
+    assert_same_rows(gaps, lookback_gaps(requests, "2024-01-31"))
+
+
 def test_unreadable_records_are_set_aside_with_a_reason(spark, tmp_path):
     good = "1,u1,Ann,Lee,1980-05-17,1,,2024-01-31T10:00:00Z,,,,"
     # Made up and corrupted on purpose.

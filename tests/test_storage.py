@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from repeatscan.session import run_together
 from repeatscan.sources.schemas import INTEGER, columns
 from repeatscan.storage import batches
-from repeatscan.storage.batches import BatchTable, KeyedTable
+from repeatscan.storage.batches import BatchTable, KeyedTable, Steps
 from repeatscan.storage.scratch import materialize, scratch_scope, shared_folder
 from tests.support import tuples
 
@@ -88,7 +88,7 @@ def test_upserts_and_deletes_survive_merges_and_expiry(spark, tmp_path, monkeypa
         del expected[deleted]
         assert sorted(tuples(table.read())) == sorted(expected.items())
 
-    for folder in table.superseded_folders():
+    for folder in Steps(spark, tmp_path).superseded_folders():
         for data_file in Path(folder).glob("part-*"):
             data_file.unlink()
     reopened = KeyedTable(spark, tmp_path, SCHEMA, ["key"])
