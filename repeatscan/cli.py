@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
@@ -14,6 +15,7 @@ from repeatscan.dates import as_date, month_dates
 from repeatscan.functions.documents import InvalidDocumentError
 from repeatscan.plans.sheets import SheetFolder, SheetRun
 from repeatscan.plans.stored_report import StoredReport
+from repeatscan.queries.catalog import ENTRY_POINTS
 from repeatscan.session import NAME_SALT_SETTING, start_session
 from repeatscan.settings import DisplaySettings, LinkAddresses, RepeatRule, ReportSettings
 from repeatscan.sources.checks import count_orphans, profile_columns
@@ -93,6 +95,20 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     count_orphans(sources).orderBy("link").show(100, truncate=False)
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run any entry point of repeatscan.queries and write its rows to a new Parquet folder."""
+    ENTRY_POINTS[args.name](spark, args.data, **dict(args.parameters)).write.parquet(args.out)
+
+
+def _parameter(text: str) -> tuple[str, object]:
+    """``name=value``. Numbers, lists and flags are written as JSON; anything else is text."""
+    name, _, value = text.partition("=")
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 def _load_extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the CSV files of requests in the data folder, setting unreadable records aside."""
     store = RequestStore(spark, args.out)
@@ -158,6 +174,9 @@ def build_parser() -> argparse.ArgumentParser:
     add("first")
     add("last")
     command("check", _check, writes=False)
+    add = command("query", _query)
+    add("name", choices=ENTRY_POINTS, metavar="name", help="see docs/queries.md")
+    add("parameters", type=_parameter, nargs="*", help="such as report_date=2024-01-31 or top=10")
     command("load-extract", _load_extract)
     add = command("stream", _stream)
     add("job", choices=_STREAM_JOBS)

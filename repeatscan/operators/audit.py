@@ -64,7 +64,7 @@ def funnel(requests: DataFrame, regrouped: DataFrame, lookback_days: int) -> Dat
 def outcomes_by_range(regrouped: DataFrame, ranges: Sequence[tuple[int, int]]) -> DataFrame:
     """Per pair of look-back and largest gap: its candidates, repeats and groups, 0 if none."""
     keys = ["lookback_days", "max_gap_days"]
-    pairs = F.array(*(F.struct(F.lit(days), F.lit(gap)) for days, gap in sorted(set(ranges))))
+    pairs = F.array(*(F.struct(F.lit(days), F.lit(gap)) for days, gap in ranges))
     settings = regrouped.sparkSession.range(1).select(F.inline(pairs).alias(*keys))
     return settings.join(_count_outcomes(regrouped, keys), keys, "left").fillna(0, _OUTCOME_COUNTS)
 

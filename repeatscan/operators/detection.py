@@ -196,7 +196,7 @@ def candidate_requests(
         for every search in which the request is a candidate.
     """
     dates = None if dates is None else as_dates(dates)
-    ranges = sorted(set(ranges or [(rule.lookback_days, rule.max_gap_days)]))
+    ranges = sorted(set(map(tuple, ranges or [(rule.lookback_days, rule.max_gap_days)])))
     for lookback_days, max_gap_days in ranges:
         check_search_range(lookback_days, max_gap_days)
     taken = lookback_requests(requests, dates, max(lookback for lookback, _ in ranges))

@@ -26,8 +26,8 @@ logger = logging.getLogger(__name__)
 MIN_SLICE_ROWS_SETTING = "spark.repeatscan.minSliceRows"
 _MIN_SLICE_ROWS = 50_000
 
+_MAX_PARTITIONS = 4_096
 _SLICES_PER_PARTITION = 4
-_MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 16
 
 _SLICE_KEY = ["_hash", "_group", "_slice"]
@@ -130,7 +130,7 @@ def group_max(value: Column) -> Fold:
 
 @dataclass(frozen=True)
 class _Cuts:
-    """The cut points of the large groups; about ``_MAX_SLICES`` at most, whatever the input."""
+    """The cut points of the large groups; a few per shuffle partition, whatever the input."""
 
     table: DataFrame
     group_hashes: list[int]
@@ -230,14 +230,18 @@ class GroupWindows:
         return rows.drop("_points")
 
     def _find_cuts(self, rows: DataFrame, min_slice_rows: int | None) -> _Cuts | None:
-        """Sample a fixed number of rows per slice, and cut each group at every so many of them."""
+        """Find the groups that would overfill a shuffle partition, and points that cut them.
+
+        The sample has a fixed number of rows per slice, so its size does not grow with the table.
+        """
         spark = rows.sparkSession
+        if min_slice_rows is None:
+            min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
         row_count = rows.count()
-        slice_rows = max(
-            min_slice_rows or int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS))),
-            row_count // min(_SLICES_PER_PARTITION * shuffle_partitions(spark), _MAX_SLICES),
-        )
-        if row_count <= slice_rows:
+        partition_rows = row_count // min(shuffle_partitions(spark), _MAX_PARTITIONS)
+        slice_rows = max(min_slice_rows, partition_rows // _SLICES_PER_PARTITION)
+        large_group_rows = max(min_slice_rows, partition_rows)
+        if row_count <= large_group_rows:
             return None
 
         stride = min(_SAMPLES_PER_SLICE, slice_rows)
@@ -246,7 +250,7 @@ class GroupWindows:
             rows.sample(stride / slice_rows, seed=0)
             .groupBy(self._hash.alias("_hash"))
             .agg(F.filter(in_order, lambda _, at: (at > 0) & (at % stride == 0)).alias("_points"))
-            .where(F.size("_points") > 0)
+            .where(F.size("_points") >= large_group_rows // slice_rows)
         )
         found = cuts.toArrow()
         if not found.num_rows:

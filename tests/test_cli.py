@@ -59,6 +59,11 @@ def test_check_profiles_sound_sources_and_names_a_broken_one(folders, tmp_path,
         main(["check", *folders[:2]])
 
 
+def test_query_takes_parameters(spark, folders, tmp_path):
+    main(["query", "lookback_sensitivity", "report_date=2024-01-31", "ranges=[[20,20]]", *folders])
+    assert tuples(spark.read.parquet(f"{tmp_path}/out")) == [(20, 20, 2, 2, 1)]
+
+
 def test_load_extract_reports_its_counts(spark, tmp_path, capsys):
     extract = str(tmp_path / "extract")
     table(spark, "requests", REQUESTS).write.options(**csv_files.WRITE_OPTIONS).csv(extract)

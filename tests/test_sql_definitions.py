@@ -1,45 +1,22 @@
 """Every entry point with an exact result agrees with its SQL definition."""
 
-import inspect
+import re
 from concurrent.futures import ThreadPoolExecutor
+from importlib import import_module
+from pathlib import Path
 
 import pytest
 
 from repeatscan.operators.windows import MIN_SLICE_ROWS_SETTING
-from repeatscan.queries import (
-    detection,
-    detection_sql,
-    enrichment,
-    enrichment_sql,
-    follow_ups,
-    follow_ups_sql,
-    history,
-    history_sql,
-    linkage,
-    linkage_sql,
-    quality,
-    quality_sql,
-    reports,
-    reports_sql,
-)
+from repeatscan.queries import estimates
+from repeatscan.queries.catalog import ENTRY_POINTS
 from tests.support import assert_matches_sql, run_sql
 
-MODULES = {
-    detection: detection_sql,
-    enrichment: enrichment_sql,
-    follow_ups: follow_ups_sql,
-    history: history_sql,
-    linkage: linkage_sql,
-    quality: quality_sql,
-    reports: reports_sql,
-}
 SALTED = {"name_tokens", "daily_sheet_colors"}
-
 QUERIES = {
-    name: (function, getattr(definitions, name.upper()))
-    for module, definitions in MODULES.items()
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and name[0] != "_" and name not in SALTED
+    name: (query, getattr(import_module(f"{query.__module__}_sql"), name.upper()))
+    for name, query in ENTRY_POINTS.items()
+    if query.__module__ != estimates.__name__ and name not in SALTED
 }
 
 
@@ -51,6 +28,7 @@ def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
     """
     slicing = spark.newSession()
     slicing.conf.set(MIN_SLICE_ROWS_SETTING, "3")
+    slicing.conf.set("spark.sql.shuffle.partitions", "256")
     setups = {
         "sample": (spark, sample_dir),
         "awkward": (slicing, awkward_dir),
@@ -73,5 +51,14 @@ def test_the_query_equals_its_definition(request, comparisons, name, tables):
     comparisons[request.node.name].result()
 
 
+def test_the_guide_lists_every_entry_point_with_its_columns(empty_dir):
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    sections = re.findall(r"### `(\w+)`.*?Columns: (.*?)(?:\n\n|\Z)", guide, re.DOTALL)
+    listed = {name: re.findall(r"`(\w+)`", columns) for name, columns in sections}
+    assert listed.keys() == ENTRY_POINTS.keys()
+    for name, (_, sql) in QUERIES.items():
+        assert listed[name] == run_sql(empty_dir, sql).column_names
+
+
 def test_the_awkward_tables_give_every_query_something_to_find(awkward_dir):
     assert [name for name, (_, sql) in QUERIES.items() if not run_sql(awkward_dir, sql)] == []
