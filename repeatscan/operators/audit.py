@@ -151,10 +151,10 @@ def lateness_profile(requests: DataFrame) -> DataFrame:
     Ids are in arrival order. A request's clock is the newest creation time seen up to its arrival;
     once that is on a later date, the request has missed its own date's report.
     """
-    arrivals = requests.select("id", "created_at")
-    # The whole table is one sequence, so even a small one is spread over several tasks.
+    # All numbered requests form one group, so even a small table is spread over several tasks.
+    arrivals = requests.select("id", "created_at", F.isnotnull("id").alias("is_numbered"))
     timed = (
-        GroupWindows(arrivals, [], ["id"], min_slice_rows=100)
+        GroupWindows(arrivals, ["is_numbered"], ["id"], min_slice_rows=100)
         .add(arrivals, seen_before=earlier_max(F.col("created_at")))
         .withColumn("clock", F.greatest("created_at", "seen_before"))
     )

@@ -30,6 +30,7 @@ _MAX_PARTITIONS = 4_096
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 16
 
+# The hash of the keys comes first because it sorts much faster than the keys themselves.
 _SLICE_KEY = ["_hash", "_group", "_slice"]
 
 
@@ -144,7 +145,7 @@ class GroupWindows:
         rows: The table to measure. It is scanned right away, so pass it before any costly
             columns are added. The windows give right results on any table with these columns,
             and balanced tasks on any whose large groups are the same.
-        keys: The grouping columns. Nulls group together.
+        keys: The grouping columns, at least one. Nulls group together.
         order: The columns that order a group, ascending. Rows that tie in all of them stay in one
             slice, so the last should be unique.
         min_slice_rows: Groups with fewer rows are never cut; by default the session's setting.
@@ -159,7 +160,7 @@ class GroupWindows:
     ) -> None:
         self._keys = list(keys)
         self._order = list(order)
-        self._hash = F.xxhash64(F.lit(0), *keys)
+        self._hash = F.xxhash64(*keys)
         self._position = F.struct(*order)
         self._cuts = self._find_cuts(rows, min_slice_rows)
 
@@ -183,7 +184,7 @@ class GroupWindows:
             return self._windowed(rows, keys, folds)
 
         if "_slice" not in rows.columns:
-            rows = self._with_slice(rows).withColumn("_group", F.struct("_hash", *keys))
+            rows = self._with_slice(rows).withColumn("_group", F.struct(*keys))
         results = {
             name: fold.complete(F.col(name), F.col(f"_across_{name}"))
             for name, fold in folds.items()

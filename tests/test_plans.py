@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from repeatscan.queries import detection, follow_ups, history, reports
+from repeatscan.queries import detection, follow_ups, history, quality, reports
 from tests.support import plan_of, session_settings
 
 
@@ -46,6 +46,11 @@ def test_a_document_is_parsed_once(spark, sample_dir, query):
     assert plan_of(query(spark, sample_dir)).count("parseJson") == 1
 
 
+def test_the_arrival_clock_is_computed_in_slices(spark, sample_dir):
+    plan = plan_of(quality.late_request_profile(spark, sample_dir))
+    assert "_slice" in plan and not re.search("NestedLoop|SinglePartition", plan)
+
+
 def test_the_patch_summary_does_not_read_documents(spark, sample_dir):
     assert "data:string" not in plan_of(history.request_patch_summary(spark, sample_dir))
 
