@@ -37,6 +37,15 @@ def date_range(first: DateLike, last: DateLike) -> list[date]:
     return [last - timedelta(days=back) for back in range((last - first).days + 1)]
 
 
+def date_spans(dates: Iterable[date], max_step: int = 1) -> list[tuple[date, date]]:
+    """The first and last date of each run in which dates are at most ``max_step`` days apart."""
+    spans: list[tuple[date, date]] = []
+    for day in sorted(dates):
+        continues = spans and (day - spans[-1][1]).days <= max_step
+        spans.append((spans.pop()[0] if continues else day, day))
+    return spans
+
+
 def month_dates(year: int, month: int, today: DateLike | None = None) -> list[date]:
     """The report dates of a month, newest first. The month of ``today`` ends yesterday."""
     today = utc_today() if today is None else as_date(today)

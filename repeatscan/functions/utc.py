@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from repeatscan.dates import date_spans
+
 SECOND = 1_000_000
 HOUR = 3600 * SECOND
 DAY = 24 * HOUR
@@ -65,18 +67,26 @@ def days_between(earlier: Column | str, later: Column | str) -> Column:
     return floor_divide(micros_between(earlier, later) + DAY // 2, DAY).cast("int")
 
 
-def is_among(day: Column, dates: Collection[date]) -> Column:
-    """Whether a date is one of ``dates``; an unbroken run of them is tested as a range."""
-    distinct = sorted(set(dates))
-    if distinct and (distinct[-1] - distinct[0]).days == len(distinct) - 1:
-        return day.between(distinct[0], distinct[-1])
-    return day.isin(distinct)
+def _any_of(conditions: list[Column]) -> Column:
+    """A balanced tree, because Spark walks expressions by recursion."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return _any_of(conditions[:middle]) | _any_of(conditions[middle:])
+
+
+def is_among(day: Column, dates: Iterable[date]) -> Column:
+    """Whether a date is one of ``dates``; each unbroken run of them is tested as a range."""
+    return _any_of([day.between(first, last) for first, last in date_spans(dates)])
 
 
-def in_lookback(instant: str, first: date, last: date, lookback_days: int) -> Column:
-    """Whether the look-back of any report date from ``first`` to ``last`` holds the instant."""
-    return (F.col(instant) > utc_start(first, -lookback_days)) & (
-        F.col(instant) < utc_start(last, 1)
+def in_lookback(instant: Column, dates: Iterable[date], lookback_days: int) -> Column:
+    """Whether the look-back of any of the report dates holds the instant."""
+    return _any_of(
+        [
+            (instant > utc_start(first, -lookback_days)) & (instant < utc_start(last, 1))
+            for first, last in date_spans(dates, max_step=lookback_days)
+        ]
     )
 
 

@@ -56,7 +56,7 @@ _PERIODS_PER_DAY = 3
 def lookback_requests(
     requests: DataFrame, dates: Sequence[date] | None, lookback_days: int
 ) -> DataFrame:
-    """The named requests that the look-backs of the dates span; all of them for ``None``.
+    """The named requests in the look-back of any of the dates; all of them for ``None``.
 
     If the table has the UTC ``created_date`` by which ``RequestStore`` partitions it, the other
     partitions are not opened.
@@ -64,12 +64,10 @@ def lookback_requests(
     named = named_requests(requests)
     if dates is None:
         return named
-    if not dates:
-        return named.where(F.lit(False))
-    first, last = min(dates), max(dates)
     if "created_date" in named.columns:
-        named = named.where(F.col("created_date").between(first - timedelta(lookback_days), last))
-    return named.where(in_lookback("created_at", first, last, lookback_days))
+        days = {day - timedelta(back) for day in dates for back in range(lookback_days + 1)}
+        named = named.where(is_among(F.col("created_date"), days))
+    return named.where(in_lookback(F.col("created_at"), dates, lookback_days))
 
 
 def _period() -> Column:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from repeatscan.dates import date_range
+from repeatscan.dates import as_dates
 from repeatscan.functions.documents import TESTS, may_hold
-from repeatscan.functions.utc import is_among, utc_date
+from repeatscan.functions.utc import floor_divide, is_among, utc_date
 from repeatscan.operators.detection import find_repeats, lookback_requests
 from repeatscan.operators.lookups import lookup, restrict
 from repeatscan.operators.persons import named_requests
@@ -88,25 +88,42 @@ class StoredRepeats:
         self, touched: DataFrame, requests: DataFrame, patches: DataFrame, products: DataFrame
     ) -> DataFrame:
         rule = self._rule
-        day = utc_date("created_at")
-        first, last = touched.agg(F.min(day), F.max(day)).first()
-        dates = date_range(first, last + timedelta(days=rule.lookback_days)) if first else []
-
-        persons = touched.select(*rule.person).distinct()
-        in_reach = lookback_requests(requests, dates, rule.lookback_days)
-        related = materialize(
-            lookup(in_reach, persons, rule.person, "left_semi", nulls_match=True).select(
-                *dict.fromkeys(["request_id", "first_name", "last_name", "created_at", *rule.group])
-            )
-        )
+        (days,) = touched.agg(F.collect_set(utc_date("created_at"))).first()
+        ahead = [timedelta(days=count) for count in range(rule.lookback_days + 1)]
+        dates = as_dates(day + step for day in days for step in ahead)
+        related = self._related(lookback_requests(requests, dates, rule.lookback_days), touched)
 
         def packed(rows: DataFrame, name: str) -> DataFrame:
             return rows.select(*_KEY.names, F.struct(*_VALUES.names).alias(name))
 
+        is_redone = F.col("report_date").between(F.col("redo_from"), F.col("redo_to"))
         stored = self.read().where(is_among(F.col("report_date"), dates))
-        old = packed(stored.join(related, "request_id", "left_semi"), "old")
-        new = packed(find_repeats(related, patches, products, dates, rule), "new")
-        return old.join(new, _KEY.names, "full").where(~F.col("old").eqNullSafe(F.col("new")))
+        same_request = stored["request_id"] == related["request_id"]
+        old = stored.join(related, same_request & is_redone, "left_semi")
+        new = find_repeats(related, patches, products, dates, rule, keep=["redo_from", "redo_to"])
+        both = packed(old, "old").join(packed(new.where(is_redone), "new"), _KEY.names, "full")
+        return both.where(~F.col("old").eqNullSafe(F.col("new")))
+
+    def _related(self, requests: DataFrame, touched: DataFrame) -> DataFrame:
+        """The requests that may share a report with a touched one, and on which dates.
+
+        Time is cut into blocks of one look-back. Two requests can only share a report if their
+        blocks are equal or adjacent, so the rest of a person's history is left alone.
+        """
+        person, lookback_days = self._rule.person, self._rule.lookback_days
+        day = utc_date("created_at")
+        block = floor_divide(F.unix_date(day), lookback_days)
+        reach = (
+            touched.withColumn("block", F.explode(F.sequence(block - 1, block + 1)))
+            .groupBy(*person, "block")
+            .agg(
+                F.min(day).alias("redo_from"),
+                F.date_add(F.max(day), lookback_days).alias("redo_to"),
+            )
+        )
+        needed = ["request_id", "first_name", "last_name", "created_at", *self._rule.group]
+        blocked = requests.select(*dict.fromkeys(needed), block.alias("block"))
+        return materialize(lookup(blocked, reach, [*person, "block"], "inner", nulls_match=True))
 
 
 def describe_changes(changes: DataFrame) -> DataFrame:

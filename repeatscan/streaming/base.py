@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from repeatscan.functions.utc import DAY
 from repeatscan.session import default_settings, prepare
 from repeatscan.sources.schemas import SCHEMAS
+from repeatscan.storage.files import exists, find
 from repeatscan.storage.scratch import scratch_scope
 
 # Streaming state grows with the history, so it must be able to live on disk. A session that has
@@ -45,6 +46,9 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = prepare(spark)
         self._checkpoint = f"{folder}/checkpoint"
+        # Batches would be numbered from 0 again, and the tables would skip them as already taken.
+        if not exists(spark, self._checkpoint) and find(spark, folder, "*/step=*/batch=0"):
+            raise RuntimeError(f"{folder} has lost its checkpoint; start again in a new folder")
 
     @abstractmethod
     def process(self, batch: str, rows: DataFrame) -> None:

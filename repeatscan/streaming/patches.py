@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BinaryType, StructType
 
+from repeatscan.functions.documents import STATE_MEMBERS, may_hold
 from repeatscan.functions.utc import DAY, micros_between, seconds_between
 from repeatscan.operators.history import is_transfer, latest_state, parse_patches, state_columns
 from repeatscan.operators.lookups import lookup, restrict
@@ -43,8 +44,10 @@ class RequestStates(StreamJob):
 
     def start(self, patches: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume. Without an ``interval`` the job stops once it has caught up."""
+        # Every patch is counted, but only those that can change the state are worth parsing.
+        relevant_data = F.when(may_hold(*STATE_MEMBERS), F.col("data"))
         states = (
-            parse_patches(patches)
+            parse_patches(patches.withColumn("data", relevant_data))
             .groupBy("request_id")
             .agg(
                 F.count("*").alias("patch_count"),

@@ -3,7 +3,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from repeatscan.dates import as_date, date_range, month_dates, utc_today
+from repeatscan.dates import as_date, date_range, date_spans, month_dates, utc_today
 from repeatscan.functions import utc
 from repeatscan.settings import RepeatRule, ReportSettings
 from tests.support import at, tuples
@@ -35,6 +35,12 @@ def test_the_current_month_ends_yesterday():
     assert month_dates(2024, 2, today="2024-02-01") == []
 
 
+def test_dates_are_joined_into_spans():
+    days = [date(2024, 1, day) for day in (9, 1, 2, 2, 4)]
+    assert [(first.day, last.day) for first, last in date_spans(days)] == [(1, 2), (4, 4), (9, 9)]
+    assert [(first.day, last.day) for first, last in date_spans(days, 2)] == [(1, 4), (9, 9)]
+
+
 def test_today_defaults_to_the_utc_date():
     today = utc_today()
     assert month_dates(today.year, today.month) == month_dates(today.year, today.month, today)

@@ -148,10 +148,12 @@ def test_all_dates_in_one_job_equal_a_search_per_date(awkward, awkward_dir, look
     assert_matches_sql(find_repeats(*awkward, rule=RepeatRule(lookback, gap)), awkward_dir, sql)
 
 
-def test_scattered_dates_give_just_those_dates(awkward):
-    dates = ["2024-01-05", "2024-01-31", "2024-02-02", "2024-01-31"]
-    expected = find_repeats(*awkward).where(F.col("report_date").cast("string").isin(dates))
-    assert_same_rows(find_repeats(*awkward, dates), expected)
+@pytest.mark.parametrize("rule", [RepeatRule(), RepeatRule(2, 0)])
+def test_scattered_dates_give_just_those_dates(awkward, rule):
+    dates = ["2024-01-01", "2024-01-04", "2024-01-20", "2024-01-31", "2024-02-02", "2024-01-31"]
+    is_wanted = F.col("report_date").cast("string").isin(dates)
+    expected = find_repeats(*awkward, rule=rule).where(is_wanted)
+    assert_same_rows(find_repeats(*awkward, dates, rule), expected)
 
 
 def test_no_dates_give_no_rows(awkward):

@@ -1,5 +1,8 @@
 """Parsing patch documents. The broken texts are corrupted on purpose for these tests."""
 
+import json
+import random
+
 import pytest
 
 from repeatscan.functions.documents import STATUS, InvalidDocumentError
@@ -45,6 +48,45 @@ def test_only_one_standard_json_value_is_valid(spark):
     assert dict(zip(STATES, parsed(spark, "doc_state", *STATES))) == STATES
 
 
+def read_by_hand(text):
+    """The state and status of a document according to Python's own parser."""
+
+    def reject(constant):
+        raise ValueError(constant)
+
+    try:
+        document = json.loads(text, parse_constant=reject)
+    except ValueError:
+        return "invalid", None
+    if not isinstance(document, dict):
+        return "not_object", None
+    status = document.get("status")
+    has_status = isinstance(status, dict) and "display_name" in status
+    return "ok", {"status": status["display_name"]} if has_status else None
+
+
+def test_randomly_damaged_documents_are_read_as_python_reads_them(spark):
+    wide = {name + str(number): number for name in ("a", "\uff5a", "𠮷") for number in range(12)}
+    originals = [
+        '{"status": {"display_name": "a\\u00e9\\n"}, "n": [-1.5e3, 0, true, null, {}]}',
+        '{"status": [1], "x": "y", "status": {"display_name": "a", "display_name": "b"}}',
+        json.dumps({**wide, **with_status("wide")}, ensure_ascii=False),
+        '[10, "]"]',
+        "0",
+    ]
+    draw = random.Random(4)
+    texts = list(originals)
+    for _ in range(5000):
+        text = draw.choice(originals)
+        start = draw.randrange(len(text) + 1)
+        damage = draw.choice([*'{}[]",:\\/*#\'-+.0eEu \t\n\f\x00\xa0\ufeff', "", "", "NaN"])
+        texts.append(text[:start] + damage + text[start + draw.choice([0, 1, 1, 1000]) :])
+
+    read = parse_patches(patches_with(spark, texts)).orderBy("patch_id")
+    actual = dict(zip(texts, tuples(read, "doc_state", "workflow"), strict=True))
+    assert actual == {text: read_by_hand(text) for text in texts}
+
+
 def test_a_member_holding_null_exists_and_a_missing_one_does_not(spark):
     assert parsed(
         spark,

@@ -7,6 +7,7 @@ from repeatscan.operators.detection import find_repeats
 from repeatscan.plans.stored_repeats import StoredRepeats, describe_changes
 from repeatscan.plans.stored_statuses import StoredTestStatuses
 from repeatscan.queries.history_sql import MERGED_TEST_STATUSES
+from repeatscan.settings import RepeatRule
 from repeatscan.sources.tables import read_table, read_tables
 from tests.support import (
     PRODUCTS,
@@ -20,10 +21,15 @@ from tests.support import (
 )
 
 
-def test_a_refresh_equals_a_rebuild_and_a_second_one_changes_nothing(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize(
+    ("rule", "one_in"), [(RepeatRule(), 23), (RepeatRule(3, 1), 101), (RepeatRule(1, 0), 47)]
+)
+def test_a_refresh_equals_a_rebuild_and_a_second_one_changes_nothing(
+    spark, awkward_dir, tmp_path, rule, one_in
+):
     requests, patches, products = read_tables(spark, awkward_dir, "requests", "patches", "products")
-    is_new = F.col("id") % 23 == 0
-    stored = StoredRepeats(spark, tmp_path)
+    is_new = F.col("id") % one_in == 0
+    stored = StoredRepeats(spark, tmp_path, rule)
     stored.build("old", requests.where(~is_new), patches.where(~is_new), products)
 
     def refresh(batch):
@@ -32,7 +38,7 @@ def test_a_refresh_equals_a_rebuild_and_a_second_one_changes_nothing(spark, awkw
 
     assert refresh("first").count() > 0
     assert refresh("first").count() == refresh("second").count() == 0
-    assert_same_rows(stored.read(), find_repeats(requests, patches, products))
+    assert_same_rows(stored.read(), find_repeats(requests, patches, products, rule=rule))
     with pytest.raises(ValueError, match="built already"):
         stored.build("again", requests, patches, products)
 

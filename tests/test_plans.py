@@ -5,7 +5,9 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from repeatscan.operators.detection import find_candidates
 from repeatscan.queries import detection, follow_ups, history, quality, reports
+from repeatscan.sources.tables import read_table
 from tests.support import plan_of, session_settings
 
 
@@ -23,6 +25,12 @@ def test_the_lookback_and_the_needed_columns_reach_the_scan(spark, sample_dir):
         assert "barcode" not in scan
 
 
+def test_dates_far_apart_do_not_scan_what_lies_between(spark, sample_dir):
+    requests = read_table(spark, sample_dir, "requests")
+    plan = plan_of(find_candidates(requests, ["2023-11-05", "2024-02-20"]))
+    assert "Or(And(GreaterThan(created_at," in plan
+
+
 def test_the_report_parses_once_and_has_no_nested_loops_or_python(spark, sample_dir, monkeypatch):
     plans, write = [], DataFrameWriter.parquet
 

@@ -155,6 +155,12 @@ def test_an_empty_batch_and_then_the_newest_rows_first(case, lab, tmp_path):
     assert_same_rows(result, case.expected(lab))
 
 
+def test_tables_without_their_checkpoint_are_refused(spark, lab, tmp_path):
+    FacilityDayCounts(spark, tmp_path).process("0", lab.requests)
+    with pytest.raises(RuntimeError, match="lost its checkpoint"):
+        FacilityDayCounts(spark, tmp_path)
+
+
 def test_a_late_request_can_remove_repeats_of_a_later_date(spark, tmp_path):
     feed = Feed(
         Case(DailyRepeats, ["requests"], all_repeats, ("patches", "products")),
