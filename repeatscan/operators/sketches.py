@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repeatscan.functions.utc import DAY, utc_date, utc_month_start
@@ -48,23 +48,21 @@ def daily_barcode_summaries(requests: DataFrame) -> DataFrame:
 
 def estimate_barcode_volumes(summaries: DataFrame, lookback_days: int) -> DataFrame:
     """Merge daily summaries into the look-back figures of each day that has a summary."""
-    age = F.date_diff("report_date", "day")
-
-    def seen(name: str) -> Column:
-        return F.when(age < lookback_days, F.col(name)).otherwise(F.col(f"{name}_after_midnight"))
-
-    active_days = summaries.groupBy("facility_id").agg(F.collect_set("day").alias("active_days"))
-    report_dates = F.filter(
-        "active_days", lambda later: F.date_diff(later, "day").between(0, lookback_days)
+    by_day = Window.partitionBy("facility_id").orderBy(F.unix_date("day"))
+    whole_days = by_day.rangeBetween(1 - lookback_days, 0)
+    first_day = by_day.rangeBetween(-lookback_days, -lookback_days)
+    requests = F.sum("requests").over(whole_days) + F.coalesce(
+        F.first("requests_after_midnight").over(first_day), F.lit(0)
     )
-    return (
-        summaries.join(active_days, "facility_id")
-        .withColumn("report_date", F.explode(report_dates))
-        .groupBy("facility_id", "report_date")
-        .agg(
-            F.sum(seen("requests")).alias("request_count"),
-            F.hll_sketch_estimate(F.hll_union_agg(seen("barcodes"))).alias("barcode_estimate"),
-        )
+    barcodes = F.hll_union(
+        F.hll_union_agg("barcodes").over(whole_days),
+        F.coalesce(F.first("barcodes_after_midnight").over(first_day), "barcodes"),
+    )
+    return summaries.select(
+        "facility_id",
+        F.col("day").alias("report_date"),
+        requests.alias("request_count"),
+        F.hll_sketch_estimate(barcodes).alias("barcode_estimate"),
     )
 
 

@@ -14,6 +14,7 @@ from repeatscan.operators.detection import find_repeats
 from repeatscan.operators.follow_ups import Timeline
 from repeatscan.operators.history import PatchHistory, is_transfer
 from repeatscan.sources.tables import read_sources
+from repeatscan.storage import batches
 from repeatscan.storage.batches import BatchTable
 from repeatscan.streaming.base import read_stream
 from repeatscan.streaming.patches import KitTransfers, PatchResends, RequestStates
@@ -141,7 +142,8 @@ def test_shuffled_arrival_with_a_failure_after_every_write(case, lab, tmp_path,
 
 
 @every_job
-def test_an_empty_batch_and_then_the_newest_rows_first(case, lab, tmp_path):
+def test_an_empty_batch_then_the_newest_rows_first_with_merges(case, lab, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "_STEPS_PER_MERGE", 2)
     feed = Feed(case, lab, tmp_path)
     for name in case.streamed:
         feed.land(name, [])
