@@ -82,10 +82,26 @@ def _one_edit_apart(a: str, b: str) -> Column:
 
 
 def _name_patterns(persons: DataFrame) -> DataFrame:
-    """The patterns of those names that may have a near one.
+    """Hashes of each name with a wildcard in place of a code point, or between two.
 
-    One edit leaves one half of a name as it is. A name that shares no half with anybody in its
-    block is near nobody, which spares most names the much longer list of patterns.
+    Names of one block that share a pattern are one edit apart, apart from hash collisions.
+    """
+    name, start, end = F.col("name"), F.col("start"), F.col("end")
+    pattern = F.xxhash64(*_BLOCK, start, F.left(name, start), F.substr(name, end + 1))
+    return (
+        _suspect_names(persons)
+        .withColumn("start", F.explode(F.sequence("edit_from", "edit_to")))
+        .withColumn("end", F.explode(F.array(start, start + 1)))
+        .where(end <= F.length(name))
+        .select("person_id", "name", *_BLOCK, pattern.alias("pattern"))
+    )
+
+
+def _suspect_names(persons: DataFrame) -> DataFrame:
+    """The names that may have a near one, with the range of positions where the edit can be.
+
+    One edit leaves one half of a name as it is, so it can only lie in a half whose opposite half
+    somebody else in the block has too. That spares most names all of their patterns.
     """
 
     def side(kind: str, name: str, other: str) -> Column:
@@ -97,41 +113,34 @@ def _name_patterns(persons: DataFrame) -> DataFrame:
         side("first_name", "first_key", "last_key"), side("last_name", "last_key", "first_key")
     )
     names = persons.dropna(subset="dob").select("person_id", "dob", F.inline(sides))
-    halves = names.select("person_id", "kind", F.explode(_halves(F.col("name"))).alias("half"))
-    in_company = (
+    halves = names.select("person_id", "kind", F.inline(_halves(F.col("name"))))
+    edit_ranges = (
         GroupWindows(halves, ["half"], ["person_id"])
         .add(halves, company=group_count())
         .where(F.col("company") > 1)
+        .groupBy("person_id", "kind")
+        .agg(F.min("edit_from").alias("edit_from"), F.max("edit_to").alias("edit_to"))
     )
-    return names.join(in_company, ["person_id", "kind"], "left_semi").withColumn(
-        "pattern", F.explode(_patterns(F.col("name")))
-    )
+    return names.join(edit_ranges, ["person_id", "kind"])
 
 
 def _halves(name: Column) -> Column:
-    """Hashes of the block with each half of the name, as cut for the shorter name of a pair."""
-    hashes = []
-    for shorter in (F.length(name), F.length(name) - 1):
-        middle = F.shiftright(shorter, 1)
-        for end, half in enumerate((F.left(name, middle), F.right(name, shorter - middle))):
-            hashes.append(F.xxhash64(*_BLOCK, shorter, F.lit(end), half))
-    return F.array(*hashes)
-
+    """Each half of a name, hashed with its block, and the positions of the opposite half.
 
-def _patterns(name: Column) -> Column:
-    """Hashes of the name with a wildcard in place of each code point and between any two.
-
-    Names that share a pattern are one edit apart, apart from hash collisions.
+    A pair of names is halved at the middle of the shorter one, which may be this name or one that
+    is a code point shorter.
     """
 
-    def with_wildcard(before: Column, replaced: int) -> Column:
-        return F.xxhash64(before, F.left(name, before), F.substr(name, before + replaced + 1))
+    def half(text: Column, place: Column, edit_from: Column, edit_to: Column) -> Column:
+        hashed = F.xxhash64(*_BLOCK, place, text).alias("half")
+        return F.struct(hashed, edit_from.alias("edit_from"), edit_to.alias("edit_to"))
 
-    length = F.length(name)
-    return F.concat(
-        F.transform(F.sequence(F.lit(0), length - 1), lambda before: with_wildcard(before, 1)),
-        F.transform(F.sequence(F.lit(0), length), lambda before: with_wildcard(before, 0)),
-    )
+    length, halves = F.length(name), []
+    for shorter in (length, length - 1):
+        middle = F.shiftright(shorter, 1)
+        halves.append(half(F.left(name, middle), shorter * 2, middle, length))
+        halves.append(half(F.right(name, shorter - middle), shorter * 2 + 1, F.lit(0), middle))
+    return F.array(*halves)
 
 
 def with_name_clusters(requests: DataFrame) -> DataFrame:
