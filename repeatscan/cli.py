@@ -39,8 +39,13 @@ _STREAM_JOBS = {
 
 
 def _report_settings(args: argparse.Namespace) -> ReportSettings:
-    rule = RepeatRule(args.lookback_days, args.max_gap_days, refined_slug=args.refined_slug)
-    return ReportSettings(rule, args.ties, args.strict_json)
+    rule = RepeatRule(
+        args.lookback_days,
+        args.max_gap_days,
+        refined_slug=args.refined_slug,
+        placeholder_names=tuple(map(tuple, args.placeholder or ())),
+    )
+    return ReportSettings(rule, args.ties, args.strict_json, args.transfer_endpoint)
 
 
 def _sheet_folder(spark: SparkSession, args: argparse.Namespace) -> SheetFolder:
@@ -84,7 +89,7 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> None:
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fill a range of dates of the stored report, going on where an earlier run stopped."""
     report = StoredReport(spark, args.out, _report_settings(args))
-    for dates in report.backfill_months(read_sources(spark, args.data), args.first, args.last):
+    for dates in report.backfill_steps(read_sources(spark, args.data), args.first, args.last):
         print(f"completed {min(dates)} to {max(dates)}")
 
 
@@ -132,6 +137,8 @@ def _report_options() -> argparse.ArgumentParser:
     add("--lookback-days", type=int, default=RepeatRule.lookback_days, help="days to search back")
     add("--max-gap-days", type=int, default=RepeatRule.max_gap_days, help="largest gap in a group")
     add("--refined-slug", default=RepeatRule.refined_slug, help="product matched on its tests too")
+    add("--placeholder", nargs=2, action="append", help="a first and last name to leave out")
+    add("--transfer-endpoint", default=ReportSettings.transfer_endpoint, help="moves a kit")
     add("--ties", choices=["all", "one"], default="all", help="rows for patches that tie on time")
     add("--strict-json", action="store_true", help="fail on invalid JSON instead of counting it")
     return options

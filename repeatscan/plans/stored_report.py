@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from datetime import date
 from itertools import groupby
@@ -9,7 +10,7 @@ from itertools import groupby
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repeatscan.dates import DateLike, date_range
+from repeatscan.dates import DateLike, as_date, date_range
 from repeatscan.plans.report import REPORT_SCHEMA, build_report
 from repeatscan.settings import ReportSettings
 from repeatscan.sources.schemas import DATE, columns
@@ -18,6 +19,8 @@ from repeatscan.storage.dated import DatedTable
 from repeatscan.storage.files import read_parquet_or_nothing
 from repeatscan.storage.scratch import scratch_scope
 
+_MONTHS_PER_STEP = 3
+
 
 class StoredReport:
     """A folder with the report under ``rows/``, by date, and the finished dates in ``completed/``.
@@ -35,7 +38,10 @@ class StoredReport:
         self.rows = DatedTable(spark, f"{folder}/rows", REPORT_SCHEMA)
 
     def run(self, sources: Sources, dates: Iterable[DateLike]) -> None:
-        """Compute the dates and replace what is stored for them. Other dates are not touched."""
+        """Compute the dates and replace what is stored for them. Other dates are not touched.
+
+        If a rerun fails, repeat it: its dates still count as completed by the earlier run.
+        """
         with scratch_scope(self._spark):
             report = build_report(sources, dates, self._settings)
             self.rows.replace(report.dates, report.rows)
@@ -46,24 +52,32 @@ class StoredReport:
         ledger = read_parquet_or_nothing(self._spark, self._ledger, columns(report_date=DATE))
         return set(ledger.agg(F.collect_set("report_date")).first()[0])
 
-    def backfill_months(
+    def backfill_steps(
         self, sources: Sources, first: DateLike, last: DateLike
     ) -> Iterator[list[date]]:
-        """Run the unfinished dates of a range, one job per month, and yield each month's dates.
+        """Run the unfinished dates of a range, one job per step, and yield each step's dates.
 
-        The newest month goes first. A date is recorded only after its rows are in place, so after
-        a stop at any point the same call redoes what was half-written and skips the rest.
+        The last month is wanted most and goes first. Earlier ones follow a few at a time, which
+        shares the work on their overlapping look-backs. A date is recorded only after its rows are
+        in place, so after a stop at any point the same call redoes what was half-written and skips
+        the rest.
         """
+        last = as_date(last)
+
+        def step_of(day: date) -> int:
+            months_back = (last.year - day.year) * 12 + last.month - day.month
+            return math.ceil(months_back / _MONTHS_PER_STEP)
+
         completed = self.completed_dates()
         unfinished = [day for day in date_range(first, last) if day not in completed]
-        for _, month in groupby(unfinished, key=lambda day: day.replace(day=1)):
-            dates = list(month)
+        for _, step in groupby(unfinished, key=step_of):
+            dates = list(step)
             self.run(sources, dates)
             yield dates
 
     def backfill(self, sources: Sources, first: DateLike, last: DateLike) -> list[date]:
-        """Run ``backfill_months`` to its end and return the dates that it computed."""
-        return [day for month in self.backfill_months(sources, first, last) for day in month]
+        """Run ``backfill_steps`` to its end and return the dates that it computed."""
+        return [day for month in self.backfill_steps(sources, first, last) for day in month]
 
     def daily_totals(self, first: DateLike, last: DateLike) -> DataFrame:
         """Control totals of the stored rows for every date of a range, 0 where there are none."""

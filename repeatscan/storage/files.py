@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +23,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths in a folder that match a glob pattern, relative to the folder and sorted."""
+def _glob(spark: SparkSession, folder: str, pattern: str) -> Sequence[Any]:
     literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(folder))
     file_system, location = locate(spark, f"{literal_folder}/{pattern}")
+    return file_system.globStatus(location) or []
+
+
+def has_files(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether anything in a folder matches a glob pattern."""
+    return len(_glob(spark, folder, pattern)) > 0
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in a folder that match a glob pattern, relative to the folder and sorted."""
     depth = pattern.count("/") + 1
-    matches = file_system.globStatus(location) or []
-    return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+    paths = (match.getPath().toString() for match in _glob(spark, folder, pattern))
+    return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

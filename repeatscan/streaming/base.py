@@ -17,7 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from repeatscan.functions.utc import DAY
 from repeatscan.session import default_settings, prepare
 from repeatscan.sources.schemas import SCHEMAS
-from repeatscan.storage.files import exists, find
+from repeatscan.sources.tables import conform
+from repeatscan.storage.files import exists, find, has_files
 from repeatscan.storage.scratch import scratch_scope
 
 # Streaming state grows with the history, so it must be able to live on disk. A session that has
@@ -33,7 +34,13 @@ _STATE_STORE_DEFAULTS = {
 def read_stream(
     spark: SparkSession, folder: str, name: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that land in a folder, with the declared schema of a source."""
+    """Stream the Parquet files that land in a folder, with the declared schema of a source.
+
+    Raises:
+        SchemaError: If the files that are there already do not fit the schema.
+    """
+    if has_files(spark, folder, "*.parquet"):
+        conform(name, spark.read.parquet(folder))
     reader = prepare(spark).readStream.schema(SCHEMAS[name])
     if max_files_per_batch is not None:
         reader.option("maxFilesPerTrigger", max_files_per_batch)

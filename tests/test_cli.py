@@ -41,6 +41,12 @@ def test_backfill_takes_the_search_range(spark, folders, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/out/rows").count() == 0
 
 
+def test_a_rerun_can_leave_out_a_placeholder_patient(spark, folders, tmp_path):
+    for options, row_count in [([], 2), (["--placeholder", "ann", "LEE"], 0)]:
+        main(["store", "2024-01-31", *options, *folders])
+        assert spark.read.parquet(f"{tmp_path}/out/rows").count() == row_count
+
+
 def test_strict_json_ends_with_a_message(folders):
     with pytest.raises(SystemExit, match="not valid JSON"):
         main(["store", "2024-01-31", "--strict-json", *folders])

@@ -13,7 +13,7 @@ from repeatscan.functions.utc import DAY, utc_date
 from repeatscan.operators.detection import find_repeats
 from repeatscan.operators.follow_ups import Timeline
 from repeatscan.operators.history import PatchHistory, is_transfer
-from repeatscan.sources.tables import read_sources
+from repeatscan.sources.tables import SchemaError, read_sources
 from repeatscan.storage import batches
 from repeatscan.storage.batches import BatchTable
 from repeatscan.streaming.base import read_stream
@@ -157,6 +157,12 @@ def test_an_empty_batch_then_the_newest_rows_first_with_merges(case, lab, tmp_pa
     assert_same_rows(result, case.expected(lab))
 
 
+def test_a_stream_of_the_wrong_table_is_refused(spark, tmp_path):
+    pq.write_table(arrow_table("patches", []), tmp_path / "0.parquet")
+    with pytest.raises(SchemaError, match="requests.uuid is missing"):
+        read_stream(spark, str(tmp_path), "requests")
+
+
 def test_tables_without_their_checkpoint_are_refused(spark, lab, tmp_path):
     FacilityDayCounts(spark, tmp_path).process("0", lab.requests)
     with pytest.raises(RuntimeError, match="lost its checkpoint"):
