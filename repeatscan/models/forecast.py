@@ -2,15 +2,15 @@
 
 Follow-ups follow the working week, and faulty interfaces add rare bursts. The total of a day is
 therefore forecast as the median of the same weekday over recent weeks, which ignores bursts and
-holidays. It is then divided among products by their recent shares, so that small products borrow
-the weekly pattern from all.
+holidays. It is then divided among products by their mean share of a day, in which a burst weighs
+no more than any other day. Small products thus borrow the weekly pattern from all.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repeatscan.functions.utc import utc_date, utc_start
@@ -42,10 +42,13 @@ def forecast_follow_ups(
     )
     past = daily.where(F.col("day") < first_day)
     training_start = first_day - timedelta(weeks=training_weeks)
-    recent = F.sum(F.when(F.col("day") >= training_start, F.col("follow_ups")))
-    forecast = F.col("typical_total") * F.try_divide("recent", past.agg(recent).scalar())
+    shares = past.withColumn(
+        "share", F.try_divide("follow_ups", F.sum("follow_ups").over(Window.partitionBy("day")))
+    )
+    recent = F.sum(F.when(F.col("day") >= training_start, F.col("share")))
+    forecast = F.col("typical_total") * F.try_divide("recent", shares.agg(recent).scalar())
     return (
-        past.groupBy("product_id")
+        shares.groupBy("product_id")
         .agg(recent.alias("recent"))
         .withColumn("day", _each_day(F.lit(first_day), last_day))
         .withColumn("weekday", F.weekday("day"))
@@ -55,7 +58,7 @@ def forecast_follow_ups(
             "product_id",
             F.col("day").alias("forecast_date"),
             F.zeroifnull("follow_ups").alias("actual_count"),
-            F.zeroifnull(forecast).alias("forecast"),
+            F.round(F.zeroifnull(forecast), 6).alias("forecast"),
         )
     )
 

@@ -118,6 +118,17 @@ def test_the_forecast_ignores_later_requests(spark, awkward_dir):
     )
 
 
+def test_a_burst_of_resends_hardly_moves_the_forecast(spark, large_dir):
+    def expected_of_product(requests):
+        days = forecast_follow_ups(requests, FEBRUARY).where("product_id = 101")
+        return days.agg(F.sum("forecast")).first()[0]
+
+    requests = read_table(spark, large_dir, "requests")
+    burst = table(spark, "requests", [request(no, "2024-01-10 10:00") for no in range(20_000)])
+    calm = expected_of_product(requests)
+    assert expected_of_product(requests.union(burst)) == pytest.approx(calm, rel=0.1)
+
+
 def test_matching_sees_through_typos_and_wrong_or_missing_birth_dates(spark, sample_dir):
     # Made-up patients: (first name, last name, birth date) as first written and as written again.
     born = date(1971, 3, 9)
