@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve tables copied from the ordering system."""
+"""Declared schemas of the twelve tables copied from the ordering system, and of side tables."""
 
 from __future__ import annotations
 
@@ -59,3 +59,22 @@ SCHEMAS = {
     "kits": columns(id=INTEGER, order_id=INTEGER),
     "samples": columns(kit_id=INTEGER),
 }
+
+# The columns without which a record means nothing.
+REQUIRED_COLUMNS = {
+    **dict.fromkeys(SCHEMAS, ("id",)),
+    "requests": ("id", "uuid", "created_at"),
+    "patches": ("id", "request_id"),
+    "external_ids": ("object_id", "type_id", "external_id"),
+    "facility_vendors": ("facility_id",),
+    "kits": ("id", "order_id"),
+    "samples": ("kit_id",),
+}
+
+# Tables from outside the ordering system: when rows became visible, and hand-filed charts.
+SIDE_SCHEMAS = {
+    "request_arrivals": columns(request_id=INTEGER, arrived_at=INSTANT),
+    "patch_arrivals": columns(patch_id=INTEGER, arrived_at=INSTANT),
+    "chart_audit": columns(request_id=INTEGER, chart_id=INTEGER),
+}
+ALL_SCHEMAS = SCHEMAS | SIDE_SCHEMAS

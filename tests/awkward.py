@@ -94,8 +94,33 @@ def _patches(draw, request_ids):
 
 
 def awkward_tables(seed=7):
-    """The rows of all twelve sources."""
+    """The rows of the twelve sources and of the side tables."""
     draw = random.Random(seed)
+    sources = _sources(draw)
+    requests = [*sources["requests"], {"id": 10**6, "created_at": None}]
+    return {
+        **sources,
+        "request_arrivals": _arrivals(draw, requests, "request_id"),
+        "patch_arrivals": _arrivals(draw, sources["patches"], "patch_id"),
+        "chart_audit": [
+            {"request_id": request["id"], "chart_id": draw.randrange(12)}
+            for request in [*draw.sample(requests[:-1], 300), requests[-1]]
+        ],
+    }
+
+
+def _arrivals(draw, rows, key):
+    """Most rows arrive on time. Others come early, late, around 06:00 of a later day or never."""
+    arrivals = []
+    for row in draw.sample(rows, len(rows) - 20):
+        made = row["created_at"] or _instant(draw)
+        morning = made.replace(hour=6, minute=0, second=0, microsecond=0)
+        delay = timedelta(days=draw.choice([-2, 1, 1, 3, 35]), microseconds=draw.choice([-1, 0]))
+        arrivals.append({key: row["id"], "arrived_at": draw.choice([*[made] * 9, morning + delay])})
+    return arrivals
+
+
+def _sources(draw):
     requests = [_request(draw, number) for number in range(1, 901)]
     uuids = [request["uuid"] for request in requests]
     return {

@@ -10,8 +10,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from repeatscan.sources.schemas import SCHEMAS
+from repeatscan.sources.schemas import ALL_SCHEMAS, SCHEMAS
 from repeatscan.sources.tables import Sources
+from repeatscan.storage import csv_files
 
 REPORT_DATE = date(2024, 1, 31)
 
@@ -68,12 +69,12 @@ PRODUCTS = [
 
 
 def arrow_table(name, rows):
-    return pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[name]))
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(ALL_SCHEMAS[name]))
 
 
 def table(spark, name, rows=()):
     """A source table from dicts; columns that a row leaves out are null."""
-    return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
+    return spark.createDataFrame(arrow_table(name, rows), ALL_SCHEMAS[name])
 
 
 def sources(spark, **tables):
@@ -83,12 +84,19 @@ def sources(spark, **tables):
 
 
 def write_tables(folder, **tables):
-    """Write all twelve sources to a folder; those not given are empty."""
-    for name in SCHEMAS:
+    """Write the sources and side tables to a folder; those not given are empty."""
+    for name in ALL_SCHEMAS:
         pq.write_table(arrow_table(name, tables.get(name, ())), folder / f"{name}.parquet")
     return str(folder)
 
 
+def write_extracts(folder, **frames):
+    """Add CSV files of some tables to the folder of a delivery."""
+    for name, frame in frames.items():
+        frame.write.mode("append").options(**csv_files.WRITE_OPTIONS).csv(f"{folder}/{name}")
+    return str(folder)
+
+
 def records(frame):
     """The rows of a DataFrame as dicts, with instants in UTC."""
     return frame.toArrow().to_pylist()
@@ -111,7 +119,7 @@ def bag(rows):
 def run_sql(data_dir, sql):
     """The result of DuckDB SQL over the tables of a folder, as an Arrow table."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in ALL_SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return connection.sql(sql).to_arrow_table()
 
@@ -132,6 +140,18 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles(frame):
+    """For each shuffle of a plan: the columns that it carries, and the plan below it as text."""
+    waiting = [frame._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.executedPlan()
+        if node.nodeName() == "Exchange":
+            yield list(node.schema().fieldNames()), node.toString()
+        waiting += [node.children().apply(number) for number in range(node.children().size())]
+
+
 @contextmanager
 def session_settings(spark, settings):
     """Change settings of the session for the length of a block."""
