@@ -21,6 +21,17 @@ from repeatscan.session import prepare
 # A member name that no document can know; see ``with_document``.
 _SEAL = f"seal{token_hex(8)}"
 
+# The VARIANT parser has fixed limits on depth and on the length of strings and numbers. A text of
+# up to this many bytes cannot reach any of them.
+_SURELY_WITHIN_LIMITS = 1000
+# Options under which ``from_json`` takes exactly the standard JSON, of any size.
+_WITHOUT_LIMITS = {
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
+    **dict.fromkeys(["allowSingleQuotes", "allowNonNumericNumbers"], "false"),
+}
+# The one limit that no option lifts: a member's name has at most 50,000 characters.
+_OVERLONG_NAME = r'"[^"]{50000,}+"\s*:'
+
 
 class InvalidDocumentError(ValueError):
     """Raised in strict mode when patches hold text that is not valid JSON."""
@@ -100,13 +111,43 @@ def with_document(patches: DataFrame) -> DataFrame:
 
     Spark's parser stops after the first value and would accept trailing garbage. The text is
     therefore parsed as ``[text, seal]``, where the seal comes out as the second element only if
-    the text was exactly one whole value.
+    the text was exactly one whole value. A text that is rejected, and long enough to have hit one
+    of the parser's limits, gets a second reading that keeps only the members of ``MEMBERS``.
     """
     prepare(patches.sparkSession)
     sealed = F.concat(F.lit("["), "data", F.lit(f',{{"{_SEAL}":[]}}]'))
     intact = F.try_variant_get("document", f"$[1].{_SEAL}", "array<int>").isNotNull()
     parsed = patches.withColumn("document", _once(F.try_parse_json(sealed)))
-    return parsed.withColumn("document", _once(F.when(intact, F.col("document"))))
+    may_be_oversized = F.octet_length("data") > _SURELY_WITHIN_LIMITS
+    document = F.when(intact, F.col("document")).when(may_be_oversized, _abridged_document())
+    return parsed.withColumn("document", _once(document))
+
+
+def _abridged_document() -> Column:
+    """``[value]`` with only the members that are read, or ``[]`` if even that cannot be built.
+
+    ``from_json`` skips all other members without building them. It also stops after one value, so
+    the text is set once as a member and once as an element: only exactly one value fits both.
+    """
+    data, names = F.col("data"), [member.path.partition(".")[0] for member in MEMBERS]
+
+    def read(text: Column, members: list[str], as_type: str) -> Column:
+        schema = ", ".join(f"{member} {as_type}" for member in members)
+        return F.from_json(text, schema, _WITHOUT_LIMITS)
+
+    def present(members: Column) -> Column:
+        by_name = F.map_from_arrays(F.lit(names), F.array(*(members[name] for name in names)))
+        return F.map_filter(by_name, lambda _, value: value.isNotNull())
+
+    framed = F.format_string(f'{{"a":%1$s,"{_SEAL}a":1,"b":[%1$s],"{_SEAL}b":1}}', data)
+    is_one_value = read(framed, [f"{_SEAL}a", f"{_SEAL}b"], "int") == F.struct(F.lit(1), F.lit(1))
+    # Copying a member as text fails safely at a depth where building it would overflow the stack.
+    is_too_deep = read(data, [*names, "_corrupt_record"], "string")["_corrupt_record"].isNotNull()
+    nothing = F.to_variant_object(F.array().cast("array<int>"))
+    abridged = F.to_variant_object(F.transform(F.array(read(data, names, "variant")), present))
+    value = F.when(~data.rlike(r"\A\s*\{"), F.to_variant_object(F.lit([0])))
+    value = value.when(is_too_deep, nothing).otherwise(abridged)
+    return F.when(is_one_value, value).when(data.rlike(_OVERLONG_NAME), nothing)
 
 
 def value_at(path: str | None, as_type: str = "variant") -> Column:
@@ -129,15 +170,21 @@ def may_hold(*members: Member) -> Column:
 
 
 def document_state() -> Column:
-    """``missing``, ``invalid``, ``not_object`` or ``ok``."""
+    """``missing``, ``invalid``, ``oversized``, ``not_object`` or ``ok``."""
     return (
         F.when(F.isnull("data"), "missing")
         .when(F.isnull("document"), "invalid")
-        .when(value_at(None, "struct<>").isNull(), "not_object")
-        .otherwise("ok")
+        .when(value_at(None, "struct<>").isNotNull(), "ok")
+        .when(value_at(None).isNull(), "oversized")
+        .otherwise("not_object")
     )
 
 
+def is_unreadable() -> Column:
+    """Whether a parsed patch has text that is not valid JSON, or too large where it matters."""
+    return F.col("doc_state").isin("invalid", "oversized")
+
+
 def json_type(value: Column | str) -> Column:
     """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``."""
     scalars = F.create_map(*map(F.lit, ("STRING", "string", "BOOLEAN", "boolean", "VOID", "null")))

@@ -11,12 +11,15 @@ from repeatscan.functions.documents import (
     STATUS,
     TESTS,
     InvalidDocumentError,
+    is_unreadable,
     json_type,
     value_at,
     with_document,
 )
 from repeatscan.operators.history import parse_patches
+from repeatscan.operators.lookups import restrict
 from repeatscan.session import run_together
+from repeatscan.storage.files import exists
 from repeatscan.storage.scratch import materialize
 
 _FLAGS = {
@@ -28,11 +31,11 @@ _FLAGS = {
 
 
 def load_documents(patches: DataFrame, folder: str, strict_json: bool = False) -> DataFrame:
-    """Parse every patch once and store the outcome in a new folder.
+    """Parse every patch once and store the outcome. Patches stored before are not stored again.
 
     ``typed/`` gets the patches whose document is an object, with their tests, specimen, panel code
     and status as columns; ``PatchHistory`` accepts that table in place of raw patches.
-    ``quarantine/`` gets the invalid patches with their text.
+    ``quarantine/`` gets the unreadable patches with their text, and ``doc_state`` as the reason.
 
     Returns:
         One row per patch with its ``doc_state`` and a flag for each member that it has.
@@ -40,23 +43,30 @@ def load_documents(patches: DataFrame, folder: str, strict_json: bool = False) -
     Raises:
         InvalidDocumentError: With ``strict_json``, before anything is stored.
     """
-    is_invalid = F.col("doc_state") == "invalid"
-    invalid_text = F.when(is_invalid, F.col("data"))
+    invalid_text = F.when(is_unreadable(), F.col("data"))
     parsed = materialize(parse_patches(patches).withColumn("data", invalid_text))
-    invalid = parsed.where(is_invalid).drop(*(member.column for member in _FLAGS.values()))
+    invalid = parsed.where(is_unreadable()).drop(*(member.column for member in _FLAGS.values()))
     if strict_json and (count := invalid.count()):
         raise InvalidDocumentError(count)
 
     typed = parsed.where(F.col("doc_state") == "ok").drop("data")
     run_together(
         patches.sparkSession,
-        lambda: typed.write.parquet(f"{folder}/typed"),
-        lambda: invalid.write.parquet(f"{folder}/quarantine"),
+        lambda: _add_unseen(typed, f"{folder}/typed"),
+        lambda: _add_unseen(invalid, f"{folder}/quarantine"),
     )
     flags = [F.isnotnull(member.column).alias(flag) for flag, member in _FLAGS.items()]
     return parsed.select("patch_id", "request_id", "doc_state", *flags)
 
 
+def _add_unseen(parsed: DataFrame, table: str) -> None:
+    spark = parsed.sparkSession
+    if exists(spark, table):
+        stored = spark.read.schema(parsed.schema).parquet(table).select("patch_id")
+        parsed = parsed.join(restrict(stored, parsed.select("patch_id")), "patch_id", "left_anti")
+    parsed.write.mode("append").parquet(table)
+
+
 def profile_members(patches: DataFrame) -> DataFrame:
     """Which members the documents have, two levels deep, with which types, how often and when."""
     members = "map<string, variant>"

@@ -4,6 +4,7 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from repeatscan.functions.documents import STATUS, InvalidDocumentError
 from repeatscan.operators.history import PatchHistory, parse_patches
@@ -165,3 +166,41 @@ def test_the_profile_counts_a_patch_once_per_path(spark):
         (2, "a.b.c", "number", 1),
         (2, "a.", "null", 1),
     }
+
+
+@pytest.mark.parametrize(
+    "unread",
+    ['"' + "x" * 21_000_000 + '"', "[" * 100_000 + "]" * 100_000, "1" * 1200],
+    ids=["long note", "deep nesting", "long number"],
+)
+def test_a_valid_document_beyond_the_parsers_limits_is_read(spark, unread):
+    text = f'{{"note": {unread}, "status": {{"display_name": "Done"}}, "specimen": null}}'
+    rows = parse_patches(patches_with(spark, [text, text + "x", unread])).orderBy("patch_id")
+    present = [F.isnotnull(column) for column in ("specimen", "panel")]
+    assert tuples(rows, "doc_state", "workflow.status", *present) == [
+        ("ok", "Done", True, False),
+        ("invalid", None, False, False),
+        ("not_object", None, False, False),
+    ]
+
+
+def test_the_second_reading_is_as_strict_as_the_first(spark):
+    broken = [text for text, state in STATES.items() if state == "invalid"]
+    broken += ["1,2", '1,"a":2', '1],"a":[2', '{"a":"\t"}', "{/**/}"]
+    assert set(parsed(spark, "doc_state", *(" " * 2000 + text for text in broken))) == {"invalid"}
+
+
+def test_what_neither_reading_can_build_has_its_own_reason(spark, tmp_path):
+    texts = ['{"specimen": ' + "[" * 100_000 + "]" * 100_000 + "}", json.dumps({"k" * 60_000: 1})]
+    load_documents(patches_with(spark, texts), tmp_path)
+    assert tuples(spark.read.parquet(f"{tmp_path}/quarantine"), "doc_state") == [("oversized",)] * 2
+
+
+def test_a_second_load_stores_only_the_new_patches(spark, tmp_path):
+    load_documents(patches_with(spark, ["{}", "{"]), tmp_path)
+    first_files = set(tmp_path.rglob("*.parquet"))
+    for _ in range(2):
+        load_documents(patches_with(spark, ["{}", "{", "{}", ""]), tmp_path)
+    for name, ids in {"typed": [(0,), (2,)], "quarantine": [(1,), (3,)]}.items():
+        assert sorted(tuples(spark.read.parquet(f"{tmp_path}/{name}"), "patch_id")) == ids
+    assert first_files < set(tmp_path.rglob("*.parquet"))
