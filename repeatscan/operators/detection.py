@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repeatscan.dates import DateLike, as_date, as_dates
+from repeatscan.functions.documents import TESTS
 from repeatscan.functions.utc import (
     DAY,
     days_between,
@@ -30,7 +31,7 @@ from repeatscan.functions.utc import (
     last_report_date,
     utc_date,
 )
-from repeatscan.operators.history import PatchHistory
+from repeatscan.operators.history import PatchHistory, parse_patches_of
 from repeatscan.operators.lookups import lookup, restrict
 from repeatscan.operators.persons import named_requests, without_names
 from repeatscan.operators.windows import GroupWindows, group_count, group_max
@@ -58,7 +59,7 @@ def lookback_requests(
 ) -> DataFrame:
     """The named requests in the look-back of any of the dates; all of them for ``None``.
 
-    If the table has the UTC ``created_date`` by which ``RequestStore`` partitions it, the other
+    If the table has the UTC ``created_date`` by which ``SourceStore`` partitions it, the other
     partitions are not opened.
     """
     named = named_requests(requests)
@@ -181,6 +182,7 @@ def candidate_requests(
     rule: RepeatRule = RepeatRule(),
     ranges: Sequence[tuple[int, int]] | None = None,
     details: Sequence[str] = (),
+    prefilter: bool = False,
 ) -> DataFrame:
     """The first pass: each request that is a candidate, once, however many dates list it.
 
@@ -188,6 +190,8 @@ def candidate_requests(
         dates: The report dates; ``None`` stands for every date of the history.
         ranges: Pairs of look-back and largest gap to search at once, in place of the rule's.
         details: Any of ``group_size`` and ``last_created_at``, to be told for each search.
+        prefilter: Store the outcome at once, and drop other requests at their scan before it is
+            joined back. That pays if the rows are wide and the dates few.
 
     Returns:
         The columns of ``named_requests`` and the array ``searches``, with the fields of ``SEARCH``
@@ -209,6 +213,9 @@ def candidate_requests(
             F.collect_list(F.when(~F.col("opener_dropped"), search)).alias("opener_searches"),
         )
     )
+    if prefilter:
+        reported, cell = materialize(reported), F.xxhash64(*rule.group, "period").alias("cell")
+        taken = restrict(taken.select("*", cell), reported.select(cell)).drop("cell")
     is_opener = F.col("request_id") == F.col("opener_id")
     searches = F.when(is_opener, F.col("opener_searches")).otherwise(F.col("searches"))
     return (
@@ -298,7 +305,7 @@ def run_both_passes(
     refined_candidates = lookup(
         candidates, refined.select(F.col("id").alias("product_id")), "product_id", "left_semi"
     )
-    history = PatchHistory(restrict(patches, refined_candidates.select("request_id")))
+    history = PatchHistory(parse_patches_of(patches, refined_candidates, TESTS))
     return regroup_candidates(candidates, products, history.test_lists(), rule)
 
 

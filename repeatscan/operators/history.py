@@ -19,7 +19,7 @@ from repeatscan.functions.documents import (
     may_hold,
     with_document,
 )
-from repeatscan.operators.lookups import lookup
+from repeatscan.operators.lookups import lookup, restrict
 from repeatscan.operators.windows import (
     GroupWindows,
     earlier_sum,
@@ -51,6 +51,15 @@ def parse_patches(patches: DataFrame, *wanted: Member) -> DataFrame:
     )
 
 
+def parse_patches_of(patches: DataFrame, requests: DataFrame, *wanted: Member) -> DataFrame:
+    """``parse_patches`` for the patches of some requests. Raw JSON is never shuffled."""
+
+    def typed(likely: DataFrame) -> DataFrame:
+        return parse_patches(likely, *wanted).drop("data")
+
+    return restrict(patches, requests.select("request_id"), typed)
+
+
 def is_transfer(endpoint: str = TRANSFER_ENDPOINT) -> Column:
     """Whether a patch moved a kit to its request. Case and the final slash matter."""
     return F.col("created_by_endpoint").eqNullSafe(endpoint)

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from repeatscan.storage.scratch import materialize
 
 # The most 64-bit ids that are sent to every executor: some tens of megabytes as a hash table.
 MAX_BROADCAST_IDS = 2_000_000
 
+# More ids are sent as a Bloom filter of at most 64 MB. It lets about 1% of other ids through up to
+# 40 million ids, and more of them beyond that.
+_MAX_FILTER_BLOCKS = 1 << 20
+_WORDS_PER_BLOCK = 8
+_IDS_PER_BLOCK = 40
+
 
 def lookup(
     rows: DataFrame,
@@ -40,17 +47,43 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def restrict(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """Keep the rows whose id occurs in ``ids``, a table of one integer column of the same name.
+def restrict(
+    rows: DataFrame, ids: DataFrame, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Keep the rows whose id occurs in ``ids``, a table of one integer or text column of that name.
 
     Ids rise over time, so the wanted ones usually lie in a narrow range. That range goes to the
-    scan, which skips the files of all other history. The ids are counted, and broadcast only if
-    they are few. Otherwise they are stored and joined in the plain way, in which Spark can split a
-    hot id or use the buckets of ``rows``. ``ids`` is read twice and should be cheap to compute.
+    scan, which skips the files of all other history. The ids are measured, and broadcast only if
+    they are few. Otherwise a filter of bounded size drops most other rows at the scan, and a plain
+    join the rest. In that join Spark can split a hot id or use the buckets of ``rows``.
+
+    Args:
+        ids: Read twice, so it should be cheap to compute.
+        narrow: A row-wise step that makes rows smaller. It runs before any shuffle.
     """
     (key,) = ids.columns
-    count, lowest, highest = ids.agg(F.count(key), F.min(key), F.max(key)).first()
-    in_range = rows.where(F.col(key).between(lowest, highest))
-    if count <= MAX_BROADCAST_IDS:
-        return in_range.join(F.broadcast(ids), key, "left_semi")
-    return in_range.join(materialize(ids.distinct()), key, "left_semi")
+    is_text = isinstance(ids.schema[key].dataType, StringType)
+    words = F.sum(F.octet_length(key) / 8 + 1) if is_text else F.count(key)
+    count, size, *ends = ids.agg(F.count(key), F.zeroifnull(words), F.min(key), F.max(key)).first()
+    in_range = rows.where(F.col(key).between(*ends))
+    if size <= MAX_BROADCAST_IDS:
+        return narrow(in_range.join(F.broadcast(ids), key, "left_semi"))
+    wanted = materialize(ids.distinct())
+    # An inner join, because Spark would move a semi join, and so the shuffle, below ``narrow``.
+    return narrow(_probably_among(in_range, wanted, count)).join(wanted, key)
+
+
+def _probably_among(rows: DataFrame, ids: DataFrame, count: int) -> DataFrame:
+    """A split-block Bloom filter: an id sets one bit in each word of the block it hashes to."""
+    (key,) = ids.columns
+    block = F.pmod(F.xxhash64(key), F.lit(min(count // _IDS_PER_BLOCK + 1, _MAX_FILTER_BLOCKS)))
+
+    def bit(word: int) -> Column:
+        position = F.shiftright(F.xxhash64(key, F.lit(1)), 6 * word).bitwiseAND(63)
+        return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
+
+    bits = {f"_word_{word}": bit(word) for word in range(_WORDS_PER_BLOCK)}
+    words = [F.bit_or(own).alias(word) for word, own in bits.items()]
+    blocks = ids.groupBy(block.alias("_block")).agg(*words)
+    all_set = [F.col(word).bitwiseAND(own) != 0 for word, own in bits.items()]
+    return rows.join(F.broadcast(blocks), [block == F.col("_block"), *all_set], "left_semi")

@@ -27,9 +27,9 @@ class Orders:
     samples: DataFrame
 
     def of_requests(self, requests: DataFrame) -> Orders:
-        """Narrow all three tables to a few requests, so that other history is not shuffled."""
-        uuids = requests.select(F.col("uuid").alias("request_uuid")).distinct()
-        lab_orders = materialize(lookup(self.lab_orders, uuids, "request_uuid", "left_semi"))
+        """Narrow all three tables to some requests. Other history is dropped at the scans."""
+        uuids = requests.select(F.col("uuid").alias("request_uuid"))
+        lab_orders = materialize(restrict(self.lab_orders, uuids))
         kits = materialize(restrict(self.kits, lab_orders.select(F.col("id").alias("order_id"))))
         samples = restrict(self.samples, kits.select(F.col("id").alias("kit_id")))
         return Orders(lab_orders, kits, samples)

@@ -16,15 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repeatscan.dates import DateLike, as_dates
-from repeatscan.functions.documents import STATE_MEMBERS, InvalidDocumentError
+from repeatscan.functions.documents import STATE_MEMBERS, InvalidDocumentError, is_unreadable
 from repeatscan.operators.copies import expand_copies
 from repeatscan.operators.detection import candidate_requests, is_repeat, regroup_candidates
 from repeatscan.operators.facilities import barcode_volumes, facility_details, vendor_lists
-from repeatscan.operators.history import PatchHistory, parse_patches, with_email
+from repeatscan.operators.history import PatchHistory, parse_patches_of, with_email
 from repeatscan.operators.lookups import lookup, restrict
 from repeatscan.operators.orders import Orders
 from repeatscan.session import run_together
-from repeatscan.settings import ReportSettings
+from repeatscan.settings import RepeatRule, ReportSettings
 from repeatscan.sources.schemas import DATE, FLAG, INSTANT, INTEGER, TEXT, columns
 from repeatscan.sources.tables import Sources
 from repeatscan.storage.scratch import materialize
@@ -114,34 +114,74 @@ def build_report(
         ValueError: For an impossible date.
         InvalidDocumentError: With ``strict_json``, if a candidate has a patch of invalid JSON.
     """
-    dates, rule = as_dates(dates), settings.rule
-    candidates, volumes, facilities = run_together(
-        sources.spark,
-        lambda: materialize(candidate_requests(sources.requests, dates, rule)),
-        lambda: materialize(barcode_volumes(sources.requests, dates, rule.lookback_days)),
-        lambda: materialize(_facility_facts(sources)),
-    )
-    (repeats, patch_facts, invalid_documents), order_facts = run_together(
+    dates = as_dates(dates)
+    counted, invalid_documents = count_report_rows(sources, dates, settings)
+    return Report(dates, _in_report_order(expand_copies(counted)), invalid_documents)
+
+
+def count_report_rows(
+    sources: Sources, dates: list[date], settings: ReportSettings, volumes: DataFrame | None = None
+) -> tuple[DataFrame, int]:
+    """A stored table of the distinct report rows with their ``copies``, and the invalid documents.
+
+    Args:
+        volumes: The output of ``barcode_volumes``, if ``sources`` holds only some persons.
+    """
+    rule = settings.rule
+    candidates = materialize(candidate_requests(sources.requests, dates, rule, prefilter=True))
+
+    def own_volumes() -> DataFrame:
+        requests = restrict(sources.requests, candidates.select("facility_id"))
+        return materialize(barcode_volumes(requests, dates, rule.lookback_days))
+
+    (repeats, facts, invalid_documents), order_facts, volumes, facilities = run_together(
         sources.spark,
         lambda: _consult_patches(sources, candidates, settings),
         lambda: _order_facts(sources, candidates),
+        lambda: own_volumes() if volumes is None else volumes,
+        lambda: materialize(_facility_facts(sources)),
     )
 
     # The rows meet their facility while they are narrow. All other joins are on the request id and
     # share one shuffle. Orders and equal patches come as counts, so they multiply no join.
     rows = lookup(repeats, volumes, ["facility_id", "report_date"])
     rows = lookup(rows, facilities, "facility_id")
-    for facts in (candidates.drop("facility_id"), order_facts, *patch_facts):
-        rows = rows.join(facts, "request_id", "left")
-    factors = ["order_count", *(f"{member.column}_count" for member in STATE_MEMBERS)]
-    rows = rows.withColumns(
-        {
-            "transfer_count": F.zeroifnull("transfer_count"),
-            "copies": math.prod(F.greatest(factor, F.lit(1)) for factor in factors),
-        }
+    rows = with_facts(rows, [candidates.drop("facility_id"), order_facts, *facts])
+    rows = rows.withColumn("copies", F.col("copies") * F.greatest("order_count", F.lit(1)))
+    return materialize(as_report_rows(rows, "copies")), invalid_documents
+
+
+def confirmed_repeats(
+    candidates: DataFrame, products: DataFrame, history: PatchHistory, rule: RepeatRule
+) -> DataFrame:
+    """The repeats among the candidates, with the few columns that the report starts from."""
+    return (
+        regroup_candidates(candidates, products, history.test_lists(), rule)
+        .where(is_repeat())
+        .select("request_id", "report_date", "facility_id", "product_name", "tests", "statuses")
     )
-    counted = materialize(as_report_rows(rows, "copies"))
-    return Report(dates, _in_report_order(expand_copies(counted)), invalid_documents)
+
+
+def patch_facts(
+    history: PatchHistory, users: DataFrame, settings: ReportSettings
+) -> list[DataFrame]:
+    """Tables by request: its creator and transfers, and each of its newest values with a count."""
+    creators = with_email(history.summary(settings.transfer_endpoint), users)
+    latest_values = [
+        history.latest(member, settings.ties)
+        .groupBy("request_id", *member.fields)
+        .agg(F.count("*").alias(f"{member.column}_count"))
+        for member in STATE_MEMBERS
+    ]
+    return [creators, *latest_values]
+
+
+def with_facts(rows: DataFrame, facts: Iterable[DataFrame]) -> DataFrame:
+    """Join tables by request, ``patch_facts`` among them. Tied equal patches become ``copies``."""
+    for table in facts:
+        rows = rows.join(table, "request_id", "left")
+    copies = math.prod(F.greatest(f"{member.column}_count", F.lit(1)) for member in STATE_MEMBERS)
+    return rows.withColumns({"transfer_count": F.zeroifnull("transfer_count"), "copies": copies})
 
 
 def as_report_rows(rows: DataFrame, *also: str) -> DataFrame:
@@ -168,36 +208,23 @@ def _consult_patches(
     sources: Sources, candidates: DataFrame, settings: ReportSettings
 ) -> tuple[DataFrame, list[DataFrame], int]:
     """The repeats among the candidates, tables of facts by request, and the invalid documents."""
-    relevant = restrict(sources.patches, candidates.select("request_id"))
-    parsed = materialize(parse_patches(relevant).drop("data"))
+    parsed = materialize(parse_patches_of(sources.patches, candidates))
     history = PatchHistory(parsed)
 
-    def repeats() -> DataFrame:
-        return (
-            regroup_candidates(candidates, sources.products, history.test_lists(), settings.rule)
-            .where(is_repeat())
-            .select("request_id", "report_date", "facility_id", "product_name", "tests", "statuses")
-        )
-
-    def facts() -> list[DataFrame]:
-        creators = with_email(history.summary(settings.transfer_endpoint), sources.users)
-        latest_values = [
-            history.latest(member, settings.ties)
-            .groupBy("request_id", *member.fields)
-            .agg(F.count("*").alias(f"{member.column}_count"))
-            for member in STATE_MEMBERS
-        ]
-        return [creators, *latest_values]
-
     def invalid_documents() -> int:
-        count = parsed.where(F.col("doc_state") == "invalid").count()
+        count = parsed.where(is_unreadable()).count()
         if count and settings.strict_json:
             raise InvalidDocumentError(count)
         if count:
             logger.warning("skipped %d patch document(s) that are not valid JSON", count)
         return count
 
-    return run_together(sources.spark, repeats, facts, invalid_documents)
+    return run_together(
+        sources.spark,
+        lambda: confirmed_repeats(candidates, sources.products, history, settings.rule),
+        lambda: patch_facts(history, sources.users, settings),
+        invalid_documents,
+    )
 
 
 def _order_facts(sources: Sources, candidates: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from repeatscan.operators.copies import expand_copies
 from repeatscan.operators.detection import candidate_requests
 from repeatscan.operators.lookups import lookup, restrict
 from repeatscan.operators.windows import MIN_SLICE_ROWS_SETTING, GroupWindows
-from tests.support import at, plan_of, records, session_settings, tuples
+from tests.support import at, plan_of, records, session_settings, shuffles, tuples
 
 # Makes a table of some ten thousand rows behave like one that is too large to broadcast.
 LARGE_CLUSTER = {
@@ -132,7 +132,8 @@ def test_ids_are_broadcast_only_up_to_the_limit(spark, half_hot, monkeypatch, li
     monkeypatch.setattr(lookups, "MAX_BROADCAST_IDS", limit)
     kept = restrict(half_hot, spark.createDataFrame([(0,), (0,), (7,), (8,), (None,)], "key long"))
     assert kept.count() == 30_001
-    assert ("Broadcast" in plan_of(kept)) == is_broadcast
+    assert ("BroadcastHashJoin [key" in plan_of(kept)) == is_broadcast
+    assert ("SortMergeJoin [key" in plan_of(kept)) != is_broadcast
     assert largest_task_share(kept) < 0.15
 
 
@@ -140,5 +141,23 @@ def test_a_bucketed_table_is_restricted_without_a_shuffle(spark, half_hot, tmp_p
     monkeypatch.setattr(lookups, "MAX_BROADCAST_IDS", 0)
     half_hot.coalesce(1).write.bucketBy(32, "key").saveAsTable("bucketed", path=str(tmp_path))
     kept = restrict(spark.table("bucketed"), spark.range(4).toDF("key"))
-    assert plan_of(kept).count("Exchange") == 1
+    assert not [plan for _, plan in shuffles(kept) if "bucketed" in plan]
     assert kept.count() == 30_002
+
+
+@pytest.mark.parametrize("max_blocks, most_passed", [(1 << 20, 4000), (2, 100_000)])
+def test_the_filter_for_many_ids_is_bounded_and_never_wrong(
+    spark, monkeypatch, max_blocks, most_passed
+):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_IDS", 0)
+    monkeypatch.setattr(lookups, "_MAX_FILTER_BLOCKS", max_blocks)
+    rows = spark.range(100_000).selectExpr("md5(string(id)) AS uuid", "id")
+    passed = []
+
+    def count_passed(likely):
+        passed.append(likely.count())
+        return likely
+
+    kept = restrict(rows, rows.where("id % 50 = 0").select("uuid"), count_passed)
+    assert sorted(tuples(kept, "id")) == [(number,) for number in range(0, 100_000, 50)]
+    assert most_passed / 2 <= passed[0] <= most_passed
