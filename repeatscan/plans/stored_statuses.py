@@ -47,17 +47,21 @@ class StoredTestStatuses:
         self._table.upsert(batch, statuses)
 
     def merge_by_month(self, patches: DataFrame) -> None:
-        """Load a closed history: a batch per UTC month, oldest first, then the undated patches.
+        """Merge a history as a batch per UTC month, oldest first, then the undated patches.
 
-        After a stop, the same call goes on with the months that are missing.
+        A batch is named by its month, its number of patches and their greatest id. So the same call
+        goes on after a stop, skips what is unchanged, and merges a month again that has grown.
         """
-        (months,) = patches.agg(F.collect_set(utc_month_start("created_at"))).first()
-        for month in sorted(months):
-            self.merge(f"{month:%Y-%m}", patches.where(_created_in(month)))
-        self.merge("undated", patches.where(F.isnull("created_at")))
+        month = utc_month_start("created_at").alias("month")
+        batches = patches.groupBy(month).agg(F.count("*"), F.max("id"))
+        for month, count, last_id in batches.orderBy(F.asc_nulls_last("month")).collect():
+            name = f"{month:%Y-%m}" if month else "undated"
+            self.merge(f"{name}_{count}_{last_id}", patches.where(_created_in(month)))
 
 
-def _created_in(month_start: date) -> Column:
-    next_month = (month_start + timedelta(days=31)).replace(day=1)
+def _created_in(month_start: date | None) -> Column:
     created_at = F.col("created_at")
+    if month_start is None:
+        return created_at.isNull()
+    next_month = (month_start + timedelta(days=31)).replace(day=1)
     return (created_at >= utc_start(month_start)) & (created_at < utc_start(next_month))

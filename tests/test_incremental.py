@@ -74,7 +74,19 @@ def test_statuses_do_not_depend_on_the_order_or_replay_of_batches(spark, awkward
 def test_a_load_by_month_goes_on_where_it_stopped(spark, awkward_dir, tmp_path):
     patches = read_table(spark, awkward_dir, "patches")
     statuses = StoredTestStatuses(spark, tmp_path)
-    statuses.merge("2023-12", patches.where("created_at < TIMESTAMP '2024-01-01 00:00:00Z'"))
+    statuses.merge_by_month(patches.where("created_at < TIMESTAMP '2024-01-01 00:00:00Z'"))
     statuses.merge_by_month(patches)
-    assert statuses.merged_batches() == ["2023-12", "2024-01", "2024-02", "undated"]
+    months = [batch.partition("_")[0] for batch in statuses.merged_batches()]
+    assert months == ["2023-12", "2024-01", "2024-02", "undated"]
     assert_matches_sql(statuses.read(), awkward_dir, MERGED_TEST_STATUSES)
+
+
+def test_late_and_undated_patches_reach_a_table_that_has_seen_their_month(spark, tmp_path):
+    first = [patch(1, 1, naming_tests("A")), patch(2, 1, naming_tests("B"), None)]
+    late = [patch(3, 1, naming_tests("A", status="done")), patch(4, 2, naming_tests("C"), None)]
+    reused, fresh = (StoredTestStatuses(spark, tmp_path / name) for name in ("reused", "fresh"))
+    reused.merge_by_month(table(spark, "patches", first))
+    for statuses in (reused, fresh):
+        statuses.merge_by_month(table(spark, "patches", first + late))
+    assert (1, "A", 3, "done") in tuples(reused.read())
+    assert_same_rows(reused.read(), fresh.read())
