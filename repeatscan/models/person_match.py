@@ -7,9 +7,9 @@ proportion to how much more common it is between records of one patient than bet
 The rates between strangers are measured on random pairs; those for one patient, and the number of
 such pairs, are estimated by expectation maximisation.
 
-Only plausible pairs are compared, a few per record: the near spellings, and the neighbours in
-several sort orders (Hernández and Stolfo, "The merge/purge problem for large databases", 1995).
-Each order puts another field last, so a record finds its twin even if that field is wholly wrong.
+Agreement on a common value says less than on a rare one, so the rates between strangers are scaled
+by how often the names, the full name and the facility occur (Winkler, "Frequency-based matching in
+the Fellegi-Sunter model of record linkage", 2000). Only ``plausible_pairs`` are compared.
 """
 
 from __future__ import annotations
@@ -21,20 +21,20 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from repeatscan.models.blocking import SLIP_DAYS, plausible_pairs
 from repeatscan.operators.graphs import with_cluster
 from repeatscan.operators.lookups import lookup
-from repeatscan.operators.near_names import near_links
 from repeatscan.operators.persons import named_requests, real_birth_date
-from repeatscan.operators.windows import GroupWindows, nearest_earlier
 from repeatscan.session import run_together
 from repeatscan.settings import PERSON
 from repeatscan.storage.scratch import materialize
 
 Rates = Mapping[str, Mapping[str, float]]
-Pattern = tuple[str, ...]
+# The outcome of each comparison, followed by the commonness.
+Pattern = tuple[str | int, ...]
 
 # The outcomes of each comparison, with first guesses of their rates between records of a patient.
 _NAME_GUESS = {
@@ -53,6 +53,14 @@ _FIRST_GUESS: Rates = {
 }
 COMPARISONS = tuple(_FIRST_GUESS)
 
+# The values whose holders are counted, to weigh agreement on them.
+_FREQUENCIES = {
+    "first_count": ["first"],
+    "last_count": ["last"],
+    "full_name_count": ["first", "last"],
+    "facility_count": ["facility_id"],
+}
+
 # The first guesses weigh as much as this many pairs, which steadies the fit on small inputs.
 _GUESS_WEIGHT = 20
 _ITERATIONS = 30
@@ -64,71 +72,32 @@ def list_records(requests: DataFrame) -> DataFrame:
     def letters(name: str) -> Column:
         return F.regexp_replace(name, r"[^\p{L}\p{N}]", "")
 
-    fields = F.struct(
-        letters("first_key").alias("first"),
-        letters("last_key").alias("last"),
-        real_birth_date().alias("dob"),
-        "facility_id",
-    )
-    return materialize(
+    records = materialize(
         named_requests(requests)
         .groupBy(*PERSON)
         .agg(
             F.min("request_id").alias("person_id"),
             F.min_by("facility_id", "request_id").alias("facility_id"),
         )
-        .select("person_id", *PERSON, fields.alias("fields"))
-    )
-
-
-def _neighbours(records: DataFrame, *orders: tuple[Column, Column]) -> DataFrame:
-    """Pair each record with the one before it in each order, given as a block and a sort text."""
-    placings = [
-        F.struct(block.alias("block"), F.lit(number).alias("order_no"), text.alias("text"))
-        for number, (block, text) in enumerate(orders)
-    ]
-    placed = records.select("person_id", F.inline(F.array(*placings))).where(F.col("block") != "")
-    return (
-        GroupWindows(placed, ["block", "order_no"], ["text", "person_id"])
-        .add(placed, other_id=nearest_earlier(F.col("person_id")))
-        .dropna(subset="other_id")
-        .select(
-            F.least("person_id", "other_id").alias("person_a"),
-            F.greatest("person_id", "other_id").alias("person_b"),
-        )
-    )
-
-
-def plausible_pairs(records: DataFrame) -> DataFrame:
-    """``person_a`` and ``person_b`` of the pairs worth comparing, each once."""
-    first, last = F.col("fields.first"), F.col("fields.last")
-    dob = F.col("fields.dob").cast("string")
-
-    def text(*parts: Column) -> Column:
-        return F.concat_ws(" ", *parts)
-
-    neighbours = _neighbours(
-        records,
-        (last, text(first, dob)),
-        (last, text(F.reverse(first), dob)),
-        (first, text(last, dob)),
-        (first, text(F.reverse(last), dob)),
-        (dob, text(first, last)),
-        (dob, text(last, first)),
-        (dob, F.reverse(text(first, last))),
+        .withColumns({"first": letters("first_key"), "last": letters("last_key")})
     )
-    return neighbours.union(near_links(records)).distinct()
+    counted = records
+    for name, values in _FREQUENCIES.items():
+        counted = lookup(counted, records.groupBy(*values).agg(F.count("*").alias(name)), values)
+    fields = F.struct("first", "last", real_birth_date().alias("dob"), "facility_id", *_FREQUENCIES)
+    return materialize(counted.select("person_id", *PERSON, fields.alias("fields")))
 
 
 def random_pairs(records: DataFrame, record_count: int) -> DataFrame:
     """About one pair of unrelated records per record: neighbours within small hash buckets."""
     scrambled = F.xxhash64("person_id")
     bucket = F.pmod(scrambled, F.lit(record_count // 100 + 1))
-    return _neighbours(records, (bucket.cast("string"), scrambled.cast("string")))
+    before = F.lag("person_id").over(Window.partitionBy(bucket).orderBy(scrambled))
+    return records.select(before, "person_id").toDF("person_a", "person_b").dropna()
 
 
 def compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
-    """Add the outcome of every comparison to any pairs of records."""
+    """Add the outcome of every comparison, and ``commonness``, to any pairs of records."""
     for side in "ab":
         fields = records.select("person_id", "fields").toDF(f"person_{side}", side)
         pairs = lookup(pairs, fields, f"person_{side}", "inner")
@@ -149,14 +118,39 @@ def compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
 
     name_outcomes = F.lit(list(_NAME_GUESS))
     as_typed_or_swapped = F.least(reading("b.first", "b.last"), reading("b.last", "b.first"))
-    return pairs.withColumn("names", as_typed_or_swapped).select(
-        "person_a",
-        "person_b",
+    compared = pairs.withColumn("names", as_typed_or_swapped).select(
+        "*",
         F.get(name_outcomes, "names.first").alias("first_name_match"),
         F.get(name_outcomes, "names.last").alias("last_name_match"),
         outcome("dob", _is_date_slip(F.col("a.dob"), F.col("b.dob"))).alias("dob_match"),
         outcome("facility_id", F.lit(False)).alias("facility_match"),
     )
+    return compared.select("person_a", "person_b", *COMPARISONS, _commonness(records))
+
+
+def _commonness(records: DataFrame) -> Column:
+    """In bits, how much more often strangers share what a pair agrees on than typical values."""
+    means = [F.coalesce(F.avg(f"fields.{name}"), F.lit(1.0)).alias(name) for name in _FREQUENCIES]
+    typical = records.agg(F.count("*").alias("records"), *means).first()
+
+    def holders(name: str) -> Column:
+        return F.greatest(f"a.{name}", f"b.{name}")
+
+    def agrees(comparison: str) -> Column:
+        return ~F.col(comparison).isin("missing", "different")
+
+    def ratio(comparison: str, name: str) -> Column:
+        return F.when(agrees(comparison), holders(name) / typical[name]).otherwise(1.0)
+
+    # Names do not combine at random, so the other holders of the full name count too.
+    namesakes = (holders("full_name_count") - 2) * typical["records"]
+    namesakes /= typical["first_count"] * typical["last_count"]
+    names = F.greatest(
+        ratio("first_name_match", "first_count") * ratio("last_name_match", "last_count"),
+        F.when(agrees("first_name_match") & agrees("last_name_match"), namesakes),
+    )
+    bits = F.log2(names * ratio("facility_match", "facility_count"))
+    return F.round(bits).cast("int").alias("commonness")
 
 
 def _name_outcome(a: Column, b: Column) -> Column:
@@ -177,7 +171,7 @@ def _name_outcome(a: Column, b: Column) -> Column:
 
 def _is_date_slip(a: Column, b: Column) -> Column:
     """A day, a month or a year off, one digit wrong, or day and month exchanged."""
-    one_step = F.abs(F.date_diff(a, b)).isin(1, 28, 29, 30, 31, 365, 366)
+    one_step = F.abs(F.date_diff(a, b)).isin(*SLIP_DAYS)
     one_digit = F.levenshtein(a.cast("string"), b.cast("string"), threshold=1) == 1
     exchanged = (F.year(a) == F.year(b)) & (F.month(a) == F.day(b)) & (F.day(a) == F.month(b))
     return one_step | one_digit | exchanged
@@ -223,7 +217,8 @@ class MatchModel:
             )[F.col(name)]
             for name, outcomes in self.match_rates.items()
         ]
-        log_odds = reduce(add, evidence, F.lit(math.log(self.prior_odds)))
+        start = math.log(self.prior_odds) - F.col("commonness") * math.log(2)
+        log_odds = reduce(add, evidence, start)
         return compared.withColumn("match_probability", 1 / (1 + F.exp(-log_odds)))
 
     def _evidence(self, comparison: str, outcome: str) -> float:
@@ -232,6 +227,7 @@ class MatchModel:
 
     def _probability(self, pattern: Pattern) -> float:
         odds = self.prior_odds * math.exp(sum(map(self._evidence, COMPARISONS, pattern)))
+        odds /= 2 ** pattern[-1]
         return odds / (1 + odds)
 
 
@@ -247,8 +243,8 @@ def _rates(patterns: Mapping[Pattern, float], head_start: Rates) -> Rates:
 
 
 def _count_patterns(compared: DataFrame) -> dict[Pattern, int]:
-    """The outcomes allow a few hundred patterns, however many pairs were compared."""
-    counted = compared.groupBy(*COMPARISONS).count().collect()
+    """The outcomes allow some thousand patterns, however many pairs were compared."""
+    counted = compared.groupBy(*COMPARISONS, "commonness").count().collect()
     return {tuple(pattern): count for *pattern, count in sorted(counted)}
 
 

@@ -9,7 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from repeatscan.session import prepare, run_together
-from repeatscan.sources.schemas import SCHEMAS
+from repeatscan.sources.schemas import ALL_SCHEMAS, DATE, SCHEMAS
+from repeatscan.storage.batches import Steps
+from repeatscan.storage.files import exists
 
 
 class SchemaError(ValueError):
@@ -45,13 +47,16 @@ class Sources:
 def conform(name: str, table: DataFrame) -> DataFrame:
     """Return the declared columns of a source and ignore any others.
 
+    Requests also keep a ``created_date``. It must be the UTC date of ``created_at``, as in the
+    partitions of a ``SourceStore``, and lets a report skip all other partitions.
+
     Raises:
         SchemaError: Naming every declared column that is missing or has another type.
     """
     prepare(table.sparkSession)
     found = {field.name: field.dataType for field in table.schema}
     problems = []
-    for field in SCHEMAS[name]:
+    for field in ALL_SCHEMAS[name]:
         if field.name not in found:
             problems.append(f"{name}.{field.name} is missing")
         elif found[field.name] != field.dataType:
@@ -61,15 +66,21 @@ def conform(name: str, table: DataFrame) -> DataFrame:
             )
     if problems:
         raise SchemaError("; ".join(problems))
-    return table.select(*SCHEMAS[name].names)
+    by_date = name == "requests" and found.get("created_date") == DATE
+    return table.select(*ALL_SCHEMAS[name].names, *(["created_date"] if by_date else []))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, and check it against its schema.
 
     The files' own schema is checked first, because Spark would read a missing column as null.
+    Of a table that a ``SourceStore`` keeps in versions, the last finished one is read.
     """
-    return conform(name, spark.read.parquet(f"{data_dir}/{name}.parquet"))
+    path = f"{data_dir}/{name}.parquet"
+    versions = Steps(spark, path)
+    if exists(spark, f"{path}/step=1"):
+        path = versions.path(versions.finished()[-1])
+    return conform(name, spark.read.parquet(path))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> tuple[DataFrame, ...]:

@@ -76,6 +76,11 @@ class Steps:
         """A folder that no write has begun."""
         return self.path(Step(self._numbers_after(self.finished()).stop, batch))
 
+    def write(self, batch: str, rows: DataFrame) -> None:
+        """Store rows as the next step."""
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(self.next_path(batch))
+
     def _numbers_after(self, steps: list[Step]) -> range:
         start = stop = steps[-1].number + 1 if steps else 1
         while exists(self._spark, f"{self._folder}/step={stop}"):
@@ -142,12 +147,8 @@ class BatchTable:
         return reader.parquet(*map(self._steps.path, steps)).select(*self._schema.names, "step")
 
     def _write(self, batch: str, rows: DataFrame) -> None:
-        (
-            rows.select(*self._schema.names)
-            .sortWithinPartitions(*self._cluster_by)
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .parquet(self._steps.next_path(batch))
-        )
+        clustered = rows.select(*self._schema.names).sortWithinPartitions(*self._cluster_by)
+        self._steps.write(batch, clustered)
 
 
 class KeyedTable(BatchTable):

@@ -1,15 +1,19 @@
 """The models beat simple baselines on held-out rows and never look ahead."""
 
+import random
+from collections import Counter
 from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from repeatscan.models.forecast import forecast_follow_ups
-from repeatscan.models.person_match import list_records, score_record_pairs
+from repeatscan.models.person_match import list_records, score_record_pairs, with_patient_id
 from repeatscan.models.request_scores import score_conversion, score_repeat_risk
+from repeatscan.operators.persons import named_requests
 from repeatscan.queries import estimates
 from repeatscan.queries.shared_sql import NAMED, TIMELINE, utc_date
+from repeatscan.settings import PERSON
 from repeatscan.sources.tables import read_table, read_tables
 from tests.support import assert_same_rows, at, request, run_sql, table, tuples
 
@@ -151,10 +155,76 @@ def test_matching_sees_through_typos_and_wrong_or_missing_birth_dates(spark, sam
     requests = read_table(spark, sample_dir, "requests").union(table(spark, "requests", rows))
     scored = score_record_pairs(list_records(requests)).where("person_b = person_a + 1")
     probability_of = dict(tuples(scored, "person_a", "match_probability"))
-    likely = [probability_of[2 * number] > 0.5 for number in range(len(twins + strangers))]
+    likely = [probability_of.get(2 * no, 0) > 0.5 for no in range(len(twins + strangers))]
     assert likely == [True] * len(twins) + [False] * len(strangers)
 
 
+def made_up_patient(chance):
+    first, last = ("".join(chance.choices("bdfgklmnprstvzaeiou", k=8)) for _ in range(2))
+    return {"first_name": first, "last_name": last, "dob": any_birth_date(chance)}
+
+
+def any_birth_date(chance):
+    return date(1935, 1, 1) + timedelta(chance.randrange(30_000))
+
+
+def test_twins_are_found_among_any_number_of_namesakes(spark, large_dir):
+    mistakes = {
+        "missing date": lambda twin: {"dob": None},
+        "slipped date": lambda twin: {"dob": twin["dob"] + timedelta(chance.choice([-1, 365]))},
+        "two typos": lambda twin: {"last_name": f"x{twin['last_name'][1:-1]}"},
+        "typo in each": lambda twin: {name: twin[name][1:] for name in ("first_name", "last_name")},
+    }
+    chance, rows, planted = random.Random(0), [], {}
+    for namesakes in (0, 4, 19, 200):
+        for kind, mistake in [*mistakes.items()] * 20:
+            twin = {**made_up_patient(chance), "facility_id": -len(rows)}
+            rows += [
+                {**twin, "dob": any_birth_date(chance), "facility_id": chance.randrange(500)}
+                for _ in range(namesakes)
+            ]
+            planted[-len(rows) - 1, -len(rows)] = (kind, namesakes)
+            rows += [twin, twin | mistake(twin)]
+    added = table(spark, "requests", [request(-no, **row) for no, row in enumerate(rows)])
+    scored = score_record_pairs(list_records(read_table(spark, large_dir, "requests").union(added)))
+    scored = tuples(scored.where("person_b <= 0"), "person_a", "person_b", "match_probability")
+    found = Counter(planted.get((a, b)) for a, b, probability in scored if probability > 0.5)
+    assert {case: found[case] for case in planted.values() if found[case] < 0.95 * 20} == {}
+    assert len(scored) < len(rows)
+
+
+@pytest.mark.parametrize("at_the_largest_facility", [False, True])
+def test_namesakes_stay_different_patients(spark, large_dir, at_the_largest_facility):
+    requests, chance, rows = read_table(spark, large_dir, "requests"), random.Random(1), []
+    largest = requests.agg(F.mode("facility_id")).first()[0]
+    for namesakes in (5, 20, 200):
+        patient = made_up_patient(chance)
+        for number in range(namesakes):
+            facility_id = largest if at_the_largest_facility else number
+            born = date(1940, 1, 1) + timedelta(127 * number)
+            rows.append(request(-len(rows), **patient | {"dob": born}, facility_id=facility_id))
+    patients = with_patient_id(requests.union(table(spark, "requests", rows)), 0.9)
+    assert set(tuples(patients.where("request_id <= 0"), "spelling_count")) == {(1,)}
+
+
+def test_likely_patients_agree_with_the_audited_charts(spark, large_dir):
+    """Pairs of audited requests that are written differently, so that only the model joins them."""
+    patients = estimates.likely_patients(spark, large_dir)
+    requests, charts = read_tables(spark, large_dir, "requests", "chart_audit")
+    audited = named_requests(requests).join(charts, "request_id").join(patients, "request_id")
+    rows = audited.select("chart_id", "patient_id", F.struct(*PERSON).alias("spelling")).collect()
+
+    def pairs(*keys):
+        def sharing(*columns):
+            sizes = Counter(tuple(row[column] for column in columns) for row in rows).values()
+            return sum(size * (size - 1) for size in sizes)
+
+        return sharing(*keys) - sharing(*keys, "spelling")
+
+    right = pairs("chart_id", "patient_id")
+    assert right > 0.93 * pairs("patient_id") and right > 0.8 * pairs("chart_id")
+
+
 def test_likely_patients_recover_links_that_the_model_never_saw(spark, large_dir):
     """Spellings that share a requisition number, which is no input, are mostly one patient."""
     patients = estimates.likely_patients(spark, large_dir)
