@@ -90,6 +90,16 @@ def in_lookback(instant: Column, dates: Iterable[date], lookback_days: int) -> C
     )
 
 
+def near_dates(instant: Column, dates: Iterable[date], days: int) -> Column:
+    """Whether an instant's UTC date is at most ``days`` days from any of the dates."""
+    return _any_of(
+        [
+            (instant >= utc_start(first, -days)) & (instant < utc_start(last, days + 1))
+            for first, last in date_spans(dates, max_step=2 * days + 1)
+        ]
+    )
+
+
 def last_report_date(instant: Column | str, lookback_days: Column | int) -> Column:
     """The last report date whose look-back holds the instant.
 

@@ -12,6 +12,7 @@ from repeatscan.models.person_match import list_records, score_record_pairs, wit
 from repeatscan.models.request_scores import score_conversion, score_repeat_risk
 from repeatscan.operators import sketches
 from repeatscan.operators.follow_ups import Timeline
+from repeatscan.plans.stored_summaries import StoredBarcodeSummaries
 from repeatscan.settings import RepeatRule
 from repeatscan.sources.tables import read_table, read_tables
 from repeatscan.storage.scratch import new_folder
@@ -25,11 +26,9 @@ def approx_barcode_volume(
     folder: str | None = None,
 ) -> DataFrame:
     """Store a small summary per facility and day, and estimate every look-back volume from them."""
-    summaries = sketches.daily_barcode_summaries(read_table(spark, data_dir, "requests"))
-    table = f"{folder or new_folder(spark)}/barcode_summaries"
-    summaries.write.parquet(table)
-    stored = spark.read.schema(summaries.schema).parquet(table)
-    return sketches.estimate_barcode_volumes(stored, lookback_days)
+    summaries = StoredBarcodeSummaries(spark, f"{folder or new_folder(spark)}/barcode_summaries")
+    summaries.update(read_table(spark, data_dir, "requests"))
+    return sketches.estimate_barcode_volumes(summaries.read(), lookback_days)
 
 
 def approx_distinct_persons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,10 +70,16 @@ def repeat_risk_model(
 
 
 def follow_up_forecast(
-    spark: SparkSession, data_dir: str, *, first_day: DateLike = "2024-02-01", days: int = 14
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_day: DateLike = "2024-02-01",
+    days: int = 14,
+    training_weeks: int = 6,
 ) -> DataFrame:
     """Each product's expected and actual daily follow-ups from a date on."""
-    return forecast_follow_ups(read_table(spark, data_dir, "requests"), as_date(first_day), days)
+    requests = read_table(spark, data_dir, "requests")
+    return forecast_follow_ups(requests, as_date(first_day), days, training_weeks)
 
 
 def person_match_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from bisect import bisect_left, bisect_right
 
+import pyarrow.parquet as pq
 import pytest
 
+from repeatscan.plans.stored_summaries import StoredBarcodeSummaries
 from repeatscan.queries import estimates
 from repeatscan.queries.shared_sql import NAMED, TIMELINE, in_lookback
-from tests.support import run_sql, tuples
+from tests.support import request, run_sql, table, tuples
 
 
 @pytest.fixture(params=["large", "awkward", "empty"])
@@ -84,3 +86,21 @@ def test_hot_keys(spark, data_dir):
         else:
             assert count < 0.005 * total
     assert not reported
+
+
+def test_summaries_take_a_rerun_a_new_day_and_a_late_request(spark, tmp_path):
+    def update(*days):
+        """The days that the update writes."""
+        before = set(tmp_path.rglob("*.parquet"))
+        rows = [request(no, f"2024-01-{day} 10:00", facility_id=1) for no, day in enumerate(days)]
+        summaries.update(table(spark, "requests", rows))
+        after = set(tmp_path.rglob("*.parquet"))
+        assert before <= after
+        return {day.as_py().day for file in after - before for day in pq.read_table(file)["day"]}
+
+    summaries = StoredBarcodeSummaries(spark, tmp_path)
+    assert update(10, 11) == {10, 11}
+    assert update(10, 11) == set()
+    assert update(12) == {12}
+    assert update(10, 11, 12, 10) == {10}
+    assert tuples(summaries.read().orderBy("day"), "requests") == [(2,), (1,), (1,)]
