@@ -1,7 +1,7 @@
 """What all streaming jobs share.
 
 Requests and patches can arrive weeks late and none may be dropped, so no job uses a watermark. The
-history that a job must remember lives in Parquet tables, where a batch reads only the time range
+history that a job must remember lives in Parquet tables, where a batch reads only the days
 that it touches and Spark can split hot keys. Those tables take each micro-batch exactly once, so a
 batch that is replayed after a stop neither loses nor doubles rows.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from repeatscan.functions.utc import DAY
+from repeatscan.functions.utc import near_dates, utc_date
 from repeatscan.session import default_settings, prepare
 from repeatscan.sources.schemas import SCHEMAS
 from repeatscan.sources.tables import conform
@@ -87,13 +87,10 @@ class StreamJob(ABC):
 
 
 def near_in_time(batch_rows: DataFrame, days: int) -> Column:
-    """A filter on ``created_at`` for the span of a batch plus ``days`` on either side.
+    """A filter on ``created_at`` for the UTC days that a batch touches, and ``days`` around each.
 
-    Its bounds are constants, so the scan of a history table skips all files outside them.
+    Its bounds are constants, so the scan of a history table skips all files outside them. One stray
+    old row opens only the history around its own day.
     """
-    micros = F.unix_micros("created_at")
-    first, last = batch_rows.agg(F.min(micros), F.max(micros)).first()
-    if first is None:
-        return F.lit(False)
-    bounds = (first - days * DAY, last + days * DAY)
-    return F.col("created_at").between(*(F.timestamp_micros(F.lit(bound)) for bound in bounds))
+    (touched,) = batch_rows.agg(F.collect_set(utc_date("created_at"))).first()
+    return near_dates(F.col("created_at"), touched, days)

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BinaryType, StructType
 
 from repeatscan.functions.documents import STATE_MEMBERS, may_hold
-from repeatscan.functions.utc import DAY, micros_between, seconds_between
+from repeatscan.functions.utc import DAY, is_among, micros_between, seconds_between, utc_date
 from repeatscan.operators.history import is_transfer, latest_state, parse_patches, state_columns
 from repeatscan.operators.lookups import lookup, restrict
 from repeatscan.settings import TRANSFER_ENDPOINT
-from repeatscan.sources.schemas import INSTANT, INTEGER, SCHEMAS, TEXT, columns
+from repeatscan.sources.schemas import DATE, INSTANT, INTEGER, SCHEMAS, TEXT, columns
 from repeatscan.storage.batches import BatchTable, KeyedTable
 from repeatscan.storage.scratch import materialize
 from repeatscan.streaming.base import StreamJob, near_in_time
@@ -73,11 +75,16 @@ class PatchResends(StreamJob):
     """Keeps one patch for each set of copies, the one of least id, with its ``copy_count``.
 
     Copies are equal in everything but the id. They are matched by a SHA-256 digest, so looking up
-    earlier copies never reads or shuffles the stored documents.
+    earlier copies never reads or shuffles the stored documents. Copies share their time, so the
+    table is laid out by UTC day and a batch reads only its own days.
     """
 
-    _SCHEMA = StructType([*SCHEMAS["patches"], *columns(copy_count=INTEGER, digest=BinaryType())])
-    _KEY = ["request_id", "digest"]
+    _SCHEMA = StructType(
+        [*SCHEMAS["patches"], *columns(copy_count=INTEGER, day=DATE, digest=BinaryType())]
+    )
+    _KEY = ["day", "request_id", "digest"]
+    # The day under which patches without a time are filed.
+    _UNDATED = date(9999, 12, 31)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -90,13 +97,17 @@ class PatchResends(StreamJob):
     def process(self, batch: str, rows: DataFrame) -> None:
         shared = ["created_at", "created_by_id", "created_by_endpoint", "data"]
         content = F.to_json(F.struct(F.unix_micros("created_at"), *shared[1:]))
-        arrived = materialize(rows.withColumn("digest", F.unhex(F.sha2(content, 256))))
+        day = F.coalesce(utc_date("created_at"), F.lit(self._UNDATED))
+        digest = F.unhex(F.sha2(content, 256))
+        arrived = materialize(rows.withColumns({"day": day, "digest": digest}))
+        (days,) = arrived.agg(F.collect_set("day")).first()
         collapsed = arrived.groupBy(*self._KEY).agg(
             F.min("id").alias("id"),
             F.count("*").alias("copy_count"),
             *(F.any_value(name).alias(name) for name in shared),
         )
-        stored = restrict(self._survivors.read(), arrived.select("request_id")).select(
+        same_days = self._survivors.read().where(is_among(F.col("day"), days))
+        stored = restrict(same_days, arrived.select("request_id")).select(
             *self._KEY, F.col("id").alias("stored_id"), F.col("copy_count").alias("stored_count")
         )
         merged = collapsed.join(stored, self._KEY, "left").withColumns(
@@ -108,7 +119,7 @@ class PatchResends(StreamJob):
         self._survivors.upsert(batch, merged)
 
     def read(self) -> DataFrame:
-        return self._survivors.read().drop("digest")
+        return self._survivors.read().drop("day", "digest")
 
 
 class KitTransfers(StreamJob):

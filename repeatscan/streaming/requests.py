@@ -85,12 +85,15 @@ class FollowUpAlerts(RequestStreamJob):
         self._history.append(batch, rows)
         arrived = named_requests(self._history.read_batch(batch))
         group = self._rule.group
-        arrivals = arrived.groupBy(*group).agg(F.min("created_at").alias("first_arrival"))
         # Only requests within the largest gap of an arrival can precede or follow it.
         nearby = self._history.read().where(near_in_time(arrived, self._rule.max_gap_days + 1))
-        related = lookup(named_requests(nearby), arrivals, group, "inner", nulls_match=True)
-        follow_ups = Timeline(materialize(related), self._rule).follow_ups()
-        self._alerts.upsert(batch, follow_ups.where(F.col("created_at") >= F.col("first_arrival")))
+        groups = arrived.select(*group).distinct()
+        related = lookup(named_requests(nearby), groups, group, "left_semi", nulls_match=True)
+        is_new = arrived.select("request_id", F.lit(True).alias("is_new"))
+        related = materialize(related.join(is_new, "request_id", "left"))
+        # An alert can only have changed if its request or that one's predecessor has just arrived.
+        follow_ups = Timeline(related, self._rule).follow_ups("is_new")
+        self._alerts.upsert(batch, follow_ups.where(F.col("is_new") | F.col("previous.is_new")))
 
     def read(self) -> DataFrame:
         return self._alerts.read()
@@ -123,7 +126,7 @@ class FacilityDayCounts(RequestStreamJob):
         )
         self._sightings.append(batch, sightings)
         arrived = self._sightings.read_batch(batch)
-        nearby = self._sightings.read().where(near_in_time(arrived, days=1))
+        nearby = self._sightings.read().where(near_in_time(arrived, days=0))
         counts = (
             lookup(nearby, arrived.select(*day).distinct(), day, "left_semi")
             .groupBy(*day)
