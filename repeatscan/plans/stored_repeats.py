@@ -75,7 +75,8 @@ class StoredRepeats:
         touched = named_requests(new_requests)
         if new_patches is not None:
             retested = new_patches.where(may_hold(TESTS)).select("request_id")
-            touched = touched.unionByName(restrict(named_requests(requests), retested))
+            retested = restrict(named_requests(requests), retested)
+            touched = touched.unionByName(retested, allowMissingColumns=True)
         if self.has(batch):
             touched = touched.where(F.lit(False))
         changes = materialize(self._changes(touched, requests, patches, products))
@@ -88,42 +89,50 @@ class StoredRepeats:
         self, touched: DataFrame, requests: DataFrame, patches: DataFrame, products: DataFrame
     ) -> DataFrame:
         rule = self._rule
-        (days,) = touched.agg(F.collect_set(utc_date("created_at"))).first()
-        ahead = [timedelta(days=count) for count in range(rule.lookback_days + 1)]
-        dates = as_dates(day + step for day in days for step in ahead)
-        related = self._related(lookback_requests(requests, dates, rule.lookback_days), touched)
+        needed = ["request_id", "first_name", "last_name", "created_at", *rule.group]
+        narrow = named_requests(requests).select(*dict.fromkeys(needed))
+        dates, related = reach_of(touched, narrow, rule)
 
         def packed(rows: DataFrame, name: str) -> DataFrame:
             return rows.select(*_KEY.names, F.struct(*_VALUES.names).alias(name))
 
-        is_redone = F.col("report_date").between(F.col("redo_from"), F.col("redo_to"))
         stored = self.read().where(is_among(F.col("report_date"), dates))
         same_request = stored["request_id"] == related["request_id"]
-        old = stored.join(related, same_request & is_redone, "left_semi")
+        old = stored.join(related, same_request & is_redone(), "left_semi")
         new = find_repeats(related, patches, products, dates, rule, keep=["redo_from", "redo_to"])
-        both = packed(old, "old").join(packed(new.where(is_redone), "new"), _KEY.names, "full")
+        both = packed(old, "old").join(packed(new.where(is_redone()), "new"), _KEY.names, "full")
         return both.where(~F.col("old").eqNullSafe(F.col("new")))
 
-    def _related(self, requests: DataFrame, touched: DataFrame) -> DataFrame:
-        """The requests that may share a report with a touched one, and on which dates.
 
-        Time is cut into blocks of one look-back. Two requests can only share a report if their
-        blocks are equal or adjacent, so the rest of a person's history is left alone.
-        """
-        person, lookback_days = self._rule.person, self._rule.lookback_days
-        day = utc_date("created_at")
-        block = floor_divide(F.unix_date(day), lookback_days)
-        reach = (
-            touched.withColumn("block", F.explode(F.sequence(block - 1, block + 1)))
-            .groupBy(*person, "block")
-            .agg(
-                F.min(day).alias("redo_from"),
-                F.date_add(F.max(day), lookback_days).alias("redo_to"),
-            )
-        )
-        needed = ["request_id", "first_name", "last_name", "created_at", *self._rule.group]
-        blocked = requests.select(*dict.fromkeys(needed), block.alias("block"))
-        return materialize(lookup(blocked, reach, [*person, "block"], "inner", nulls_match=True))
+def reach_of(
+    touched: DataFrame, requests: DataFrame, rule: RepeatRule
+) -> tuple[list[date], DataFrame]:
+    """The report dates that some named requests bear on, and the requests that they may affect.
+
+    Time is cut into blocks of one look-back. Two requests can only share a report if their blocks
+    are equal or adjacent, so the rest of a person's history is left alone.
+
+    Returns:
+        The dates, and a stored table of requests with ``redo_from`` and ``redo_to``. Between these
+        dates a request's rows may have changed, and the table holds all that they depend on.
+    """
+    day, lookback_days = utc_date("created_at"), rule.lookback_days
+    (days,) = touched.agg(F.collect_set(day)).first()
+    dates = as_dates(own + timedelta(ahead) for own in days for ahead in range(lookback_days + 1))
+    block = floor_divide(F.unix_date(day), lookback_days)
+    reach = (
+        touched.withColumn("block", F.explode(F.sequence(block - 1, block + 1)))
+        .groupBy(*rule.person, "block")
+        .agg(F.min(day).alias("redo_from"), F.date_add(F.max(day), lookback_days).alias("redo_to"))
+    )
+    blocked = lookback_requests(requests, dates, lookback_days).withColumn("block", block)
+    related = lookup(blocked, reach, [*rule.person, "block"], "inner", nulls_match=True)
+    return dates, materialize(related.drop("block"))
+
+
+def is_redone() -> Column:
+    """Whether a row's report date lies in the range that ``reach_of`` gave its request."""
+    return F.col("report_date").between(F.col("redo_from"), F.col("redo_to"))
 
 
 def describe_changes(changes: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Callable
+from datetime import timedelta
 from typing import NamedTuple
 
 import pyarrow.parquet as pq
@@ -13,14 +14,28 @@ from repeatscan.functions.utc import DAY, utc_date
 from repeatscan.operators.detection import find_repeats
 from repeatscan.operators.follow_ups import Timeline
 from repeatscan.operators.history import PatchHistory, is_transfer
+from repeatscan.plans.report import build_report
 from repeatscan.sources.tables import SchemaError, read_sources
 from repeatscan.storage import batches
 from repeatscan.storage.batches import BatchTable
-from repeatscan.streaming.base import read_stream
+from repeatscan.streaming.base import near_in_time, read_stream
 from repeatscan.streaming.patches import KitTransfers, PatchResends, RequestStates
+from repeatscan.streaming.report import STATIC_SOURCES, LiveReport
 from repeatscan.streaming.requests import DailyRepeats, FacilityDayCounts, FollowUpAlerts
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_same_rows, request, sources, tuples
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    at,
+    naming_tests,
+    patch,
+    plan_of,
+    request,
+    session_settings,
+    sources,
+    table,
+    tuples,
+)
 
 
 def all_repeats(lab):
@@ -67,11 +82,17 @@ def all_transfers(lab):
     )
 
 
+def whole_report(lab):
+    (dates,) = lab.requests.agg(F.collect_set(utc_date("created_at"))).first()
+    return build_report(lab, dates).rows
+
+
 class Case(NamedTuple):
     job_type: type
     streamed: list[str]
     expected: Callable
     static: tuple[str, ...] = ()
+    writes_per_batch: int = 2
 
 
 every_job = pytest.mark.parametrize(
@@ -83,6 +104,7 @@ every_job = pytest.mark.parametrize(
         Case(RequestStates, ["patches"], all_states),
         Case(PatchResends, ["patches"], all_survivors),
         Case(KitTransfers, ["requests", "patches"], all_transfers),
+        Case(LiveReport, ["requests", "patches"], whole_report, STATIC_SOURCES, 3),
     ],
     ids=lambda case: case.job_type.__name__,
 )
@@ -136,7 +158,7 @@ def test_shuffled_arrival_with_a_failure_after_every_write(case, lab, tmp_path,
             break
         except StreamingQueryException as error:
             failures += 1
-            assert "lost the cluster" in str(error) and failures <= 4
+            assert "lost the cluster" in str(error) and failures <= 2 * case.writes_per_batch
     assert failures >= 2 and result.count() > 0
     assert_same_rows(result, case.expected(lab))
 
@@ -180,3 +202,44 @@ def test_a_late_request_can_remove_repeats_of_a_later_date(spark, tmp_path):
     # Request 1 now follows a predecessor after more than 30.5 days.
     feed.land("requests", [request(3, "2024-01-01 01:00")])
     assert sorted(tuples(feed.run(), "request_id")) == [(2,), (3,)]
+
+
+def test_one_late_request_in_a_large_group_writes_two_alerts(spark, tmp_path):
+    start = at("2024-01-01 00:00")
+    group = [request(no) | {"created_at": start + timedelta(minutes=no)} for no in range(5000)]
+    job = FollowUpAlerts(spark, tmp_path)
+    job.process("0", table(spark, "requests", group))
+    job.process("1", table(spark, "requests", [request(9000, "2024-01-01 01:00:30")]))
+    written = spark.read.parquet(f"{tmp_path}/alerts/step=2/batch=1")
+    assert sorted(tuples(written, "request_id", "previous_id")) == [(61, 9000), (9000, 60)]
+
+
+def test_a_stray_old_row_opens_only_the_history_around_it(spark):
+    def requests(*days):
+        return table(spark, "requests", [request(no, day) for no, day in enumerate(days)])
+
+    history = requests("2020-01-07", "2020-01-08", "2020-01-12 23:59", "2022-06-01", "2024-01-30")
+    near = history.where(near_in_time(requests("2020-01-10 12:00", "2024-01-31 12:00"), days=2))
+    assert sorted(tuples(near, "id")) == [(1,), (2,), (4,)]
+
+
+def test_resends_are_looked_up_on_the_days_of_the_batch(spark, tmp_path, monkeypatch):
+    job, plans = PatchResends(spark, tmp_path), []
+    job.process("0", table(spark, "patches", [patch(1, 1, created_at="2020-01-01 10:00")]))
+    monkeypatch.setattr(BatchTable, "append", lambda _table, _, rows: plans.append(plan_of(rows)))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        job.process("1", table(spark, "patches", [patch(2, 1), patch(3, 900_000)]))
+    assert "GreaterThanOrEqual(day,2024-01-31), LessThanOrEqual(day,2024-01-31)" in plans[0]
+
+
+def test_the_live_report_follows_other_persons_and_late_patches(spark, tmp_path):
+    case = Case(LiveReport, ["requests", "patches"], whole_report, STATIC_SOURCES)
+    feed, panel = Feed(case, sources(spark), tmp_path), {"product_id": 2, "facility_id": 7}
+    feed.land("patches", [patch(1, 1, naming_tests("A")), patch(2, 2, naming_tests("A"))])
+    assert feed.run().count() == 0
+    feed.land("requests", [request(1, **panel), request(2, **panel)])
+    assert tuples(feed.run(), "test_offering_names", "clinic_barcode_volume") == [("A", 1)] * 2
+    feed.land("requests", [request(3, "2024-01-05 10:00", last_name="Ray", barcode="b", **panel)])
+    assert tuples(feed.run(), "test_offering_names", "clinic_barcode_volume") == [("A", 2)] * 2
+    feed.land("patches", [patch(3, 1, naming_tests("B"))])
+    assert feed.run().count() == 0
