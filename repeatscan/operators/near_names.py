@@ -51,7 +51,7 @@ def _swapped_pairs(persons: DataFrame) -> DataFrame:
 
 
 def _typo_pairs(persons: DataFrame) -> DataFrame:
-    patterns = _name_patterns(persons)
+    patterns = materialize(_name_patterns(persons))
     a, b = (
         patterns.withColumnsRenamed({"person_id": f"person_{side}", "name": f"name_{side}"})
         for side in "ab"

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repeatscan.dates import DateLike
+from repeatscan.dates import DateLike, as_date
 from repeatscan.operators import audit, linkage, near_names
-from repeatscan.operators.detection import find_repeats
+from repeatscan.operators.detection import find_repeats, lookback_requests
 from repeatscan.operators.history import PatchHistory
+from repeatscan.operators.rule_accuracy import rule_accuracy
 from repeatscan.queries.defaults import REPORT_DATE
 from repeatscan.settings import RepeatRule
 from repeatscan.sources.tables import read_table, read_tables
+from repeatscan.storage.scratch import materialize
 
 
 def shared_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,11 +38,14 @@ def repeats_by_near_name(
 ) -> DataFrame:
     """One date's repeats with near spellings taken as one person, to show what typos hide.
 
-    ``in_standard`` tells whether the standard report has the request too.
+    Only the spellings within the date's look-back are clustered, so later requests never change a
+    past date's answer. ``in_standard`` tells whether the standard report has the request too.
     """
     requests, *others = read_tables(spark, data_dir, "requests", "patches", "products")
+    recent = lookback_requests(requests, [as_date(report_date)], RepeatRule.lookback_days)
+    needed = ["request_id", "first_name", "last_name", "product_id", "created_at", "cluster_id"]
     by_cluster = find_repeats(
-        near_names.with_name_clusters(requests),
+        materialize(near_names.with_name_clusters(recent).select(*needed)),
         *others,
         [report_date],
         RepeatRule(person=("cluster_id",)),
@@ -60,3 +65,10 @@ def linked_request_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def kit_transfer_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chains of kit transfers, traced back to the request where each began."""
     return linkage.transfer_lineage(*read_tables(spark, data_dir, "requests", "patches"))
+
+
+def repeat_rule_accuracy(
+    spark: SparkSession, data_dir: str, *, max_gap_days: int = RepeatRule.max_gap_days
+) -> DataFrame:
+    """Precision and recall of three ways to identify a person, against hand-audited charts."""
+    return rule_accuracy(*read_tables(spark, data_dir, "requests", "chart_audit"), max_gap_days)

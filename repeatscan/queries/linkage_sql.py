@@ -1,7 +1,7 @@
 """The results of ``queries.linkage`` in DuckDB SQL, by direct comparison and recursion."""
 
 from repeatscan.queries.detection_sql import REPEAT_REQUESTS, repeats
-from repeatscan.queries.shared_sql import DOCUMENTS, IS_TRANSFER, NAMED, ONE_DATE
+from repeatscan.queries.shared_sql import DAY, DOCUMENTS, IS_TRANSFER, NAMED, ONE_DATE, in_lookback
 
 SHARED_BARCODES = f"""
 SELECT carried AS barcode, count(DISTINCT id) AS request_count,
@@ -74,6 +74,7 @@ WINDOW w AS (PARTITION BY cluster_id)
 """
 
 _CLUSTERED_REQUESTS = f"""
+WITH requests AS (FROM requests WHERE {in_lookback("epoch_us(created_at)", "DATE '2024-01-31'")})
 SELECT id, first_name, last_name, product_id, created_at,
        coalesce(c.cluster_id, min(id) OVER (PARTITION BY first_key, last_key, dob)) AS cluster_id
 FROM ({NAMED}) LEFT JOIN ({NEAR_NAME_CLUSTERS}) c ON request_id = id
@@ -120,3 +121,32 @@ WITH RECURSIVE received AS (
 )
 SELECT * FROM walk WHERE root_id NOT IN (SELECT request_id FROM sources)
 """
+
+
+def _follows(person: str) -> str:
+    previous = f"lag(created_at) OVER (PARTITION BY {person}, product_id ORDER BY created_at, id)"
+    return f"epoch_us(created_at) - epoch_us({previous}) < 30.5 * {DAY}"
+
+
+REPEAT_RULE_ACCURACY = " UNION ALL ".join(
+    f"""
+    SELECT '{rule}' AS person_rule, count(*) AS audited_count,
+           count(*) FILTER (is_true) AS true_count, count(*) FILTER (is_flagged) AS flagged_count,
+           count(*) FILTER (is_true AND is_flagged) AS hit_count,
+           hit_count / nullif(flagged_count, 0) AS precision_rate,
+           hit_count / nullif(true_count, 0) AS recall_rate
+    FROM (
+        SELECT id, {_follows("chart_id")} AS is_true
+        FROM requests JOIN chart_audit ON request_id = id
+    )
+    LEFT JOIN (
+        SELECT id, {_follows(person)} AS is_flagged
+        FROM ({NAMED}) LEFT JOIN ({NEAR_NAME_CLUSTERS}) ON request_id = id
+    ) USING (id)
+    """
+    for rule, person in {
+        "name": "first_key, last_key",
+        "name_dob": "first_key, last_key, dob",
+        "near_name": "cluster_id, if(dob IS NULL, [first_key, last_key], NULL)",
+    }.items()
+)

@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from repeatscan.operators import lookups
 from repeatscan.operators.detection import find_candidates
-from repeatscan.queries import detection, follow_ups, history, quality, reports
+from repeatscan.queries import detection, follow_ups, history, linkage, quality, reports
+from repeatscan.queries.reports_sql import DAILY_REPORT
 from repeatscan.sources.tables import read_table
-from tests.support import plan_of, session_settings
+from tests.support import assert_matches_sql, plan_of, session_settings, shuffles
 
 
 @pytest.fixture(autouse=True)
@@ -31,16 +33,47 @@ def test_dates_far_apart_do_not_scan_what_lies_between(spark, sample_dir):
     assert "Or(And(GreaterThan(created_at," in plan
 
 
-def test_the_report_parses_once_and_has_no_nested_loops_or_python(spark, sample_dir, monkeypatch):
-    plans, write = [], DataFrameWriter.parquet
+@pytest.fixture
+def written(monkeypatch):
+    """Every DataFrame that is written as Parquet, as intermediate tables are."""
+    frames, write = [], DataFrameWriter.parquet
 
     def record_and_write(writer, path):
-        plans.append(plan_of(writer._df))
+        frames.append(writer._df)
         write(writer, path)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
-    final = plan_of(reports.daily_report(spark, sample_dir))
-    everything = "\n".join([*plans, final])
+    return frames
+
+
+def test_a_large_report_shuffles_no_json_and_no_other_history(
+    spark, sample_dir, written, monkeypatch
+):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_IDS", 0)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(reports.daily_report(spark, sample_dir), sample_dir, DAILY_REPORT)
+        second_pass = detection.repeat_requests(spark, sample_dir)
+        found = [shuffle for frame in [*written, second_pass] for shuffle in shuffles(frame)]
+    assert not [columns for columns, _ in found if "data" in columns]
+    for source in ("patches", "lab_orders", "kits", "samples"):
+        first_shuffle = min((plan for _, plan in found if f"/{source}.parquet" in plan), key=len)
+        assert re.search(r"BroadcastHashJoin .*_block.*LeftSemi", first_shuffle)
+
+
+def test_near_names_build_their_patterns_and_labels_once(spark, sample_dir, written):
+    pairs = plan_of(linkage.near_name_pairs(spark, sample_dir))
+    assert pairs.count("FileScan") == 3 and "Generate" not in pairs
+
+    written.clear()
+    repeats = linkage.repeats_by_near_name(spark, sample_dir)
+    plans = "\n".join(map(plan_of, [*written, repeats]))
+    scans = re.findall(r"FileScan.*requests\.parquet.*", plans)
+    assert len(scans) == 4 and all("GreaterThan(created_at," in scan for scan in scans)
+
+
+def test_the_report_parses_once_and_has_no_nested_loops_or_python(spark, sample_dir, written):
+    final = reports.daily_report(spark, sample_dir)
+    everything = "\n".join(map(plan_of, [*written, final]))
     assert not re.search("NestedLoop|Cartesian|Python|SinglePartition", everything)
     assert everything.count("parseJson") == 1
     (patch_scan,) = re.findall(r"FileScan.*patches\.parquet.*", everything)
