@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repeatscan.functions.documents import STATUS
-from repeatscan.functions.utc import days_between, seconds_between
+from repeatscan.functions.utc import days_between, seconds_between, utc_date
 from repeatscan.operators.history import PatchHistory
 from repeatscan.operators.lookups import lookup
 from repeatscan.operators.orders import Orders
@@ -26,6 +26,7 @@ from repeatscan.operators.windows import (
     nearest_later,
 )
 from repeatscan.settings import RepeatRule
+from repeatscan.storage.scratch import materialize
 
 COMPARED_FIELDS = (
     "first_name",
@@ -167,3 +168,36 @@ def status_when_repeated(timeline: Timeline, history: PatchHistory) -> DataFrame
     return follow_ups.join(newest, "request_id", "left").select(
         "request_id", "previous_id", "patch.previous_status", "patch.status_at"
     )
+
+
+def tests_ordered_again(
+    requests: DataFrame, history: PatchHistory, repeats: DataFrame, rule: RepeatRule = RepeatRule()
+) -> DataFrame:
+    """Per request and test that follows the same test of the same person, in any product.
+
+    ``reported`` tells whether ``repeats``, the output of ``find_repeats``, has both requests on the
+    later one's date.
+    """
+    tests = history.entries().dropna(subset="test").select("request_id", "test").distinct()
+    named = named_requests(without_names(requests, rule.placeholder_names))
+    own = list(dict.fromkeys(["request_id", "created_at", *rule.group]))
+    ordered = materialize(named.select(*own).join(tests, "request_id"))
+    windows = GroupWindows(ordered, [*rule.person, "test"], ["created_at", "request_id"])
+    previous = nearest_earlier(F.struct("request_id", "created_at", "product_id"))
+    again = windows.add(ordered, previous=previous).select(
+        "request_id",
+        "test",
+        F.col("previous.request_id").alias("previous_id"),
+        days_between("previous.created_at", "created_at").alias("gap_days"),
+        F.col("product_id").eqNullSafe(F.col("previous.product_id")).alias("same_product"),
+        utc_date("created_at").alias("report_date"),
+    )
+    again = again.where(F.col("gap_days") <= rule.max_gap_days)
+
+    listed = materialize(repeats.select("request_id", "report_date", F.lit(True).alias("listed")))
+    flagged = again
+    for key in ("request_id", "previous_id"):
+        flags = listed.toDF(key, "report_date", f"{key}_listed")
+        flagged = flagged.join(flags, [key, "report_date"], "left")
+    reported = F.isnotnull("request_id_listed") & F.isnotnull("previous_id_listed")
+    return flagged.select(*again.drop("report_date").columns, reported.alias("reported"))

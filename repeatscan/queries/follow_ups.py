@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from repeatscan.operators import follow_ups, trends
+from repeatscan.operators.detection import find_repeats
 from repeatscan.operators.facilities import vendor_names
 from repeatscan.operators.follow_ups import Timeline
 from repeatscan.operators.history import PatchHistory
 from repeatscan.operators.orders import Orders
+from repeatscan.settings import RepeatRule
 from repeatscan.sources.tables import read_table, read_tables
 
 
@@ -69,3 +71,12 @@ def repeat_gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def facility_repeat_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a facility suddenly sent many follow-ups, as a faulty interface does."""
     return trends.facility_spikes(_timeline(spark, data_dir))
+
+
+def repeated_tests(
+    spark: SparkSession, data_dir: str, *, rule: RepeatRule = RepeatRule()
+) -> DataFrame:
+    """Single tests ordered again for one person, and whether the report showed both requests."""
+    requests, patches, products = read_tables(spark, data_dir, "requests", "patches", "products")
+    repeats = find_repeats(requests, patches, products, rule=rule)
+    return follow_ups.tests_ordered_again(requests, PatchHistory(patches), repeats, rule)

@@ -1,7 +1,8 @@
 """The results of ``queries.follow_ups`` in DuckDB SQL."""
 
+from repeatscan.queries.detection_sql import REPEATS_ALL_DATES
 from repeatscan.queries.history_sql import STATUSES
-from repeatscan.queries.shared_sql import NAMED, TIMELINE
+from repeatscan.queries.shared_sql import DAY, ENTRIES, NAMED, TIMELINE
 
 _IN_EPISODES = f"""
 SELECT *, first(id) OVER (
@@ -125,3 +126,20 @@ WHERE d.spike_date - (SELECT min(created_date) FROM ({NAMED})) >= 28 AND d.follo
 GROUP BY d.facility_id, d.spike_date, d.follow_up_count
 HAVING 7 * d.follow_up_count > prior_count
 """
+
+REPEATED_TESTS = f"""
+WITH listed AS MATERIALIZED ({REPEATS_ALL_DATES})
+SELECT t.request_id, test, previous_id, ((gap + {DAY // 2}) // {DAY})::INTEGER AS gap_days,
+       same_product, a.request_id IS NOT NULL AND b.request_id IS NOT NULL AS reported
+FROM (
+    SELECT *, lag(id) OVER w AS previous_id, micros - lag(micros) OVER w AS gap,
+           product_id IS NOT DISTINCT FROM lag(product_id) OVER w AS same_product
+    FROM ({NAMED})
+    JOIN (SELECT DISTINCT request_id, test FROM ({ENTRIES}) WHERE test IS NOT NULL)
+      ON request_id = id
+    WINDOW w AS (PARTITION BY first_key, last_key, dob, test ORDER BY micros, id)
+) t
+LEFT JOIN listed a ON a.request_id = t.request_id AND a.report_date = created_date
+LEFT JOIN listed b ON b.request_id = previous_id AND b.report_date = created_date
+WHERE gap < 30.5 * {DAY}
+"""
