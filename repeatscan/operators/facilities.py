@@ -53,7 +53,10 @@ def vendor_lists(facility_vendors: DataFrame, emr_vendors: DataFrame) -> DataFra
 
 
 def barcode_volumes(
-    requests: DataFrame, dates: Iterable[DateLike] | None, lookback_days: int
+    requests: DataFrame,
+    dates: Iterable[DateLike] | None,
+    lookback_days: int,
+    seen_from: str | None = None,
 ) -> DataFrame:
     """The distinct barcodes among each facility's named requests in each date's look-back.
 
@@ -61,13 +64,14 @@ def barcode_volumes(
 
     Args:
         dates: The report dates; ``None`` stands for those on which the facility has a request.
+        seen_from: A column with the first report date that sees each request; null for all.
 
     Returns:
         ``facility_id``, ``report_date`` and ``barcode_volume``, wherever that is not 0.
     """
     dates = None if dates is None else as_dates(dates)
     taken = lookback_requests(requests, dates, lookback_days).dropna(subset="facility_id")
-    if dates is not None and len(dates) == 1:
+    if dates is not None and len(dates) == 1 and seen_from is None:
         return (
             taken.select("facility_id", "barcode")
             .distinct()
@@ -77,7 +81,7 @@ def barcode_volumes(
 
     by_date = Window.partitionBy("facility_id").orderBy("report_date")
     levels = (
-        _volume_changes(taken, lookback_days)
+        _volume_changes(taken, lookback_days, seen_from)
         .withColumn("barcode_volume", F.sum("change").over(by_date))
         .withColumn("unchanged_until", F.date_sub(F.lead("report_date").over(by_date), 1))
         .where(F.col("barcode_volume") > 0)
@@ -91,7 +95,7 @@ def barcode_volumes(
     return levels.select("facility_id", "report_date", "barcode_volume")
 
 
-def _volume_changes(requests: DataFrame, lookback_days: int) -> DataFrame:
+def _volume_changes(requests: DataFrame, lookback_days: int, seen_from: str | None) -> DataFrame:
     """By how much each facility's volume changes on each date.
 
     A sighting makes its barcode count on a run of report dates, less those that an earlier
@@ -106,17 +110,21 @@ def _volume_changes(requests: DataFrame, lookback_days: int) -> DataFrame:
             F.lit(has_request).alias("has_request"),
         )
 
+    day = utc_date("created_at")
+    if seen_from is not None:
+        day = F.greatest(day, seen_from)
     by_day = Window.partitionBy("facility_id", "barcode").orderBy("day")
+    covered_until = F.max("expires").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
     expires = F.date_add(last_report_date(F.max("created_at"), lookback_days), 1)
     changes = F.array(
         change(F.col("starts"), 1),
-        change(F.col("expires"), -1),
+        change(F.greatest("starts", "expires"), -1),
         change(F.col("day"), 0, has_request=True),
     )
     return (
-        requests.groupBy("facility_id", "barcode", utc_date("created_at").alias("day"))
+        requests.groupBy("facility_id", "barcode", day.alias("day"))
         .agg(expires.alias("expires"))
-        .withColumn("starts", F.greatest("day", F.lag("expires").over(by_day)))
+        .withColumn("starts", F.greatest("day", covered_until))
         .select("facility_id", F.inline(changes))
         .groupBy("facility_id", "report_date")
         .agg(F.sum("change").alias("change"), F.max("has_request").alias("has_request"))

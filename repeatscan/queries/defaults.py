@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from secrets import token_hex
 
 from pyspark.sql import SparkSession
 
@@ -15,12 +16,12 @@ logger = logging.getLogger(__name__)
 REPORT_DATE = date(2024, 1, 31)
 TODAY = date(2024, 2, 15)
 
-_PUBLIC_SALT = "not-a-secret"
+_SALT_OF_THIS_PROCESS = token_hex(16)
 
 
 def name_salt(spark: SparkSession) -> str:
-    """The session's salt for name tokens, or a public one that is only fit for invented data."""
+    """The session's salt for name tokens, or else a random one that ends with this process."""
     salt = spark.conf.get(NAME_SALT_SETTING, None)
     if not salt:
-        logger.warning("%s is not set: name tokens can be guessed", NAME_SALT_SETTING)
-    return salt or _PUBLIC_SALT
+        logger.warning("%s is not set: name tokens will differ between runs", NAME_SALT_SETTING)
+    return salt or _SALT_OF_THIS_PROCESS

@@ -1,7 +1,8 @@
 """Entry points for the whole report and its sheets.
 
 Those that write take a ``folder``. Without one they use a scratch folder that lasts as long as the
-application. They return the rows as read back from what they wrote.
+application. They return the rows as read back from what they wrote. The ``salt`` behind the name
+colors is by default that of the session.
 """
 
 from __future__ import annotations
@@ -11,14 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from repeatscan.dates import DateLike
 from repeatscan.plans.report import build_report
 from repeatscan.plans.sheets import SheetFolder, present
+from repeatscan.plans.staleness import stale_dates, stale_requests
 from repeatscan.queries.defaults import REPORT_DATE, TODAY, name_salt
 from repeatscan.settings import DisplaySettings, RepeatRule, ReportSettings
-from repeatscan.sources.tables import read_sources
-from repeatscan.storage.scratch import new_folder
+from repeatscan.sources.tables import read_sources, read_tables
+from repeatscan.storage.batches import Steps
+from repeatscan.storage.scratch import materialize, new_folder
 
 
-def _sheet_folder(spark: SparkSession, folder: str | None, settings: ReportSettings) -> SheetFolder:
-    return SheetFolder(spark, folder or new_folder(spark), name_salt(spark), settings)
+def _sheet_folder(
+    spark: SparkSession, folder: str | None, salt: str | None, settings: ReportSettings
+) -> SheetFolder:
+    return SheetFolder(spark, folder or new_folder(spark), salt or name_salt(spark), settings)
 
 
 def daily_report(
@@ -73,10 +78,11 @@ def daily_report_sheet(
     month: int = REPORT_DATE.month,
     day: int = REPORT_DATE.day,
     folder: str | None = None,
+    salt: str | None = None,
     settings: ReportSettings = ReportSettings(),
 ) -> DataFrame:
     """Write one date's sheet."""
-    output = _sheet_folder(spark, folder, settings)
+    output = _sheet_folder(spark, folder, salt, settings)
     run = output.write_day(read_sources(spark, data_dir), year, month, day)
     return output.sheets.read(run.sheets).drop("report_date")
 
@@ -87,10 +93,11 @@ def daily_sheet_colors(
     *,
     report_date: DateLike = REPORT_DATE,
     folder: str | None = None,
+    salt: str | None = None,
     settings: ReportSettings = ReportSettings(),
 ) -> DataFrame:
     """Write one date's sheet and return the colors that go with its rows."""
-    output = _sheet_folder(spark, folder, settings)
+    output = _sheet_folder(spark, folder, salt, settings)
     run = output.write(read_sources(spark, data_dir), [report_date])
     return output.colors.read(run.sheets).drop("report_date")
 
@@ -103,10 +110,11 @@ def monthly_report_sheets(
     month: int = REPORT_DATE.month,
     today: DateLike | None = TODAY,
     folder: str | None = None,
+    salt: str | None = None,
     settings: ReportSettings = ReportSettings(),
 ) -> DataFrame:
     """Write a sheet for every day of a month. ``today=None`` stands for the current UTC date."""
-    output = _sheet_folder(spark, folder, settings)
+    output = _sheet_folder(spark, folder, salt, settings)
     run = output.write_month(read_sources(spark, data_dir), year, month, today)
     return output.sheets.read(run.sheets)
 
@@ -117,9 +125,32 @@ def month_to_date_sheets(
     *,
     today: DateLike | None = TODAY,
     folder: str | None = None,
+    salt: str | None = None,
     settings: ReportSettings = ReportSettings(),
 ) -> DataFrame:
     """Write this month's sheets up to yesterday. ``today=None`` stands for the current UTC date."""
-    output = _sheet_folder(spark, folder, settings)
+    output = _sheet_folder(spark, folder, salt, settings)
     run = output.write_month_to_date(read_sources(spark, data_dir), today)
     return output.sheets.read(run.sheets)
+
+
+def stale_report_dates(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    morning_hour: int = 6,
+    lookback_days: int = RepeatRule.lookback_days,
+    max_gap_days: int = RepeatRule.max_gap_days,
+    folder: str | None = None,
+) -> DataFrame:
+    """The dates whose morning-after report a rerun would change, with the requests concerned.
+
+    Each run writes the ids that were gained, lost or changed as a new step of ``stale_requests/``.
+    """
+    arrivals = read_tables(spark, data_dir, "request_arrivals", "patch_arrivals")
+    settings = ReportSettings(RepeatRule(lookback_days, max_gap_days))
+    requests = stale_requests(read_sources(spark, data_dir), *arrivals, morning_hour, settings)
+    requests = materialize(requests)
+    listed = Steps(spark, f"{folder or new_folder(spark)}/stale_requests")
+    listed.write("whole", requests.dropna(subset="change"))
+    return stale_dates(requests)

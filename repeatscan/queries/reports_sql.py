@@ -34,7 +34,8 @@ def report(dates: str, days: int = 30, keep_ties: bool = True) -> str:
     """
 
 
-def _sheets(dates: str) -> str:
+def sheets(dates: str) -> str:
+    """The rows of the written sheets for the dates that a query gives."""
     return f"""
     SELECT r.* EXCLUDE (patient_first_name, patient_last_name, clinic_id, salesforces) REPLACE (
         request_link AS id, barcode_link AS barcode, created_at_utc AS created_at,
@@ -55,9 +56,9 @@ DAILY_REPORT = _without_date(report(ONE_DATE))
 EXTENDED_RANGE_REPORT = _without_date(report(ONE_DATE, days=90))
 DAILY_REPORT_WITHOUT_TIES = _without_date(report(ONE_DATE, keep_ties=False))
 
-DAILY_REPORT_SHEET = _without_date(_sheets(ONE_DATE))
-MONTHLY_REPORT_SHEETS = _sheets(dates_between("2024-01-01", "2024-01-31"))
-MONTH_TO_DATE_SHEETS = _sheets(dates_between("2024-02-01", "2024-02-14"))
+DAILY_REPORT_SHEET = _without_date(sheets(ONE_DATE))
+MONTHLY_REPORT_SHEETS = sheets(dates_between("2024-01-01", "2024-01-31"))
+MONTH_TO_DATE_SHEETS = sheets(dates_between("2024-02-01", "2024-02-14"))
 
 DAILY_REPORT_PLAIN_VIEW = f"""
 SELECT r.* EXCLUDE (clinic_id, salesforces) REPLACE (

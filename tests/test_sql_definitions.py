@@ -13,10 +13,12 @@ from repeatscan.queries.catalog import ENTRY_POINTS
 from tests.support import assert_matches_sql, run_sql
 
 SALTED = {"name_tokens", "daily_sheet_colors"}
+# Defined by a separate report for each date, and compared with those in its own module.
+BY_DATE = {"stale_report_dates"}
 QUERIES = {
     name: (query, getattr(import_module(f"{query.__module__}_sql"), name.upper()))
     for name, query in ENTRY_POINTS.items()
-    if query.__module__ != estimates.__name__ and name not in SALTED
+    if query.__module__ != estimates.__name__ and name not in SALTED | BY_DATE
 }
 
 
