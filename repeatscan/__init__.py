@@ -2,11 +2,12 @@
 
 from repeatscan.operators.detection import find_candidates, find_repeats
 from repeatscan.plans.report import Report, build_report
-from repeatscan.plans.sheets import SheetFolder, present
+from repeatscan.plans.sheets import SheetFolder, present, sheets_from_extracts
 from repeatscan.plans.stored_repeats import StoredRepeats
 from repeatscan.plans.stored_report import StoredReport
 from repeatscan.settings import DisplaySettings, LinkAddresses, RepeatRule, ReportSettings
 from repeatscan.sources.database import read_database
+from repeatscan.sources.extract import SourceStore
 from repeatscan.sources.tables import Sources, load_sources, read_sources
 
 __all__ = [
@@ -16,6 +17,7 @@ __all__ = [
     "Report",
     "ReportSettings",
     "SheetFolder",
+    "SourceStore",
     "Sources",
     "StoredRepeats",
     "StoredReport",
@@ -26,4 +28,5 @@ __all__ = [
     "present",
     "read_database",
     "read_sources",
+    "sheets_from_extracts",
 ]

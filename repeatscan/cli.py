@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
@@ -19,10 +20,11 @@ from repeatscan.queries.catalog import ENTRY_POINTS
 from repeatscan.session import NAME_SALT_SETTING, start_session
 from repeatscan.settings import DisplaySettings, LinkAddresses, RepeatRule, ReportSettings
 from repeatscan.sources.checks import count_orphans, profile_columns
-from repeatscan.sources.extract import RequestStore
+from repeatscan.sources.extract import SourceStore
 from repeatscan.sources.tables import SchemaError, read_sources, read_tables
 from repeatscan.streaming.base import read_stream
 from repeatscan.streaming.patches import KitTransfers, PatchResends, RequestStates
+from repeatscan.streaming.report import STATIC_SOURCES, LiveReport
 from repeatscan.streaming.requests import DailyRepeats, FacilityDayCounts, FollowUpAlerts
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -35,26 +37,47 @@ _STREAM_JOBS = {
     "request-states": (RequestStates, ["patches"], []),
     "resends": (PatchResends, ["patches"], []),
     "kit-transfers": (KitTransfers, ["requests", "patches"], []),
+    "report": (LiveReport, ["requests", "patches"], STATIC_SOURCES),
 }
 
+_RULE_OPTIONS = ("lookback_days", "max_gap_days", "refined_slug", "placeholder")
+
 
 def _report_settings(args: argparse.Namespace) -> ReportSettings:
+    days = {"lookback_days": args.lookback_days, "max_gap_days": args.max_gap_days}
     rule = RepeatRule(
-        args.lookback_days,
-        args.max_gap_days,
+        **{name: value for name, value in days.items() if value is not None},
         refined_slug=args.refined_slug,
         placeholder_names=tuple(map(tuple, args.placeholder or ())),
     )
     return ReportSettings(rule, args.ties, args.strict_json, args.transfer_endpoint)
 
 
-def _sheet_folder(spark: SparkSession, args: argparse.Namespace) -> SheetFolder:
+def _options_for(target: Callable[..., object], args: argparse.Namespace) -> dict[str, object]:
+    """The report options that were given, in the form that a query or a job takes them."""
+    defaults, takes = vars(_report_options().parse_args([])), inspect.signature(target).parameters
+    given = {name: value for name in defaults if (value := getattr(args, name)) != defaults[name]}
+    if given and "settings" in takes:
+        return {"settings": _report_settings(args)}
+    if "rule" in takes:
+        given = {name: value for name, value in given.items() if name not in _RULE_OPTIONS}
+        given["rule"] = _report_settings(args).rule
+    if unusable := sorted(given.keys() - takes.keys()):
+        raise SystemExit(f"--{unusable[0].replace('_', '-')} does not apply to {target.__name__}")
+    return given
+
+
+def _secret_salt(spark: SparkSession) -> str:
     salt = spark.conf.get(NAME_SALT_SETTING, None)
     if not salt:
-        raise SystemExit(f"set {NAME_SALT_SETTING} to a secret before writing sheets")
+        raise SystemExit(f"set {NAME_SALT_SETTING} to a secret before writing sheets or tokens")
+    return salt
+
+
+def _sheet_folder(spark: SparkSession, args: argparse.Namespace) -> SheetFolder:
     links = {link.name: getattr(args, f"{link.name}_url") for link in fields(LinkAddresses)}
     display = DisplaySettings(not args.no_links, args.show_initials, LinkAddresses(**links))
-    return SheetFolder(spark, args.out, salt, _report_settings(args), display)
+    return SheetFolder(spark, args.out, _secret_salt(spark), _report_settings(args), display)
 
 
 def _print_run(run: SheetRun) -> None:
@@ -102,7 +125,10 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run any entry point of repeatscan.queries and write its rows to a new Parquet folder."""
-    ENTRY_POINTS[args.name](spark, args.data, **dict(args.parameters)).write.parquet(args.out)
+    query, parameters = ENTRY_POINTS[args.name], dict(args.parameters)
+    if "salt" in inspect.signature(query).parameters:
+        parameters["salt"] = _secret_salt(spark)
+    query(spark, args.data, **_options_for(query, args) | parameters).write.parquet(args.out)
 
 
 def _parameter(text: str) -> tuple[str, object]:
@@ -115,8 +141,8 @@ def _parameter(text: str) -> tuple[str, object]:
 
 
 def _load_extract(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the CSV files of requests in the data folder, setting unreadable records aside."""
-    store = RequestStore(spark, args.out)
+    """Load CSV files, in one subfolder per table, into tables that all other commands can read."""
+    store = SourceStore(spark, args.out)
     store.load(args.data)
     print(f"{store.requests().count()} request(s) stored, {store.quarantine().count()} set aside")
 
@@ -124,7 +150,8 @@ def _load_extract(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current while files land in the folders of the source tables."""
     job_type, streamed, static = _STREAM_JOBS[args.job]
-    job = job_type(spark, args.out, *read_tables(spark, args.data, *static))
+    tables = read_tables(spark, args.data, *static)
+    job = job_type(spark, args.out, *tables, **_options_for(job_type, args))
     streams = [
         read_stream(spark, f"{args.data}/{name}.parquet", name, args.max_files) for name in streamed
     ]
@@ -134,8 +161,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def _report_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     add = options.add_argument
-    add("--lookback-days", type=int, default=RepeatRule.lookback_days, help="days to search back")
-    add("--max-gap-days", type=int, default=RepeatRule.max_gap_days, help="largest gap in a group")
+    add("--lookback-days", type=int, help="days to search back, usually 30")
+    add("--max-gap-days", type=int, help="largest gap in a group, usually 30")
     add("--refined-slug", default=RepeatRule.refined_slug, help="product matched on its tests too")
     add("--placeholder", nargs=2, action="append", help="a first and last name to leave out")
     add("--transfer-endpoint", default=ReportSettings.transfer_endpoint, help="moves a kit")
@@ -181,11 +208,11 @@ def build_parser() -> argparse.ArgumentParser:
     add("first")
     add("last")
     command("check", _check, writes=False)
-    add = command("query", _query)
+    add = command("query", _query, _report_options())
     add("name", choices=ENTRY_POINTS, metavar="name", help="see docs/queries.md")
     add("parameters", type=_parameter, nargs="*", help="such as report_date=2024-01-31 or top=10")
     command("load-extract", _load_extract)
-    add = command("stream", _stream)
+    add = command("stream", _stream, _report_options())
     add("job", choices=_STREAM_JOBS)
     add("--every", help='such as "5 minutes"; without it the job catches up and stops')
     add("--max-files", type=int, help="most files per table in one batch")

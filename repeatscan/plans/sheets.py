@@ -22,7 +22,8 @@ from repeatscan.operators.display import link_formulas
 from repeatscan.plans.report import REPORT_SCHEMA, build_report
 from repeatscan.session import run_together
 from repeatscan.settings import DisplaySettings, ReportSettings
-from repeatscan.sources.tables import Sources
+from repeatscan.sources.extract import SourceStore
+from repeatscan.sources.tables import Sources, read_sources
 from repeatscan.storage.dated import DatedTable
 from repeatscan.storage.files import no_rows
 from repeatscan.storage.scratch import scratch_scope
@@ -141,3 +142,26 @@ class SheetFolder:
 
     def _render(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         return present(rows, self._display), row_colors(rows, self._salt, self._display)
+
+
+def sheets_from_extracts(
+    spark: SparkSession,
+    deliveries: Iterable[str],
+    dates: Iterable[DateLike],
+    folder: str,
+    salt: str,
+    settings: ReportSettings = ReportSettings(),
+) -> SheetFolder:
+    """The whole run: load folders of CSV extracts in turn, and write the sheets of some dates.
+
+    The typed tables go to ``store/`` in the folder, and the sheets are made from them alone.
+
+    Args:
+        dates: One day, the ``month_dates`` of a month, or any others.
+        settings: Its rule holds the look-back and the largest gap.
+    """
+    for delivery in deliveries:
+        SourceStore(spark, f"{folder}/store").load(delivery)
+    output = SheetFolder(spark, folder, salt, settings)
+    output.write(read_sources(spark, f"{folder}/store"), dates)
+    return output

@@ -1,7 +1,10 @@
-"""Loading CSV extracts of requests into a typed table, setting unreadable records aside."""
+"""Loading CSV extracts of the sources into typed tables, setting unreadable records aside."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,90 +12,136 @@ from pyspark.sql.types import StructType
 from repeatscan.functions.utc import utc_date
 from repeatscan.operators.lookups import lookup, restrict
 from repeatscan.session import prepare, run_together, shuffle_partitions
-from repeatscan.sources.schemas import DATE, SCHEMAS, TEXT, columns
+from repeatscan.sources.schemas import DATE, REQUIRED_COLUMNS, SCHEMAS, TEXT, columns
 from repeatscan.storage import csv_files
-from repeatscan.storage.files import read_parquet_or_nothing
+from repeatscan.storage.batches import Steps
+from repeatscan.storage.files import exists, has_files, no_rows, read_parquet_or_nothing
 from repeatscan.storage.scratch import materialize, scratch_scope
 
-_REQUESTS = SCHEMAS["requests"]
-_REQUIRED = ("id", "uuid", "created_at")
-_TABLE_SCHEMA = StructType([*_REQUESTS, *columns(created_date=DATE)])
-_QUARANTINE_SCHEMA = columns(source_file=TEXT, raw_record=TEXT, reason=TEXT)
+# The tables whose extracts hold some of the rows. An extract of any other holds the whole table.
+_ACCUMULATING = ("requests", "patches")
+_QUARANTINE_SCHEMA = columns(table_name=TEXT, source_file=TEXT, raw_record=TEXT, reason=TEXT)
+
 
+class SourceStore:
+    """A folder of source tables that ``read_sources`` can open, and their ``quarantine/``.
 
-class RequestStore:
-    """A folder with loaded ``requests/``, one partition per creation date, and ``quarantine/``."""
+    Requests and patches accumulate, one row per id, and requests have one partition per UTC
+    ``created_date``. Each other table is replaced by writing a new version beside the old ones, so
+    a report that is running, or a load that fails, never sees half a table. Nothing is deleted.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = prepare(spark)
-        self._table = f"{folder}/requests"
+        self._folder = folder
         self._quarantine = f"{folder}/quarantine"
 
     def requests(self) -> DataFrame:
         """The loaded requests with their UTC ``created_date``."""
-        return read_parquet_or_nothing(self._spark, self._table, _TABLE_SCHEMA)
+        schema = StructType([*SCHEMAS["requests"], *columns(created_date=DATE)])
+        return read_parquet_or_nothing(self._spark, self._path("requests"), schema)
 
     def quarantine(self) -> DataFrame:
-        """The records that could not be loaded: ``source_file``, ``raw_record`` and ``reason``."""
+        """What was not loaded: ``table_name``, ``source_file``, ``raw_record`` and ``reason``."""
         return read_parquet_or_nothing(self._spark, self._quarantine, _QUARANTINE_SCHEMA)
 
-    def load(self, extract: str) -> None:
-        """Load CSV files in the dialect of ``csv_files``.
+    def load(self, delivery: str) -> None:
+        """Load a folder with one subfolder of CSV files per table, or else files of requests.
 
-        Requests whose id is stored already are skipped, as are records already in quarantine, so
-        a load can be repeated or restarted after a failure.
+        The dialect is that of ``csv_files``. Files may overlap with each other and with earlier
+        deliveries. Of records that share an id and differ, the stored one or else one by its hash
+        stays, and the others go to quarantine. So a load can be repeated, or restarted after a
+        failure. A header that lacks a column fails the load before anything is stored.
         """
+        extracts = {name: f"{delivery}/{name}" for name in SCHEMAS}
+        present = {name: path for name, path in extracts.items() if exists(self._spark, path)}
         with scratch_scope(self._spark):
-            records = materialize(self._read(extract))
-            run_together(
-                self._spark,
-                lambda: self._add_requests(records.where(F.isnull("reason"))),
-                lambda: self._set_aside(records.dropna(subset="reason")),
-            )
-
-    def _read(self, extract: str) -> DataFrame:
-        records = (
-            self._spark.read.schema(StructType([*_REQUESTS, *columns(raw_record=TEXT)]))
+            self._load(present or {"requests": delivery})
+
+    def _load(self, extracts: Mapping[str, str]) -> None:
+        spark = self._spark
+        tables = run_together(spark, *(partial(self._read, *pair) for pair in extracts.items()))
+        rejects = run_together(spark, *(partial(self._add, *own) for own in zip(extracts, tables)))
+        key = ["source_file", "raw_record"]
+        known = self.quarantine().select(*key).distinct()
+        unseen = lookup(reduce(DataFrame.union, rejects), known, key, "left_anti")
+        unseen.write.mode("append").parquet(self._quarantine)
+
+    def _path(self, name: str) -> str:
+        return f"{self._folder}/{name}.parquet"
+
+    def _read(self, name: str, extract: str) -> DataFrame:
+        return materialize(
+            self._spark.read.schema(StructType([*SCHEMAS[name], *columns(raw_record=TEXT)]))
             .options(columnNameOfCorruptRecord="raw_record", **csv_files.read_options())
             .csv(extract)
-            .withColumns({"source_file": F.col("_metadata.file_path"), "reason": _reason()})
+            .withColumns({"source_file": F.col("_metadata.file_path"), "reason": _reason(name)})
         )
-        # Spark keeps the text only of records that it could not parse.
-        rewritten = F.to_csv(F.struct(*_REQUESTS.names), csv_files.WRITE_OPTIONS)
-        raw_record = F.coalesce("raw_record", F.when(F.isnotnull("reason"), rewritten))
-        return records.withColumn("raw_record", raw_record)
 
-    def _add_requests(self, readable: DataFrame) -> None:
-        stored_ids = restrict(self.requests().select("id"), readable.select("id"))
+    def _add(self, name: str, records: DataFrame) -> DataFrame:
+        """Store the readable records of a table, and return the others."""
+        fields = SCHEMAS[name].names
+        readable, rejected = records.where(F.isnull("reason")), records.dropna(subset="reason")
+        if name in _ACCUMULATING:
+            rejected = rejected.union(self._accumulate(name, readable))
+        else:
+            Steps(self._spark, self._path(name)).write("whole", readable.select(*fields))
+        # Spark keeps the text only of records that it could not parse.
+        raw_record = F.coalesce("raw_record", F.to_csv(F.struct(*fields), csv_files.WRITE_OPTIONS))
+        described = rejected.select(F.lit(name), "source_file", raw_record, "reason")
+        return described.toDF(*_QUARANTINE_SCHEMA.names)
+
+    def _accumulate(self, name: str, readable: DataFrame) -> DataFrame:
+        """Append one row for each new id, and return the records that contradict a stored row."""
+        schema, path = SCHEMAS[name], self._path(name)
+        digest = F.xxhash64(*schema.names, *map(F.isnull, schema.names)).alias("digest")
+        stored = restrict(read_parquet_or_nothing(self._spark, path, schema), readable.select("id"))
+        old, new = (
+            rows.select("id", F.struct(F.lit(is_new).alias("is_new"), digest).alias("own"))
+            for rows, is_new in ((stored, False), (readable, True))
+        )
+        kept = materialize(old.union(new).groupBy("id").agg(F.min("own").alias("kept")))
+        judged, agrees = lookup(readable, kept, "id"), digest == F.col("kept.digest")
+
+        fresh = judged.where(agrees & F.col("kept.is_new")).select(*schema.names).distinct()
+        if name == "requests":
+            self._append_by_date(fresh)
+        else:
+            # Files of narrow id ranges let a report skip the patches of other requests.
+            by_request = fresh.repartitionByRange("request_id", "id")
+            by_request.sortWithinPartitions("request_id", "id").write.mode("append").parquet(path)
+        reason = F.lit("another record has this id")
+        return judged.where(~agrees).withColumn("reason", reason).select(*readable.columns)
+
+    def _append_by_date(self, requests: DataFrame) -> None:
+        path = self._path("requests")
         # Ranges of time give each task few dates to write, and spread a busy date over several.
         (
-            readable.join(stored_ids, "id", "left_anti")
-            .select(*_REQUESTS.names, utc_date("created_at").alias("created_date"))
+            requests.withColumn("created_date", utc_date("created_at"))
             .repartitionByRange(shuffle_partitions(self._spark), "created_at", "id")
             .write.mode("append")
             .partitionBy("created_date")
-            .parquet(self._table)
+            .parquet(path)
         )
-
-    def _set_aside(self, unreadable: DataFrame) -> None:
-        key = ["source_file", "raw_record"]
-        unseen = lookup(unreadable, self.quarantine().select(*key).distinct(), key, "left_anti")
-        unseen.select(*_QUARANTINE_SCHEMA.names).write.mode("append").parquet(self._quarantine)
+        if not has_files(self._spark, path, "created_date=*"):
+            # Readers take the schema from a file, so even an empty table needs one.
+            nothing = no_rows(self._spark, SCHEMAS["requests"])
+            nothing.write.parquet(f"{path}/created_date=1970-01-01")
 
 
-def _reason() -> Column:
-    """Why a record cannot be loaded; null if it can."""
-    as_text = ", ".join(f"{name} string" for name in _REQUESTS.names)
+def _reason(name: str) -> Column:
+    """Why a record of a table cannot be loaded; null if it can."""
+    as_text = ", ".join(f"{column} string" for column in SCHEMAS[name].names)
     texts = F.from_csv("raw_record", as_text, csv_files.read_options())
     misfits = [
         F.when(
             texts[field.name].isNotNull() & F.isnull(field.name),
             f"{field.name} is not a {field.dataType.simpleString()}",
         )
-        for field in _REQUESTS
+        for field in SCHEMAS[name]
         if field.dataType != TEXT
     ]
-    gaps = [F.when(F.isnull(name), f"{name} is missing") for name in _REQUIRED]
+    gaps = [F.when(F.isnull(column), f"{column} is missing") for column in REQUIRED_COLUMNS[name]]
 
     def listed(problems: list[Column]) -> Column:
         return F.nullif(F.concat_ws("; ", *problems), F.lit(""))

@@ -5,10 +5,22 @@ import pyarrow.parquet as pq
 import pytest
 
 from repeatscan.cli import main
+from repeatscan.operators.detection import find_candidates
 from repeatscan.session import NAME_SALT_SETTING
+from repeatscan.sources.tables import read_sources
 from repeatscan.storage import csv_files
 from repeatscan.streaming.requests import FollowUpAlerts
-from tests.support import PRODUCTS, patch, request, session_settings, table, tuples, write_tables
+from tests.support import (
+    PRODUCTS,
+    patch,
+    plan_of,
+    request,
+    session_settings,
+    table,
+    tuples,
+    write_extracts,
+    write_tables,
+)
 
 REQUESTS = [request(1, "2024-01-20 10:00"), request(2)]
 
@@ -81,3 +93,36 @@ def test_stream_catches_up_and_stops(spark, tmp_path):
     table(spark, "requests", REQUESTS).write.parquet(f"{tmp_path}/requests.parquet")
     main(["stream", "alerts", "--data", str(tmp_path), "--out", f"{tmp_path}/out"])
     assert tuples(FollowUpAlerts(spark, f"{tmp_path}/out").read()) == [(2, 1, 11)]
+
+
+def test_query_and_stream_take_the_search_range(spark, tmp_path):
+    write_tables(tmp_path, requests=[request(1, "2023-12-01"), request(2)], products=PRODUCTS)
+    spark.read.parquet(f"{tmp_path}/requests.parquet").write.save(f"{tmp_path}/in/requests.parquet")
+    longer = ["--lookback-days", "90", "--max-gap-days", "90"]
+    for out, options, found in [(tmp_path / "a", [], 0), (tmp_path / "b", longer, 1)]:
+        main(["query", "repeat_requests", *options, "--data", str(tmp_path), "--out", f"{out}/q"])
+        assert spark.read.parquet(f"{out}/q").count() == 2 * found
+        main(["stream", "alerts", *options, "--data", f"{tmp_path}/in", "--out", f"{out}/s"])
+        assert FollowUpAlerts(spark, f"{out}/s").read().count() == found
+
+
+def test_an_option_that_a_query_cannot_use_is_refused(folders):
+    with pytest.raises(SystemExit, match="--max-gap-days does not apply to latest_status"):
+        main(["query", "latest_status", "--max-gap-days", "7", *folders])
+
+
+@pytest.mark.parametrize("name", ["name_tokens", "daily_report_sheet"])
+def test_query_writes_no_tokens_without_a_salt(spark, tmp_path, name):
+    with pytest.raises(SystemExit, match=NAME_SALT_SETTING):
+        main(["query", name, "--data", str(tmp_path), "--out", f"{tmp_path}/out"])
+
+
+def test_loaded_extracts_feed_the_days_sheet(spark, folders, tmp_path):
+    lab, store = read_sources(spark, tmp_path), f"{tmp_path}/store"
+    delivery = write_extracts(tmp_path / "delivery", **vars(lab))
+    main(["load-extract", "--data", delivery, "--out", store])
+    main(["day", "2024-01-31", "--data", store, *folders[2:]])
+    (sheet,) = (tmp_path / "out/sheets/report_date=2024-01-31").glob("part-*.csv")
+    assert len(sheet.read_text().splitlines()) == 3
+    first_pass = find_candidates(read_sources(spark, store).requests, ["2024-01-31"])
+    assert "PartitionFilters: [isnotnull(created_date" in plan_of(first_pass)

@@ -1,16 +1,17 @@
 """Reading sources against their schemas, and loading CSV extracts."""
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
-from repeatscan.operators.detection import lookback_gaps
+from repeatscan.operators.detection import find_candidates, lookback_gaps
 from repeatscan.sources.database import read_database
-from repeatscan.sources.extract import RequestStore
+from repeatscan.sources.extract import SourceStore
 from repeatscan.sources.schemas import SCHEMAS
-from repeatscan.sources.tables import SchemaError, conform, load_sources, read_table
+from repeatscan.sources.tables import SchemaError, conform, load_sources, read_sources, read_table
 from repeatscan.storage import csv_files
-from tests.support import assert_same_rows, plan_of, request, table, tuples
+from tests.support import assert_same_rows, plan_of, request, table, tuples, write_extracts
 
 HEADER = ",".join(SCHEMAS["requests"].names)
 TRYING_TEXTS = [None, "", " ", " a ", '"', '""', "a\\", '\\"', "a,b", "a\nb", "a\r\nb", "\r", "#"]
@@ -63,21 +64,21 @@ def test_every_value_survives_an_extract_and_a_second_load_adds_nothing(spark, t
     ]
     requests = table(spark, "requests", rows)
     requests.write.options(**csv_files.WRITE_OPTIONS).csv(f"{tmp_path}/extract")
-    store = RequestStore(spark, tmp_path)
+    store = SourceStore(spark, tmp_path)
     for _ in range(2):
         store.load(f"{tmp_path}/extract")
         assert_same_rows(store.requests().drop("created_date"), requests)
     assert store.quarantine().count() == 0
-    partitions = sorted(path.name for path in (tmp_path / "requests").glob("created_date=*"))
+    partitions = sorted(path.name for path in (tmp_path / "requests.parquet").glob("created_date=*"))
     assert partitions == [f"created_date=2024-01-0{day}" for day in (1, 2, 3)]
 
 
 def test_a_search_of_the_loaded_table_opens_only_its_lookback(spark, awkward_dir, tmp_path):
     requests = read_table(spark, awkward_dir, "requests")
     requests.write.options(**csv_files.WRITE_OPTIONS).csv(f"{tmp_path}/extract")
-    store = RequestStore(spark, tmp_path)
+    store = SourceStore(spark, tmp_path)
     store.load(f"{tmp_path}/extract")
-    gaps = lookback_gaps(store.requests(), "2024-01-31")
+    gaps = lookback_gaps(read_table(spark, tmp_path, "requests"), "2024-01-31")
     assert "PartitionFilters: [isnotnull(created_date" in plan_of(gaps)
     assert_same_rows(gaps, lookback_gaps(requests, "2024-01-31"))
 
@@ -94,10 +95,46 @@ def test_unreadable_records_are_set_aside_with_a_reason(spark, tmp_path):
     }
     lines = [HEADER, good, *reasons, "4,u4,Ann"]
     (tmp_path / "extract.csv").write_text("\n".join(lines) + "\n")
-    store = RequestStore(spark, tmp_path / "store")
+    store = SourceStore(spark, tmp_path / "store")
     for _ in range(2):
         store.load(f"{tmp_path}/extract.csv")
         assert tuples(store.requests(), "id") == [(1,)]
         assert store.quarantine().count() == len(lines) - 2
     assert dict(tuples(store.quarantine(), "raw_record", "reason")) == reasons
     assert store.quarantine().where(~F.col("source_file").endswith("extract.csv")).count() == 0
+
+
+def test_overlapping_files_give_one_row_per_id_and_no_false_repeats(spark, tmp_path):
+    first, second = request(1), request(2, last_name="Ray")
+    for rows in ([first, second], [first, second, {**second, "barcode": "other"}]):
+        write_extracts(tmp_path / "one", requests=table(spark, "requests", rows))
+    write_extracts(tmp_path / "two", requests=table(spark, "requests", [{**first, "uuid": "new"}]))
+    store = SourceStore(spark, tmp_path / "store")
+    for delivery in ("one", "two", "one"):
+        store.load(f"{tmp_path}/{delivery}")
+    assert sorted(tuples(store.requests(), "id", "uuid")) == [(1, "u1"), (2, "u2")]
+    assert find_candidates(store.requests()).count() == 0
+    assert set(tuples(store.quarantine(), F.left("raw_record", F.lit(1)), "reason")) == {
+        (request_id, "another record has this id") for request_id in "12"
+    }
+
+
+def test_all_twelve_tables_survive_two_deliveries(spark, awkward_dir, tmp_path):
+    lab, store = read_sources(spark, awkward_dir), SourceStore(spark, tmp_path / "store")
+    whole = {name: lab[name] for name in SCHEMAS}
+    early = {"patches": lab.patches.where("id < 2000"), "samples": lab.samples.union(lab.samples)}
+    late = {"patches": lab.patches.where("id > 1000")}
+    for number, own in enumerate([early, late]):
+        store.load(write_extracts(tmp_path / str(number), **whole | own))
+    loaded = read_sources(spark, tmp_path / "store")
+    for name in SCHEMAS:
+        assert_same_rows(loaded[name].drop("created_date"), lab[name])
+    assert store.quarantine().count() == 0
+
+
+def test_a_missing_column_fails_a_load_before_anything_is_stored(spark, tmp_path):
+    requests, kits = table(spark, "requests", [request(1)]), spark.range(1)
+    delivery = write_extracts(tmp_path / "delivery", requests=requests, kits=kits)
+    with pytest.raises(Py4JJavaError, match="CSV header"):
+        SourceStore(spark, tmp_path / "store").load(delivery)
+    assert not (tmp_path / "store").exists()
