@@ -12,12 +12,11 @@ and minus infinity otherwise, and the same pass gives the same ids as the ``sent
 
 from __future__ import annotations
 
-import re
-from array import array
 from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 from math import inf
 from pathlib import Path
 
@@ -33,14 +32,14 @@ from repeatscan.llm import ragged
 from repeatscan.llm.texts import map_texts
 
 _SPACE_MARK = "▁"
-_WORD = re.compile(f"{_SPACE_MARK}*[^{_SPACE_MARK}]+|{_SPACE_MARK}+")
 
 # How far below its rarest piece a unigram model scores a character that it does not know.
 _UNKNOWN_PENALTY = 10.0
 
-# A task remembers this many words and pairs of pieces, and no word longer than this.
+# A task remembers the scores of this many pairs of pieces.
 _CACHE_ENTRIES = 1 << 18
-_CACHED_WORD_LENGTH = 64
+# Pairs of characters are hashed to this many bits. A collision only leaves a segment longer.
+_PAIR_BITS = 22
 
 # Undecodable bytes, as "surrogateescape" gives them, each to one replacement character.
 _REPLACEMENTS = dict.fromkeys(range(0xDC80, 0xDD00), 0xFFFD)
@@ -59,7 +58,7 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text") -> DataF
         ValueError: For other types of model, and for user-defined or unused pieces.
     """
     model = read_piece_model(model_file)
-    ids = map_texts(text, lambda: PieceEncoder(model).encode, "array<int>")
+    ids = map_texts(text, lambda: PieceEncoder(model).encode, "array<int>", 4 << 20)
     return docs.withColumn("piece_ids", ids).withColumn(
         "n_pieces", F.size("piece_ids").cast("long")
     )
@@ -189,63 +188,87 @@ class PieceEncoder:
             self._step_score = lru_cache(_CACHE_ENTRIES)(self._merge_score)
         else:
             self._step_score = self._unigram_score
-        # If no piece reaches into a second word, each word's best path can be reused.
-        self._by_words = all(map(_WORD.fullmatch, self._scores))
-        self._known_words: dict[str, bytes] = {}
+
+        self._inside_a_piece = np.zeros(1 << _PAIR_BITS, bool)
+        pairs = _code_points("".join(a + b for piece in model.scores for a, b in pairwise(piece)))
+        self._inside_a_piece[_pair_slots(pairs[0::2], pairs[1::2])] = True
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The piece ids of each text."""
-        known, packed = self._known_words, []
-        for text in map(self._normalize, texts.to_pylist()):
-            words = _WORD.findall(text) if self._by_words else [text]
-            packed.append(b"".join([known.get(word) or self._learn(word) for word in words]))
-        offsets = ragged.offsets_of(np.fromiter(map(len, packed), np.int64) // 4)
-        return ragged.to_lists(np.frombuffer(b"".join(packed), np.int32), offsets)
-
-    def _learn(self, word: str) -> bytes:
-        model, ids = self._model, array("i")
-        for piece in self._best_path(word):
-            if piece in self._scores:
+        """The piece ids of each text.
+
+        Every path passes between two characters that stand together in no piece. The texts are cut
+        there, mostly into words, and each distinct segment is solved once.
+        """
+        normalized = [self._normalize(text) for text in texts.to_pylist()]
+        text_offsets = ragged.offsets_of([len(text) for text in normalized])
+        points = _code_points("".join(normalized))
+        cut = np.ones(len(points) + 1, bool)
+        cut[1:-1] = ~self._inside_a_piece[_pair_slots(points[:-1], points[1:])]
+        cut[text_offsets] = True
+        cuts = np.flatnonzero(cut)
+
+        segments = ragged.to_binary(points, cuts).dictionary_encode()
+        order = pc.sort_indices(segments.dictionary).to_numpy()
+        distinct = segments.dictionary.take(order).to_pylist()
+        paths = self._best_paths(data.decode("utf-32-le") for data in distinct)
+        solved = pa.array(paths, pa.list_(pa.int32()), size=len(distinct))
+        in_text_order = solved.take(np.argsort(order)[segments.indices.to_numpy()])
+        ids, offsets = ragged.from_lists(in_text_order)
+        offsets = offsets[np.searchsorted(cuts, text_offsets)]
+
+        # A run of unknown characters is one unknown piece.
+        unknown = ids == self._model.unknown_id
+        kept = np.append(~(unknown & np.roll(unknown, 1)), True)
+        kept[offsets] = True
+        return ragged.to_lists(ids[kept[:-1]], ragged.offsets_of(ragged.row_sums(kept, offsets)))
+
+    def _best_paths(self, segments: Iterable[str]) -> Iterator[list[int]]:
+        """The ids of each segment. The pass goes on from where it parts from the one before it."""
+        automaton, step_score, scores = self._automaton, self._step_score, self._scores
+        spelled, output = automaton.piece, automaton.output
+        # For each prefix: the best score, the last piece of that path and the automaton's state.
+        trellis, previous = [(0.0, "", 0)], ""
+        for segment in segments:
+            shared = 0
+            for own, other in zip(segment, previous):
+                if own != other:
+                    break
+                shared += 1
+            del trellis[shared + 1 :]
+            previous, state = segment, trellis[-1][2]
+
+            for character in segment[shared:]:
+                state = automaton.step(state, character)
+                top, choice = -inf, character
+                match = state if spelled[state] else output[state]
+                while match:
+                    piece = spelled[match]
+                    score, before, _ = trellis[-len(piece)]
+                    score += step_score(before, piece)
+                    if score > top:
+                        top, choice = score, piece
+                    # No step scores above 0, so a path that has lost nothing cannot be beaten.
+                    match = output[match] if top else 0
+                if character not in scores:
+                    score, before, _ = trellis[-1]
+                    score += step_score(before, character)
+                    if score > top:
+                        top, choice = score, character
+                trellis.append((top, choice, state))
+            yield self._trace_back(trellis)
+
+    def _trace_back(self, trellis: list[tuple[float, str, int]]) -> list[int]:
+        model, ids, end = self._model, [], len(trellis) - 1
+        while end:
+            piece = trellis[end][1]
+            end -= len(piece)
+            if piece in model.scores:
                 ids.append(model.ids[piece])
             elif model.byte_fallback:
-                ids.extend(model.ids[f"<0x{byte:02X}>"] for byte in piece.encode())
-            elif not ids or ids[-1] != model.unknown_id:
+                ids += [model.ids[f"<0x{byte:02X}>"] for byte in piece.encode()[::-1]]
+            else:
                 ids.append(model.unknown_id)
-        packed = ids.tobytes()
-        if len(self._known_words) >= _CACHE_ENTRIES:
-            self._known_words.clear()
-        if len(word) <= _CACHED_WORD_LENGTH:
-            self._known_words[word] = packed
-        return packed
-
-    def _best_path(self, text: str) -> list[str]:
-        automaton, step_score = self._automaton, self._step_score
-        spelled, output = automaton.piece, automaton.output
-        # For each prefix of the text, its best score and the last piece of its best path.
-        best, last, state = [0.0], [""], 0
-        for character in text:
-            state = automaton.step(state, character)
-            top, choice = -inf, character
-            match = state if spelled[state] else output[state]
-            while match:
-                piece = spelled[match]
-                score = best[-len(piece)] + step_score(last[-len(piece)], piece)
-                if score > top:
-                    top, choice = score, piece
-                # No step scores above 0, so a path that has lost nothing cannot be beaten.
-                match = output[match] if top else 0
-            if character not in self._scores:
-                score = best[-1] + step_score(last[-1], character)
-                if score > top:
-                    top, choice = score, character
-            best.append(top)
-            last.append(choice)
-
-        path, end = [], len(text)
-        while end:
-            path.append(last[end])
-            end -= len(last[end])
-        return path[::-1]
+        return ids[::-1]
 
     def _unigram_score(self, _previous: str, piece: str) -> float:
         return self._scores.get(piece, self._unknown_score)
@@ -267,6 +290,14 @@ class PieceEncoder:
         return 0.0 if symbols[-1] == piece else -inf
 
 
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def _pair_slots(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return (first * np.uint32(4099) + second) & np.uint32((1 << _PAIR_BITS) - 1)
+
+
 class PieceDecoder:
     """Decodes lists of ids by gathering and joining the pieces' bytes."""
 

@@ -56,6 +56,12 @@ def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def to_binary(values: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
+    """A ragged array as an Arrow column with the bytes of each row, which are not copied."""
+    buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets of an Arrow column of lists without nulls."""
     if isinstance(lists, pa.ChunkedArray):

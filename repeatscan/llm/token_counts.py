@@ -77,8 +77,7 @@ class TokenCounter:
     def _count_ordinary(self, texts: pa.Array) -> np.ndarray:
         data, text_offsets = b"".join(as_bytes(texts)), ragged.offsets_of(byte_lengths(texts))
         cuts = self._pre_token_offsets(data, text_offsets)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        coded = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        coded = ragged.to_binary(np.frombuffer(data, np.uint8), cuts).dictionary_encode()
         symbols = self._byte_ids[np.frombuffer(b"".join(as_bytes(coded.dictionary)), np.uint8)]
         survivors = self._merge(symbols, byte_lengths(coded.dictionary))
         first_pre_tokens = np.searchsorted(cuts, text_offsets)
