@@ -17,6 +17,8 @@ _BLOCK_TAGS = frozenset(
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose content a reader does not see as text.
 _UNSEEN_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
+# Inline elements that are cut out of their block if they are marked as furniture.
+_SMALL_TAGS = frozenset("a ins small span".split())
 # Elements and ARIA roles for the furniture of a page.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_ROLES = frozenset(
@@ -73,6 +75,7 @@ class Element:
     box: Element | None = None
     article: Element | None = None
     main: Element | None = None
+    classes: str = ""
     link: bool = False
     unseen: bool = False
     furniture: bool = False
@@ -175,6 +178,7 @@ def _child(parent: Element, tag: str, rest: str) -> Element:
     marks = _name_words(attributes) & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
 
     element = Element(tag, parent, parent.box, parent.article, parent.main)
+    element.classes = attributes.get("class", "")
     element.link = parent.link or (tag == "a" and "href" in attributes)
     element.header = marks == {"header"}
     element.furniture = bool(marks - {"header"}) or role in _FURNITURE_ROLES
@@ -195,7 +199,7 @@ def _child(parent: Element, tag: str, rest: str) -> Element:
         or tag in _UNSEEN_TAGS
         or "hidden" in attributes
         or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-        or (element.furniture and element.box is not element and element.box.tag != "pre")
+        or (element.furniture and tag in _SMALL_TAGS and element.box.tag != "pre")
     )
     return element
 

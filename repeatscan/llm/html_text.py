@@ -5,7 +5,8 @@ blocks are too short for that. In the second pass they inherit from the nearest
 either side (Pomikálek, "Removing boilerplate and duplicate content from web corpora", 2011).
 
 Markup is evidence in both passes. What a page marks as furniture is bad however well it reads, as
-reader comments do, and the edges of a marked article count as good neighbours.
+reader comments do. Where an element is marked as the article, or gathers the first pass's prose,
+its edges count as good neighbours and what lies outside it as bad.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repeatscan.llm.html_blocks import HEADINGS, Block, read_blocks
+from repeatscan.llm.html_blocks import HEADINGS, Block, Element, read_blocks
 from repeatscan.llm.texts import map_texts
 
 # The commonest function words of English, German, French and Spanish.
@@ -35,6 +36,10 @@ STOP_WORDS = frozenset(
 
 _GOOD, _LIKELY, _UNSURE, _BAD = "good", "likely", "unsure", "bad"
 
+# What a character counts as prose, and how much more it counts beside the page's headline.
+_PROSE_WEIGHTS = {_GOOD: 3, _LIKELY: 2, _UNSURE: 1, _BAD: 0}
+_HEADLINE_BONUS = 4
+
 
 @dataclass(frozen=True)
 class BlockRules:
@@ -42,7 +47,7 @@ class BlockRules:
 
     Attributes:
         max_link_density: A block with a greater share of its text in links is bad.
-        max_article_link_density: The same inside a marked article, where prose often has links.
+        max_article_link_density: The same inside an article, where prose often has links.
         short_length: A shorter block tells nothing by itself.
         long_length, high_stop_density: A block that reaches both is good.
         low_stop_density: A block that reaches this, and is not short, is likely to be good.
@@ -78,15 +83,17 @@ def extract_main_text(
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The article of one page."""
     blocks = read_blocks(html)
-    if article := _marked_article(blocks, rules):
+    article = _marked_article(blocks, rules)
+    if not article:
+        labels = [_judge(block, rules, rules.max_link_density) for block in blocks]
+        article = _gathered_article(blocks, labels)
+    if article:
         blocks, edge = article, _GOOD
         labels = [_judge(block, rules, rules.max_article_link_density) for block in blocks]
         # Here one good neighbour is enough, so that a list of links takes no prose with it.
         labels = [_LIKELY if label == _UNSURE else label for label in labels]
     else:
-        edge = _BAD
-        labels = [_judge(block, rules, rules.max_link_density) for block in blocks]
-        labels = _with_some_good(blocks, labels, rules)
+        labels, edge = _with_some_good(blocks, labels, rules), _BAD
 
     before = _nearest_decided(labels, edge)
     after = _nearest_decided(labels[::-1], edge)[::-1]
@@ -128,7 +135,7 @@ def _nearest_decided(labels: Iterable[str], edge: str) -> list[str]:
     return list(accumulate(labels, carry, initial=edge))[:-1]
 
 
-def _inherits_good(block: Block, sides: Sequence[str], homes: set) -> bool:
+def _inherits_good(block: Block, sides: Sequence[str], homes: set[Element]) -> bool:
     """The second pass, for a block that says nothing by itself.
 
     Neighbours that agree decide. Between a good and a bad one, a heading goes with what follows it,
@@ -174,12 +181,56 @@ def _marked_article(blocks: list[Block], rules: BlockRules) -> list[Block]:
     return []
 
 
-def _belongs(block: Block, kind: str, chosen: set, headed: bool) -> bool:
+def _belongs(block: Block, kind: str, chosen: set[Element], headed: bool) -> bool:
     """An article without a headline takes the one that stands outside it."""
     headline = block.element.tag == "h1" and not headed and not block.link_density
     return headline or getattr(block.element, kind) in chosen
 
 
+def _gathered_article(blocks: list[Block], labels: list[str]) -> list[Block]:
+    """The blocks within the element whose children hold the most prose, and within its like.
+
+    That sets an article apart from unmarked comments and notices, which each have an element of
+    their own. There is no such element if it would be the whole page.
+    """
+    prose: Counter[Element | None] = Counter()
+    own_blocks = Counter(block.element for block in blocks)
+    for block, label in zip(blocks, labels):
+        home = block.element if own_blocks[block.element] > 1 else block.element.parent
+        prose[home] += len(block.text) * _PROSE_WEIGHTS[label]
+    headlines = [b for b, label in zip(blocks, labels) if b.element.tag == "h1" and label != _BAD]
+    headed = {block.element.parent for block in headlines}
+
+    def merit(home: Element) -> int:
+        return prose[home] * (_HEADLINE_BONUS if {home, home.parent} & headed else 1)
+
+    best = max(filter(None, +prose), key=merit, default=None)
+    if best is None or prose[None] > prose[best]:
+        return []
+
+    def is_alike(home: Element) -> bool:
+        same = (home.parent, home.tag, home.classes) == (best.parent, best.tag, best.classes)
+        return home is best or (same and (home.tag == "section" or bool(home.classes)))
+
+    inside = {None: False} | dict.fromkeys(filter(is_alike, filter(None, +prose)), True)
+    within = [_lies_inside(block.element, inside) for block in blocks]
+    if all(within):
+        return []
+    headline = headlines[-1] if headlines and not any(map(inside.get, headed)) else None
+    chosen = (block for block, own in zip(blocks, within) if own or block is headline)
+    return [block for block in chosen if not _is_furniture(block)]
+
+
+def _lies_inside(element: Element, known: dict[Element | None, bool]) -> bool:
+    """Climb to the nearest ancestor with a known answer, and note it for all on the way."""
+    climbed = []
+    while element not in known:
+        climbed.append(element)
+        element = element.parent
+    known.update(dict.fromkeys(climbed, known[element]))
+    return known[element]
+
+
 def _with_some_good(blocks: list[Block], labels: list[str], rules: BlockRules) -> list[str]:
     """On a page without a good block, as in an unlisted language, length alone decides."""
     if _GOOD in labels:

@@ -42,6 +42,11 @@ def test_the_sample_pages_give_exactly_their_articles(spark, sample_dir):
         f'<article>{BODY}<script>a="<p>x"</script><!-- <p>y --><noscript>On</noscript></article>',
         "<article>" + BODY.replace("<p>Short", '<div class="ad">Buy</div><p>Short') + "</article>",
         "<article><header>" + BODY.replace("</h1>", "</h1><p>By A. Writer</header>") + "</article>",
+        f"<div><p>{OTHER}</div><div>{BODY}</div><div><h3>More</h3>{f'<div><p>{OTHER}</div>' * 9}",
+        f"<div>{BODY.replace('p>', 'div>')}</div><div><div><b>Ann</b><p>{OTHER}</div></div>",
+        f"<div>{BODY.replace('<p>', '').replace('</p>', '<br><br>')}</div><div>{OTHER}</div>",
+        f"<section>{BODY.replace('<h2>', '</section><section><h2>')}</section><div>{OTHER}</div>",
+        f"<ul>{LINKS}</ul><div>Buy now</div>{BODY}<div>© 2024 Site</div>",
         BODY.replace("</h1>", "</h1><article>") + f"</article><div>{OTHER}</div>",
     ],
     ids=lambda page: re.sub("[^<>]{20,}", "", page)[:40],
