@@ -69,7 +69,7 @@ def test_every_value_survives_an_extract_and_a_second_load_adds_nothing(spark, t
         store.load(f"{tmp_path}/extract")
         assert_same_rows(store.requests().drop("created_date"), requests)
     assert store.quarantine().count() == 0
-    partitions = sorted(path.name for path in (tmp_path / "requests.parquet").glob("created_date=*"))
+    partitions = sorted(path.name for path in tmp_path.glob("requests.parquet/created_date=*"))
     assert partitions == [f"created_date=2024-01-0{day}" for day in (1, 2, 3)]
 
 
