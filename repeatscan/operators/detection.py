@@ -8,8 +8,9 @@ The second pass regroups the candidates by person and *product key*, which for p
 includes the tests from the patch history, and applies the same two conditions again. Only the
 patches of candidates are ever parsed.
 
-The first pass never gathers a person's requests in one task. It counts them per half day, works on
-those counts, of which a group has a few per day however large it is, and joins the outcome back.
+Ordinary groups go through the first pass in one shuffle. A large group is never gathered in one
+task: its requests are counted per half day, the same steps run on those counts, of which it has a
+few per day, and the outcome is joined back.
 """
 
 from __future__ import annotations
@@ -99,6 +100,20 @@ def _count_periods(requests: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
+def _single_periods(requests: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The requests with the columns of ``_count_periods``, as if each were alone in its period."""
+    created_at = F.col("created_at")
+    in_order = Window.partitionBy(*group).orderBy("created_at", "request_id")
+    return requests.withColumns(
+        {
+            "period_size": F.lit(1),
+            "opened_at": created_at,
+            "newest_at": created_at,
+            "previous_at": F.lag(created_at).over(in_order),
+        }
+    )
+
+
 def _opener_gap() -> Column:
     return F.zeroifnull(days_between("previous_at", "opened_at"))
 
@@ -146,14 +161,14 @@ def _search_periods(
     A group can only be reported on a date on which it has a request. Each period is therefore
     paired with just those days of its own group that lie within a look-back ahead of it.
     """
-    reach = (max(lookback for lookback, _ in ranges) + 1) * _PERIODS_PER_DAY
-    in_order = Window.partitionBy(*group).orderBy("period")
-    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    reach, whole_group = max(lookback for lookback, _ in ranges), Window.partitionBy(*group)
     day = utc_date("newest_at")
     wanted_day = day if dates is None else F.when(is_among(day, dates), day)
-    # Most groups are a single request or have none on a wanted date, and go no further.
-    has_company = F.sum("period_size").over(whole_group) > 1
-    has_a_chance = has_company & (F.max(wanted_day).over(whole_group) >= day)
+    of_group = {
+        "has_company": F.sum("period_size").over(whole_group) > 1,
+        "group_days": F.collect_set(wanted_day).over(whole_group),
+    }
+    days_ahead = F.filter("group_days", lambda later: F.date_diff(later, "day").between(0, reach))
     range_rows = [
         F.struct(F.lit(lookback).alias("lookback_days"), F.lit(gap).alias("max_gap_days"))
         for lookback, gap in ranges
@@ -165,10 +180,9 @@ def _search_periods(
     # A gap only counts while the request before it is in the look-back too.
     too_late = (_opener_gap() > F.col("max_gap_days")) & is_seen("previous_at")
     searched = (
-        periods.withColumn("has_a_chance", has_a_chance)
-        .where("has_a_chance")
-        .withColumn("days_ahead", F.collect_set(wanted_day).over(in_order.rangeBetween(0, reach)))
-        .withColumn("report_date", F.explode("days_ahead"))
+        periods.withColumns({**of_group, "day": day})
+        .where("has_company")
+        .withColumn("report_date", F.explode(days_ahead))
         .select("*", F.inline(F.array(*range_rows)))
         .where(is_seen("newest_at"))
         .withColumn("opener_dropped", too_late)
@@ -190,8 +204,8 @@ def candidate_requests(
         dates: The report dates; ``None`` stands for every date of the history.
         ranges: Pairs of look-back and largest gap to search at once, in place of the rule's.
         details: Any of ``group_size`` and ``last_created_at``, to be told for each search.
-        prefilter: Store the outcome at once, and drop other requests at their scan before it is
-            joined back. That pays if the rows are wide and the dates few.
+        prefilter: Decide all groups on their counts, and drop other requests at the scan before the
+            outcome is joined back. That pays if the rows are wide and the dates few.
 
     Returns:
         The columns of ``named_requests`` and the array ``searches``, with the fields of ``SEARCH``
@@ -202,27 +216,44 @@ def candidate_requests(
     for lookback_days, max_gap_days in ranges:
         check_search_range(lookback_days, max_gap_days)
     taken = lookback_requests(requests, dates, max(lookback for lookback, _ in ranges))
-    taken = without_names(taken, rule.placeholder_names).withColumn("period", _period())
-
+    taken, group = without_names(taken, rule.placeholder_names), rule.group
     search = F.struct(*SEARCH, *details)
-    reported = (
-        _search_periods(_count_periods(taken, rule.group), rule.group, dates, ranges)
-        .groupBy(*rule.group, "period", "opener_id")
-        .agg(
-            F.collect_list(search).alias("searches"),
-            F.collect_list(F.when(~F.col("opener_dropped"), search)).alias("opener_searches"),
+    opener_searches = F.collect_list(F.when(~F.col("opener_dropped"), search))
+
+    def one_by_one(rows: DataFrame) -> DataFrame:
+        searched = _search_periods(_single_periods(rows, group), group, dates, ranges)
+        key = [*group, "request_id"]
+        others = [F.first(name).alias(name) for name in rows.columns if name not in key]
+        return searched.groupBy(*key).agg(opener_searches.alias("searches"), *others)
+
+    def by_counts(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("period", _period())
+        reported = (
+            _search_periods(_count_periods(rows, group), group, dates, ranges)
+            .groupBy(*group, "period", "opener_id")
+            .agg(F.collect_list(search).alias("searches"), opener_searches.alias("opener_searches"))
         )
-    )
+        return _join_back(rows, reported, [*group, "period"], prefilter)
+
+    if prefilter:
+        found = by_counts(taken)
+    elif (windows := GroupWindows(taken, group, ["request_id"])).is_sliced:
+        is_large = windows.is_large()
+        found = one_by_one(taken.where(~is_large)).unionByName(by_counts(taken.where(is_large)))
+    else:
+        found = one_by_one(taken)
+    return found.select(*taken.columns, "searches").where(F.size("searches") > 0)
+
+
+def _join_back(rows: DataFrame, reported: DataFrame, key: list[str], prefilter: bool) -> DataFrame:
+    """Give each request the searches of its period."""
     if prefilter:
-        reported, cell = materialize(reported), F.xxhash64(*rule.group, "period").alias("cell")
-        taken = restrict(taken.select("*", cell), reported.select(cell)).drop("cell")
+        reported, cell = materialize(reported), F.xxhash64(*key).alias("cell")
+        rows = restrict(rows.select("*", cell), reported.select(cell)).drop("cell")
     is_opener = F.col("request_id") == F.col("opener_id")
     searches = F.when(is_opener, F.col("opener_searches")).otherwise(F.col("searches"))
-    return (
-        lookup(taken, reported, [*rule.group, "period"], "inner", nulls_match=True)
-        .select(*taken.drop("period").columns, searches.alias("searches"))
-        .where(F.size("searches") > 0)
-    )
+    joined = lookup(rows, reported, key, "inner", nulls_match=True)
+    return joined.select(*rows.drop("period").columns, searches.alias("searches"))
 
 
 def _per_search(candidates: DataFrame) -> DataFrame:

@@ -169,6 +169,10 @@ class GroupWindows:
         """Whether any group is cut. If so, ``add`` reads the rows of those groups twice."""
         return self._cuts is not None
 
+    def is_large(self) -> Column:
+        """Whether a row belongs to a group that is cut."""
+        return self._hash.isin(self._cuts.group_hashes) if self._cuts else F.lit(False)
+
     def add(
         self, rows: DataFrame, within: Sequence[str] = (), keep_slices: bool = False, **folds: Fold
     ) -> DataFrame:

@@ -27,6 +27,11 @@ def test_the_lookback_and_the_needed_columns_reach_the_scan(spark, sample_dir):
         assert "barcode" not in scan
 
 
+def test_the_first_pass_of_ordinary_groups_is_one_scan_and_one_shuffle(spark, sample_dir):
+    plan = plan_of(find_candidates(read_table(spark, sample_dir, "requests")))
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") == 1
+
+
 def test_dates_far_apart_do_not_scan_what_lies_between(spark, sample_dir):
     requests = read_table(spark, sample_dir, "requests")
     plan = plan_of(find_candidates(requests, ["2023-11-05", "2024-02-20"]))
@@ -68,7 +73,7 @@ def test_near_names_build_their_patterns_and_labels_once(spark, sample_dir, writ
     repeats = linkage.repeats_by_near_name(spark, sample_dir)
     plans = "\n".join(map(plan_of, [*written, repeats]))
     scans = re.findall(r"FileScan.*requests\.parquet.*", plans)
-    assert len(scans) == 4 and all("GreaterThan(created_at," in scan for scan in scans)
+    assert len(scans) == 3 and all("GreaterThan(created_at," in scan for scan in scans)
 
 
 def test_the_report_parses_once_and_has_no_nested_loops_or_python(spark, sample_dir, written):
