@@ -62,19 +62,42 @@ def restrict(
         narrow: A row-wise step that makes rows smaller. It runs before any shuffle.
     """
     (key,) = ids.columns
+    count, are_few, in_range = _measure(ids)
+    rows = rows.where(in_range)
+    if are_few:
+        return narrow(rows.join(F.broadcast(ids), key, "left_semi"))
+    wanted = materialize(ids.distinct())
+    likely = rows.join(*_bloom_filter(wanted, count), "left_semi")
+    # An inner join, because Spark would move a semi join, and so the shuffle, below ``narrow``.
+    return narrow(likely).join(wanted, key)
+
+
+def exclude(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows that ``restrict`` would drop. At most those that may have an id are shuffled."""
+    (key,) = ids.columns
+    count, are_few, _ = _measure(ids)
+    if are_few:
+        return rows.join(F.broadcast(ids), key, "left_anti")
+    unwanted = materialize(ids.distinct())
+    bloom_filter = _bloom_filter(unwanted, count)
+    cleared = rows.join(*bloom_filter, "left_semi").join(unwanted, key, "left_anti")
+    return cleared.unionByName(rows.join(*bloom_filter, "left_anti"))
+
+
+def _measure(ids: DataFrame) -> tuple[int, bool, Column]:
+    """The number of ids, whether they are few enough to broadcast, and a test for their range."""
+    (key,) = ids.columns
     is_text = isinstance(ids.schema[key].dataType, StringType)
     words = F.sum(F.octet_length(key) / 8 + 1) if is_text else F.count(key)
     count, size, *ends = ids.agg(F.count(key), F.zeroifnull(words), F.min(key), F.max(key)).first()
-    in_range = rows.where(F.col(key).between(*ends))
-    if size <= MAX_BROADCAST_IDS:
-        return narrow(in_range.join(F.broadcast(ids), key, "left_semi"))
-    wanted = materialize(ids.distinct())
-    # An inner join, because Spark would move a semi join, and so the shuffle, below ``narrow``.
-    return narrow(_probably_among(in_range, wanted, count)).join(wanted, key)
+    return count, size <= MAX_BROADCAST_IDS, F.col(key).between(*ends)
+
 
+def _bloom_filter(ids: DataFrame, count: int) -> tuple[DataFrame, list[Column]]:
+    """A table to broadcast, and the join conditions that all of the ids and few others meet.
 
-def _probably_among(rows: DataFrame, ids: DataFrame, count: int) -> DataFrame:
-    """A split-block Bloom filter: an id sets one bit in each word of the block it hashes to."""
+    This is a split-block filter: an id sets one bit in each word of the block that it hashes to.
+    """
     (key,) = ids.columns
     block = F.pmod(F.xxhash64(key), F.lit(min(count // _IDS_PER_BLOCK + 1, _MAX_FILTER_BLOCKS)))
 
@@ -86,4 +109,4 @@ def _probably_among(rows: DataFrame, ids: DataFrame, count: int) -> DataFrame:
     words = [F.bit_or(own).alias(word) for word, own in bits.items()]
     blocks = ids.groupBy(block.alias("_block")).agg(*words)
     all_set = [F.col(word).bitwiseAND(own) != 0 for word, own in bits.items()]
-    return rows.join(F.broadcast(blocks), [block == F.col("_block"), *all_set], "left_semi")
+    return F.broadcast(blocks), [block == F.col("_block"), *all_set]

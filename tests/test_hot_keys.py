@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from repeatscan.operators import lookups, windows
 from repeatscan.operators.copies import expand_copies
 from repeatscan.operators.detection import candidate_requests
-from repeatscan.operators.lookups import lookup, restrict
+from repeatscan.operators.lookups import exclude, lookup, restrict
 from repeatscan.operators.windows import MIN_SLICE_ROWS_SETTING, GroupWindows
 from tests.support import at, plan_of, records, session_settings, shuffles, tuples
 
@@ -161,3 +161,11 @@ def test_the_filter_for_many_ids_is_bounded_and_never_wrong(
     kept = restrict(rows, rows.where("id % 50 = 0").select("uuid"), count_passed)
     assert sorted(tuples(kept, "id")) == [(number,) for number in range(0, 100_000, 50)]
     assert most_passed / 2 <= passed[0] <= most_passed
+
+
+@pytest.mark.parametrize("limit", [0, 10_000])
+def test_excluding_keeps_exactly_the_other_rows(spark, monkeypatch, limit):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_IDS", limit)
+    rows = spark.range(20_000).selectExpr("nullif(id, 1) AS key", "id")
+    kept = exclude(rows, rows.where("id % 4 = 0").select("key"))
+    assert sorted(tuples(kept, "id")) == [(number,) for number in range(20_000) if number % 4]
