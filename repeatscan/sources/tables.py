@@ -78,8 +78,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     path = f"{data_dir}/{name}.parquet"
     versions = Steps(spark, path)
-    if exists(spark, f"{path}/step=1"):
-        path = versions.path(versions.finished()[-1])
+    if exists(spark, f"{path}/step=1") and (finished := versions.finished()):
+        path = versions.path(finished[-1])
     return conform(name, spark.read.parquet(path))
 
 
