@@ -5,12 +5,12 @@ would be quadratic. So Spark plants many trees of bounded size, and lets a set m
 that could hold a partner. No step loses a link:
 
 1. Equal sets become one, whatever the number of copies.
-2. Linked sets share one of the rarest tokens of their *heads*, the first tokens in hash order. A
-   set with too many head tokens of its own has no partner, and is not looked at again.
-3. Every other set is planted with those that share its rare tokens. A large family gets as many
-   trees as it needs.
-4. A set visits each other tree that has one of its rare tokens. One task traverses a tree with a
-   bounded party of visitors, and returns what is connected, not the pairs.
+2. Linked sets share much of their *heads*, the first tokens in hash order. A set with too many head
+   tokens of its own has no partner. Most sets end here, after a shuffle of a third of the tokens.
+3. Linked sets share one of their *rare* tokens, those with the fewest holders. Each remaining set
+   is planted with those that share its rare tokens. A large family gets as many trees as it needs.
+4. A set visits another tree only if that has one of its rare tokens early enough for the sizes. One
+   task traverses a tree with a bounded party of visitors and returns what is connected, not pairs.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ from repeatscan.storage.scratch import materialize
 
 # What a set weighs in a tree beyond its tokens. This bounds the leaves of a tree of tiny sets.
 _LEAF_WEIGHT = 256
+_VISIT = ("id", "hub", "weight", "tree")
 
 
 def shingle_set(text: Column | str, width: int) -> Column:
@@ -133,32 +134,34 @@ class JaccardJoin:
         sets = texts.select("id", shingle_set("text", self.shingle_words).alias("tokens"))
         return sets.withColumn("size", F.size("tokens").cast("long"))
 
-    def _lengths(self, size: Column) -> tuple[Column, Column]:
-        """The length of a set's head, and how many of its rarest head tokens must be looked at.
+    def _needed(self, size: Column) -> Column:
+        """The fewest tokens that a set shares with any partner, and so the least size of one."""
+        return F.floor((size * self.percent + 99) / 100)
+
+    def _head_lengths(self, size: Column) -> tuple[Column, Column]:
+        """The length of a set's head, and how many tokens of it a partner's head may lack.
 
         A partner lacks at most ``size - needed`` tokens, so a head that is longer by a margin holds
-        as many of the first common tokens. The partner has ``needed`` tokens or more, and so at
-        least that size's margin. (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012.)
+        as many of the first common tokens. The partner's head has at least the margin of the least
+        size that it can have (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012).
         """
 
         def margin(tokens: Column) -> Column:
             return F.floor(tokens / 5) + 16
 
-        needed = F.floor((size * self.percent + 99) / 100)
+        needed = self._needed(size)
         head = F.least(size, size - needed + margin(size))
-        return head, head - F.least(needed, margin(needed)) + 1
-
-    def _heads(self, sets: DataFrame) -> DataFrame:
-        head = F.slice("tokens", 1, self._lengths(F.col("size"))[0].cast("int"))
-        return sets.select("id", "size", F.explode(head).alias("token"))
+        return head, head - F.least(needed, margin(needed))
 
     def _hopeful_sets(self, texts: DataFrame, distinct_sets: DataFrame) -> DataFrame:
         """A stored table of the distinct sets that may have a partner, with their tokens."""
-        heads = self._heads(self._sets(texts))
+        head = F.slice("tokens", 1, self._head_lengths(F.col("size"))[0].cast("int"))
+        heads = self._sets(texts).select("id", F.explode(head).alias("token"))
         holders = heads.groupBy("token").agg(F.min("id").alias("id"), _count("copies"))
         # A token is a set's own if it has just as many holders as the set has copies.
         own = holders.groupBy("id", "copies").agg(_count("own"))
-        lonely = (F.col("rows") == 1) & (F.zeroifnull("own") >= self._lengths(F.col("set.size"))[1])
+        _, allowed = self._head_lengths(F.col("set.size"))
+        lonely = (F.col("rows") == 1) & (F.zeroifnull("own") > allowed)
         hopeful = distinct_sets.join(own, ["id", "copies"], "left").where(~lonely)
         hopeful = materialize(hopeful.select("id", "set", "copies"))
         sets = self._sets(restrict(texts, hopeful.select("id"))).join(hopeful, "id")
@@ -169,39 +172,56 @@ class JaccardJoin:
     def _link(self, sets: DataFrame) -> DataFrame:
         """Rows of ``id``, a ``root`` that it is connected to, and a part of its ``links``."""
         rare = self._rare_tokens(sets)
-        weight = (F.col("size") + _LEAF_WEIGHT).alias("weight")
-        groves = ceil(2 * (sets.agg(F.sum(weight)).first()[0] or 1) / self.tree_weight)
-
-        # A set's hub is the least holder of its most shared rare token. Near copies agree on it.
-        buckets = rare.groupBy("token").agg(_count("holders"), F.min("id").alias("hub"))
-        hub = F.max_by("hub", F.struct("holders", "hub")).alias("hub")
-        shared = lookup(rare, buckets.where(F.col("holders") > 1), "token", "inner")
-        anchored = shared.groupBy("id", weight).agg(hub)
-        anchored = anchored.withColumn("grove", F.pmod(F.xxhash64("hub"), F.lit(groves)))
-        planted = self._deal(materialize(anchored), "grove")
-        planted = materialize(planted.withColumn("tree", F.col("part") * groves + F.col("grove")))
-
+        groves = ceil(2 * (sets.agg(F.sum(_weight())).first()[0] or 1) / self.tree_weight)
+        planted = self._plant(rare, groves)
         postings = rare.join(planted, "id").withColumn("settled", F.lit(False))
         crowded = planted.where(F.col("parts") > 2)
         if self.count_links or crowded.isEmpty():
-            return self._traverse(sets, planted, self._visits(postings))
+            return self._traverse(sets, planted, _visits(postings))
 
-        # The trees of a large family would all visit each other. So each first visits only the one
-        # before it, and the sets that this connects with most of their family then stay at home.
+        # The trees of a large family would all visit each other. So each first meets only the next
+        # tree and the hubs, and the sets that this connects with most of their family stay at home.
         chained = crowded.where(F.col("part") > 0).withColumn("tree", F.col("tree") - groves)
-        early = self._traverse(sets, crowded, chained.select("id", "hub", "weight", "tree"))
+        homes = crowded.select(F.col("hub").alias("id"), "tree").distinct()
+        hubs = lookup(homes, planted.drop("tree"), "id", "inner")
+        first_visits = chained.select(*_VISIT).union(hubs.select(*_VISIT)).distinct()
+        early = self._traverse(sets, crowded, first_visits)
         postings = _settle(postings, connected_components(early.select("id", "root")))
-        return early.union(self._traverse(sets, planted, self._visits(postings)))
+        return early.union(self._traverse(sets, planted, _visits(postings)))
 
     def _rare_tokens(self, sets: DataFrame) -> DataFrame:
-        """For each set, those of its rarest head tokens that another head has too."""
-        heads = self._heads(sets)
-        holders = heads.groupBy("token").agg(_count("holders")).where(F.col("holders") > 1)
-        rarest_first = Window.partitionBy("id").orderBy(F.asc_nulls_first("holders"), "token")
-        rank = F.row_number().over(rarest_first)
-        ranked = lookup(heads, holders, "token").withColumn("rank", rank)
-        rare = ranked.where(F.col("rank") <= self._lengths(F.col("size"))[1]).dropna()
-        return materialize(rare.select("id", "size", "token"))
+        """Each set's shared tokens that can be the rarest one that it has in common with a partner.
+
+        The overlap is then at most this token and the commoner ones, so no partner can be larger
+        than ``reach`` (Xiao et al., "Efficient similarity joins for near duplicate detection").
+        """
+        size = F.col("size")
+        tokens = sets.select("id", "size", F.explode("tokens").alias("token"))
+        holders = tokens.groupBy("token").agg(_count("holders")).where(F.col("holders") > 1)
+        commonest_first = Window.partitionBy("id").orderBy(F.desc("holders"), "token")
+        overlap = F.row_number().over(commonest_first).cast("long")
+        reach = F.floor(F.col("overlap") * (100 + self.percent) / self.percent) - size
+        return materialize(
+            lookup(tokens, holders, "token", "inner")
+            .withColumn("overlap", overlap)
+            .where(F.col("overlap") >= self._needed(size))
+            .select("id", "token", "size", reach.alias("reach"))
+        )
+
+    def _plant(self, rare: DataFrame, groves: int) -> DataFrame:
+        """A stored table with the ``tree`` of each set that some rare token may link.
+
+        A token's hub is its most typical holder, and a set follows the hub of its most shared rare
+        token. Near copies mostly agree on that hub. Hubs go to groves, which are cut into trees.
+        """
+        typical = F.max_by("id", F.struct(F.col("reach") / F.col("size"), "id")).alias("hub")
+        buckets = rare.groupBy("token").agg(_count("holders"), typical, *_size_range())
+        shared = lookup(rare, buckets.where(F.col("holders") > 1), "token", "inner")
+        hub = F.max_by("hub", F.struct("holders", "hub")).alias("hub")
+        followers = shared.where(_sizes_fit()).groupBy("id", _weight()).agg(hub)
+        followers = followers.withColumn("grove", F.pmod(F.xxhash64("hub"), F.lit(groves)))
+        planted = self._deal(followers, "grove")
+        return materialize(planted.withColumn("tree", F.col("part") * groves + F.col("grove")))
 
     def _deal(self, rows: DataFrame, key: str) -> DataFrame:
         """Give the rows of each key a ``part``, of as many ``parts`` as their weight needs."""
@@ -209,17 +229,6 @@ class JaccardJoin:
         part = F.pmod(F.xxhash64("id", F.lit(key)), F.col("parts"))
         return lookup(rows, parts, key).withColumn("part", part)
 
-    @staticmethod
-    def _visits(postings: DataFrame) -> DataFrame:
-        """The other trees that each set has to meet. Of two unsettled sets only one travels."""
-        hosts = postings.groupBy("token", F.col("tree").alias("host"))
-        hosts = hosts.agg(F.bool_or("settled").alias("stays"))
-        options = lookup(postings.where(~F.col("settled")), hosts, "token", "inner")
-        later = (F.col("host") > F.col("tree")) & F.col("stays")
-        visits = options.where((F.col("host") < F.col("tree")) | later)
-        visits = visits.select("id", "hub", "weight", F.col("host").alias("tree"))
-        return materialize(visits.distinct())
-
     def _traverse(self, sets: DataFrame, planted: DataFrame, visits: DataFrame) -> DataFrame:
         percent, count_links = self.percent, self.count_links
 
@@ -246,6 +255,32 @@ def _identity() -> Column:
     return F.struct("size", *hashes)
 
 
+def _weight() -> Column:
+    return (F.col("size") + _LEAF_WEIGHT).alias("weight")
+
+
+def _size_range() -> list[Column]:
+    """What ``_sizes_fit`` needs to know about some holders of a rare token."""
+    return [F.min("size").alias("smallest"), F.max("reach").alias("farthest")]
+
+
+def _sizes_fit() -> Column:
+    return (F.col("smallest") <= F.col("reach")) & (F.col("size") <= F.col("farthest"))
+
+
+def _visits(postings: DataFrame) -> DataFrame:
+    """The other trees that each set has to meet. Of two unsettled sets only one travels."""
+    hosts = postings.groupBy("token", "tree").agg(F.max("settled").alias("stays"), *_size_range())
+    travellers = postings.where(~F.col("settled")).withColumnRenamed("tree", "home")
+    tree, home = F.col("tree"), F.col("home")
+    return (
+        lookup(travellers, hosts, "token", "inner")
+        .where(_sizes_fit() & ((tree < home) | ((tree > home) & F.col("stays"))))
+        .select(*_VISIT)
+        .distinct()
+    )
+
+
 def _settle(postings: DataFrame, components: DataFrame) -> DataFrame:
     """Mark the holders of a token that lie in its largest known component."""
     labelled = postings.join(components.toDF("id", "component"), "id", "left")

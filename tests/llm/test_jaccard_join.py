@@ -10,7 +10,7 @@ from repeatscan.llm import ragged
 from repeatscan.llm.jaccard_join import JaccardJoin
 from repeatscan.llm.queries import near_duplicate_groups
 from repeatscan.llm.signature_tree import SignatureTree
-from tests.llm.corpus import ODD_TEXTS, documents, jumbles, prose, read_rows
+from tests.llm.corpus import ODD_TEXTS, documents, in_id_order, jumbles, prose, read_rows
 from tests.support import tuples
 
 
@@ -77,7 +77,8 @@ def test_no_link_is_lost_however_the_trees_are_cut(spark, hard_texts, join):
     assert found == [row[: 3 + join.count_links] for row in expected]
 
 
-def test_a_large_family_does_not_visit_all_of_its_trees(spark, monkeypatch):
+@pytest.mark.parametrize("most_edits", [1, 12])
+def test_a_large_family_does_not_visit_all_of_its_trees(spark, monkeypatch, most_edits):
     visits, traverse = [], JaccardJoin._traverse
 
     def counting_traverse(self, sets, planted, own_visits):
@@ -85,11 +86,18 @@ def test_a_large_family_does_not_visit_all_of_its_trees(spark, monkeypatch):
         return traverse(self, sets, planted, own_visits)
 
     monkeypatch.setattr(JaccardJoin, "_traverse", counting_traverse)
-    template = prose(random.Random(0), 100)
-    docs = documents(spark, [f"{template} {number}" for number in range(3000)])
-    groups = JaccardJoin(tree_weight=30_000).groups(docs)
-    assert set(tuples(groups, "component_id")) == {(0,)}
-    assert sum(visits) <= 3000
+    chance = random.Random(0)
+    texts = [template := prose(chance, 200)]
+    for number in range(3000):
+        words = template.split()
+        for at in chance.sample(range(200), chance.randint(1, most_edits)):
+            words[at] = f"edit{number}"
+        texts.append(" ".join(words))
+    groups = JaccardJoin(tree_weight=30_000).groups(documents(spark, texts))
+    assert [group == 0 for group in in_id_order(groups, "component_id")] == [
+        brute_force([template, text], 5, 80)[1][2] == 0 for text in texts
+    ]
+    assert sum(visits) <= 1.1 * len(texts)
 
 
 def test_repeated_rows_and_rows_without_an_id(spark):
