@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from repeatscan.llm import ragged
 from repeatscan.llm.descent import descend
+from repeatscan.llm.sampling import about_evenly
 from repeatscan.llm.texts import as_bytes, map_texts, struct_of, whole_text, with_fields
 
 UNDETERMINED = "und"
@@ -165,19 +166,10 @@ def fit_language_model(
 
 def _sample(labelled: DataFrame, text: str, lang: str, max_examples: int) -> pa.Table:
     rows = labelled.select(whole_text(text).alias("text"), F.col(lang).cast("string").alias("lang"))
-    rows = rows.where(F.col("lang").isNotNull())
-    sizes = dict(rows.groupBy("lang").count().limit(max_examples + 1).collect())
-    if len(sizes) > max_examples:
-        raise ValueError(f"{lang} has more than {max_examples} different values")
-    rates = [max_examples / len(sizes) / size for size in sizes.values()]
-    rate = F.map_from_arrays(
-        F.lit(list(sizes)).cast("array<string>"), F.lit(rates).cast("array<double>")
-    )[F.col("lang")]
-
     room = F.greatest(F.length("text") - _EXCERPT_LENGTH, F.lit(0)) + 1
     excerpt = F.substring("text", F.pmod(F.hash("text"), room) + 1, _EXCERPT_LENGTH)
     return (
-        rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < rate * (1 << 40))
+        about_evenly(rows, "lang", "text", max_examples)
         .select("lang", excerpt.alias("excerpt"))
         .distinct()
         .where(F.col("excerpt").rlike(_LETTER))

@@ -17,11 +17,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repeatscan.llm import ragged
 from repeatscan.llm.grammars import SYMBOLS, Automaton, Strings, infer_automaton
+from repeatscan.llm.sampling import about_evenly
 from repeatscan.llm.texts import byte_lengths, map_texts, whole_text
 from repeatscan.storage.scratch import materialize, scratch_scope
 
@@ -97,15 +98,20 @@ class SecretScanner:
 
         return docs.withColumn("secrets", map_texts(text, lambda: spans, _SPANS_TYPE))
 
-    def redact(self, docs: DataFrame, text: str = "text", mark: str = "[SECRET]") -> DataFrame:
-        """Replace each credential by ``mark``, and overlapping ones by one. Null stays null."""
+    def redact(
+        self, docs: DataFrame, text: str = "text", output: str | None = None, mark: str = "[SECRET]"
+    ) -> DataFrame:
+        """Replace each credential by ``mark``, and overlapping ones by one. Null stays null.
+
+        The result takes the place of the text, unless ``output`` names another column.
+        """
 
         def redacted(batch: pa.Array) -> pa.Array:
             pairs = zip(batch.to_pylist(), self.find(batch))
             return pa.array([_blank_out(*pair, mark) for pair in pairs], pa.string())
 
         clean = map_texts(text, lambda: redacted, "string")
-        return docs.withColumn(text, F.when(F.col(text).isNotNull(), clean))
+        return docs.withColumn(output or text, F.when(F.col(text).isNotNull(), clean))
 
     def find(self, batch: pa.Array) -> list[list[Span]]:
         """The spans of each text of a batch."""
@@ -137,8 +143,7 @@ def fit_secret_scanner(
     text: str = "text",
     labelled: DataFrame | None = None,
     *,
-    max_examples: int = 20_000,
-    max_per_kind: int = 1000,
+    max_examples: int = 3000,
     max_example_length: int = 512,
 ) -> SecretScanner:
     """Learn the formats of credentials, and count the ordinary tokens, in one scan of a corpus.
@@ -147,8 +152,8 @@ def fit_secret_scanner(
 
     Args:
         labelled: Known credentials as ``kind`` and ``value``, beside those that the rules find.
-        max_examples, max_per_kind: The bounds on the distinct examples that are learned from. The
-            background is counted over all tokens of all texts.
+        max_examples: The bound on the distinct examples that are learned from, shared evenly by
+            their kinds. The background is counted over all tokens of all texts.
         max_example_length: Longer examples, in bytes, are not learned from.
     """
     with scratch_scope(docs.sparkSession):
@@ -158,20 +163,13 @@ def fit_secret_scanner(
         examples = seen.select("kind", "value")
         if labelled is not None:
             examples = examples.union(labelled.select("kind", F.col("value").cast("binary")))
-        in_kind = Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")
-        sample = (
-            examples.where(F.octet_length("value").between(1, max_example_length))
-            .distinct()
-            .withColumn("turn", F.row_number().over(in_kind))
-            .where(F.col("turn") <= max_per_kind)
-            .orderBy("turn", "kind")
-            .limit(max_examples)
-            .collect()
-        )
+        examples = examples.where(F.octet_length("value").between(1, max_example_length))
+        sample = about_evenly(examples.distinct(), "kind", "value", max_examples)
+        sample = sample.orderBy(F.hash("value"), "kind").limit(max_examples).collect()
         pair_counts = seen.dropna(subset="pair").groupBy("pair").sum("n").collect()
 
     by_kind: dict[str, list[bytes]] = {}
-    for kind, value, _ in sample:
+    for kind, value in sample:
         by_kind.setdefault(kind, []).append(bytes(value))
     formats = {kind: infer_automaton(values) for kind, values in by_kind.items()}
     return SecretScanner(formats, _background(pair_counts))
