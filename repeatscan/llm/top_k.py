@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from repeatscan.llm import ragged
+from repeatscan.llm.sampling import at_most
 from repeatscan.llm.texts import struct_of, with_fields
 from repeatscan.session import run_together
 from repeatscan.storage.files import no_rows
@@ -76,6 +77,7 @@ def top_k_by_inner_product(
         columns = f"query_id long, rank int, `{id_column}` long, score long"
         return no_rows(spark, StructType.fromDDL(columns))
 
+    queries, vectors = _one_per_id(queries), _first_copies(_one_per_id(vectors), k + 1)
     queries, vectors = run_together(
         spark, lambda: _place(queries, space, True), lambda: _place(vectors, space, False)
     )
@@ -106,6 +108,16 @@ def _usable(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
     return rows.where(F.col("id").isNotNull() & F.forall("vector", F.isnotnull))
 
 
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("id").agg(F.min("vector").alias("vector"))
+
+
+def _first_copies(vectors: DataFrame, count: int) -> DataFrame:
+    """Copies tie for every query, so only those with the least ids can ever be among the best."""
+    place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    return vectors.withColumn("place", place).where(F.col("place") <= count).drop("place")
+
+
 def _matrix(lists: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     """Vectors as rows of one length. No stored vector is longer, so what is cut off scores 0."""
     values, offsets = ragged.from_lists(lists)
@@ -137,7 +149,7 @@ class _Space:
 
 
 def _place(rows: DataFrame, space: _Space, are_queries: bool) -> DataFrame:
-    """Store each id once, with its ``cell`` and its ``distance`` from that cell's pivot."""
+    """Store each row with its ``cell`` and its ``distance`` from that cell's pivot."""
 
     def nearest_pivots(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -147,8 +159,7 @@ def _place(rows: DataFrame, space: _Space, are_queries: bool) -> DataFrame:
                 yield struct_of(cell=distances.argmin(axis=1), distance=distances.min(axis=1))
 
     placing = F.arrow_udf(nearest_pivots, "cell long, distance double")("vector")
-    distinct = rows.groupBy("id").agg(F.min("vector").alias("vector"))
-    return materialize(with_fields(distinct, placing))
+    return materialize(with_fields(rows, placing))
 
 
 def _fit_space(vectors: DataFrame, max_pivots: int) -> _Space | None:
@@ -159,8 +170,8 @@ def _fit_space(vectors: DataFrame, max_pivots: int) -> _Space | None:
         return None
     space = _Space(dimensions, sqrt(most) or 1.0)
     pivots = min(max_pivots, isqrt(count))
-    sample = vectors.orderBy(F.xxhash64("id")).limit(pivots * _SAMPLE_ROWS_PER_PIVOT)
-    points = space.lift(sample.toArrow()["vector"], False)
+    sample = at_most(vectors, "id", pivots * _SAMPLE_ROWS_PER_PIVOT, count).toArrow()
+    points = space.lift((sample or vectors.limit(1).toArrow())["vector"], False)
 
     # A few steps of k-means make the cells compact, and so the bounds tight.
     space.pivots = np.unique(points[:pivots], axis=0)
