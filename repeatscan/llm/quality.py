@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from repeatscan.llm import ragged
 from repeatscan.llm.descent import descend
+from repeatscan.llm.sampling import at_most
 from repeatscan.llm.text_signals import SIGNALS, text_signals
 from repeatscan.storage.scratch import materialize, scratch_scope
 
@@ -102,7 +103,7 @@ def fit_on_signals(
         shard_rows: About how many unlabelled rows one task fits. None is left out.
         prior: The share of good text among the unlabelled, if it is known and not to be estimated.
     """
-    sample = trusted.orderBy(F.xxhash64(key, "signals")).limit(max_trusted).select("signals")
+    sample = at_most(trusted.select(key, "signals"), key, max_trusted, trusted.count())
     positives = sample.toArrow()["signals"].combine_chunks()
     size = unlabelled.count()
     if not size or not len(positives):
