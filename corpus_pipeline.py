@@ -21,6 +21,7 @@ from repeatscan.llm.queries import (
 )
 from repeatscan.llm.secret_scan import fit_secret_scanner
 from repeatscan.llm.text_signals import text_signals
+from repeatscan.llm.texts import unused_name
 from repeatscan.storage.scratch import materialize
 
 
@@ -44,9 +45,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a mark and bring ``n_chars`` up to date. Every row stays."""
-    redacted = fit_secret_scanner(docs).redact(docs)
-    return redacted.withColumn("n_chars", F.zeroifnull(F.length("text")).cast("long"))
+    """Replace credentials by a mark, and count ``n_chars`` again where any were. All rows stay."""
+    clean = unused_name(docs, "clean")
+    redacted = fit_secret_scanner(docs).redact(docs, output=clean)
+    recounted = F.when(F.col(clean) != F.col("text"), F.length(clean))
+    changes = {"text": F.col(clean), "n_chars": F.coalesce(recounted, "n_chars")}
+    return redacted.withColumns(changes).drop(clean)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
