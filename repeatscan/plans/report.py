@@ -139,7 +139,7 @@ def count_report_rows(
         lambda: _consult_patches(sources, candidates, settings),
         lambda: _order_facts(sources, candidates),
         lambda: own_volumes() if volumes is None else volumes,
-        lambda: materialize(_facility_facts(sources)),
+        lambda: materialize(_facility_facts(sources, candidates)),
     )
 
     # The rows meet their facility while they are narrow. All other joins are on the request id and
@@ -233,8 +233,14 @@ def _order_facts(sources: Sources, candidates: DataFrame) -> DataFrame:
     return orders.of_requests(requests).add_counts(requests)
 
 
-def _facility_facts(sources: Sources) -> DataFrame:
+def _facility_facts(sources: Sources, candidates: DataFrame) -> DataFrame:
     """Interface settings outlive a deleted facility, so either side may be missing."""
-    details = facility_details(sources.facilities, sources.external_ids, sources.object_types)
-    vendors = vendor_lists(sources.facility_vendors, sources.emr_vendors)
-    return details.join(vendors, "facility_id", "full")
+    wanted = candidates.select("facility_id").distinct()
+
+    def of_candidates(table: DataFrame, key: str) -> DataFrame:
+        return lookup(table, wanted.toDF(key), key, "left_semi")
+
+    links = of_candidates(sources.external_ids, "object_id")
+    details = facility_details(of_candidates(sources.facilities, "id"), links, sources.object_types)
+    interfaces = of_candidates(sources.facility_vendors, "facility_id")
+    return details.join(vendor_lists(interfaces, sources.emr_vendors), "facility_id", "full")
