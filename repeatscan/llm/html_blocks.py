@@ -13,6 +13,8 @@ _BLOCK_TAGS = frozenset(
     " figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav"
     " ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+# Elements that are part of a text, and never hold a whole one.
+_PARTS_OF_TEXT = frozenset("blockquote dl figure li ol p table tbody tr ul".split())
 # Elements without content, and so without an end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose content a reader does not see as text.
@@ -66,13 +68,15 @@ class Element:
 
     Attributes:
         box: The nearest block element: this one or an ancestor.
+        holder: The nearest element, this one or an ancestor, that could hold a whole text.
         article, main: The outermost enclosing element of that meaning.
-        wraps_content: It holds the page's content, whatever its own tag or class suggests.
+        length, has_headline: The characters of all blocks inside, and whether one is an ``h1``.
     """
 
     tag: str
     parent: Element | None = None
     box: Element | None = None
+    holder: Element | None = None
     article: Element | None = None
     main: Element | None = None
     classes: str = ""
@@ -80,7 +84,8 @@ class Element:
     unseen: bool = False
     furniture: bool = False
     header: bool = False
-    wraps_content: bool = False
+    length: int = 0
+    has_headline: bool = False
 
 
 @dataclass
@@ -110,7 +115,7 @@ def read_blocks(html: str) -> list[Block]:
 class _Page:
     def __init__(self) -> None:
         self._current = Element("")
-        self._current.box = self._current
+        self._current.box = self._current.holder = self._current
         self._open_tags: Counter[str] = Counter()
         self._elements: list[Element] = []
         self._blocks: list[Block] = []
@@ -159,9 +164,11 @@ class _Page:
     def finish(self) -> list[Block]:
         self._end_block()
         for element in reversed(self._elements):
-            element.parent.wraps_content |= element.wraps_content
+            element.parent.length += element.length
+            element.parent.has_headline |= element.has_headline
+        total = sum(len(block.text) for block in self._blocks)
         for element in self._elements:
-            own = not element.wraps_content
+            own = not _wraps_content(element, total)
             element.furniture = element.parent.furniture or (own and element.furniture)
             element.header = element.parent.header or (own and element.header)
         return self._blocks
@@ -169,6 +176,7 @@ class _Page:
     def _end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
             self._blocks.append(Block(text, self._link_length / len(text), self._current.box))
+            self._current.box.length += len(text)
         self._parts, self._link_length, self._after_break = [], 0, False
 
 
@@ -177,23 +185,22 @@ def _child(parent: Element, tag: str, rest: str) -> Element:
     role = attributes.get("role", "").lower()
     marks = _name_words(attributes) & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
 
-    element = Element(tag, parent, parent.box, parent.article, parent.main)
+    element = Element(tag, parent, parent.box, parent.holder, parent.article, parent.main)
     element.classes = attributes.get("class", "")
     element.link = parent.link or (tag == "a" and "href" in attributes)
     element.header = marks == {"header"}
     element.furniture = bool(marks - {"header"}) or role in _FURNITURE_ROLES
     if tag in _BLOCK_TAGS:
         element.box = element
+    if tag not in _PARTS_OF_TEXT:
+        element.holder = element
     if "article" in (tag, role):
         # By the HTML standard, an article within an article is a comment on it.
         element.furniture |= parent.article is not None
         element.article = parent.article or element
     if "main" in (tag, role):
         element.main = parent.main or element
-    if tag in ("html", "body") or element.main is element:
-        element.wraps_content = True
-    if tag == "h1" and element.article and not element.article.furniture:
-        element.article.wraps_content = True
+    element.has_headline = tag == "h1"
     element.unseen = (
         parent.unseen
         or tag in _UNSEEN_TAGS
@@ -204,6 +211,13 @@ def _child(parent: Element, tag: str, rest: str) -> Element:
     return element
 
 
+def _wraps_content(element: Element, page_length: int) -> bool:
+    """Whether an element holds the page's content, whatever its own tag or class suggests."""
+    if element.tag in ("html", "body") or element.main is element:
+        return True
+    return element.has_headline and element.tag != "header" and 2 * element.length > page_length
+
+
 def _name_words(attributes: dict[str, str]) -> set[str]:
     found: set[str] = set()
     for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():

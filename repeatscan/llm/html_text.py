@@ -84,9 +84,10 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The article of one page."""
     blocks = read_blocks(html)
     article = _marked_article(blocks, rules)
-    if not article:
+    if not any(block.element.article for block in article):
+        blocks = article or blocks
         labels = [_judge(block, rules, rules.max_link_density) for block in blocks]
-        article = _gathered_article(blocks, labels)
+        article = _gathered_article(blocks, labels) or article
     if article:
         blocks, edge = article, _GOOD
         labels = [_judge(block, rules, rules.max_article_link_density) for block in blocks]
@@ -166,7 +167,7 @@ def _marked_article(blocks: list[Block], rules: BlockRules) -> list[Block]:
     """
     blocks = [block for block in blocks if not _is_furniture(block)]
     for kind in ("article", "main"):
-        sizes: Counter = Counter()
+        sizes: Counter[Element | None] = Counter()
         headed = set()
         for block in blocks:
             region = getattr(block.element, kind)
@@ -197,7 +198,7 @@ def _gathered_article(blocks: list[Block], labels: list[str]) -> list[Block]:
     own_blocks = Counter(block.element for block in blocks)
     for block, label in zip(blocks, labels):
         home = block.element if own_blocks[block.element] > 1 else block.element.parent
-        prose[home] += len(block.text) * _PROSE_WEIGHTS[label]
+        prose[home and home.holder] += len(block.text) * _PROSE_WEIGHTS[label]
     headlines = [b for b, label in zip(blocks, labels) if b.element.tag == "h1" and label != _BAD]
     headed = {block.element.parent for block in headlines}
 

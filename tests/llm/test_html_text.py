@@ -8,7 +8,7 @@ import pytest
 
 from repeatscan.llm.html_text import extract_main_text, main_text
 from repeatscan.llm.queries import page_texts
-from tests.llm.corpus import documents, in_id_order, prose, read_rows
+from tests.llm.corpus import documents, in_id_order, jumbles, prose, read_rows
 from tests.support import tuples
 
 _CHANCE = random.Random(1)
@@ -27,6 +27,18 @@ def test_the_sample_pages_give_exactly_their_articles(spark, sample_dir):
     assert sorted(tuples(page_texts(spark, sample_dir))) == expected
 
 
+def test_the_sample_pages_need_no_telling_tags_or_classes(sample_dir):
+    pages = [page["html"] for page in read_rows(sample_dir, "pages")]
+    plain = [re.sub(r"(?<=[</])(nav|article|footer|div [^>]*)>", "div>", page) for page in pages]
+    same = [main_text(page) == main_text(own) for page, own in zip(pages, plain)]
+    assert sum(same) >= 0.98 * len(pages)
+
+
+def test_a_long_list_takes_its_introduction_along():
+    page = f"<ul>{LINKS}</ul><div><p>Two things:<ul><li>{FIRST}<li>{SECOND}</ul></div>"
+    assert main_text(page).split("\n\n") == ["Two things:", FIRST, SECOND]
+
+
 @pytest.mark.parametrize(
     "page",
     [
@@ -46,6 +58,9 @@ def test_the_sample_pages_give_exactly_their_articles(spark, sample_dir):
         f"<div>{BODY.replace('p>', 'div>')}</div><div><div><b>Ann</b><p>{OTHER}</div></div>",
         f"<div>{BODY.replace('<p>', '').replace('</p>', '<br><br>')}</div><div>{OTHER}</div>",
         f"<section>{BODY.replace('<h2>', '</section><section><h2>')}</section><div>{OTHER}</div>",
+        f"<main><div>{BODY}</div><div><div><p>{OTHER}</div></div></main>",
+        f'<div class="sidebar-right"><div>{BODY}</div><div class="sidebar">{OTHER}</div></div>',
+        f'<article class="comments-open">{BODY}</article><aside><article><h1>Teaser</h1></aside>',
         f"<ul>{LINKS}</ul><div>Buy now</div>{BODY}<div>© 2024 Site</div>",
         BODY.replace("</h1>", "</h1><article>") + f"</article><div>{OTHER}</div>",
     ],
@@ -84,3 +99,11 @@ def test_odd_pages(spark):
     expected = [""] * 8 + ["�", "plain", "plain", "\n\n".join([FIRST] * 3000)]
     assert in_id_order(extracted, "text") == expected
     assert in_id_order(extracted, "n_chars") == [len(text) for text in expected]
+
+
+def test_any_jumble_of_markup_gives_clean_blocks():
+    names = "article main div p li ul td table h1 header a b br aside span".split()
+    parts = [f"<{end}{name}>" for name in names for end in ("", "/")]
+    parts += [FIRST, " word ", "<", ">", "&", '="', "<!--", "-->", '<div class="ad">', "<a href=x>"]
+    for page in jumbles(parts, 5000, 25):
+        assert all(block == " ".join(block.split()) for block in main_text(page).split("\n\n"))
