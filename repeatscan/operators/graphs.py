@@ -46,16 +46,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(_lower_end_first(edges.toDF("a", "b")))
     contractions = []
-    while not contractions or not edges.isEmpty():
-        leaders = materialize(_choose_leaders(edges, len(contractions)))
+    all_edges = edges_left = edges.count()
+    while edges_left or not contractions:
+        leaders = materialize(_choose_leaders(edges, len(contractions)), edges_left)
         contractions.append(leaders)
         redrawn = _relabel(_relabel(edges, "a", leaders), "b", leaders)
-        edges = materialize(_lower_end_first(redrawn).distinct())
+        edges = materialize(_lower_end_first(redrawn).distinct(), edges_left)
+        edges_left = edges.count()
 
     # Composed from the last and smallest contraction back, so the largest is joined only once.
     labels = reduce(lambda later, own: _relabel(own, "leader", later), reversed(contractions))
     labels = labels.withColumnRenamed("leader", "component")
-    return labels if len(contractions) == 1 else materialize(labels)
+    return labels if len(contractions) == 1 else materialize(labels, all_edges)
 
 
 def _lower_end_first(edges: DataFrame) -> DataFrame:

@@ -17,9 +17,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from repeatscan.session import shuffle_partitions
 from repeatscan.storage.files import locate
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_TINY_FILE_ROWS = 1000
 
 _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
@@ -49,9 +51,18 @@ def new_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a scratch table, and return that table."""
+def materialize(rows: DataFrame, expected_rows: int | None = None) -> DataFrame:
+    """Compute ``rows`` once, into a scratch table, and return that table.
+
+    Args:
+        expected_rows: About how many rows there are, if that is known. A small table is gathered
+            into one file per core, where it would else be a tiny file per shuffle partition.
+    """
     spark = rows.sparkSession
+    if expected_rows is not None:
+        cores, partitions = spark.sparkContext.defaultParallelism, shuffle_partitions(spark)
+        if partitions > 2 * cores and expected_rows < partitions * _TINY_FILE_ROWS:
+            rows = rows.repartition(cores)
     table = f"{new_folder(spark)}/rows"
     rows.write.parquet(table)
     return spark.read.schema(rows.schema).parquet(table)

@@ -12,7 +12,7 @@ from repeatscan.sources.schemas import INTEGER, columns
 from repeatscan.storage import batches
 from repeatscan.storage.batches import BatchTable, KeyedTable, Steps
 from repeatscan.storage.scratch import materialize, scratch_scope, shared_folder
-from tests.support import tuples
+from tests.support import session_settings, tuples
 
 SCHEMA = columns(key=INTEGER, value=INTEGER)
 
@@ -95,3 +95,10 @@ def test_upserts_and_deletes_survive_merges_and_expiry(spark, tmp_path, monkeypa
     reopened.upsert("0", rows(spark, range(3), 0))
     assert reopened.batches() == list("0123456")
     assert sorted(tuples(reopened.read())) == sorted(expected.items())
+
+
+def test_a_small_table_is_not_stored_as_a_file_per_partition(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "300"}):
+        stored = materialize(spark.range(5000).repartition(300, "id"), expected_rows=5000)
+    assert stored.count() == 5000
+    assert len(stored.inputFiles()) <= spark.sparkContext.defaultParallelism
