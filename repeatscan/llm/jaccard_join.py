@@ -16,7 +16,6 @@ that could hold a partner. No step loses a link:
 from __future__ import annotations
 
 from dataclasses import dataclass
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repeatscan.llm import ragged
-from repeatscan.llm.signature_tree import SignatureTree, link_leaves
+from repeatscan.llm.signature_forest import Forest
 from repeatscan.llm.texts import as_bytes, map_texts
 from repeatscan.llm.words import AT_WHITE_SPACE, Words, shingles
 from repeatscan.operators.graphs import connected_components
@@ -32,10 +31,6 @@ from repeatscan.operators.lookups import lookup, restrict
 from repeatscan.session import prepare
 from repeatscan.storage.scratch import materialize
 
-# What a set weighs in a tree beyond its tokens. This bounds the leaves of a tree of tiny sets.
-_LEAF_WEIGHT = 256
-_VISIT = ("id", "hub", "weight", "tree")
-
 
 def shingle_set(text: Column | str, width: int) -> Column:
     """The distinct runs of ``width`` words of a text, as sorted 64-bit hashes.
@@ -106,14 +101,15 @@ class JaccardJoin:
         texts = texts.dropna(subset="id")
         identified = self._sets(texts).select("id", _identity().alias("set"))
         documents = identified.groupBy("id").agg(F.min("set").alias("set"), _count("rows"))
-        documents = materialize(documents)
+        documents = materialize(documents, count := texts.count())
         distinct_sets = materialize(
             documents.where(F.col("set.size") > 0)
             .groupBy("set")
-            .agg(F.min("id").alias("id"), _count("copies"), F.max("rows").alias("rows"))
+            .agg(F.min("id").alias("id"), _count("copies"), F.max("rows").alias("rows")),
+            count,
         )
 
-        found = self._link(self._hopeful_sets(texts, distinct_sets))
+        found = self._link(self._hopeful_sets(texts, distinct_sets, count))
         labels = connected_components(found.select("id", "root")).toDF("id", "component")
         least = labels.groupBy("component").agg(F.min("id").alias("least"))
         by_set = distinct_sets.join(lookup(labels, least, "component"), "id", "left")
@@ -153,7 +149,7 @@ class JaccardJoin:
         head = F.least(size, size - needed + margin(size))
         return head, head - F.least(needed, margin(needed))
 
-    def _hopeful_sets(self, texts: DataFrame, distinct_sets: DataFrame) -> DataFrame:
+    def _hopeful_sets(self, texts: DataFrame, distinct_sets: DataFrame, count: int) -> DataFrame:
         """A stored table of the distinct sets that may have a partner, with their tokens."""
         head = F.slice("tokens", 1, self._head_lengths(F.col("size"))[0].cast("int"))
         heads = self._sets(texts).select("id", F.explode(head).alias("token"))
@@ -163,31 +159,16 @@ class JaccardJoin:
         _, allowed = self._head_lengths(F.col("set.size"))
         lonely = (F.col("rows") == 1) & (F.zeroifnull("own") > allowed)
         hopeful = distinct_sets.join(own, ["id", "copies"], "left").where(~lonely)
-        hopeful = materialize(hopeful.select("id", "set", "copies"))
+        hopeful = materialize(hopeful.select("id", "copies"), count)
         sets = self._sets(restrict(texts, hopeful.select("id"))).join(hopeful, "id")
         # The least identity is the one that stands for an id with several texts.
         chosen = F.min_by(F.struct("tokens", "size", "copies"), _identity()).alias("chosen")
-        return materialize(sets.groupBy("id").agg(chosen).select("id", "chosen.*"))
+        return materialize(sets.groupBy("id").agg(chosen).select("id", "chosen.*"), count)
 
     def _link(self, sets: DataFrame) -> DataFrame:
         """Rows of ``id``, a ``root`` that it is connected to, and a part of its ``links``."""
-        rare = self._rare_tokens(sets)
-        groves = ceil(2 * (sets.agg(F.sum(_weight())).first()[0] or 1) / self.tree_weight)
-        planted = self._plant(rare, groves)
-        postings = rare.join(planted, "id").withColumn("settled", F.lit(False))
-        crowded = planted.where(F.col("parts") > 2)
-        if self.count_links or crowded.isEmpty():
-            return self._traverse(sets, planted, _visits(postings))
-
-        # The trees of a large family would all visit each other. So each first meets only the next
-        # tree and the hubs, and the sets that this connects with most of their family stay at home.
-        chained = crowded.where(F.col("part") > 0).withColumn("tree", F.col("tree") - groves)
-        homes = crowded.select(F.col("hub").alias("id"), "tree").distinct()
-        hubs = lookup(homes, planted.drop("tree"), "id", "inner")
-        first_visits = chained.select(*_VISIT).union(hubs.select(*_VISIT)).distinct()
-        early = self._traverse(sets, crowded, first_visits)
-        postings = _settle(postings, connected_components(early.select("id", "root")))
-        return early.union(self._traverse(sets, planted, _visits(postings)))
+        forest = Forest(sets, self.percent, self.count_links, self.tree_weight)
+        return forest.link(materialize(self._rare_tokens(sets), forest.set_count))
 
     def _rare_tokens(self, sets: DataFrame) -> DataFrame:
         """Each set's shared tokens that can be the rarest one that it has in common with a partner.
@@ -201,49 +182,13 @@ class JaccardJoin:
         commonest_first = Window.partitionBy("id").orderBy(F.desc("holders"), "token")
         overlap = F.row_number().over(commonest_first).cast("long")
         reach = F.floor(F.col("overlap") * (100 + self.percent) / self.percent) - size
-        return materialize(
+        return (
             lookup(tokens, holders, "token", "inner")
             .withColumn("overlap", overlap)
             .where(F.col("overlap") >= self._needed(size))
             .select("id", "token", "size", reach.alias("reach"))
         )
 
-    def _plant(self, rare: DataFrame, groves: int) -> DataFrame:
-        """A stored table with the ``tree`` of each set that some rare token may link.
-
-        A token's hub is its most typical holder, and a set follows the hub of its most shared rare
-        token. Near copies mostly agree on that hub. Hubs go to groves, which are cut into trees.
-        """
-        typical = F.max_by("id", F.struct(F.col("reach") / F.col("size"), "id")).alias("hub")
-        buckets = rare.groupBy("token").agg(_count("holders"), typical, *_size_range())
-        shared = lookup(rare, buckets.where(F.col("holders") > 1), "token", "inner")
-        hub = F.max_by("hub", F.struct("holders", "hub")).alias("hub")
-        followers = shared.where(_sizes_fit()).groupBy("id", _weight()).agg(hub)
-        followers = followers.withColumn("grove", F.pmod(F.xxhash64("hub"), F.lit(groves)))
-        planted = self._deal(followers, "grove")
-        return materialize(planted.withColumn("tree", F.col("part") * groves + F.col("grove")))
-
-    def _deal(self, rows: DataFrame, key: str) -> DataFrame:
-        """Give the rows of each key a ``part``, of as many ``parts`` as their weight needs."""
-        parts = rows.groupBy(key).agg(F.ceil(F.sum("weight") / self.tree_weight).alias("parts"))
-        part = F.pmod(F.xxhash64("id", F.lit(key)), F.col("parts"))
-        return lookup(rows, parts, key).withColumn("part", part)
-
-    def _traverse(self, sets: DataFrame, planted: DataFrame, visits: DataFrame) -> DataFrame:
-        percent, count_links = self.percent, self.count_links
-
-        def traverse(meeting: pa.Table) -> pa.Table:
-            return _traverse_meeting(meeting, percent, count_links)
-
-        visitors = self._deal(visits, "tree")
-        hosts = planted.select("id", "hub", "tree")
-        hosts = lookup(hosts, visitors.select("tree", "parts").distinct(), "tree")
-        every_part = F.explode(F.sequence(F.lit(0), F.zeroifnull(F.col("parts") - 1)))
-        hosts = hosts.withColumn("part", every_part).drop("parts").withColumn("host", F.lit(True))
-        present = hosts.union(visitors.select("id", "hub", "tree", "part", F.lit(False)))
-        meetings = present.join(sets, "id").groupBy("tree", "part")
-        return materialize(meetings.applyInArrow(traverse, "id long, root long, links long"))
-
 
 def _count(name: str) -> Column:
     return F.count("*").alias(name)
@@ -253,55 +198,3 @@ def _identity() -> Column:
     """A set's size and 128 bits of hash, which stand for the set itself."""
     hashes = [F.xxhash64(F.lit(seed), "tokens").alias(f"hash{seed}") for seed in (1, 2)]
     return F.struct("size", *hashes)
-
-
-def _weight() -> Column:
-    return (F.col("size") + _LEAF_WEIGHT).alias("weight")
-
-
-def _size_range() -> list[Column]:
-    """What ``_sizes_fit`` needs to know about some holders of a rare token."""
-    return [F.min("size").alias("smallest"), F.max("reach").alias("farthest")]
-
-
-def _sizes_fit() -> Column:
-    return (F.col("smallest") <= F.col("reach")) & (F.col("size") <= F.col("farthest"))
-
-
-def _visits(postings: DataFrame) -> DataFrame:
-    """The other trees that each set has to meet. Of two unsettled sets only one travels."""
-    hosts = postings.groupBy("token", "tree").agg(F.max("settled").alias("stays"), *_size_range())
-    travellers = postings.where(~F.col("settled")).withColumnRenamed("tree", "home")
-    tree, home = F.col("tree"), F.col("home")
-    return (
-        lookup(travellers, hosts, "token", "inner")
-        .where(_sizes_fit() & ((tree < home) | ((tree > home) & F.col("stays"))))
-        .select(*_VISIT)
-        .distinct()
-    )
-
-
-def _settle(postings: DataFrame, components: DataFrame) -> DataFrame:
-    """Mark the holders of a token that lie in its largest known component."""
-    labelled = postings.join(components.toDF("id", "component"), "id", "left")
-    sizes = labelled.dropna(subset="component").groupBy("token", "component").count()
-    largest = sizes.groupBy("token").agg(F.max(F.struct("count", "component")).alias("largest"))
-    settled = F.coalesce(F.col("component") == F.col("largest.component"), F.lit(False))
-    return materialize(lookup(labelled, largest, "token").withColumn("settled", settled))
-
-
-def _traverse_meeting(meeting: pa.Table, percent: int, count_links: bool) -> pa.Table:
-    """Join one tree's sets with one party of visitors, and with the first party also each other."""
-    host, sizes = meeting["host"].to_numpy(), meeting["size"].to_numpy()
-    # Relatives become neighbours and families go by size, which keeps the nodes' bounds tight.
-    family = np.unique(meeting["hub"].to_numpy(), return_inverse=True)[1]
-    usual_size = np.bincount(family, sizes) / np.bincount(family)
-    meeting = meeting.take(np.lexsort((sizes, family, usual_size[family], ~host)))
-
-    tree = SignatureTree(*ragged.from_lists(meeting["tokens"]), percent)
-    first_party = meeting["part"][0].as_py() == 0
-    copies, ids = meeting["copies"].to_numpy(), meeting["id"].to_numpy()
-    labels, links = link_leaves(tree, copies, int(host.sum()), first_party, count_links)
-    roots = ids.copy()
-    np.minimum.at(roots, labels, ids)
-    return pa.table({"id": ids, "root": roots[labels], "links": links}).filter(links > 0)

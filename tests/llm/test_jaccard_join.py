@@ -9,6 +9,7 @@ import pytest
 from repeatscan.llm import ragged
 from repeatscan.llm.jaccard_join import JaccardJoin
 from repeatscan.llm.queries import near_duplicate_groups
+from repeatscan.llm.signature_forest import Forest
 from repeatscan.llm.signature_tree import SignatureTree
 from tests.llm.corpus import ODD_TEXTS, documents, in_id_order, jumbles, prose, read_rows
 from tests.support import tuples
@@ -79,13 +80,13 @@ def test_no_link_is_lost_however_the_trees_are_cut(spark, hard_texts, join):
 
 @pytest.mark.parametrize("most_edits", [1, 12])
 def test_a_large_family_does_not_visit_all_of_its_trees(spark, monkeypatch, most_edits):
-    visits, traverse = [], JaccardJoin._traverse
+    visits, traverse = [], Forest._traverse
 
-    def counting_traverse(self, sets, planted, own_visits):
+    def counting_traverse(self, planted, own_visits):
         visits.append(own_visits.count())
-        return traverse(self, sets, planted, own_visits)
+        return traverse(self, planted, own_visits)
 
-    monkeypatch.setattr(JaccardJoin, "_traverse", counting_traverse)
+    monkeypatch.setattr(Forest, "_traverse", counting_traverse)
     chance = random.Random(0)
     texts = [template := prose(chance, 200)]
     for number in range(3000):
