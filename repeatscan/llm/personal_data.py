@@ -126,7 +126,7 @@ def find_personal_data(
         known = known.union(seeds.select(F.col("value").cast("string")))
     known = known.distinct().withColumn("confidence", F.lit(1.0))
     graph = lookup(in_patterns.select("pattern", "value").distinct(), known, "value")
-    patterns = _bootstrap(graph, min_confidence, passes)
+    patterns = _bootstrap(graph, mentions.count(), min_confidence, passes)
 
     span = ["id", "kind", "start", "end", "value"]
     learned = lookup(in_patterns.where(F.col("kind") == LEARNED), patterns, "pattern", "inner")
@@ -135,18 +135,18 @@ def find_personal_data(
     return PersonalData(spans.withColumnRenamed("id", id_column), patterns)
 
 
-def _bootstrap(graph: DataFrame, min_confidence: float, passes: int) -> DataFrame:
+def _bootstrap(graph: DataFrame, size: int, min_confidence: float, passes: int) -> DataFrame:
     """The trusted patterns of a graph of ``pattern``, ``value`` and the value's ``confidence``."""
     for passes_left in reversed(range(passes)):
-        graph = materialize(graph)
+        graph = materialize(graph, size)
         confidence = (F.sum("confidence") / (F.count("*") + 1)).alias("confidence")
         scored = graph.groupBy("pattern").agg(confidence, F.count("confidence").alias("values"))
-        patterns = materialize(scored.where(F.col("confidence") >= min_confidence))
+        patterns = materialize(scored.where(F.col("confidence") >= min_confidence), size)
         if not passes_left or patterns.isEmpty():
             break
         unknown = graph.where(F.col("confidence").isNull()).drop("confidence")
         reached = lookup(unknown, patterns, "pattern", "inner")
-        found = materialize(reached.groupBy("value").agg(F.max("confidence").alias("earned")))
+        found = materialize(reached.groupBy("value").agg(F.max("confidence").alias("earned")), size)
         if found.isEmpty():
             break
         updated = F.coalesce("confidence", "earned").alias("confidence")
