@@ -131,7 +131,7 @@ def count_report_rows(
     candidates = materialize(candidate_requests(sources.requests, dates, rule, prefilter=True))
 
     def own_volumes() -> DataFrame:
-        requests = restrict(sources.requests, candidates.select("facility_id"))
+        requests = restrict(sources.requests, candidates.select("facility_id").distinct())
         return materialize(barcode_volumes(requests, dates, rule.lookback_days))
 
     (repeats, facts, invalid_documents), order_facts, volumes, facilities = run_together(

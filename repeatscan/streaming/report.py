@@ -82,7 +82,7 @@ class LiveReport(StreamJob):
         touched = restrict(requests, self._requests.read_batch(batch).select("id").union(patched))
         dates, related = reach_of(named_requests(touched), requests, rule)
 
-        facilities = related.select("facility_id")
+        facilities = related.select("facility_id").distinct()
         volumes = barcode_volumes(restrict(requests, facilities), dates, rule.lookback_days)
         volumes = materialize(volumes)
         ranges = related.select(F.col("request_id").alias("id"), "redo_from", "redo_to")
@@ -91,7 +91,7 @@ class LiveReport(StreamJob):
         redone = recomputed.join(ranges, "id").where(is_redone())
 
         stored = self._rows.read().where(is_among(F.col("report_date"), dates))
-        clinics = facilities.toDF("clinic_id").distinct()
+        clinics = facilities.toDF("clinic_id")
         stored = lookup(stored, clinics, "clinic_id", "left_semi", nulls_match=True)
         old = materialize(stored.join(ranges, "id", "left"))
         others = old.where(~is_redone().eqNullSafe(True)).drop("clinic_barcode_volume")
