@@ -27,7 +27,7 @@ from repeatscan.llm.signature_forest import Forest
 from repeatscan.llm.texts import as_bytes, map_texts
 from repeatscan.llm.words import AT_WHITE_SPACE, Words, shingles
 from repeatscan.operators.graphs import connected_components
-from repeatscan.operators.lookups import lookup, restrict
+from repeatscan.operators.lookups import exclude, lookup, restrict
 from repeatscan.session import prepare
 from repeatscan.storage.scratch import materialize
 
@@ -85,15 +85,13 @@ class JaccardJoin:
         self, docs: DataFrame, text: str = "text", id_column: str = "doc_id"
     ) -> DataFrame:
         """Keep one row of each group: one with its least id. All columns stay as they are."""
-        firsts = self._groups(docs, text, id_column).where(F.col("id") == F.col("component_id"))
-        firsts = materialize(firsts.select("id", "rows"))
-
-        def rows_of(wanted: Column) -> DataFrame:
-            kept = restrict(docs, firsts.where(wanted).select(F.col("id").alias(id_column)))
-            return kept.to(docs.schema)
-
-        repeated = rows_of(F.col("rows") > 1).dropDuplicates([id_column])
-        return rows_of(F.col("rows") == 1).union(repeated)
+        groups = self._groups(docs, text, id_column)
+        is_first = (F.col("id") == F.col("component_id")).alias("is_first")
+        surplus = groups.where(~is_first | (F.col("rows") > 1))
+        surplus = materialize(surplus.select("id", is_first), docs.count())
+        alone = exclude(docs.dropna(subset=id_column), surplus.select("id").toDF(id_column))
+        repeated = restrict(docs, surplus.where("is_first").select("id").toDF(id_column))
+        return alone.unionByName(repeated.dropDuplicates([id_column])).to(docs.schema)
 
     def _groups(self, docs: DataFrame, text: str, id_column: str) -> DataFrame:
         prepare(docs.sparkSession)
