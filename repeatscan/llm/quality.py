@@ -5,7 +5,7 @@ the loss on negatives can be estimated as the loss on all unlabelled text minus
 loss on trusted text. Keeping that estimate from going below zero stops the model from overfitting
 (Kiryo et al., "Positive-unlabeled learning with non-negative risk estimator", 2017).
 
-All unlabelled documents take part. They are dealt at random into shards of bounded size, each shard
+All unlabelled documents take part. They are dealt by hash into shards of bounded size, each shard
 is fitted in one task against the trusted sample, and Spark averages the linear models (Zhang, Duchi
 and Wainwright, "Communication-efficient algorithms for statistical optimization", 2013).
 """
@@ -40,7 +40,7 @@ _SPREAD_PENALTY = 1.0
 # The share of the trusted texts, the most typical ones, among which the prior is measured.
 _TYPICAL_SHARE = 0.9
 
-_Slopes = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+_Slopes = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -73,45 +73,43 @@ class QualityModel:
 
 
 def fit_quality_model(
-    trusted: DataFrame, unlabelled: DataFrame, text: str = "text", key: str = "doc_id", **bounds
+    trusted: DataFrame, unlabelled: DataFrame, text: str = "text", **options
 ) -> QualityModel:
-    """Learn from two tables of texts. See ``fit_on_signals`` for ``key`` and the bounds."""
+    """Learn from two tables of texts. See ``fit_on_signals`` for the options."""
 
     def signals(docs: DataFrame) -> DataFrame:
-        return docs.select(F.col(key).alias("key"), text_signals(text).alias("signals"))
+        return materialize(docs.select(text_signals(text).alias("signals")))
 
     with scratch_scope(trusted.sparkSession):
-        return fit_on_signals(signals(trusted), materialize(signals(unlabelled)), "key", **bounds)
+        return fit_on_signals(signals(trusted), signals(unlabelled), **options)
 
 
 def fit_on_signals(
     trusted: DataFrame,
     unlabelled: DataFrame,
-    key: str = "doc_id",
     *,
     max_trusted: int = 10_000,
     shard_rows: int = 20_000,
     prior: float | None = None,
 ) -> QualityModel:
-    """Learn from two tables with a ``signals`` column. ``unlabelled`` is read four times.
+    """Learn from two stored tables with a ``signals`` column.
 
-    With either table empty there is nothing to tell apart, and every text scores 0.5.
+    Copies count once, or a mass of them that nobody labelled would look like a kind of junk. With
+    either table empty there is nothing to tell apart, and every text scores 0.5.
 
     Args:
-        key: A column of ids. It only picks the sample and the shards, reproducibly.
         max_trusted: The bound on the sample of trusted rows that every task gets.
         shard_rows: About how many unlabelled rows one task fits. None is left out.
         prior: The share of good text among the unlabelled, if it is known and not to be estimated.
     """
-    sample = at_most(trusted.select(key, "signals"), key, max_trusted, trusted.count())
-    positives = sample.toArrow()["signals"].combine_chunks()
-    size = unlabelled.count()
+    trusted, unlabelled = (rows.select("signals").distinct() for rows in (trusted, unlabelled))
+    sample = at_most(trusted, "signals", max_trusted, trusted.count())
+    positives, size = sample.toArrow()["signals"].combine_chunks(), unlabelled.count()
     if not size or not len(positives):
         return QualityModel(np.zeros(_FEATURES), 0.5)
 
-    shard = F.pmod(F.xxhash64(key, "signals"), F.lit(ceil(size / shard_rows))).alias("shard")
-    # Copies travel as one row and a count, however many of them fall into one shard.
-    shards = unlabelled.groupBy(shard, "signals").count()
+    shard = F.pmod(F.hash("signals"), F.lit(ceil(size / shard_rows)))
+    shards = unlabelled.withColumn("shard", shard)
     if prior is None:
         contrast = QualityModel(_fit_shards(shards, positives, _contrast_slopes), 0.5)
         prior = _estimate_prior(contrast, positives, unlabelled, size)
@@ -119,24 +117,19 @@ def fit_on_signals(
 
 
 def risk_slopes(
-    prior: float, trusted: np.ndarray, unlabelled: np.ndarray, shares: np.ndarray
+    prior: float, trusted: np.ndarray, unlabelled: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The slope of the non-negative risk, with logistic loss, at each row's logit.
-
-    ``shares`` are the weights of the unlabelled rows, and sum to 1.
-    """
-    negative_risk = shares @ _softplus(unlabelled) - prior * _softplus(trusted).mean()
-    if negative_risk < 0:
-        # No true risk is negative, so the model has overfitted and steps back.
-        return prior * _sigmoid(trusted) / len(trusted), -shares * _sigmoid(unlabelled)
-    return np.full_like(trusted, -prior / len(trusted)), shares * _sigmoid(unlabelled)
+    """The slope of the non-negative risk, with logistic loss, at each row's logit."""
+    on_unlabelled = _sigmoid(unlabelled) / len(unlabelled)
+    if _softplus(unlabelled).mean() - prior * _softplus(trusted).mean() < 0:
+        # No true risk on negatives is below zero, so the model has overfitted and steps back.
+        return prior * _sigmoid(trusted) / len(trusted), -on_unlabelled
+    return np.full_like(trusted, -prior / len(trusted)), on_unlabelled
 
 
-def _contrast_slopes(
-    trusted: np.ndarray, unlabelled: np.ndarray, shares: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+def _contrast_slopes(trusted: np.ndarray, unlabelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The same for a plain classifier of trusted against unlabelled text."""
-    return -_sigmoid(-trusted) / len(trusted), shares * _sigmoid(unlabelled)
+    return -_sigmoid(-trusted) / len(trusted), _sigmoid(unlabelled) / len(unlabelled)
 
 
 def _estimate_prior(
@@ -159,11 +152,10 @@ def _estimate_prior(
 
 def _fit_shards(shards: DataFrame, positives: pa.Array, slopes: _Slopes) -> np.ndarray:
     def fit(shard: pa.Table) -> pa.Table:
-        unlabelled, counts = _features(shard["signals"]), shard["count"].to_numpy()
-        order = np.lexsort(unlabelled.T)
-        shares = (counts[order] / counts.sum()).astype(np.float32)
-        weights = _minimize(_features(positives), unlabelled[order], shares, slopes)
-        rows = np.full(_FEATURES, counts.sum())
+        unlabelled = _features(shard["signals"])
+        # In one fixed order, so that a task that is run again rounds the same way.
+        weights = _minimize(_features(positives), unlabelled[np.lexsort(unlabelled.T)], slopes)
+        rows = np.full(_FEATURES, len(unlabelled))
         return pa.table({"feature": np.arange(_FEATURES), "weight": weights, "rows": rows})
 
     fitted = shards.groupBy("shard").applyInArrow(fit, "feature long, weight double, rows long")
@@ -172,9 +164,7 @@ def _fit_shards(shards: DataFrame, positives: pa.Array, slopes: _Slopes) -> np.n
     return np.array([weight for _, weight in sorted(averaged)])
 
 
-def _minimize(
-    trusted: np.ndarray, unlabelled: np.ndarray, shares: np.ndarray, slopes: _Slopes
-) -> np.ndarray:
+def _minimize(trusted: np.ndarray, unlabelled: np.ndarray, slopes: _Slopes) -> np.ndarray:
     """Fit one shard. Features are centred on the trusted texts, and the last one is constant."""
     centre = np.append(trusted[:, :-1].mean(axis=0), np.float32(0))
     trusted, unlabelled = trusted - centre, unlabelled - centre
@@ -184,7 +174,7 @@ def _minimize(
     penalty = (sizes + _SPREAD_PENALTY * trusted.T @ trusted / len(trusted)) / sqrt(len(trusted))
 
     def gradients(_step: int) -> list[np.ndarray]:
-        on_trusted, on_unlabelled = slopes(trusted @ weights, unlabelled @ weights, shares)
+        on_trusted, on_unlabelled = slopes(trusted @ weights, unlabelled @ weights)
         return [on_trusted @ trusted + on_unlabelled @ unlabelled + penalty @ weights]
 
     descend([weights], gradients, _STEPS, rate=0.1)

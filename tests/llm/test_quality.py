@@ -52,6 +52,14 @@ def test_the_prior_is_estimated_and_unseen_junk_rejected(spark, good, shard_rows
     assert scores[:100].min() >= 0.3 > scores[100:].max()
 
 
+def test_a_mass_of_unlabelled_copies_changes_nothing(spark):
+    trusted, web = documents(spark, good_texts(300, 1)), good_texts(800, 2) + junk_texts(200, 3)
+    plain, flooded = (
+        fit_quality_model(trusted, documents(spark, texts)) for texts in (web, web + web[:1] * 500)
+    )
+    assert flooded.prior == plain.prior and flooded.weights.tolist() == plain.weights.tolist()
+
+
 def test_odd_texts_have_scores_and_null_is_empty(spark):
     odd = documents(spark, ODD_TEXTS)
     scores = in_id_order(fit_quality_model(odd.where("doc_id > 5"), odd).score(odd), "score")
@@ -66,6 +74,6 @@ def test_without_trusted_texts_nothing_is_rejected(spark):
 
 
 def test_a_negative_risk_estimate_turns_the_step_around():
-    trusted, shares = np.array([5.0]), np.array([1.0])
-    assert risk_slopes(0.5, trusted, np.array([5.0]), shares)[1] > 0
-    assert risk_slopes(0.5, trusted, np.array([-5.0]), shares)[1] < 0
+    trusted = np.array([5.0])
+    assert risk_slopes(0.5, trusted, np.array([5.0]))[1] > 0
+    assert risk_slopes(0.5, trusted, np.array([-5.0]))[1] < 0
