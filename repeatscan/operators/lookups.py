@@ -98,7 +98,9 @@ def _bloom_filter(ids: DataFrame, count: int) -> tuple[DataFrame, list[Column]]:
 
     This is a split-block filter: an id sets one bit in each word of the block that it hashes to.
     """
-    (key,) = ids.columns
+    (field,) = ids.schema
+    # Equal numbers of different widths hash differently.
+    key = F.col(field.name).cast(field.dataType)
     block = F.pmod(F.xxhash64(key), F.lit(min(count // _IDS_PER_BLOCK + 1, _MAX_FILTER_BLOCKS)))
 
     def bit(word: int) -> Column:

@@ -166,6 +166,6 @@ def test_the_filter_for_many_ids_is_bounded_and_never_wrong(
 @pytest.mark.parametrize("limit", [0, 10_000])
 def test_excluding_keeps_exactly_the_other_rows(spark, monkeypatch, limit):
     monkeypatch.setattr(lookups, "MAX_BROADCAST_IDS", limit)
-    rows = spark.range(20_000).selectExpr("nullif(id, 1) AS key", "id")
-    kept = exclude(rows, rows.where("id % 4 = 0").select("key"))
+    rows = spark.range(20_000).selectExpr("int(nullif(id, 1)) AS key", "id")
+    kept = exclude(rows, spark.range(0, 20_000, 4).toDF("key"))
     assert sorted(tuples(kept, "id")) == [(number,) for number in range(20_000) if number % 4]
