@@ -29,13 +29,15 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from repeatscan.llm import ragged
-from repeatscan.llm.texts import map_texts
+from repeatscan.llm.texts import Kernel, map_texts, struct_of, with_fields
 
 _SPACE_MARK = "▁"
 
 # How far below its rarest piece a unigram model scores a character that it does not know.
 _UNKNOWN_PENALTY = 10.0
 
+# More text at once repeats more of its segments, but takes more memory.
+_BYTES_AT_ONCE = 3 << 20
 # A task remembers the scores of this many pairs of pieces.
 _CACHE_ENTRIES = 1 << 18
 # Pairs of characters are hashed to this many bits. A collision only leaves a segment longer.
@@ -58,7 +60,7 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text") -> DataF
         ValueError: For other types of model, and for user-defined or unused pieces.
     """
     model = read_piece_model(model_file)
-    ids = map_texts(text, lambda: PieceEncoder(model).encode, "array<int>", 4 << 20)
+    ids = map_texts(text, lambda: PieceEncoder(model).encode, "array<int>", _BYTES_AT_ONCE)
     return docs.withColumn("piece_ids", ids).withColumn(
         "n_pieces", F.size("piece_ids").cast("long")
     )
@@ -85,6 +87,24 @@ def decode_pieces(
     return rows.withColumn(output, F.arrow_udf(decode, "string")(ids))
 
 
+def encode_and_decode(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
+    """``encode_pieces`` followed by ``decode_pieces``, with one Python worker a task, not two."""
+    model = read_piece_model(model_file)
+
+    def make_kernel() -> Kernel:
+        encoder, decoder = PieceEncoder(model), PieceDecoder(model)
+
+        def both_ways(texts: pa.Array) -> pa.Array:
+            ids = encoder.encode(texts)
+            counts = ids.value_lengths().cast(pa.int64())
+            return struct_of(piece_ids=ids, n_pieces=counts, decoded=decoder.decode(ids))
+
+        return both_ways
+
+    result_type = "piece_ids array<int>, n_pieces long, decoded string"
+    return with_fields(docs, map_texts(text, make_kernel, result_type, _BYTES_AT_ONCE))
+
+
 @dataclass(frozen=True)
 class PieceModel:
     """What encoding and decoding need from a model's file.

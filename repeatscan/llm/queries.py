@@ -18,7 +18,7 @@ from repeatscan.llm.decontamination import find_contamination
 from repeatscan.llm.html_text import extract_main_text
 from repeatscan.llm.jaccard_join import JaccardJoin
 from repeatscan.llm.language import fit_language_model
-from repeatscan.llm.pieces import decode_pieces, encode_pieces
+from repeatscan.llm.pieces import encode_and_decode
 from repeatscan.llm.quality import QualityModel, fit_on_signals
 from repeatscan.llm.text_signals import text_signals
 from repeatscan.llm.texts import whole_text
@@ -49,7 +49,7 @@ def piece_encodings(
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
     docs = read_corpus_table(spark, data_dir, "documents")
     round_trip = (F.col("decoded") == whole_text("text")).alias("round_trip")
-    decoded = decode_pieces(encode_pieces(docs, model), model)
+    decoded = encode_and_decode(docs, model)
     return decoded.select("doc_id", "piece_ids", "n_pieces", "decoded", round_trip)
 
 

@@ -12,6 +12,7 @@ from repeatscan.llm.pieces import (
     PieceDecoder,
     PieceEncoder,
     decode_pieces,
+    encode_and_decode,
     encode_pieces,
     read_piece_model,
 )
@@ -42,6 +43,8 @@ def test_odd_texts(spark, path, library):
     both_ways = decode_pieces(encode_pieces(documents(spark, ODD_TEXTS), path), path)
     assert in_id_order(both_ways, "piece_ids") == library.encode(texts)
     assert in_id_order(both_ways, "decoded") == texts
+    at_once = encode_and_decode(documents(spark, ODD_TEXTS), path)
+    assert sorted(tuples(at_once)) == sorted(tuples(both_ways))
 
 
 def test_tied_merges_and_any_meeting_of_pieces(path, library):
