@@ -3,6 +3,11 @@
 The distinct pre-tokens of a batch form one ragged array of symbols. In each step every pre-token
 merges its own lowest-ranked pair, all of them in the same few array operations. A pre-token leaves
 the array when it has no pair left, and its surviving symbols are its tokens.
+
+A long run of letters would stay for thousands of steps, so it is merged in overlapping windows. A
+sequence of tokens is the encoding of its text exactly if every two neighbours are that of theirs
+(Berglund and van der Merwe, "Formalizing BPE tokenization", 2023). Windows can therefore be joined
+at any token that they agree on. If two of them agree on none, the pre-token is merged whole.
 """
 
 from __future__ import annotations
@@ -29,6 +34,10 @@ _WHITE_SPACE = _CLASS_EXAMPLES.index("\n")
 
 _NO_MERGE = np.iinfo(np.int32).max
 
+# In bytes: how far apart the windows of a long pre-token begin, and how much neighbours share.
+_STRIDE = 128
+_OVERLAP = 64
+
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
     """Add ``n_bytes`` and ``n_tokens``: what ``tokenizers`` gives without added special tokens.
@@ -59,6 +68,8 @@ class TokenCounter:
         self._byte_ids = np.array([ids[symbol] for symbol in _byte_symbols()], np.int32)
         self._pairs = pd.Index([ids[left] * self._id_limit + ids[right] for left, right in merges])
         self._merged = np.array([ids[left + right] for left, right in merges], np.int32)
+        self._token_bytes = np.zeros(self._id_limit, np.int32)
+        self._token_bytes[list(ids.values())] = [len(token) for token in ids]
         self._classes = _character_classes(tokenizer)
         added = sorted((token["content"] for token in description["added_tokens"]), key=len)
         self._special = "|".join(map(re.escape, reversed(added)))
@@ -79,7 +90,7 @@ class TokenCounter:
         cuts = self._pre_token_offsets(data, text_offsets)
         coded = ragged.to_binary(np.frombuffer(data, np.uint8), cuts).dictionary_encode()
         symbols = self._byte_ids[np.frombuffer(b"".join(as_bytes(coded.dictionary)), np.uint8)]
-        survivors = self._merge(symbols, byte_lengths(coded.dictionary))
+        survivors = self._count_survivors(symbols, byte_lengths(coded.dictionary))
         first_pre_tokens = np.searchsorted(cuts, text_offsets)
         return ragged.row_sums(survivors[coded.indices.to_numpy()], first_pre_tokens)
 
@@ -109,9 +120,38 @@ class TokenCounter:
             cut[found + 1 + len(ending)] = True
         return positions[cut]
 
-    def _merge(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """How many symbols each sequence has left when no rule applies to it any more."""
+    def _count_survivors(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The number of tokens of each pre-token."""
+        counts, long = np.zeros_like(lengths), lengths > _STRIDE + _OVERLAP
+        counts[long] = self._count_by_windows(symbols[np.repeat(long, lengths)], lengths[long])
+        whole = counts == 0
+        _, counts[whole] = self._merge(symbols[np.repeat(whole, lengths)], lengths[whole])
+        return counts
+
+    def _count_by_windows(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The number of tokens of each long pre-token, or 0 if its windows cannot be joined."""
+        offsets, window_counts = ragged.offsets_of(lengths), -((_OVERLAP - lengths) // _STRIDE)
+        owners, numbers = ragged.rows_of(window_counts), ragged.ranges(0, window_counts)
+        starts = offsets[owners] + _STRIDE * numbers
+        sizes = np.minimum(offsets[owners + 1] - starts, _STRIDE + _OVERLAP)
+        covered = ragged.ranges(starts, sizes)
+        tokens, token_counts = self._merge(symbols[covered], sizes)
+        windows = ragged.rows_of(token_counts)
+        places = covered[ragged.offsets_of(self._token_bytes[tokens])[:-1]]
+
+        # A window takes over at the last token that the one before it has in the same place.
+        agreed = pd.Index(places * self._id_limit + tokens).duplicated()
+        seams = np.append(np.where(numbers == 0, starts, -1), offsets[-1])
+        np.maximum.at(seams, windows[agreed], places[agreed])
+        counted = (seams[windows] <= places) & (places < seams[windows + 1])
+        counts = np.bincount(owners[windows[counted]], minlength=len(lengths))
+        counts[owners[seams[:-1] < 0]] = 0
+        return counts
+
+    def _merge(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols that are left when no rule applies any more, and how many per sequence."""
         survivors, unfinished = lengths.copy(), np.arange(len(lengths))
+        tokens, homes = np.empty_like(symbols), ragged.offsets_of(lengths)[:-1]
         # ranks[i] belongs to the pair of symbols i and i + 1.
         ranks = self._rank(symbols, np.roll(symbols, -1))
         while len(unfinished):
@@ -120,6 +160,7 @@ class TokenCounter:
             lowest = np.minimum.reduceat(ranks, offsets[:-1])
             merging = lowest != _NO_MERGE
             keep = np.repeat(merging, lengths)
+            tokens[ragged.ranges(homes[unfinished[~merging]], lengths[~merging])] = symbols[~keep]
             at = _without_overlaps(np.flatnonzero(keep & (ranks == np.repeat(lowest, lengths))))
 
             symbols[at] = self._merged[ranks[at]]
@@ -133,7 +174,7 @@ class TokenCounter:
             # Only the pairs on either side of a new symbol have a new rank.
             changed = np.flatnonzero((ranks[:-1] < 0) | (ranks[1:] < 0))
             ranks[changed] = self._rank(symbols[changed], symbols[changed + 1])
-        return survivors
+        return tokens[ragged.ranges(homes, survivors)], survivors
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         found = self._pairs.get_indexer(left.astype(np.int64) * self._id_limit + right)

@@ -46,6 +46,28 @@ def test_every_character_has_the_class_that_the_library_gives_it(path):
     assert counts.to_pylist() == library_counts(path, texts)
 
 
+def test_long_pre_tokens_count_alike_whether_or_not_their_windows_agree(path):
+    texts = jumbles([*"abé漢", "the", "ation", "a" * 90, "ab" * 50], 300, 200)
+    texts += jumbles([*"-=.*_", "-" * 64, "=" * 33], 300, 60)
+    texts += [" " + "x" * length for length in range(180, 460)]
+    counts = TokenCounter(path).count(pa.array(texts)).field("n_tokens")
+    assert counts.to_pylist() == library_counts(path, texts)
+
+
+def test_a_text_without_blanks_is_merged_in_short_windows(path, monkeypatch):
+    words = sorted(w for w in Tokenizer.from_file(path).get_vocab() if w.isascii() and w.isalpha())
+    texts, longest, merge = jumbles(words, 3, 50_000), [], TokenCounter._merge
+
+    def measuring_merge(counter, symbols, lengths):
+        longest.append(lengths.max(initial=0))
+        return merge(counter, symbols, lengths)
+
+    monkeypatch.setattr(TokenCounter, "_merge", measuring_merge)
+    counts = TokenCounter(path).count(pa.array(texts)).field("n_tokens")
+    assert counts.to_pylist() == library_counts(path, texts)
+    assert max(longest) < 200
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         TokenCounter(tokenizer_path("word_bpe_49k.json"))
