@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repeatscan.llm.matches import find_matches, let
-from repeatscan.llm.texts import whole_text
+from repeatscan.llm.texts import unused_name, whole_text
 from repeatscan.operators.lookups import lookup
 from repeatscan.session import prepare
 from repeatscan.storage.scratch import materialize
@@ -78,6 +78,9 @@ _MIN_IDENTIFIER_LENGTH = 6
 _CONTEXT_CHARACTERS = 48
 _CONTEXT_WORDS = (1, 2, 3)
 
+# The decoder swallows a leading byte order mark. Given this one, it leaves a text's own alone.
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
+
 
 class PersonalData(NamedTuple):
     """What was found in a corpus.
@@ -135,6 +138,64 @@ def find_personal_data(
     return PersonalData(spans.withColumnRenamed("id", id_column), patterns)
 
 
+def mark_personal_data(
+    docs: DataFrame,
+    text: str = "text",
+    id_column: str = "doc_id",
+    output: str = "personal_data",
+    **options,
+) -> DataFrame:
+    """Add an array of what ``find_personal_data`` finds in each row, by start and then kind.
+
+    Its structs have ``kind``, ``start`` and ``end``. Every row stays and gets the spans of its own
+    text, also if its id is null or repeated. Null and empty texts have an empty array.
+    """
+    key = unused_name(docs, "key")
+    identity = F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("hash"))
+    keyed = docs.withColumn(key, identity)
+    spans = find_personal_data(keyed, text, key, **options).spans
+
+    precedence = F.array_position(F.lit([*RULES, LEARNED]), F.col("kind")).alias("precedence")
+    in_order = F.sort_array(F.collect_list(F.struct("start", precedence, "kind", "end")))
+    listed = F.transform(in_order, lambda span: span.dropFields("precedence"))
+    marked = lookup(keyed.drop(output), spans.groupBy(key).agg(listed.alias(output)), key)
+    return marked.withColumn(output, F.coalesce(output, F.array())).drop(key)
+
+
+def redact_personal_data(
+    docs: DataFrame,
+    text: str = "text",
+    id_column: str = "doc_id",
+    mark: str = "[PERSONAL]",
+    **options,
+) -> DataFrame:
+    """Replace each finding by ``mark``, and overlapping ones by one.
+
+    All rows and other columns stay, and so do null texts and those without a finding.
+    """
+    spans = unused_name(docs, "spans")
+    marked = mark_personal_data(docs, text, id_column, spans, **options)
+    redacted = F.array_join(_between(F.col(spans), whole_text(text)), mark)
+    clean = F.when(F.size(spans) > 0, redacted).otherwise(F.col(text))
+    return marked.withColumn(text, clean).drop(spans)
+
+
+def _between(spans: Column, text: Column) -> Column:
+    """The parts of a text that no span covers: from the n-th least end to the next start."""
+    starts = F.array_prepend(F.sort_array(spans["end"]), 0)
+    ends = F.array_append(spans["start"], F.length(text))
+
+    # With four bytes to a character, a part is cut out without reading all that lies before it.
+    def parts(wide: Column) -> Column:
+        def part(start: Column, end: Column) -> Column:
+            own = F.substr(wide, 4 * start + 1, 4 * (end - start))
+            return F.when(start <= end, F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), own), "UTF-32"))
+
+        return F.filter(F.zip_with(starts, ends, part), F.isnotnull)
+
+    return let(F.encode(text, "UTF-32"), parts)
+
+
 def _bootstrap(graph: DataFrame, size: int, min_confidence: float, passes: int) -> DataFrame:
     """The trusted patterns of a graph of ``pattern``, ``value`` and the value's ``confidence``."""
     for passes_left in reversed(range(passes)):

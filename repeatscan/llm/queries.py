@@ -99,13 +99,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in each document: a count per rule, a digest of these, and all spans."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    kinds = list(personal_data.RULES)
-    precedence = F.array_position(F.lit([*kinds, personal_data.LEARNED]), F.col("kind"))
-    in_order = F.sort_array(F.collect_list(F.struct("start", precedence, "kind", "end")))
-    spans = personal_data.find_personal_data(docs).spans
-    by_document = spans.groupBy("doc_id").agg(in_order.alias("all"))
-    found = docs.select("doc_id").join(by_document, "doc_id", "left")
-    return found.select("doc_id", *_span_summary(F.coalesce("all", F.array()), kinds))
+    summary = _span_summary(F.col("personal_data"), list(personal_data.RULES))
+    return personal_data.mark_personal_data(docs).select("doc_id", *summary)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str, window: int = 10) -> DataFrame:

@@ -3,10 +3,10 @@
 import hashlib
 import re
 
-from repeatscan.llm.personal_data import find_personal_data
+from repeatscan.llm.personal_data import find_personal_data, redact_personal_data
 from repeatscan.llm.queries import personal_data_findings
 from tests.llm.corpus import ODD_TEXTS, documents, jumbles, read_rows, write_corpus
-from tests.support import tuples
+from tests.support import plan_of, session_settings, shuffles, tuples
 
 
 def digits(value):
@@ -88,3 +88,32 @@ def test_a_repeated_row_has_its_spans_once(spark):
     docs = documents(spark, ["to a@b.example"])
     spans = find_personal_data(docs.union(docs)).spans
     assert tuples(spans) == [(0, "email", 3, 14, "a@b.example", 1.0)]
+
+
+def test_rows_with_a_null_or_shared_id_get_the_spans_of_their_own_text(spark, tmp_path):
+    rows = [
+        (None, "a@b.example", "email:0:11"),
+        (None, None, ""),
+        (1, "x 10.0.0.1", "ip:2:10"),
+        (1, "x 10.0.0.1", "ip:2:10"),
+        (1, "clean", ""),
+    ]
+    folder = write_corpus(tmp_path, documents=[{"doc_id": n, "text": text} for n, text, _ in rows])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = personal_data_findings(spark, folder)
+        assert "Python" not in plan_of(found)
+        assert not any("text" in columns for columns, _ in shuffles(found))
+        spans = tuples(found, "doc_id", "spans")
+    assert sorted(spans, key=str) == sorted(((n, own) for n, _, own in rows), key=str)
+
+
+def test_redaction_replaces_the_findings_and_nothing_else(spark):
+    expected = {text: text for text in ODD_TEXTS} | {
+        "a@b.example": "#",
+        "\ufeff😀 a@b.example\ufeff or +1 202 555 0100.": "\ufeff😀 #\ufeff or #.",
+        "to a@10.0.0.1.example, 10.0.0.2": "to #, #",
+        "é 1.2.3.4, " * 5000: "é #, " * 5000,
+    }
+    docs = documents(spark, list(expected)).selectExpr("*", "1 AS spans", "2 AS key")
+    redacted = sorted(tuples(redact_personal_data(docs, mark="#")))
+    assert redacted == [(number, text, 1, 2) for number, text in enumerate(expected.values())]
