@@ -26,7 +26,7 @@ from repeatscan.sources.extract import SourceStore
 from repeatscan.sources.tables import Sources, read_sources
 from repeatscan.storage.dated import DatedTable
 from repeatscan.storage.files import no_rows
-from repeatscan.storage.scratch import scratch_scope
+from repeatscan.storage.scratch import kept_in_order, scratch_scope
 
 _NAME_COLUMNS = ("patient_first_name", "patient_last_name")
 
@@ -131,12 +131,13 @@ class SheetFolder:
         """Write the sheets of any dates in one job. A date without repeats gets only a header."""
         with scratch_scope(self._spark):
             report = build_report(sources, dates, self._settings)
-            sheet, colors = self._render(report.rows)
-            run_together(
-                self._spark,
-                lambda: self.sheets.replace(report.dates, sheet),
-                lambda: self.colors.replace(report.dates, colors),
-            )
+            with kept_in_order(report.rows) as rows:
+                sheet, colors = self._render(rows)
+                run_together(
+                    self._spark,
+                    lambda: self.sheets.replace(report.dates, sheet),
+                    lambda: self.colors.replace(report.dates, colors),
+                )
         written = {day: self.sheets.path(day) for day in report.dates}
         return SheetRun(written, report.invalid_documents)
 

@@ -15,13 +15,16 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from repeatscan.session import shuffle_partitions
+from repeatscan.session import default_settings, shuffle_partitions
 from repeatscan.storage.files import locate
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _TINY_FILE_ROWS = 1000
+# Without this, a kept result has a partition for every shuffle partition, however small it is.
+_MERGE_KEPT_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
@@ -68,6 +71,21 @@ def materialize(rows: DataFrame, expected_rows: int | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(table)
 
 
+@contextmanager
+def kept_in_order(rows: DataFrame) -> Iterator[DataFrame]:
+    """For the length of a block, let all readers of sorted rows share one sort and its partitions.
+
+    A scratch table would lose the order. So the rows stay on the executors' disks, and Spark sorts
+    a partition again if its executor is lost.
+    """
+    with default_settings(rows.sparkSession, _MERGE_KEPT_PARTITIONS):
+        kept = rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch folders created inside the block when it ends.

@@ -22,6 +22,7 @@ from tests.support import (
     request,
     run_sql,
     session_settings,
+    shuffles,
     sources,
     tuples,
 )
@@ -71,6 +72,19 @@ def test_a_month_has_ordered_sheets_with_their_colors_beside_them(spark, awkward
     assert list(read_csv(run.sheets[REPORT_DATE])[0]) == folder.sheets.schema.names[1:]
 
 
+def test_a_sheet_and_its_colors_share_one_sort(spark, awkward_dir, tmp_path, monkeypatch):
+    own_shuffles, replace = [], DatedTable.replace
+
+    def noting_replace(table, dates, rows):
+        own_shuffles.append(list(shuffles(rows)))
+        replace(table, dates, rows)
+
+    monkeypatch.setattr(DatedTable, "replace", noting_replace)
+    SheetFolder(spark, tmp_path, SALT).write(read_sources(spark, awkward_dir), [REPORT_DATE])
+    assert own_shuffles == [[], []]
+    assert len(files_of(tmp_path / "sheets")) == len(files_of(tmp_path / "colors")) == 1
+
+
 def test_sheet_colors_are_those_of_each_request(spark, awkward_dir):
     backgrounds = name_tokens(spark, awkward_dir).selectExpr("request_id", "color AS name_color")
     expected = (
