@@ -36,10 +36,11 @@ _SPACE_MARK = "▁"
 # How far below its rarest piece a unigram model scores a character that it does not know.
 _UNKNOWN_PENALTY = 10.0
 
-# More text at once repeats more of its segments, but takes more memory.
-_BYTES_AT_ONCE = 3 << 20
-# A task remembers the scores of this many pairs of pieces.
+# More text at once takes fewer passes over the remembered segments, but more memory.
+_BYTES_AT_ONCE = 2 << 20
+# A task remembers the scores of this many pairs of pieces, and this many bytes of solved segments.
 _CACHE_ENTRIES = 1 << 18
+_SOLVED_BYTES = 24 << 20
 # Pairs of characters are hashed to this many bits. A collision only leaves a segment longer.
 _PAIR_BITS = 22
 
@@ -212,6 +213,7 @@ class PieceEncoder:
         self._inside_a_piece = np.zeros(1 << _PAIR_BITS, bool)
         pairs = _code_points("".join(a + b for piece in model.scores for a, b in pairwise(piece)))
         self._inside_a_piece[_pair_slots(pairs[0::2], pairs[1::2])] = True
+        self._forget_segments()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The piece ids of each text.
@@ -227,13 +229,9 @@ class PieceEncoder:
         cut[text_offsets] = True
         cuts = np.flatnonzero(cut)
 
-        segments = ragged.to_binary(points, cuts).dictionary_encode()
-        order = pc.sort_indices(segments.dictionary).to_numpy()
-        distinct = segments.dictionary.take(order).to_pylist()
-        paths = self._best_paths(data.decode("utf-32-le") for data in distinct)
-        solved = pa.array(paths, pa.list_(pa.int32()), size=len(distinct))
-        in_text_order = solved.take(np.argsort(order)[segments.indices.to_numpy()])
-        ids, offsets = ragged.from_lists(in_text_order)
+        data = np.frombuffer("".join([*normalized, "\0"]).encode(), np.uint8)
+        segments = ragged.to_binary(data, np.flatnonzero(data & 0xC0 != 0x80)[cuts])
+        ids, offsets = ragged.from_lists(self._solve(segments))
         offsets = offsets[np.searchsorted(cuts, text_offsets)]
 
         # A run of unknown characters is one unknown piece.
@@ -242,6 +240,24 @@ class PieceEncoder:
         kept[offsets] = True
         return ragged.to_lists(ids[kept[:-1]], ragged.offsets_of(ragged.row_sums(kept, offsets)))
 
+    def _solve(self, segments: pa.Array) -> pa.ListArray:
+        """The ids of each segment. Only those that the task does not remember are searched."""
+        known = len(self._segments)
+        coded = pa.concat_arrays([self._segments, segments]).dictionary_encode()
+        new = coded.dictionary[known:]
+        order = pc.sort_indices(new).to_numpy()
+        paths = self._best_paths(new.take(order).cast(pa.large_string()).to_pylist())
+        paths = pa.array(paths, self._paths.type, size=len(new)).take(np.argsort(order))
+        self._segments, self._paths = coded.dictionary, pa.concat_arrays([self._paths, paths])
+        solved = self._paths.take(coded.indices[known:])
+        if self._segments.nbytes + self._paths.nbytes > _SOLVED_BYTES:
+            self._forget_segments()
+        return solved
+
+    def _forget_segments(self) -> None:
+        self._segments = pa.array([], pa.large_binary())
+        self._paths = pa.array([], pa.list_(pa.int32()))
+
     def _best_paths(self, segments: Iterable[str]) -> Iterator[list[int]]:
         """The ids of each segment. The pass goes on from where it parts from the one before it."""
         automaton, step_score, scores = self._automaton, self._step_score, self._scores

@@ -54,6 +54,15 @@ def test_tied_merges_and_any_meeting_of_pieces(path, library):
     assert PieceEncoder(model).encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+@pytest.mark.parametrize("memory", [0, 3000, 1 << 20])
+def test_what_a_task_remembers_between_batches_changes_no_id(path, library, monkeypatch, memory):
+    monkeypatch.setattr("repeatscan.llm.pieces._SOLVED_BYTES", memory)
+    encoder = PieceEncoder(read_piece_model(path))
+    for seed in (0, 1, 1, 2, 0, 3, 4):
+        texts = jumbles([*"  aé𓀀", "the", "ing"], 40, 12, seed)
+        assert encoder.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 def test_a_unigram_model_takes_the_likeliest_path(tmp_path):
     chance, proto = random.Random(0), ModelProto()
     proto.trainer_spec.model_type = TrainerSpec.UNIGRAM
