@@ -12,6 +12,7 @@ and minus infinity otherwise, and the same pass gives the same ids as the ``sent
 
 from __future__ import annotations
 
+import re
 from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -52,13 +53,14 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text") -> DataF
     """Add ``piece_ids`` and ``n_pieces``, without begin or end marks and without a shuffle.
 
     Null and empty texts have no pieces. A character outside the vocabulary becomes its UTF-8 bytes
-    if the model has byte pieces, and otherwise the unknown piece.
+    if the model has byte pieces, and otherwise the unknown piece. User-defined pieces are taken out
+    first, the leftmost and then the longest, and always stay whole.
 
     Args:
         model_file: A unigram or BPE model. Only the submitting process reads it.
 
     Raises:
-        ValueError: For other types of model, and for user-defined or unused pieces.
+        ValueError: For other types of model, and for pieces that are marked as unused.
     """
     model = read_piece_model(model_file)
     ids = map_texts(text, lambda: PieceEncoder(model).encode, "array<int>", _BYTES_AT_ONCE)
@@ -113,6 +115,7 @@ class PieceModel:
     Attributes:
         content: The file itself, for the library's normalizer.
         scores: The score of each ordinary piece.
+        user_defined: The pieces that are neither split nor merged, longest first.
         surfaces, first_surfaces: The bytes of each id inside a text, and at the start of one.
     """
 
@@ -122,6 +125,7 @@ class PieceModel:
     unknown_id: int
     ids: dict[str, int]
     scores: dict[str, float]
+    user_defined: list[str]
     surfaces: list[bytes]
     first_surfaces: list[bytes]
 
@@ -133,8 +137,8 @@ def read_piece_model(model_file: str) -> PieceModel:
     trainer, normalizer = model.trainer_spec, model.normalizer_spec
     if trainer.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE):
         raise ValueError("only unigram and BPE models are supported")
-    if any(piece.type in (kinds.USER_DEFINED, kinds.UNUSED) for piece in model.pieces):
-        raise ValueError("user-defined and unused pieces are not supported")
+    if any(piece.type == kinds.UNUSED for piece in model.pieces):
+        raise ValueError("unused pieces are not supported")
 
     def surface(piece: ModelProto.SentencePiece, dropped: str = "") -> bytes:
         if piece.type == kinds.BYTE:
@@ -146,6 +150,7 @@ def read_piece_model(model_file: str) -> PieceModel:
         return piece.piece.removeprefix(dropped).replace(_SPACE_MARK, " ").encode()
 
     added = _SPACE_MARK * (normalizer.add_dummy_prefix or normalizer.remove_extra_whitespaces)
+    user_defined = [piece.piece for piece in model.pieces if piece.type == kinds.USER_DEFINED]
     return PieceModel(
         content=content,
         is_bpe=trainer.model_type == TrainerSpec.BPE,
@@ -153,6 +158,7 @@ def read_piece_model(model_file: str) -> PieceModel:
         unknown_id=[piece.type for piece in model.pieces].index(kinds.UNKNOWN),
         ids={piece.piece: number for number, piece in enumerate(model.pieces)},
         scores={piece.piece: piece.score for piece in model.pieces if piece.type == kinds.NORMAL},
+        user_defined=sorted(user_defined, key=len, reverse=True),
         surfaces=[surface(piece) for piece in model.pieces],
         first_surfaces=[surface(piece, added) for piece in model.pieces],
     )
@@ -204,6 +210,7 @@ class PieceEncoder:
         self._model, self._scores = model, model.scores
         self._normalize = SentencePieceProcessor(model_proto=model.content).normalize
         self._automaton = PieceAutomaton(model.scores)
+        self._user_defined = re.compile("|".join(map(re.escape, model.user_defined)))
         self._unknown_score = min(model.scores.values()) - _UNKNOWN_PENALTY
         if model.is_bpe:
             self._step_score = lru_cache(_CACHE_ENTRIES)(self._merge_score)
@@ -227,8 +234,12 @@ class PieceEncoder:
         cut = np.ones(len(points) + 1, bool)
         cut[1:-1] = ~self._inside_a_piece[_pair_slots(points[:-1], points[1:])]
         cut[text_offsets] = True
+        for start, end in self._user_defined_spans(normalized, text_offsets):
+            cut[start:end] = False
+            cut[start] = cut[end] = True
         cuts = np.flatnonzero(cut)
 
+        # Segments are kept as UTF-8, where every byte but a continuation begins a character.
         data = np.frombuffer("".join([*normalized, "\0"]).encode(), np.uint8)
         segments = ragged.to_binary(data, np.flatnonzero(data & 0xC0 != 0x80)[cuts])
         ids, offsets = ragged.from_lists(self._solve(segments))
@@ -240,6 +251,15 @@ class PieceEncoder:
         kept[offsets] = True
         return ragged.to_lists(ids[kept[:-1]], ragged.offsets_of(ragged.row_sums(kept, offsets)))
 
+    def _user_defined_spans(self, texts: list[str], offsets: np.ndarray) -> list[tuple[int, int]]:
+        if not self._model.user_defined:
+            return []
+        return [
+            (offset + match.start(), offset + match.end())
+            for text, offset in zip(texts, offsets.tolist())
+            for match in self._user_defined.finditer(text)
+        ]
+
     def _solve(self, segments: pa.Array) -> pa.ListArray:
         """The ids of each segment. Only those that the task does not remember are searched."""
         known = len(self._segments)
@@ -255,8 +275,10 @@ class PieceEncoder:
         return solved
 
     def _forget_segments(self) -> None:
-        self._segments = pa.array([], pa.large_binary())
-        self._paths = pa.array([], pa.list_(pa.int32()))
+        """Start again from the user-defined pieces, which need no search."""
+        pieces, ids = self._model.user_defined, self._model.ids
+        self._segments = pa.array(pieces, pa.large_binary())
+        self._paths = pa.array([[ids[piece]] for piece in pieces], pa.list_(pa.int32()))
 
     def _best_paths(self, segments: Iterable[str]) -> Iterator[list[int]]:
         """The ids of each segment. The pass goes on from where it parts from the one before it."""

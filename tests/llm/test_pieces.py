@@ -63,6 +63,21 @@ def test_what_a_task_remembers_between_batches_changes_no_id(path, library, monk
         assert encoder.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+def test_user_defined_pieces_stay_whole(path, tmp_path):
+    proto = ModelProto.FromString(read_piece_model(path).content)
+    marks = ["<sep>", "<sep>>", "p><", "qzing", "▁[é]", "\n\n"]
+    for mark in marks:
+        proto.pieces.add(piece=mark, type=ModelProto.SentencePiece.USER_DEFINED)
+    file = tmp_path / "marked.model"
+    file.write_bytes(proto.SerializeToString())
+
+    texts = jumbles([*marks, *" <>\nqa", "[é]", "sep", "zing"], 3000, 12)
+    model, library = read_piece_model(str(file)), SentencePieceProcessor(model_file=str(file))
+    encoded = PieceEncoder(model).encode(pa.array(texts))
+    assert encoded.to_pylist() == library.encode(texts)
+    assert PieceDecoder(model).decode(encoded).to_pylist() == library.decode(encoded.to_pylist())
+
+
 def test_a_unigram_model_takes_the_likeliest_path(tmp_path):
     chance, proto = random.Random(0), ModelProto()
     proto.trainer_spec.model_type = TrainerSpec.UNIGRAM
