@@ -117,10 +117,10 @@ def with_document(patches: DataFrame) -> DataFrame:
     prepare(patches.sparkSession)
     sealed = F.concat(F.lit("["), "data", F.lit(f',{{"{_SEAL}":[]}}]'))
     intact = F.try_variant_get("document", f"$[1].{_SEAL}", "array<int>").isNotNull()
-    parsed = patches.withColumn("document", _once(F.try_parse_json(sealed)))
+    parsed = _with_once(patches, "document", F.try_parse_json(sealed))
     may_be_oversized = F.octet_length("data") > _SURELY_WITHIN_LIMITS
     document = F.when(intact, F.col("document")).when(may_be_oversized, _abridged_document())
-    return parsed.withColumn("document", _once(document))
+    return _with_once(parsed, "document", document)
 
 
 def _abridged_document() -> Column:
@@ -155,9 +155,14 @@ def value_at(path: str | None, as_type: str = "variant") -> Column:
     return F.try_variant_get("document", "$[0]" if path is None else f"$[0].{path}", as_type)
 
 
-def _once(value: Column) -> Column:
-    """Keep filters from being pushed below a costly expression, which would evaluate it again."""
-    return F.explode(F.array(value))
+def _with_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column below which no filter is pushed, since that would evaluate it again.
+
+    Spark scales its size estimate by the width of the row in a projection, but not in a generator.
+    The column therefore starts in a projection. Otherwise dropping it would shrink the estimate to
+    a hundredth, and the parsed patches would be taken for small enough to broadcast.
+    """
+    return rows.withColumn(name, F.array(value)).withColumn(name, F.explode_outer(name))
 
 
 def may_hold(*members: Member) -> Column:

@@ -142,12 +142,21 @@ def plan_of(frame):
 
 def shuffles(frame):
     """For each shuffle of a plan: the columns that it carries, and the plan below it as text."""
+    return _exchanges(frame, "Exchange")
+
+
+def broadcasts(frame):
+    """For each broadcast of a plan: the columns that it carries, and the plan below it as text."""
+    return _exchanges(frame, "BroadcastExchange")
+
+
+def _exchanges(frame, kind):
     waiting = [frame._jdf.queryExecution().executedPlan()]
     while waiting:
         node = waiting.pop()
         if node.nodeName() == "AdaptiveSparkPlan":
             node = node.executedPlan()
-        if node.nodeName() == "Exchange":
+        if node.nodeName() == kind:
             yield list(node.schema().fieldNames()), node.toString()
         waiting += [node.children().apply(number) for number in range(node.children().size())]
 

@@ -1,5 +1,6 @@
 """Properties of the physical plans that the jobs depend on at scale."""
 
+import os
 import re
 
 import pytest
@@ -10,7 +11,7 @@ from repeatscan.operators.detection import find_candidates
 from repeatscan.queries import detection, follow_ups, history, linkage, quality, reports
 from repeatscan.queries.reports_sql import DAILY_REPORT
 from repeatscan.sources.tables import read_table
-from tests.support import assert_matches_sql, plan_of, session_settings, shuffles
+from tests.support import assert_matches_sql, broadcasts, plan_of, session_settings, shuffles
 
 
 @pytest.fixture(autouse=True)
@@ -92,6 +93,13 @@ def test_a_document_is_parsed_once(spark, sample_dir, query):
     assert plan_of(query(spark, sample_dir)).count("parseJson") == 1
 
 
+def test_parsed_patches_are_not_taken_for_a_small_table(spark, sample_dir):
+    limit = os.path.getsize(f"{sample_dir}/patches.parquet") // 5
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(limit)}):
+        statuses = follow_ups.status_at_follow_up(spark, sample_dir)
+        assert not [columns for columns, plan in broadcasts(statuses) if "parseJson" in plan]
+
+
 def test_the_arrival_clock_is_computed_in_slices(spark, sample_dir):
     plan = plan_of(quality.late_request_profile(spark, sample_dir))
     assert "_slice" in plan and not re.search("NestedLoop|SinglePartition", plan)
