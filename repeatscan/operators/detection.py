@@ -33,7 +33,7 @@ from repeatscan.functions.utc import (
     utc_date,
 )
 from repeatscan.operators.history import PatchHistory, parse_patches_of
-from repeatscan.operators.lookups import lookup, restrict
+from repeatscan.operators.lookups import lookup, never_broadcast, restrict
 from repeatscan.operators.persons import named_requests, without_names
 from repeatscan.operators.windows import GroupWindows, group_count, group_max
 from repeatscan.settings import RepeatRule, check_search_range
@@ -250,6 +250,7 @@ def _join_back(rows: DataFrame, reported: DataFrame, key: list[str], prefilter:
     if prefilter:
         reported, cell = materialize(reported), F.xxhash64(*key).alias("cell")
         rows = restrict(rows.select("*", cell), reported.select(cell)).drop("cell")
+        reported = never_broadcast(reported)
     is_opener = F.col("request_id") == F.col("opener_id")
     searches = F.when(is_opener, F.col("opener_searches")).otherwise(F.col("searches"))
     joined = lookup(rows, reported, key, "inner", nulls_match=True)
@@ -297,7 +298,7 @@ def regroup_candidates(
     product_key = F.when(F.col("is_refined"), F.concat(name, "tests")).otherwise(name)
     keyed = (
         lookup(candidates, catalog, "product_id")
-        .join(test_lists, "request_id", "left")
+        .join(never_broadcast(test_lists), "request_id", "left")
         .withColumns({"product_key": product_key, "is_known": F.isnotnull("is_refined")})
     )
     grouped = GroupWindows(_per_search(candidates), [*rule.person, *SEARCH], ["request_id"]).add(

@@ -21,7 +21,7 @@ from repeatscan.operators.copies import expand_copies
 from repeatscan.operators.detection import candidate_requests, is_repeat, regroup_candidates
 from repeatscan.operators.facilities import barcode_volumes, facility_details, vendor_lists
 from repeatscan.operators.history import PatchHistory, parse_patches_of, with_email
-from repeatscan.operators.lookups import lookup, restrict
+from repeatscan.operators.lookups import lookup, never_broadcast, restrict
 from repeatscan.operators.orders import Orders
 from repeatscan.session import run_together
 from repeatscan.settings import RepeatRule, ReportSettings
@@ -144,7 +144,7 @@ def count_report_rows(
 
     # The rows meet their facility while they are narrow. All other joins are on the request id and
     # share one shuffle. Orders and equal patches come as counts, so they multiply no join.
-    rows = lookup(repeats, volumes, ["facility_id", "report_date"])
+    rows = lookup(repeats, never_broadcast(volumes), ["facility_id", "report_date"])
     rows = lookup(rows, facilities, "facility_id")
     rows = with_facts(rows, [candidates.drop("facility_id"), order_facts, *facts])
     rows = rows.withColumn("copies", F.col("copies") * F.greatest("order_count", F.lit(1)))
@@ -179,7 +179,7 @@ def patch_facts(
 def with_facts(rows: DataFrame, facts: Iterable[DataFrame]) -> DataFrame:
     """Join tables by request, ``patch_facts`` among them. Tied equal patches become ``copies``."""
     for table in facts:
-        rows = rows.join(table, "request_id", "left")
+        rows = rows.join(never_broadcast(table), "request_id", "left")
     copies = math.prod(F.greatest(f"{member.column}_count", F.lit(1)) for member in STATE_MEMBERS)
     return rows.withColumns({"transfer_count": F.zeroifnull("transfer_count"), "copies": copies})
 

@@ -12,13 +12,16 @@ from repeatscan.dates import as_dates
 from repeatscan.functions.documents import TESTS, may_hold
 from repeatscan.functions.utc import floor_divide, is_among, utc_date
 from repeatscan.operators.detection import find_repeats, lookback_requests
-from repeatscan.operators.lookups import lookup, restrict
+from repeatscan.operators.lookups import broadcast_if_few, lookup, restrict
 from repeatscan.operators.persons import named_requests
 from repeatscan.settings import RepeatRule
 from repeatscan.sources.schemas import DATE, INSTANT, INTEGER, TEXT, columns
 from repeatscan.storage.batches import KeyedTable
 from repeatscan.storage.scratch import materialize
 
+# A person's row holds names, so far fewer of them than of ids fit into a broadcast.
+_MAX_BROADCAST_PERSONS = 100_000
+
 _KEY = columns(report_date=DATE, request_id=INTEGER)
 _VALUES = columns(
     product_id=INTEGER,
@@ -125,6 +128,7 @@ def reach_of(
         .groupBy(*rule.person, "block")
         .agg(F.min(day).alias("redo_from"), F.date_add(F.max(day), lookback_days).alias("redo_to"))
     )
+    reach = broadcast_if_few(materialize(reach), _MAX_BROADCAST_PERSONS)
     blocked = lookback_requests(requests, dates, lookback_days).withColumn("block", block)
     related = lookup(blocked, reach, [*rule.person, "block"], "inner", nulls_match=True)
     return dates, materialize(related.drop("block"))

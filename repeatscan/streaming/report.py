@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from repeatscan.functions.utc import is_among
 from repeatscan.operators.copies import expand_copies
 from repeatscan.operators.facilities import barcode_volumes
-from repeatscan.operators.lookups import lookup, restrict
+from repeatscan.operators.lookups import lookup, never_broadcast, restrict
 from repeatscan.operators.persons import has_full_name, named_requests
 from repeatscan.plans.report import REPORT_SCHEMA, count_report_rows
 from repeatscan.plans.stored_repeats import is_redone, reach_of
@@ -86,6 +86,7 @@ class LiveReport(StreamJob):
         volumes = barcode_volumes(restrict(requests, facilities), dates, rule.lookback_days)
         volumes = materialize(volumes)
         ranges = related.select(F.col("request_id").alias("id"), "redo_from", "redo_to")
+        ranges = never_broadcast(ranges)
         sources = Sources(related, self._patches.read(), *self._static)
         recomputed, _ = count_report_rows(sources, dates, self._settings, volumes)
         redone = recomputed.join(ranges, "id").where(is_redone())
@@ -96,6 +97,7 @@ class LiveReport(StreamJob):
         old = materialize(stored.join(ranges, "id", "left"))
         others = old.where(~is_redone().eqNullSafe(True)).drop("clinic_barcode_volume")
         by_clinic = volumes.toDF("clinic_id", "report_date", "clinic_barcode_volume")
+        by_clinic = never_broadcast(by_clinic)
         new = redone.unionByName(lookup(others, by_clinic, ["clinic_id", "report_date"]))
         return _differences(old, new)
 

@@ -5,12 +5,14 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from repeatscan.operators import lookups
 from repeatscan.operators.detection import find_candidates
 from repeatscan.queries import detection, follow_ups, history, linkage, quality, reports
 from repeatscan.queries.reports_sql import DAILY_REPORT
-from repeatscan.sources.tables import read_table
+from repeatscan.sources.tables import read_table, read_tables
+from repeatscan.streaming.report import STATIC_SOURCES, LiveReport
 from tests.support import assert_matches_sql, broadcasts, plan_of, session_settings, shuffles
 
 
@@ -66,6 +68,24 @@ def test_a_large_report_shuffles_no_json_and_no_other_history(
         assert re.search(r"BroadcastHashJoin .*_block.*LeftSemi", first_shuffle)
 
 
+def test_the_live_report_broadcasts_no_facts_by_request_or_date(
+    spark, awkward_dir, written, tmp_path
+):
+    requests, patches, *static = read_tables(
+        spark, awkward_dir, "requests", "patches", *STATIC_SOURCES
+    )
+    rows = requests.select(F.struct("*").alias("request"))
+    rows = rows.unionByName(patches.select(F.struct("*").alias("patch")), True)
+    job = LiveReport(spark, str(tmp_path), *static)
+    for batch in range(2):
+        job.process(str(batch), rows.where(f"pmod(coalesce(request.id, patch.id), 2) = {batch}"))
+    tables = [columns for frame in written for columns, _ in broadcasts(frame)]
+    # The touched persons, by block of time, are broadcast because they were counted and are few.
+    sent = {name for columns in tables if "_wanted_block" not in columns for name in columns}
+    assert "product_name" in sent
+    assert not sent & {"barcode_volume", "clinic_barcode_volume", "redo_to", "searches", "tests"}
+
+
 def test_near_names_build_their_patterns_and_labels_once(spark, sample_dir, written):
     pairs = plan_of(linkage.near_name_pairs(spark, sample_dir))
     assert pairs.count("FileScan") == 3 and "Generate" not in pairs
