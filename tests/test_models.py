@@ -7,6 +7,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from repeatscan.models import blocking
 from repeatscan.models.forecast import forecast_follow_ups
 from repeatscan.models.person_match import list_records, score_record_pairs, with_patient_id
 from repeatscan.models.request_scores import score_conversion, score_repeat_risk
@@ -15,6 +16,7 @@ from repeatscan.queries import estimates
 from repeatscan.queries.shared_sql import NAMED, TIMELINE, utc_date
 from repeatscan.settings import PERSON
 from repeatscan.sources.tables import read_table, read_tables
+from repeatscan.storage.scratch import materialize
 from tests.support import assert_same_rows, at, request, run_sql, table, tuples
 
 FEBRUARY = date(2024, 2, 1)
@@ -193,6 +195,22 @@ def test_twins_are_found_among_any_number_of_namesakes(spark, large_dir):
     assert len(scored) < len(rows)
 
 
+def test_strangers_with_one_birth_date_and_first_name_store_hardly_any_keys(spark, monkeypatch):
+    chance, stored = random.Random(2), []
+
+    def store_and_count(rows):
+        rows = materialize(rows)
+        stored.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(blocking, "materialize", store_and_count)
+    rows = [request(no, last_name=made_up_patient(chance)["last_name"]) for no in range(500)]
+    rows.append(request(500, last_name=rows[0]["last_name"][2:]))
+    pairs = tuples(blocking.plausible_pairs(list_records(table(spark, "requests", rows))))
+    assert (0, 500) in pairs
+    assert 0 < sum(stored) < len(rows)
+
+
 @pytest.mark.parametrize("at_the_largest_facility", [False, True])
 def test_namesakes_stay_different_patients(spark, large_dir, at_the_largest_facility):
     requests, chance, rows = read_table(spark, large_dir, "requests"), random.Random(1), []
