@@ -211,6 +211,14 @@ def test_strangers_with_one_birth_date_and_first_name_store_hardly_any_keys(spar
     assert 0 < sum(stored) < len(rows)
 
 
+def test_the_pairs_do_not_depend_on_how_groups_are_spread(spark, sample_dir, monkeypatch):
+    records = list_records(read_table(spark, sample_dir, "requests"))
+    together = blocking.plausible_pairs(records)
+    monkeypatch.setattr(blocking, "_BUCKET_RECORDS", 200)
+    monkeypatch.setattr(blocking, "_MAX_GROUP_ROWS", 1)
+    assert_same_rows(blocking.plausible_pairs(records), together)
+
+
 @pytest.mark.parametrize("at_the_largest_facility", [False, True])
 def test_namesakes_stay_different_patients(spark, large_dir, at_the_largest_facility):
     requests, chance, rows = read_table(spark, large_dir, "requests"), random.Random(1), []
