@@ -155,6 +155,7 @@ def _search_periods(
     group: Sequence[str],
     dates: Sequence[date] | None,
     ranges: Sequence[tuple[int, int]],
+    only_on: str | None,
 ) -> DataFrame:
     """One row per period and search that sees it and finds two or more requests of its group.
 
@@ -164,6 +165,8 @@ def _search_periods(
     reach, whole_group = max(lookback for lookback, _ in ranges), Window.partitionBy(*group)
     day = utc_date("newest_at")
     wanted_day = day if dates is None else F.when(is_among(day, dates), day)
+    if only_on is not None:
+        wanted_day = F.when(day == F.col(only_on), wanted_day)
     of_group = {
         "has_company": F.sum("period_size").over(whole_group) > 1,
         "group_days": F.collect_set(wanted_day).over(whole_group),
@@ -197,6 +200,7 @@ def candidate_requests(
     ranges: Sequence[tuple[int, int]] | None = None,
     details: Sequence[str] = (),
     prefilter: bool = False,
+    only_on: str | None = None,
 ) -> DataFrame:
     """The first pass: each request that is a candidate, once, however many dates list it.
 
@@ -206,6 +210,7 @@ def candidate_requests(
         details: Any of ``group_size`` and ``last_created_at``, to be told for each search.
         prefilter: Decide all groups on their counts, and drop other requests at the scan before the
             outcome is joined back. That pays if the rows are wide and the dates few.
+        only_on: One of the rule's person columns that holds the only date to search for a group.
 
     Returns:
         The columns of ``named_requests`` and the array ``searches``, with the fields of ``SEARCH``
@@ -221,7 +226,7 @@ def candidate_requests(
     opener_searches = F.collect_list(F.when(~F.col("opener_dropped"), search))
 
     def one_by_one(rows: DataFrame) -> DataFrame:
-        searched = _search_periods(_single_periods(rows, group), group, dates, ranges)
+        searched = _search_periods(_single_periods(rows, group), group, dates, ranges, only_on)
         key = [*group, "request_id"]
         others = [F.first(name).alias(name) for name in rows.columns if name not in key]
         return searched.groupBy(*key).agg(opener_searches.alias("searches"), *others)
@@ -229,7 +234,7 @@ def candidate_requests(
     def by_counts(rows: DataFrame) -> DataFrame:
         rows = rows.withColumn("period", _period())
         reported = (
-            _search_periods(_count_periods(rows, group), group, dates, ranges)
+            _search_periods(_count_periods(rows, group), group, dates, ranges, only_on)
             .groupBy(*group, "period", "opener_id")
             .agg(F.collect_list(search).alias("searches"), opener_searches.alias("opener_searches"))
         )

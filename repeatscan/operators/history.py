@@ -24,6 +24,7 @@ from repeatscan.operators.windows import (
     GroupWindows,
     earlier_sum,
     group_max,
+    group_min,
     later_sum,
     nearest_earlier,
     nearest_later,
@@ -86,6 +87,27 @@ def state_columns() -> list[str]:
     return [f"{member.column}.{name}" for member in STATE_MEMBERS for name in member.fields]
 
 
+def without_superseded(
+    parsed: DataFrame, batch: str, transfer_endpoint: str = TRANSFER_ENDPOINT
+) -> DataFrame:
+    """Drop the parsed patches that others with the same value in the ``batch`` column outweigh.
+
+    Any set of whole batches still gives the same creator, transfers, test lists and newest values:
+    of patches with the same members and tests, only the first, the last and the newest count.
+    """
+    patch_id, created_at = F.col("patch_id"), F.col("created_at")
+    lacks = [F.isnull(member.column) for member in STATE_MEMBERS]
+    compared = GroupWindows(parsed, ["request_id", batch], ["patch_id"]).add(
+        parsed.withColumn("shape", F.struct(F.col(TESTS.column)["test"], *lacks)),
+        within=["shape"],
+        first_id=group_min(patch_id),
+        last_id=group_max(patch_id),
+        newest_at=group_max(created_at),
+    )
+    counts = patch_id.isin(F.col("first_id"), F.col("last_id")) | (created_at == F.col("newest_at"))
+    return compared.where(counts | is_transfer(transfer_endpoint)).select(*parsed.columns)
+
+
 def with_email(rows: DataFrame, users: DataFrame) -> DataFrame:
     """Add the ``email`` of each row's ``user_id``; null for unknown users."""
     return lookup(rows, users.select(F.col("id").alias("user_id"), "email"), "user_id")

@@ -152,14 +152,12 @@ def count_report_rows(
 
 
 def confirmed_repeats(
-    candidates: DataFrame, products: DataFrame, history: PatchHistory, rule: RepeatRule
+    candidates: DataFrame, products: DataFrame, history: PatchHistory, rule: RepeatRule, *also: str
 ) -> DataFrame:
     """The repeats among the candidates, with the few columns that the report starts from."""
-    return (
-        regroup_candidates(candidates, products, history.test_lists(), rule)
-        .where(is_repeat())
-        .select("request_id", "report_date", "facility_id", "product_name", "tests", "statuses")
-    )
+    own = ["request_id", "report_date", "facility_id", "product_name", "tests", "statuses"]
+    regrouped = regroup_candidates(candidates, products, history.test_lists(), rule)
+    return regrouped.where(is_repeat()).select(*own, *also)
 
 
 def patch_facts(

@@ -1,26 +1,26 @@
 """What a rerun would change in the reports that were made on the morning after each date.
 
 Every date's morning report saw another part of the history, and all of them are still computed in
-one job. A request is copied for each date on which it could be reported, and from there on the copy
-counts as a request of its own, with just the patches that had arrived by that morning.
+one job, together with today's. A request is copied for each date on which it could be reported.
+Copies that see the same patches share one *version* of it. From there on a version counts as a
+request of its own, so its facts are worked out once for all the reports that show it.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repeatscan.functions.utc import HOUR, utc_date
 from repeatscan.operators.detection import candidate_requests, find_candidates
 from repeatscan.operators.facilities import barcode_volumes
-from repeatscan.operators.history import PatchHistory, parse_patches_of
-from repeatscan.operators.lookups import lookup, restrict
+from repeatscan.operators.history import PatchHistory, parse_patches_of, without_superseded
+from repeatscan.operators.lookups import exclude, lookup, never_broadcast, restrict
 from repeatscan.plans.report import confirmed_repeats, patch_facts, with_facts
 from repeatscan.session import run_together
-from repeatscan.settings import RepeatRule, ReportSettings
+from repeatscan.settings import ReportSettings
 from repeatscan.sources.tables import Sources
 from repeatscan.storage.scratch import materialize
 
@@ -37,6 +37,9 @@ _CHANGEABLE = (
     "status",
 )
 
+# A longer history is thinned out before it is copied, as it may have a version for every morning.
+_LONG_HISTORY = 50
+
 
 def stale_requests(
     sources: Sources,
@@ -69,21 +72,29 @@ def stale_requests(
     possible = materialize(possible.withColumnRenamed("report_date", "morning_of"))
     (dates,) = possible.agg(F.collect_set("morning_of")).first()
 
-    patches = materialize(parse_patches_of(sources.patches, possible))
-    arrived = restrict(first_dates(patch_arrivals, "patch_id"), patches.select("patch_id"))
-
-    def current() -> DataFrame:
-        candidates = candidate_requests(possible.select(*needed).distinct(), dates, rule)
-        volumes = barcode_volumes(sources.requests, dates, rule.lookback_days)
-        return _report(candidates, patches, volumes, sources, settings)
-
-    def morning() -> DataFrame:
-        views = _morning_views(possible, patches.join(arrived, "patch_id", "left"), dates, rule)
-        volumes = barcode_volumes(requests, dates, rule.lookback_days, "seen_from")
-        rows = _report(*views, volumes, sources, settings)
-        return rows.withColumns({"request_id": F.col("request_id.id"), "copies": -F.col("copies")})
-
-    return _compare(DataFrame.union(*run_together(sources.spark, current, morning)))
+    def candidates() -> DataFrame:
+        current = candidate_requests(possible.select(*needed).distinct(), dates, rule)
+        seen = possible.where(F.coalesce(F.col("seen_from") <= F.col("morning_of"), F.lit(True)))
+        by_morning = replace(rule, person=(*rule.person, "morning_of"))
+        morning = candidate_requests(seen, dates, by_morning, only_on="morning_of")
+        carried = ["request_id", "facility_id", "created_at", "searches", *by_morning.group]
+        both = morning.unionByName(current, True).select(*dict.fromkeys(carried))
+        return materialize(both.withColumn("row_no", F.monotonically_increasing_id()))
+
+    def patches() -> DataFrame:
+        arrived = never_broadcast(first_dates(patch_arrivals, "patch_id"))
+        parsed = parse_patches_of(sources.patches, possible)
+        parsed = materialize(parsed.join(arrived, "patch_id", "left"))
+        lengths = parsed.groupBy("request_id").count()
+        busy = materialize(lengths.where(F.col("count") > _LONG_HISTORY).drop("count"))
+        kept = without_superseded(restrict(parsed, busy), "seen_from", settings.transfer_endpoint)
+        return exclude(parsed, busy).unionByName(materialize(kept))
+
+    now = barcode_volumes(sources.requests, dates, rule.lookback_days)
+    then = barcode_volumes(requests, dates, rule.lookback_days, "seen_from")
+    volumes = now.withColumn("sign", F.lit(1)).union(then.withColumn("sign", F.lit(-1)))
+    versioned = _as_versions(*run_together(sources.spark, candidates, patches))
+    return _compare(_both_reports(*versioned, volumes, sources, settings))
 
 
 def stale_dates(requests: DataFrame) -> DataFrame:
@@ -100,37 +111,47 @@ def stale_dates(requests: DataFrame) -> DataFrame:
     )
 
 
-def _morning_views(
-    possible: DataFrame, patches: DataFrame, dates: list[date], rule: RepeatRule
-) -> tuple[DataFrame, DataFrame]:
-    """The candidates and patches of every morning, with the date as part of the request's id."""
-    is_seen = F.coalesce(F.col("seen_from") <= F.col("morning_of"), F.lit(True))
-    dated_id = F.struct(F.col("request_id").alias("id"), "morning_of")
-    own_search = F.filter("searches", lambda search: search["report_date"] == F.col("morning_of"))
-    by_morning = replace(rule, person=(*rule.person, "morning_of"))
-    candidates = candidate_requests(possible.where(is_seen), dates, by_morning)
-    candidates = candidates.withColumn("searches", own_search).where(F.size("searches") > 0)
+def _as_versions(candidates: DataFrame, patches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The candidates and each version's patches, with the version's number as ``request_id``.
 
-    mornings = possible.where(is_seen).select("request_id", "morning_of")
-    patches = lookup(patches, mornings, "request_id", "inner").where(is_seen)
-    return (
-        candidates.withColumn("request_id", dated_id),
-        materialize(patches.withColumn("request_id", dated_id)),
+    A version lasts ``until`` the next date that sees a further patch. That is null for the version
+    with all patches, which is also that of today's candidates. The request's own id becomes ``id``.
+    """
+    patch_days = patches.groupBy("request_id").agg(F.collect_set("seen_from").alias("days"))
+    until = F.array_min(F.filter("days", lambda day: day > F.col("morning_of")))
+    candidates = materialize(
+        candidates.join(never_broadcast(patch_days), "request_id", "left")
+        .withColumnRenamed("request_id", "id")
+        .withColumn("until", until)
+        .withColumn("request_id", F.min("row_no").over(Window.partitionBy("id", "until")))
+        .drop("days")
     )
+    versions = candidates.where("request_id = row_no").select("id", "until", "request_id")
+    patches = patches.withColumnRenamed("request_id", "id")
+    patches = lookup(patches, never_broadcast(versions), "id", "inner")
+    is_seen = F.coalesce(F.col("seen_from") < F.col("until"), F.lit(True))
+    return candidates, materialize(patches.where(is_seen).drop("id", "seen_from", "until"))
 
 
-def _report(
+def _both_reports(
     candidates: DataFrame,
     patches: DataFrame,
     volumes: DataFrame,
     sources: Sources,
     settings: ReportSettings,
 ) -> DataFrame:
+    """The rows of today's reports and the mornings', kept apart by a ``sign`` of 1 and -1."""
     history = PatchHistory(patches)
-    repeats = confirmed_repeats(materialize(candidates), sources.products, history, settings.rule)
-    rows = lookup(repeats, volumes, ["facility_id", "report_date"])
-    rows = with_facts(rows, patch_facts(history, sources.users, settings))
-    return materialize(rows.select("report_date", "request_id", *_CHANGEABLE, "copies"))
+    signed = candidates.withColumn("sign", F.when(F.isnull("morning_of"), 1).otherwise(-1))
+    by_sign = replace(settings.rule, person=(*settings.rule.person, "sign"))
+    repeats, facts = run_together(
+        sources.spark,
+        lambda: confirmed_repeats(signed, sources.products, history, by_sign, "id", "sign"),
+        lambda: patch_facts(history, sources.users, settings),
+    )
+    rows = lookup(repeats, never_broadcast(volumes), ["facility_id", "report_date", "sign"])
+    own = {"request_id": F.col("id"), "copies": F.col("copies") * F.col("sign")}
+    return with_facts(rows, facts).withColumns(own)
 
 
 def _compare(signed_rows: DataFrame) -> DataFrame:

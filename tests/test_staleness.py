@@ -5,10 +5,24 @@ from datetime import date, timedelta
 
 import pytest
 
+from repeatscan.operators.history import PatchHistory, parse_patches, without_superseded
+from repeatscan.plans import staleness
 from repeatscan.queries.reports import stale_report_dates
 from repeatscan.queries.reports_sql import report
 from repeatscan.queries.shared_sql import EVERY_DATE, utc_start
-from tests.support import PRODUCTS, at, request, run_sql, tuples, write_tables
+from repeatscan.settings import TRANSFER_ENDPOINT
+from tests.support import (
+    PRODUCTS,
+    at,
+    naming_tests,
+    patch,
+    request,
+    run_sql,
+    table,
+    tuples,
+    with_status,
+    write_tables,
+)
 
 
 def rows_by_request(data_dir, sql):
@@ -70,5 +84,45 @@ def test_a_late_predecessor_takes_a_request_off_the_report(spark, tmp_path):
     assert tuples(stale_report_dates(spark, data_dir, morning_hour=7)) == []
 
 
+def test_mornings_that_saw_the_same_patches_share_them(spark, tmp_path, monkeypatch):
+    days, consulted = range(1, 21), []
+
+    def counting_history(patches):
+        consulted.append(patches.count())
+        return PatchHistory(patches)
+
+    monkeypatch.setattr(staleness, "PatchHistory", counting_history)
+    late = patch(99, 1, with_status("Canceled"), "2024-02-01 00:00")
+    data_dir = write_tables(
+        tmp_path,
+        requests=[request(day, f"2024-01-{day:02} 10:00") for day in days],
+        patches=[late, *(patch(day, day, with_status("Submitted")) for day in days)],
+        patch_arrivals=[{"patch_id": 99, "arrived_at": at("2024-01-04 12:00")}],
+        products=PRODUCTS,
+    )
+    stale = sorted(tuples(stale_report_dates(spark, data_dir)))
+    assert stale == [(date(2024, 1, day), day, day, 0, 0, 1) for day in (2, 3)]
+    # Each patch once, and the first request's early patch again for the mornings before the other.
+    assert sum(consulted) == len(days) + 2
+
+
+def test_thinning_out_histories_changes_no_count(spark, awkward_dir, monkeypatch):
+    def counts(long_history):
+        monkeypatch.setattr(staleness, "_LONG_HISTORY", long_history)
+        return sorted(tuples(stale_report_dates(spark, awkward_dir)))
+
+    assert counts(0) == counts(10**9)
+
+
+def test_only_superseded_patches_are_dropped(spark):
+    sent = with_status("Sent")
+    rows = [patch(no, 1, sent, f"2024-01-31 10:{(no + 20) % 30:02}") for no in range(30)]
+    rows[3] |= {"created_by_endpoint": TRANSFER_ENDPOINT}
+    rows[5], rows[6] = patch(5, 1, naming_tests("a")), patch(6, 1, naming_tests("b"))
+    parsed = parse_patches(table(spark, "patches", rows)).selectExpr("*", "patch_id < 20 AS early")
+    kept = tuples(without_superseded(parsed, "early"), "patch_id")
+    assert sorted(no for (no,) in kept) == [0, 3, 5, 6, 9, 19, 20, 29]
+
+
 def test_empty_tables_have_no_stale_dates(spark, empty_dir):
     assert tuples(stale_report_dates(spark, empty_dir)) == []
