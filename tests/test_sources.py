@@ -2,16 +2,27 @@
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrameReader
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
+from repeatscan.operators import lookups
 from repeatscan.operators.detection import find_candidates, lookback_gaps
 from repeatscan.sources.database import read_database
 from repeatscan.sources.extract import SourceStore
 from repeatscan.sources.schemas import SCHEMAS
 from repeatscan.sources.tables import SchemaError, conform, load_sources, read_sources, read_table
 from repeatscan.storage import csv_files
-from tests.support import assert_same_rows, plan_of, request, table, tuples, write_extracts
+from tests.support import (
+    assert_same_rows,
+    patch,
+    plan_of,
+    request,
+    session_settings,
+    shuffles,
+    table,
+    tuples,
+    write_extracts,
+)
 
 HEADER = ",".join(SCHEMAS["requests"].names)
 TRYING_TEXTS = [None, "", " ", " a ", '"', '""', "a\\", '\\"', "a,b", "a\nb", "a\r\nb", "\r", "#"]
@@ -119,6 +130,33 @@ def test_overlapping_files_give_one_row_per_id_and_no_false_repeats(spark, tmp_p
     }
 
 
+def test_a_load_shuffles_the_documents_once(spark, tmp_path, monkeypatch):
+    patches = table(spark, "patches", [patch(no, no % 7, {"no": no}) for no in range(200)])
+    delivery = write_extracts(tmp_path / "delivery", patches=patches.union(patches))
+    shuffled, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, path):
+        shuffled.extend(columns for columns, _ in shuffles(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        SourceStore(spark, tmp_path / "store").load(delivery)
+    assert sum("data" in columns for columns in shuffled) == 1
+    assert_same_rows(read_table(spark, tmp_path / "store", "patches"), patches)
+
+
+def test_a_small_delivery_is_judged_against_a_large_store(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_IDS", 0)
+    stored, added = [patch(no, 1) for no in range(200)], patch(200, 1)
+    store = SourceStore(spark, tmp_path / "store")
+    for number, rows in enumerate([stored, [stored[5], patch(70, 2), added, added]]):
+        store.load(write_extracts(tmp_path / str(number), patches=table(spark, "patches", rows)))
+    loaded = read_table(spark, tmp_path / "store", "patches")
+    assert_same_rows(loaded, table(spark, "patches", [*stored, added]))
+    assert tuples(store.quarantine(), F.left("raw_record", F.lit(5))) == [("70,2,",)]
+
+
 def test_all_twelve_tables_survive_two_deliveries(spark, awkward_dir, tmp_path):
     lab, store = read_sources(spark, awkward_dir), SourceStore(spark, tmp_path / "store")
     whole = {name: lab[name] for name in SCHEMAS}
