stream_live_report: hold fewer sorts in each task

Symptom: Tasks of the live report held several sorts of wide rows at once, some over a whole scan split, so they spill as the report grows.
Evidence: On 0.11 GB the task that joins the patch facts peaked at 276 MB, with a window, a count and a sort for each newest value. Comparing old and new rows took 159 MB, with a second sort before its shuffle.
Fix: Shuffle whole rows before sorting them, and pair them in one sort by request id. Check barcode volumes on keys alone, and only up to the newest request. Find the three newest values in one pass and join them as one table, which all reports now do.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3716 -> 3252 s, shuffle 26.79 -> 21.38 GB, spill 0.14 -> 0.00 GB, read 14.25 -> 13.25 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 965 -> 457 MB; at 6 GB of input CPU 15817 -> 13728 s, shuffle 183.49 -> 146.53 GB, spill 4.61 -> 0.11 GB, read 89.50 -> 77.91 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 1611 -> 873 MB; with hot keys, at 1 GB of input CPU 3622 -> 3295 s, shuffle 23.63 -> 19.20 GB, spill 0.21 -> 0.00 GB, read 13.97 -> 12.94 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 1107 -> 413 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property, reduce
 from operator import or_
 
@@ -134,13 +135,24 @@ class PatchHistory:
             return parse_patches(self._patches, *members)
         return self._patches.dropna(how="all", subset=[member.column for member in members])
 
-    def dated_values(self, member: Member) -> DataFrame:
-        """The ids, time and member's fields of the dated patches that have the member."""
-        return (
-            self.having(member)
-            .where(F.col("created_at").isNotNull())
-            .select("request_id", "patch_id", "created_at", f"{member.column}.*")
-        )
+    def dated_values(self, *members: Member) -> DataFrame:
+        """The ids, time and member's fields of the dated patches that have the member.
+
+        Of several members, each that a patch has gets its own row, with its position in ``member``
+        and null for the fields of the others.
+        """
+        patch = ["request_id", "patch_id", "created_at"]
+        dated = self.having(*members).where(F.col("created_at").isNotNull())
+        if len(members) == 1:
+            return dated.select(*patch, f"{members[0].column}.*")
+        present = [F.when(F.isnotnull(member.column), no) for no, member in enumerate(members)]
+        fields = [
+            F.when(F.col("member") == no, F.col(member.column)[name]).alias(name)
+            for no, member in enumerate(members)
+            for name in member.fields
+        ]
+        by_member = dated.withColumn("member", F.explode(F.array(*present))).dropna(subset="member")
+        return by_member.select(*patch, "member", *fields)
 
     def summary(self, transfer_endpoint: str = TRANSFER_ENDPOINT) -> DataFrame:
         """Per patched request: its counts, its least patch id and that patch's ``user_id``."""
@@ -151,21 +163,23 @@ class PatchHistory:
             F.min_by("created_by_id", "patch_id").alias("user_id"),
         )
 
-    def latest(self, member: Member, ties: Ties = "all") -> DataFrame:
+    def latest(self, member: Member | Sequence[Member], ties: Ties = "all") -> DataFrame:
         """Each request's newest dated patch that has the member, even as JSON null.
 
-        Patches that tie on time all stay, unless ``ties="one"`` keeps the greatest id.
+        Patches that tie on time all stay, unless ``ties="one"`` keeps the greatest id. Several
+        members are looked up in one pass, and told apart as in ``dated_values``.
         """
-        values = self.dated_values(member)
+        members = [member] if isinstance(member, Member) else member
+        within = ["member"] if len(members) > 1 else []
+        key, fields = ["request_id", *within], [name for own in members for name in own.fields]
+        values = self.dated_values(*members)
         if ties == "one":
-            greatest = F.max(F.struct("created_at", "patch_id", *member.fields)).alias("patch")
-            newest = values.groupBy("request_id").agg(greatest).select("request_id", "patch.*")
+            greatest = F.max(F.struct("created_at", "patch_id", *fields)).alias("patch")
+            newest = values.groupBy(*key).agg(greatest).select(*key, "patch.*")
         else:
-            timed = self._windows.add(values, newest_at=group_max(F.col("created_at")))
+            timed = self._windows.add(values, within, newest_at=group_max(F.col("created_at")))
             newest = timed.where(F.col("created_at") == F.col("newest_at"))
-        return newest.select(
-            "request_id", "patch_id", F.col("created_at").alias("patched_at"), *member.fields
-        )
+        return newest.select(*key, "patch_id", F.col("created_at").alias("patched_at"), *fields)
 
     def state(self) -> DataFrame:
         """One row per request that has any, with its newest specimen, panel code and status."""

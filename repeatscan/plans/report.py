@@ -11,12 +11,18 @@ import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
+from itertools import starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repeatscan.dates import DateLike, as_dates
-from repeatscan.functions.documents import STATE_MEMBERS, InvalidDocumentError, is_unreadable
+from repeatscan.functions.documents import (
+    STATE_MEMBERS,
+    InvalidDocumentError,
+    Member,
+    is_unreadable,
+)
 from repeatscan.operators.copies import expand_copies
 from repeatscan.operators.detection import candidate_requests, is_repeat, regroup_candidates
 from repeatscan.operators.facilities import barcode_volumes, facility_details, vendor_lists
@@ -163,15 +169,23 @@ def confirmed_repeats(
 def patch_facts(
     history: PatchHistory, users: DataFrame, settings: ReportSettings
 ) -> list[DataFrame]:
-    """Tables by request: its creator and transfers, and each of its newest values with a count."""
+    """Tables by request: its creator and transfers, and each combination of its newest values.
+
+    The newest values come as one table, each with its count of tied patches. With a table for each,
+    the task that joins them would hold all their windows, counts and sorts at once.
+    """
     creators = with_email(history.summary(settings.transfer_endpoint), users)
-    latest_values = [
-        history.latest(member, settings.ties)
-        .groupBy("request_id", *member.fields)
-        .agg(F.count("*").alias(f"{member.column}_count"))
-        for member in STATE_MEMBERS
-    ]
-    return [creators, *latest_values]
+    newest = history.latest(STATE_MEMBERS, settings.ties).drop("patch_id", "patched_at")
+
+    def tied_values(number: int, member: Member) -> Column:
+        value = F.struct(*member.fields, F.col("count").alias(f"{member.column}_count"))
+        return F.collect_list(F.when(F.col("member") == number, value)).alias(member.column)
+
+    counted = newest.groupBy(*newest.columns).count()
+    values = counted.groupBy("request_id").agg(*starmap(tied_values, enumerate(STATE_MEMBERS)))
+    for member in STATE_MEMBERS:
+        values = values.select("*", F.inline_outer(member.column)).drop(member.column)
+    return [creators, values]
 
 
 def with_facts(rows: DataFrame, facts: Iterable[DataFrame]) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -134,9 +134,14 @@ def reach_of(
     return dates, materialize(related.drop("block"))
 
 
-def is_redone() -> Column:
-    """Whether a row's report date lies in the range that ``reach_of`` gave its request."""
-    return F.col("report_date").between(F.col("redo_from"), F.col("redo_to"))
+def is_redone(reach: Column | None = None) -> Column:
+    """Whether a row's report date lies in the range that ``reach_of`` gave its request.
+
+    Args:
+        reach: A struct of ``redo_from`` and ``redo_to``, if they are not columns of the row.
+    """
+    reach = F.struct("redo_from", "redo_to") if reach is None else reach
+    return F.col("report_date").between(reach["redo_from"], reach["redo_to"])
 
 
 def describe_changes(changes: DataFrame) -> DataFrame:

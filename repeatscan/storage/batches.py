@@ -185,5 +185,8 @@ class KeyedTable(BatchTable):
     def _combine(self, steps: list[Step]) -> DataFrame:
         rows = self._scan(steps)
         if len(steps) > 1:
+            # Spark would sort each scan task's whole input, to drop older rows before the shuffle.
+            # A step holds each key once, so there is next to nothing to drop.
+            rows = rows.repartition(*self._cluster_by)
             rows = rows.withColumn("age", F.row_number().over(self._newest_first)).where("age = 1")
         return rows.drop("step", "age")

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from repeatscan.functions.utc import is_among
+from repeatscan.functions.utc import is_among, near_dates, utc_date
 from repeatscan.operators.copies import expand_copies
 from repeatscan.operators.facilities import barcode_volumes
-from repeatscan.operators.lookups import lookup, never_broadcast, restrict
+from repeatscan.operators.lookups import broadcast_if_few, lookup, never_broadcast, restrict
 from repeatscan.operators.persons import has_full_name, named_requests
 from repeatscan.plans.report import REPORT_SCHEMA, count_report_rows
 from repeatscan.plans.stored_repeats import is_redone, reach_of
+from repeatscan.session import shuffle_partitions
 from repeatscan.settings import ReportSettings
 from repeatscan.sources.schemas import INTEGER, SCHEMAS, columns
 from repeatscan.sources.tables import Sources
@@ -81,35 +84,69 @@ class LiveReport(StreamJob):
         patched = self._patches.read_batch(batch).select("request_id")
         touched = restrict(requests, self._requests.read_batch(batch).select("id").union(patched))
         dates, related = reach_of(named_requests(touched), requests, rule)
+        dates = _up_to_newest_request(dates, requests)
 
-        facilities = related.select("facility_id").distinct()
+        facilities = materialize(related.select("facility_id").distinct())
         volumes = barcode_volumes(restrict(requests, facilities), dates, rule.lookback_days)
         volumes = materialize(volumes)
-        ranges = related.select(F.col("request_id").alias("id"), "redo_from", "redo_to")
-        ranges = never_broadcast(ranges)
         sources = Sources(related, self._patches.read(), *self._static)
         recomputed, _ = count_report_rows(sources, dates, self._settings, volumes)
-        redone = recomputed.join(ranges, "id").where(is_redone())
 
         stored = self._rows.read().where(is_among(F.col("report_date"), dates))
-        clinics = facilities.toDF("clinic_id")
+        clinics = broadcast_if_few(facilities.toDF("clinic_id"))
         stored = lookup(stored, clinics, "clinic_id", "left_semi", nulls_match=True)
-        old = materialize(stored.join(ranges, "id", "left"))
-        others = old.where(~is_redone().eqNullSafe(True)).drop("clinic_barcode_volume")
-        by_clinic = volumes.toDF("clinic_id", "report_date", "clinic_barcode_volume")
-        by_clinic = never_broadcast(by_clinic)
-        new = redone.unionByName(lookup(others, by_clinic, ["clinic_id", "report_date"]))
-        return _differences(old, new)
+        return _differences(stored, recomputed, _revised_volumes(stored, volumes), related)
+
+
+def _up_to_newest_request(dates: list[date], requests: DataFrame) -> list[date]:
+    """A date without a request has no report, so the dates still to come need no volumes."""
+    on_dates = requests.where(near_dates(F.col("created_at"), dates, 0))
+    (newest,) = on_dates.agg(utc_date(F.max("created_at"))).first()
+    return [day for day in dates if day <= newest]
+
+
+def _revised_volumes(stored: DataFrame, volumes: DataFrame) -> DataFrame:
+    """The key and the new ``volume`` of each stored row whose barcode volume has changed."""
+    by_clinic = never_broadcast(volumes.toDF("clinic_id", "report_date", "volume"))
+    return (
+        lookup(stored, by_clinic, ["clinic_id", "report_date"], "inner")
+        .where(~F.col("volume").eqNullSafe(F.col("clinic_barcode_volume")))
+        .select(*_KEY, "volume")
+    )
+
 
+def _differences(
+    stored: DataFrame, recomputed: DataFrame, revised: DataFrame, related: DataFrame
+) -> DataFrame:
+    """The new rows that differ from the stored ones, and the keys of those that have gone.
 
-def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The new rows that differ from the old, and the keys of those that have gone."""
+    On the dates that ``related`` gives a request, its recomputed rows count. On all others its
+    stored rows stay, with the ``revised`` volume.
+    """
     values = F.struct(*(name for name in _SCHEMA.names if name not in _KEY))
-    before, after = old.select(*_KEY, values.alias("old")), new.select(*_KEY, values.alias("new"))
+    # Grouping sorts these wide rows. Shuffling them first spares each scan task the sort of its
+    # whole input, and with the id leading, the join needs no shuffle or sort of them again.
+    paired = (
+        stored.select(*_KEY, values.alias("old"))
+        .unionByName(recomputed.select(*_KEY, values.alias("redone")), allowMissingColumns=True)
+        .unionByName(revised, allowMissingColumns=True)
+        .repartition(shuffle_partitions(stored.sparkSession), "id")
+        .groupBy(*dict.fromkeys(["id", *_KEY]))
+        .agg(*(F.max(name).alias(name) for name in ("old", "redone", "volume")))
+    )
+    # An id that was delivered twice may have two ranges. Its key still gets one row, the greater.
+    ranges = related.groupBy(F.col("request_id").alias("id")).agg(
+        F.collect_set(F.struct("redo_from", "redo_to")).alias("ranges")
+    )
+    volume = F.coalesce("volume", "old.clinic_barcode_volume")
+    kept = F.col("old").withField("clinic_barcode_volume", volume)
+    new = F.greatest(
+        F.when(F.exists("ranges", is_redone), F.col("redone")),
+        F.when(~F.forall("ranges", is_redone).eqNullSafe(True), kept),
+    )
     return (
-        before.unionByName(after, allowMissingColumns=True)
-        .groupBy(*_KEY)
-        .agg(F.max("old").alias("old"), F.max("new").alias("new"))
+        paired.join(never_broadcast(ranges), "id", "left")
+        .withColumn("new", new)
         .where(~F.col("old").eqNullSafe(F.col("new")))
         .select(*_KEY, "new.*")
     )

@@ -150,6 +150,11 @@ def broadcasts(frame):
     return _exchanges(frame, "BroadcastExchange")
 
 
+def sorts(frame):
+    """For each sort of a plan: the columns that it holds, and the plan below it as text."""
+    return _exchanges(frame, "Sort")
+
+
 def _exchanges(frame, kind):
     waiting = [frame._jdf.queryExecution().executedPlan()]
     while waiting:

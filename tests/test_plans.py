@@ -2,18 +2,35 @@
 
 import os
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from repeatscan.functions.utc import utc_date
 from repeatscan.operators import lookups
 from repeatscan.operators.detection import find_candidates
+from repeatscan.operators.history import PatchHistory, parse_patches
+from repeatscan.plans.report import patch_facts, with_facts
 from repeatscan.queries import detection, follow_ups, history, linkage, quality, reports
 from repeatscan.queries.reports_sql import DAILY_REPORT
+from repeatscan.settings import ReportSettings
 from repeatscan.sources.tables import read_table, read_tables
+from repeatscan.storage.scratch import materialize
 from repeatscan.streaming.report import STATIC_SOURCES, LiveReport
-from tests.support import assert_matches_sql, broadcasts, plan_of, session_settings, shuffles
+from tests.support import (
+    assert_matches_sql,
+    broadcasts,
+    patch,
+    plan_of,
+    session_settings,
+    shuffles,
+    sorts,
+    sources,
+    tuples,
+    with_status,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -86,6 +103,58 @@ def test_the_live_report_broadcasts_no_facts_by_request_or_date(
     assert not sent & {"barcode_volume", "clinic_barcode_volume", "redo_to", "searches", "tests"}
 
 
+def test_the_live_report_sorts_whole_rows_only_after_a_shuffle(
+    spark, awkward_dir, written, tmp_path
+):
+    requests, patches, *static = read_tables(
+        spark, awkward_dir, "requests", "patches", *STATIC_SOURCES
+    )
+    rows = requests.select(F.struct("*").alias("request"))
+    rows = rows.unionByName(patches.select(F.struct("*").alias("patch")), True)
+    job = LiveReport(spark, str(tmp_path), *static)
+    for batch in range(2):
+        job.process(str(batch), rows.where(f"pmod(coalesce(request.id, patch.id), 2) = {batch}"))
+
+    def of_whole_rows(steps):
+        return [plan for columns, plan in steps if {"old", "clinic_name"} & set(columns)]
+
+    changes = written[-1]
+    assert len(of_whole_rows(shuffles(changes))) == 1
+    # One sort pairs the rows, and one orders those that differ for their file.
+    assert len(of_whole_rows(sorts(changes))) == 2
+    on_reading = of_whole_rows(sorts(job.read()))
+    assert on_reading and all("Exchange" in plan for plan in on_reading)
+
+    (newest,) = requests.agg(F.max(utc_date("created_at"))).first()
+    volumes = [frame for frame in written if "barcode_volume" in frame.columns][-1]
+    assert volumes.agg(F.max("report_date")).first()[0] == newest
+
+
+def test_the_newest_values_take_one_pass_and_keep_their_ties_and_nulls(spark):
+    def specimen(barcode):
+        return {"specimen": {"barcode": barcode}}
+
+    patches = [
+        patch(1, 1, specimen("a") | with_status("Sent")),
+        *[patch(2, 1, specimen("b"))] * 2,
+        patch(3, 1, with_status(None), "2024-01-31 12:00"),
+        patch(4, 1, with_status("Held"), "2024-01-31 12:00"),
+        patch(5, 1, specimen("undated"), None),
+        patch(6, 2, with_status("Sent")),
+        patch(7, 3),
+    ]
+    lab = sources(spark, patches=patches)
+    parsed = materialize(parse_patches(lab.patches))
+    facts = patch_facts(PatchHistory(parsed), lab.users, ReportSettings())
+    rows = with_facts(spark.range(1, 4).toDF("request_id"), facts)
+    assert Counter(tuples(rows, "request_id", "specimen_barcode", "status", "copies")) == Counter(
+        [(1, "a", None, 1), (1, "a", "Held", 1), (1, "b", None, 2), (1, "b", "Held", 2)]
+        + [(2, None, "Sent", 1), (3, None, None, 1)]
+    )
+    # One scan for the creators, and one for all newest values.
+    assert plan_of(rows).count("FileScan") == 2
+
+
 def test_near_names_build_their_patterns_and_labels_once(spark, sample_dir, written):
     pairs = plan_of(linkage.near_name_pairs(spark, sample_dir))
     assert pairs.count("FileScan") == 3 and "Generate" not in pairs

@@ -243,3 +243,13 @@ def test_the_live_report_follows_other_persons_and_late_patches(spark, tmp_path)
     assert tuples(feed.run(), "test_offering_names", "clinic_barcode_volume") == [("A", 2)] * 2
     feed.land("patches", [patch(3, 1, naming_tests("B"))])
     assert feed.run().count() == 0
+
+
+def test_the_live_report_keeps_one_row_for_an_id_sent_twice_or_without_facility(spark, tmp_path):
+    case = Case(LiveReport, ["requests", "patches"], whole_report, STATIC_SOURCES)
+    feed, twice = Feed(case, sources(spark), tmp_path), request(1, facility_id=7)
+    feed.land("requests", [twice, twice, request(2), request(3, None)])
+    assert sorted(tuples(feed.run(), "id", "clinic_barcode_volume")) == [(1, 1), (2, None)]
+    other = request(4, "2024-01-05 10:00", last_name="Ray", barcode="b", facility_id=7)
+    feed.land("requests", [other, request(5, "2024-02-02 10:00", product_id=2)])
+    assert sorted(tuples(feed.run(), "id", "clinic_barcode_volume")) == [(1, 2), (2, None)]
