extracts_to_sheets: answer two questions of a load from file metadata

Symptom: A load went over every delivered request and patch six times, and over the stored ones twice.
Evidence: On 0.09 GB the run read 48.5M rows. 5.0M were counts that only chose a join. The quarantine read the staged tables again for about 10,000 rejects, because dropna does not reach a Parquet scan.
Fix: Compare the file sizes that Spark has already listed instead of counting rows, and look for rejects with a filter that lets the scan skip every file without one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2424 -> 1870 s, shuffle 4.22 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 11.93 -> 10.86 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 369 -> 300 MB; at 6 GB of input CPU 11475 -> 7985 s, shuffle 27.68 -> 27.90 GB, spill 0.11 -> 0.11 GB, read 71.42 -> 64.82 GB, longest task 64 -> 42 s, peak JVM execution memory of a task 873 -> 906 MB; with hot keys, at 1 GB of input CPU 2742 -> 2377 s, shuffle 4.01 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 11.60 -> 10.56 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 365 -> 297 MB.

@@ -15,7 +15,7 @@ from repeatscan.session import prepare, run_together, shuffle_partitions
 from repeatscan.sources.schemas import DATE, REQUIRED_COLUMNS, SCHEMAS, TEXT, columns
 from repeatscan.storage import csv_files
 from repeatscan.storage.batches import Steps
-from repeatscan.storage.files import exists, has_files, no_rows, read_parquet_or_nothing
+from repeatscan.storage.files import exists, has_files, no_rows, read_parquet_or_nothing, size_of
 from repeatscan.storage.scratch import materialize, scratch_scope
 
 # The tables whose extracts hold some of the rows. An extract of any other holds the whole table.
@@ -24,7 +24,7 @@ _QUARANTINE_SCHEMA = columns(table_name=TEXT, source_file=TEXT, raw_record=TEXT,
 
 # The sources are mostly text, which this codec packs much tighter than the default one.
 _COMPRESSED = {"compression": "zstd"}
-# Filtering the stored rows by id pays once there are this many for each delivered record.
+# Filtering the stored rows by id pays once they are this many times the size of the delivered ones.
 _STORED_PER_DELIVERED = 4
 # The ``record_no`` of a stored row, which comes before all delivered records.
 _STORED = -1
@@ -91,7 +91,9 @@ class SourceStore:
     def _add(self, name: str, records: DataFrame) -> DataFrame:
         """Store the readable records of a table, and return the others."""
         fields = SCHEMAS[name].names
-        readable, rejected = records.where(F.isnull("reason")), records.dropna(subset="reason")
+        readable = records.where(F.isnull("reason"))
+        # Unlike ``dropna``, this filter reaches the scan, which skips the files without a reject.
+        rejected = records.where(F.isnotnull("reason"))
         if name in _ACCUMULATING:
             rejected = rejected.union(self._accumulate(name, readable))
         else:
@@ -106,9 +108,10 @@ class SourceStore:
         schema, path = SCHEMAS[name], self._path(name)
         digest = F.xxhash64(*schema.names, *map(F.isnull, schema.names)).alias("digest")
         stored, record_no = read_parquet_or_nothing(self._spark, path, schema), F.col("record_no")
+        is_small_delivery = size_of(readable) * _STORED_PER_DELIVERED < size_of(stored)
         stored = stored.select("id", digest, F.lit(_STORED).alias("record_no"))
         readable = readable.select("*", digest)
-        if readable.count() * _STORED_PER_DELIVERED < stored.count():
+        if is_small_delivery:
             stored = restrict(stored, readable.select("id"))
         chosen, disputed = _choose(stored.union(readable.select(*stored.columns)))
         marked = readable.select("*", _word(record_no)).join(broadcast_if_few(chosen), "word")

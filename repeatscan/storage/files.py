@@ -52,3 +52,8 @@ def read_parquet_or_nothing(spark: SparkSession, folder: str, schema: StructType
     if not exists(spark, folder):
         return no_rows(spark, schema)
     return spark.read.schema(schema).parquet(folder)
+
+
+def size_of(table: DataFrame) -> int:
+    """About how many bytes the files of a stored table take. Spark knows this without a scan."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -1,5 +1,7 @@
 """Reading sources against their schemas, and loading CSV extracts."""
 
+import re
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameReader, DataFrameWriter
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from repeatscan.operators import lookups
 from repeatscan.operators.detection import find_candidates, lookback_gaps
 from repeatscan.sources.database import read_database
-from repeatscan.sources.extract import SourceStore
+from repeatscan.sources.extract import SourceStore, _choose
 from repeatscan.sources.schemas import SCHEMAS
 from repeatscan.sources.tables import SchemaError, conform, load_sources, read_sources, read_table
 from repeatscan.storage import csv_files
@@ -157,6 +159,50 @@ def test_a_small_delivery_is_judged_against_a_large_store(spark, tmp_path, monke
     assert tuples(store.quarantine(), F.left("raw_record", F.lit(5))) == [("70,2,",)]
 
 
+def test_a_load_counts_no_records_and_skips_files_without_rejects(spark, tmp_path, monkeypatch):
+    patches = table(spark, "patches", [patch(no, no % 7) for no in range(200)])
+    delivery = write_extracts(tmp_path / "delivery", patches=patches)
+    counted, count = [], type(patches).count
+    plans, write = {}, DataFrameWriter.parquet
+
+    def record_and_count(frame):
+        counted.extend(frame.columns)
+        return count(frame)
+
+    def record_and_write(writer, path):
+        plans[path] = plan_of(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(type(patches), "count", record_and_count)
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    SourceStore(spark, tmp_path / "store").load(delivery)
+    assert "id" not in counted
+    scans = re.findall("FileScan.*", plans[f"{tmp_path}/store/quarantine"])
+    assert scans and all("PushedFilters: [IsNotNull(reason)]" in scan for scan in scans)
+
+
+def test_only_the_delivered_ids_of_a_much_larger_store_are_compared(spark, tmp_path, monkeypatch):
+    store, compared = SourceStore(spark, tmp_path / "store"), []
+
+    def count_and_choose(claims):
+        compared.append(claims.count())
+        return _choose(claims)
+
+    monkeypatch.setattr("repeatscan.sources.extract._choose", count_and_choose)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_IDS", 0)
+    stored = [patch(no, no, {"no": no**5}) for no in range(10_000)]
+    added = patch(10_000, 1, "", created_at=None)
+    late = [stored[5], patch(70, 2), added, added, patch(None, 1), patch(10_001, None)]
+    for number, rows in enumerate([stored, late, []]):
+        patches = table(spark, "patches", rows).coalesce(1)
+        store.load(write_extracts(tmp_path / str(number), patches=patches))
+    assert compared == [len(stored), 6, 0]
+    loaded = read_table(spark, tmp_path / "store", "patches")
+    assert_same_rows(loaded, table(spark, "patches", [*stored, added]))
+    reasons = sorted(reason for (reason,) in tuples(store.quarantine(), "reason"))
+    assert reasons == ["another record has this id", "id is missing", "request_id is missing"]
+
+
 def test_all_twelve_tables_survive_two_deliveries(spark, awkward_dir, tmp_path):
     lab, store = read_sources(spark, awkward_dir), SourceStore(spark, tmp_path / "store")
     whole = {name: lab[name] for name in SCHEMAS}
