stale_report_dates: keep one row per request in the tables read again

Symptom: The job scanned its own intermediate tables over and over, and two of them held a request once for every date.
Evidence: On 0.10 GB it read 23.8M rows. The possible candidates were scanned nine times and made distinct three times, the parsed patches six times, the candidates by morning five times.
Fix: Store a request, and later each version of it, once with the list of its dates. Take each history's length and days in one pass, and thin out long histories from their own small table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1999 -> 1189 s, shuffle 5.88 -> 5.72 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 2.80 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 835 -> 394 MB; at 6 GB of input CPU 6441 -> 4751 s, shuffle 38.57 -> 37.62 GB, spill 0.07 -> 0.04 GB, read 22.58 -> 19.21 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 872 -> 839 MB; with hot keys, at 1 GB of input CPU 1514 -> 1400 s, shuffle 5.46 -> 5.30 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 2.99 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 419 -> 377 MB.

@@ -69,31 +69,39 @@ def stale_requests(
     needed = list(dict.fromkeys(needed))
     possible = find_candidates(sources.requests, None, any_gap).select(*needed, "report_date")
     possible = possible.join(first_dates(request_arrivals, "request_id"), "request_id", "left")
-    possible = materialize(possible.withColumnRenamed("report_date", "morning_of"))
-    (dates,) = possible.agg(F.collect_set("morning_of")).first()
+    day = F.col("report_date")
+    if_seen = F.when(F.coalesce(F.col("seen_from") <= day, F.lit(True)), day)
+    # Many steps read this table, so it holds a request once, not once for each date.
+    own_dates = [F.collect_list(day).alias("dates"), F.collect_list(if_seen).alias("mornings")]
+    possible = materialize(possible.groupBy(*needed).agg(*own_dates))
+    by_date = possible.select("request_id", F.explode("dates").alias("report_date"))
+    (dates,) = by_date.agg(F.collect_set(day)).first()
 
     def candidates() -> DataFrame:
-        current = candidate_requests(possible.select(*needed).distinct(), dates, rule)
-        seen = possible.where(F.coalesce(F.col("seen_from") <= F.col("morning_of"), F.lit(True)))
+        current = candidate_requests(possible.select(*needed), dates, rule)
+        seen = possible.select(*needed, F.explode("mornings").alias("morning_of"))
         by_morning = replace(rule, person=(*rule.person, "morning_of"))
         morning = candidate_requests(seen, dates, by_morning, only_on="morning_of")
         carried = ["request_id", "facility_id", "created_at", "searches", *by_morning.group]
-        both = morning.unionByName(current, True).select(*dict.fromkeys(carried))
-        return materialize(both.withColumn("row_no", F.monotonically_increasing_id()))
+        return morning.unionByName(current, True).select(*dict.fromkeys(carried))
 
-    def patches() -> DataFrame:
+    def patches() -> tuple[DataFrame, DataFrame]:
         arrived = never_broadcast(first_dates(patch_arrivals, "patch_id"))
-        parsed = parse_patches_of(sources.patches, possible)
+        parsed = parse_patches_of(sources.patches, by_date)
         parsed = materialize(parsed.join(arrived, "patch_id", "left"))
-        lengths = parsed.groupBy("request_id").count()
-        busy = materialize(lengths.where(F.col("count") > _LONG_HISTORY).drop("count"))
-        kept = without_superseded(restrict(parsed, busy), "seen_from", settings.transfer_endpoint)
-        return exclude(parsed, busy).unionByName(materialize(kept))
+        # Thinning out leaves a patch of every day, so the days can be gathered before it.
+        totals = [F.count("*").alias("length"), F.collect_set("seen_from").alias("days")]
+        histories = materialize(parsed.groupBy("request_id").agg(*totals))
+        busy = materialize(histories.where(F.col("length") > _LONG_HISTORY).select("request_id"))
+        of_busy = materialize(restrict(parsed, busy))
+        kept = materialize(without_superseded(of_busy, "seen_from", settings.transfer_endpoint))
+        return exclude(parsed, busy).unionByName(kept), histories.drop("length")
 
     now = barcode_volumes(sources.requests, dates, rule.lookback_days)
     then = barcode_volumes(requests, dates, rule.lookback_days, "seen_from")
     volumes = now.withColumn("sign", F.lit(1)).union(then.withColumn("sign", F.lit(-1)))
-    versioned = _as_versions(*run_together(sources.spark, candidates, patches))
+    found, patches_and_days = run_together(sources.spark, candidates, patches)
+    versioned = _as_versions(found, *patches_and_days)
     return _compare(_both_reports(*versioned, volumes, sources, settings))
 
 
@@ -111,22 +119,27 @@ def stale_dates(requests: DataFrame) -> DataFrame:
     )
 
 
-def _as_versions(candidates: DataFrame, patches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The candidates and each version's patches, with the version's number as ``request_id``.
+def _as_versions(
+    candidates: DataFrame, patches: DataFrame, patch_days: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """One candidate per version, and each version's patches, with its number as ``request_id``.
 
-    A version lasts ``until`` the next date that sees a further patch. That is null for the version
-    with all patches, which is also that of today's candidates. The request's own id becomes ``id``.
+    A version lasts ``until`` the next of the ``days`` that see a further patch. That is null for
+    the version with all patches, which is also that of today's candidates. Its searches have a
+    ``sign`` of 1 for today and -1 for a morning. The request's own id becomes ``id``.
     """
-    patch_days = patches.groupBy("request_id").agg(F.collect_set("seen_from").alias("days"))
     until = F.array_min(F.filter("days", lambda day: day > F.col("morning_of")))
+    sign = F.when(F.isnull("morning_of"), 1).otherwise(-1)
+    signed = F.transform("searches", lambda search: search.withField("sign", sign))
     candidates = materialize(
         candidates.join(never_broadcast(patch_days), "request_id", "left")
+        .withColumns({"until": until, "searches": signed})
+        .groupBy(*candidates.drop("morning_of", "searches").columns, "until")
+        .agg(F.flatten(F.collect_list("searches")).alias("searches"))
         .withColumnRenamed("request_id", "id")
-        .withColumn("until", until)
-        .withColumn("request_id", F.min("row_no").over(Window.partitionBy("id", "until")))
-        .drop("days")
+        .withColumn("request_id", F.monotonically_increasing_id())
     )
-    versions = candidates.where("request_id = row_no").select("id", "until", "request_id")
+    versions = candidates.select("id", "until", "request_id")
     patches = patches.withColumnRenamed("request_id", "id")
     patches = lookup(patches, never_broadcast(versions), "id", "inner")
     is_seen = F.coalesce(F.col("seen_from") < F.col("until"), F.lit(True))
@@ -142,11 +155,10 @@ def _both_reports(
 ) -> DataFrame:
     """The rows of today's reports and the mornings', kept apart by a ``sign`` of 1 and -1."""
     history = PatchHistory(patches)
-    signed = candidates.withColumn("sign", F.when(F.isnull("morning_of"), 1).otherwise(-1))
     by_sign = replace(settings.rule, person=(*settings.rule.person, "sign"))
     repeats, facts = run_together(
         sources.spark,
-        lambda: confirmed_repeats(signed, sources.products, history, by_sign, "id", "sign"),
+        lambda: confirmed_repeats(candidates, sources.products, history, by_sign, "id", "sign"),
         lambda: patch_facts(history, sources.users, settings),
     )
     rows = lookup(repeats, never_broadcast(volumes), ["facility_id", "report_date", "sign"])

@@ -11,6 +11,7 @@ from repeatscan.queries.reports import stale_report_dates
 from repeatscan.queries.reports_sql import report
 from repeatscan.queries.shared_sql import EVERY_DATE, utc_start
 from repeatscan.settings import TRANSFER_ENDPOINT
+from repeatscan.storage.scratch import materialize
 from tests.support import (
     PRODUCTS,
     at,
@@ -106,6 +107,43 @@ def test_mornings_that_saw_the_same_patches_share_them(spark, tmp_path, monkeypa
     assert sum(consulted) == len(days) + 2
 
 
+def test_a_request_is_stored_once_however_many_dates_list_it(spark, tmp_path, monkeypatch):
+    days, sizes = range(1, 21), []
+
+    def store_and_count(rows):
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(staleness, "materialize", store_and_count)
+    data_dir = write_tables(
+        tmp_path,
+        requests=[request(day, f"2024-01-{day:02} 10:00") for day in days],
+        patches=[patch(day, day, with_status("Submitted")) for day in days],
+        products=PRODUCTS,
+    )
+    assert tuples(stale_report_dates(spark, data_dir)) == []
+    assert max(sizes) == len(days)
+
+
+def test_repeated_ids_and_nulls_are_compared_like_other_rows(spark, tmp_path):
+    on_time, late = at("2024-01-31 12:00"), at("2024-02-03 00:00")
+    twice, alone = request(1, dob=None), request(3, last_name="Ray")
+    data_dir = write_tables(
+        tmp_path,
+        requests=[twice, twice, request(2, dob=None), alone, request(4, last_name="Ray")]
+        + [request(5, first_name=None), request(6, None)],
+        # A request whose arrival is listed twice is seen twice, and so repeats itself.
+        request_arrivals=[{"request_id": 3, "arrived_at": on_time}] * 2
+        + [{"request_id": 2, "arrived_at": None}, {"request_id": 4, "arrived_at": late}],
+        patches=[patch(1, 2, with_status("Canceled")), patch(2, 1, None, None), patch(3, None)],
+        patch_arrivals=[{"patch_id": 1, "arrived_at": late}] * 2,
+        products=PRODUCTS,
+    )
+    # Request 4 is gained, 2 has a new status, and the morning had the rows of 1 and 3 more often.
+    assert tuples(stale_report_dates(spark, data_dir)) == [(date(2024, 1, 31), 3, 4, 1, 0, 3)]
+
+
 def test_thinning_out_histories_changes_no_count(spark, awkward_dir, monkeypatch):
     def counts(long_history):
         monkeypatch.setattr(staleness, "_LONG_HISTORY", long_history)
